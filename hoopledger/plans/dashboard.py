@@ -82,6 +82,12 @@ REPORTS = (
 )
 
 
+def player_overview(read: Reader) -> DataFrame:
+    """The season summary, with the current form of the players who are assessed."""
+    form = read(OUTLIERS).select("player_id", "pts_recent5", "pts_zscore", "status")
+    return read(SEASON_SUMMARY).join(form, "player_id", "left")
+
+
 def publish_reports(read: Reader, site: Store) -> Counts:
     """Replace all reports in ``site`` at once, each in a folder of its own.
 

@@ -14,6 +14,7 @@ from hoopledger.ingest import box_scores
 from hoopledger.ingest.answers import FETCHED_ANSWERS
 from hoopledger.plans import dashboard, steps
 from hoopledger.plans.refresh import STEPS, Rebuild
+from hoopledger.plans.steps import seeded_store
 from hoopledger.schemas import (
     API_RESPONSES,
     GAME_LOGS,
@@ -49,7 +50,7 @@ def daily_refresh_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     rebuild = _rebuild_from_landed(spark, data_dir)
     stopped = rebuild.run(stop_after=ROLLING_STATS)
     rebuild.run(stopped.run_id)
-    return player_overview(rebuild.store)
+    return dashboard.player_overview(rebuild.store.snapshot().read)
 
 
 def daily_refresh_strict(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -190,21 +191,6 @@ def publish_dashboard_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     return dashboard.table_of_contents(site.snapshot())
 
 
-def seeded_store(spark: SparkSession, data_dir: str, *tables: Table) -> Store:
-    """A scratch store that holds copies of some of a data folder's tables."""
-    store = scratch_store(spark)
-    with store.transaction() as tx:
-        steps.import_tables(tx, data_dir, tables)
-    return store
-
-
-def player_overview(store: Store) -> DataFrame:
-    """The stored season summary, with the current form of the players who are assessed."""
-    state = store.snapshot()
-    form = state.read(OUTLIERS).select("player_id", "pts_recent5", "pts_zscore", "status")
-    return state.read(SEASON_SUMMARY).join(form, "player_id", "left")
-
-
 def _landed(spark: SparkSession, data_dir: str) -> DataFrame:
     return box_scores.read_landed(spark, table_path(data_dir, RAW_GAME_LOGS))
 

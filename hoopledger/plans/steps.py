@@ -10,7 +10,7 @@ from collections.abc import Iterable, Sequence
 from functools import partial
 from itertools import chain
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hoopledger.analytics import metrics
@@ -35,7 +35,7 @@ from hoopledger.session import concurrently
 from hoopledger.sources.files import read_table, report_frame
 from hoopledger.sources.scratch import materialize, observed
 from hoopledger.sources.service import DEFAULT_POLICY, DEFAULT_SEASON, FetchPolicy, Service
-from hoopledger.sources.store import Snapshot, Transaction
+from hoopledger.sources.store import Snapshot, Store, Transaction, scratch_store
 
 Counts = dict[str, int]
 
@@ -65,6 +65,14 @@ def import_tables(tx: Transaction, data_dir: str, tables: Sequence[Table] = (TEA
     return _replace_all(tx, ((table, read_table(tx.spark, data_dir, table)) for table in tables))
 
 
+def seeded_store(spark: SparkSession, data_dir: str, *tables: Table) -> Store:
+    """A scratch store that holds copies of some of a data folder's tables."""
+    store = scratch_store(spark)
+    with store.transaction() as tx:
+        import_tables(tx, data_dir, tables)
+    return store
+
+
 def load_list(tx: Transaction, table: Table, raw: DataFrame) -> Counts:
     """Replace ``TEAMS`` or ``PLAYERS`` with the source's list, and its quarantine with the refused records."""
     accepted, rejected = lists.accepted_records(raw, table), lists.rejected_records(raw, table)

@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from hoopledger.analytics.reports import team_order
 from hoopledger.ingest.box_scores import without_nan_minutes
-from hoopledger.plans.dashboard import TEAM_COMPARISON
-from hoopledger.plans.queries import player_overview, seeded_store
+from hoopledger.plans.dashboard import TEAM_COMPARISON, player_overview
+from hoopledger.plans.steps import seeded_store
 from hoopledger.schemas import API_RESPONSES, GAME_LOGS, PLAYERS, RAW_GAME_LOGS, ROLLING_STATS, TEAMS, Table
 from hoopledger.sources.files import read_table
 from hoopledger.sources.scratch import scratch_folder
@@ -35,7 +35,7 @@ def incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every player's summary and form, kept current by recomputing only the players that a batch touches."""
     store = seeded_store(spark, data_dir, TEAMS, PLAYERS, GAME_LOGS)
     _replay(data_dir, RAW_GAME_LOGS, store, incremental.incremental_refresh)
-    return player_overview(store)
+    return player_overview(store.snapshot().read)
 
 
 def stream_rolling_stats(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,6 +3,7 @@ import os
 import pytest
 
 from hoopledger.operators.skew import MIN_SLICE_ROWS_SETTING
+from hoopledger.plans.steps import import_tables
 from hoopledger.session import build_session
 from hoopledger.sources.store import Store
 from tests.helpers import settings
@@ -25,6 +26,7 @@ def spark(tmp_path_factory):
         },
     )
     session.sparkContext.setLogLevel("ERROR")
+    session.sparkContext.setSystemProperty("derby.system.home", str(tmp_path_factory.mktemp("derby")))
     yield session
     session.stop()
 
@@ -49,11 +51,24 @@ def empty_dir(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("empty"), {})
 
 
+@pytest.fixture(params=["sample_dir", "hostile_dir"])
+def filled_dir(request):
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture
 def store(spark, tmp_path):
     return Store(spark, str(tmp_path / "store"))
 
 
+@pytest.fixture
+def seeded(store, tiny_dir):
+    """A store that holds the smallest sample's teams, players and box scores."""
+    with store.transaction() as tx:
+        import_tables(tx, tiny_dir)
+    return store
+
+
 @pytest.fixture
 def large_scale_plans(spark):
     """Make small tables take the paths of very large ones: nothing fits a broadcast, and hot keys are split."""
