@@ -15,10 +15,10 @@ from hoopledger.analytics.metrics import (
 )
 from hoopledger.functions.columns import aliased
 from hoopledger.functions.numbers import round_metric
-from hoopledger.functions.ordering import game_order
 from hoopledger.functions.statistics import Moments
 from hoopledger.operators.timeline import Timeline
 from hoopledger.schemas import OUTLIERS
+from hoopledger.sources.scratch import materialize
 
 
 def form_history(logs: DataFrame, rule: FormRule = DEFAULT_RULE) -> DataFrame:
@@ -28,35 +28,29 @@ def form_history(logs: DataFrame, rule: FormRule = DEFAULT_RULE) -> DataFrame:
 
 
 def form_spells(logs: DataFrame, rule: FormRule = DEFAULT_RULE) -> DataFrame:
-    """Every unbroken run of hot games or of cold games, with its length and peak."""
-    line = _assessed_games(logs, rule, before=1, after=1)
-    games = (
-        line.with_columns({"is_latest": F.lead("game_id").over(line.window).isNull()})
-        .with_run_numbers("spell", "status")
-        .rows()
-    )
-    position = F.struct(*game_order())
+    """Every unbroken run of hot games or of cold games, with its length and peak.
+
+    Within a run, a game's number in the season and its number among games of that status rise together, so
+    their difference names the run. Only the few hot and cold games need the second numbering.
+    """
+    line = _assessed_games(logs, rule, after=1)
+    games = line.with_columns({"is_latest": F.lead("game_id").over(line.window).isNull()}).rows()
+    kept = ("player_id", "status", "game_no", "game_id", "game_date", "pts_zscore", "is_latest")
+    unusual = materialize(games.filter("status != 'normal'").select(*kept))
+    numbered = Timeline.of(unusual, ["player_id", "status"], [F.col("game_no")]).with_running_totals({"n": F.lit(1)})
     peak = F.when(F.col("status") == "hot", F.max("pts_zscore")).otherwise(F.min("pts_zscore"))
     return (
-        games.filter("status != 'normal'")
-        .groupBy("player_id", "spell", "status")
+        numbered.rows()
+        .groupBy("player_id", "status", F.col("game_no") - F.col("n"))
         .agg(
-            F.min(position).alias("first"),
-            F.max(position).alias("last"),
+            F.min_by("game_id", "game_no").alias("first_game_id"),
+            F.min_by("game_date", "game_no").alias("first_date"),
+            F.max_by("game_date", "game_no").alias("last_date"),
             F.count("*").alias("games"),
             peak.alias("peak_zscore"),
             F.bool_or("is_latest").alias("ongoing"),
         )
-        .selectExpr(
-            "player_id",
-            "first.game_id AS first_game_id",
-            "status",
-            "first.game_date AS first_date",
-            "last.game_date AS last_date",
-            "games",
-            "peak_zscore",
-            "ongoing",
-        )
+        .select("player_id", "first_game_id", "status", "first_date", "last_date", "games", "peak_zscore", "ongoing")
     )
 
 
@@ -110,12 +104,13 @@ def multi_stat_outliers(logs: DataFrame, rule: FormRule = DEFAULT_RULE) -> DataF
     )
 
 
-def _assessed_games(logs: DataFrame, rule: FormRule, before: int = 0, after: int = 0) -> Timeline:
-    """Every game with the status after it, on a timeline that reaches ``before`` and ``after`` games further."""
-    line = player_timeline(logs, "points", before=RECENT_GAMES - 1 + before, after=after)
+def _assessed_games(logs: DataFrame, rule: FormRule, after: int = 0) -> Timeline:
+    """Every game with its ``game_no`` and the status after it, on a timeline that sees ``after`` games ahead."""
+    line = player_timeline(logs, "points", before=RECENT_GAMES - 1, after=after)
     recent = round_metric(F.avg("points").over(line.trailing(RECENT_GAMES)), ROLLING_PLACES)
     return (
-        line.with_running_totals(Moments.of_row(F.col("points"))._asdict())
-        .with_columns({**baseline(Moments.from_columns()), "pts_recent5": recent})
+        line.with_columns({"pts_recent5": recent})
+        .with_running_totals({"game_no": F.lit(1), **Moments.of_row(F.col("points"))._asdict()})
+        .with_columns(baseline(Moments.from_columns()))
         .with_columns(rule.verdict())
     )

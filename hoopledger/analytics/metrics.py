@@ -69,14 +69,8 @@ def with_rolling_means(
     line: Timeline, stats: Mapping[str, str] = HEADLINE_STATS, windows: Sequence[int] = ROLLING_WINDOWS
 ) -> Timeline:
     """Add ``<prefix>_roll<n>`` for each statistic and window. A null takes a place but is left out of the mean."""
-    frames = {n: line.trailing(n) for n in windows}
-    return line.with_columns(
-        {
-            f"{prefix}_roll{n}": round_metric(F.avg(stat).over(frame), ROLLING_PLACES)
-            for n, frame in frames.items()
-            for stat, prefix in stats.items()
-        }
-    )
+    means = {f"{prefix}_roll{n}": (stat, n) for n in windows for stat, prefix in stats.items()}
+    return line.with_trailing_means(means).with_columns({c: round_metric(F.col(c), ROLLING_PLACES) for c in means})
 
 
 def rolling_stats(logs: DataFrame, windows: Sequence[int] = ROLLING_WINDOWS) -> DataFrame:

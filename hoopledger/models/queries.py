@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hoopledger.models import anomalies, forecasts, profiles, ratings
+from hoopledger.models import adjusted_scoring, anomalies, forecasts, profiles, ratings
 from hoopledger.schemas import GAME_LOGS, TEAMS
 from hoopledger.sources.files import read_table, read_tables
 
@@ -24,7 +24,7 @@ def team_elo(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def opponent_adjusted_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each player's scoring against an average defence."""
-    return ratings.opponent_adjusted_scoring(*read_tables(spark, data_dir, GAME_LOGS, TEAMS))
+    return adjusted_scoring.opponent_adjusted_scoring(*read_tables(spark, data_dir, GAME_LOGS, TEAMS))
 
 
 def similar_players(spark: SparkSession, data_dir: str) -> DataFrame:

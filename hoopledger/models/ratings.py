@@ -1,4 +1,4 @@
-"""Ratings that account for who played whom.
+"""Team ratings that account for who played whom.
 
 Teams only affect each other's ratings within a competition group. Groups that are known to be small are rated
 in one task each; any larger group is rated by distributed iteration, with the same results.
@@ -12,10 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hoopledger.analytics.teams import decided_games, head_to_head, team_games
-from hoopledger.functions.text import opponent_code
-from hoopledger.ingest.box_scores import team_codes
 from hoopledger.operators.components import connected_components, split_by_component_size
-from hoopledger.operators.linear_system import solve
+from hoopledger.operators.linear_system import solve, sparse_matrix
 from hoopledger.operators.lookup import lookup
 from hoopledger.session import ship_with_tasks
 from hoopledger.sources.scratch import materialize, materialize_measured
@@ -62,43 +60,6 @@ def team_elo(logs: DataFrame, max_rows: int = MAX_ROWS_PER_TASK) -> DataFrame:
     return rated if large is None else rated.unionByName(_elo_day_by_day(large))
 
 
-def opponent_adjusted_scoring(
-    logs: DataFrame, teams: DataFrame, penalty: float = 10.0, tolerance: float = 0.004
-) -> DataFrame:
-    """Each player's scoring against an average defence, from a ridge fit of player and opponent effects.
-
-    Rows are first summed per player and opponent, which is all that the normal equations need. Each diagonal
-    entry exceeds the rest of its row by ``penalty``, so no effect is off by more than the largest residual
-    divided by it.
-    """
-    scored = logs.filter("points IS NOT NULL").select("player_id", opponent_code("matchup").alias("code"), "points")
-    sums = scored.groupBy("player_id", "code").agg(F.count("*").alias("games"), F.sum("points").alias("points"))
-    meetings, overall = materialize_measured(
-        lookup(sums, team_codes(teams, "opponent_id"), "code", "inner", spread_by=["player_id"], skewed_like=scored),
-        mean=F.expr("coalesce(sum(points) / sum(games), 0D)"),
-    )
-    player = "named_struct('is_player', true, 'id', player_id)"
-    opponent = "named_struct('is_player', false, 'id', opponent_id)"
-    couplings = meetings.selectExpr(
-        f"stack(2, {player}, {opponent}, {opponent}, {player}) AS (node, other)", "games AS weight", "points"
-    )
-    totals = materialize(couplings.groupBy("node").agg(F.sum("weight").alias("games"), F.sum("points").alias("points")))
-    equations = totals.withColumns(
-        {"diagonal": F.col("games") + penalty, "rhs": F.col("points") - F.col("games") * overall["mean"]}
-    )
-    effects = solve(equations, couplings.drop("points"), max_residual=tolerance * penalty)
-    return (
-        totals.filter("node.is_player")
-        .join(effects, "node")
-        .select(
-            F.col("node.id").alias("player_id"),
-            "games",
-            (F.col("points") / F.col("games")).alias("pts_avg"),
-            (F.col("solution") + overall["mean"]).alias("adjusted_pts"),
-        )
-    )
-
-
 def _colley_in_task(records: pd.DataFrame) -> pd.DataFrame:
     totals = records.groupby("team_id")[["wins", "losses"]].sum()
     team, opponent = (totals.index.get_indexer(records[side]) for side in ("team_id", "opponent_id"))
@@ -110,11 +71,11 @@ def _colley_in_task(records: pd.DataFrame) -> pd.DataFrame:
 def _colley_distributed(records: DataFrame, tolerance: float) -> DataFrame:
     """Solves for the distance from 0.5. Each diagonal entry exceeds the rest of its row by 2, bounding the error."""
     records = materialize(records)
-    totals = records.groupBy("team_id").agg(F.sum("wins").alias("wins"), F.sum("losses").alias("losses"))
+    totals = materialize(records.groupBy("team_id").agg(F.sum("wins").alias("wins"), F.sum("losses").alias("losses")))
     equations = totals.selectExpr("team_id AS node", "2 + wins + losses AS diagonal", "(wins - losses) / 2 AS rhs")
-    couplings = records.selectExpr("team_id AS node", "opponent_id AS other", "-(wins + losses) AS weight")
-    ratings = solve(equations, couplings, max_residual=2 * tolerance)
-    return totals.join(ratings.selectExpr("node AS team_id", "solution + 0.5 AS rating"), "team_id")
+    with sparse_matrix(records.selectExpr("team_id", "opponent_id", "-(wins + losses)"), totals) as coupling:
+        ratings = solve(equations, coupling, max_residual=2 * tolerance)
+    return totals.join(ratings.selectExpr("node AS team_id", "value + 0.5 AS rating"), "team_id")
 
 
 def _elo_swing(winner_rating, loser_rating):

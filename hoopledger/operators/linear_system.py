@@ -1,25 +1,51 @@
 """Sparse symmetric positive-definite systems, solved by conjugate gradients on DataFrames."""
 
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hoopledger.operators.lookup import Facts
+from hoopledger.operators.lookup import Lanes
+from hoopledger.operators.skew import fits_broadcast
 from hoopledger.sources.scratch import materialize_measured
 
+# Takes a vector as rows ``node, value`` and returns the product as rows ``node, value`` that are yet to be summed.
+Multiply = Callable[[DataFrame], DataFrame]
+
 _CARRIED = ("diagonal", "solution", "residual", "direction", "direction_image")
 
 
-def solve(equations: DataFrame, couplings: DataFrame, max_residual: float, max_steps: int = 1000) -> DataFrame:
-    """``node`` and ``solution``, such that no equation is off by more than ``max_residual``.
+@contextmanager
+def sparse_matrix(entries: DataFrame, nodes: DataFrame) -> Iterator[Multiply]:
+    """Multiplication by a matrix given as the three columns row, column and weight of a stored table.
+
+    ``nodes`` is a stored table with one row per column of the matrix, and so bounds the size of any vector.
+    Vectors are broadcast if it could be. Otherwise the matrix is salted, partitioned and cached for the length of
+    the block. Either way only vectors are shuffled, however often it is multiplied.
+    """
+    entries, terms = entries.toDF("row", "node", "weight"), ("row AS node", "weight * value AS value")
+    if fits_broadcast(nodes):
+        yield lambda vector: entries.join(F.broadcast(vector), "node").selectExpr(*terms)
+        return
+    lanes = Lanes.plan(entries, ["node"])
+    placed = lanes.deal(entries, ["row"]).repartition(*lanes.salted_key).sortWithinPartitions(*lanes.salted_key)
+    try:
+        placed.persist().count()
+        yield lambda vector: lanes.join(placed, vector, "inner").selectExpr(*terms)
+    finally:
+        placed.unpersist()
+
+
+def solve(equations: DataFrame, coupling: Multiply, max_residual: float, max_steps: int = 1000) -> DataFrame:
+    """The vector x for which ``diagonal * x + coupling(x)`` is nowhere further than ``max_residual`` from ``rhs``.
 
-    ``equations`` has one row ``node, diagonal, rhs`` per unknown. ``couplings`` has the other matrix entries as
-    ``node, other, weight``, in both directions; it is read in every step and should be a stored table.
+    ``equations`` has one row ``node, diagonal, rhs`` per unknown, and the result one row ``node, value``.
 
     This is the diagonally preconditioned method in the form of Chronopoulos and Gear (1989), whose two inner
-    products can be taken together. A step is therefore one join, one aggregate and one write, and only three
+    products can be taken together. A step is therefore one multiplication and one write, and only three
     numbers leave the executors. Raises ``ArithmeticError`` rather than return an unconverged answer.
     """
-    matrix = Facts(couplings, ["other"], spread_by=["node"])
     state = equations.selectExpr(
         "node",
         "double(diagonal) AS diagonal",
@@ -31,13 +57,13 @@ def solve(equations: DataFrame, couplings: DataFrame, max_residual: float, max_s
     step, previous_norm = 1.0, float("inf")
     for _ in range(max_steps):
         state, sums = materialize_measured(
-            _with_image(state, matrix),
+            _with_image(state, coupling),
             worst=F.expr("coalesce(max(abs(residual)), 0D)"),
             norm=F.expr("sum(residual * residual / diagonal)"),
             curvature=F.expr("sum(image * residual / diagonal)"),
         )
         if sums["worst"] <= max_residual:
-            return state.select("node", "solution")
+            return state.selectExpr("node", "solution AS value")
         keep = sums["norm"] / previous_norm
         step = sums["norm"] / (sums["curvature"] - keep * sums["norm"] / step)
         previous_norm = sums["norm"]
@@ -54,9 +80,8 @@ def solve(equations: DataFrame, couplings: DataFrame, max_residual: float, max_s
     raise ArithmeticError(f"No convergence in {max_steps} steps; the largest residual is {sums['worst']}.")
 
 
-def _with_image(state: DataFrame, matrix: Facts) -> DataFrame:
-    """Add ``image``, the matrix times the preconditioned residual."""
-    vector = state.selectExpr("node AS other", "residual / diagonal AS value")
-    off_diagonal = matrix.join(vector, "inner").selectExpr("node", "weight * value AS image")
-    terms = state.selectExpr("*", "residual AS image").unionByName(off_diagonal, allowMissingColumns=True)
+def _with_image(state: DataFrame, coupling: Multiply) -> DataFrame:
+    """Add ``image``, the whole matrix times the preconditioned residual."""
+    coupled = coupling(state.selectExpr("node", "residual / diagonal AS value")).toDF("node", "image")
+    terms = state.selectExpr("*", "residual AS image").unionByName(coupled, allowMissingColumns=True)
     return terms.groupBy("node").agg(*(F.expr(f"sum({name}) AS {name}") for name in (*_CARRIED, "image")))

@@ -2,11 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hoopledger.operators.skew import fits_broadcast, pin, sample_slices
@@ -25,11 +24,14 @@ def lookup(
 ) -> DataFrame:
     """An inner, left, semi or anti join that holds up when one key, or null, has most of the facts.
 
-    A dimension within the broadcast limit is broadcast. Beyond it, the facts of each hot key are dealt out
-    to several lanes by a hash of ``spread_by``, and only those keys' dimension rows are repeated per lane.
-    Hot keys are found in a sample of ``skewed_like``, which should be given if ``facts`` is costly to evaluate.
+    A dimension within the broadcast limit is broadcast. Beyond it, hot keys are salted with ``Lanes``, by a hash
+    of ``spread_by``. They are found in ``skewed_like``, which should be given if ``facts`` is costly to evaluate.
     """
-    return Facts(facts, [key] if isinstance(key, str) else list(key), spread_by, skewed_like).join(dimension, how)
+    key = [key] if isinstance(key, str) else list(key)
+    if fits_broadcast(dimension):
+        return facts.join(F.broadcast(dimension), key, how)
+    lanes = Lanes.plan(facts if skewed_like is None else skewed_like, key)
+    return lanes.join(lanes.deal(facts, spread_by), dimension, how)
 
 
 def narrowed(df: DataFrame, keys: DataFrame) -> DataFrame:
@@ -40,37 +42,39 @@ def narrowed(df: DataFrame, keys: DataFrame) -> DataFrame:
     return df.join(F.broadcast(keys), keys.columns, "left_semi").select(*df.columns) if fits_broadcast(keys) else df
 
 
-@dataclass
-class Facts:
-    """The many-rows side of ``lookup``. Keep one to join several dimensions while sampling only once."""
+@dataclass(frozen=True)
+class Lanes:
+    """Salting for a join, applied only to hot keys: their facts are dealt out to as many lanes as they need,
+    and their dimension rows are repeated for each lane. Without hot keys the join is a plain one.
+    """
 
-    rows: DataFrame
     key: list[str]
-    spread_by: Sequence[str]
-    skewed_like: DataFrame | None = None
-
-    def join(self, dimension: DataFrame, how: str) -> DataFrame:
-        if fits_broadcast(dimension):
-            return self.rows.join(F.broadcast(dimension), self.key, how)
-        hot = self._hot_keys
-        if hot is None:
-            return self.rows.join(dimension, self.key, how)
+    hot: DataFrame | None
 
-        # Structs that hold nulls still compare equal, so a null key can be hot as well.
-        is_hot = F.struct(*self.key) == F.col("_hot_key")
-        lanes = F.coalesce("_lanes", F.lit(1))
-        own_lane = F.pmod(F.xxhash64(*self.spread_by), lanes)
-        every_lane = F.explode(F.sequence(F.lit(0), lanes - 1))
-        dealt = self.rows.join(hot, is_hot, "left").select(*self.rows.columns, own_lane.alias("_lane"))
-        repeated = dimension.join(hot, is_hot, "left").select(*dimension.columns, every_lane.alias("_lane"))
-        return dealt.join(repeated, [*self.key, "_lane"], how).drop("_lane")
-
-    @cached_property
-    def _hot_keys(self) -> DataFrame | None:
-        """Keys that fill two or more slices, each with its number of lanes."""
-        source = self.rows if self.skewed_like is None else self.skewed_like
-        sample = sample_slices(source.select(F.struct(*self.key).alias("_hot_key")), _SAMPLES_PER_LANE)
+    @classmethod
+    def plan(cls, rows: DataFrame, key: list[str]) -> Lanes:
+        """Find, in a sample of ``rows``, the keys that fill two or more slices."""
+        sample = sample_slices(rows.select(F.struct(*key).alias("_hot_key")), _SAMPLES_PER_LANE)
         if sample is None:
-            return None
+            return cls(key, None)
         lanes = F.floor(F.count("*") / _SAMPLES_PER_LANE)
-        return pin(sample.groupBy("_hot_key").agg(lanes.alias("_lanes")).filter("_lanes > 1"))
+        return cls(key, pin(sample.groupBy("_hot_key").agg(lanes.alias("_lanes")).filter("_lanes > 1")))
+
+    @property
+    def salted_key(self) -> list[str]:
+        return self.key if self.hot is None else [*self.key, "_lane"]
+
+    def deal(self, facts: DataFrame, spread_by: Sequence[str]) -> DataFrame:
+        """The lane is a hash, not a random number, so that a retried task sends every row the same way."""
+        return self._with_lane(facts, lambda lanes: F.pmod(F.xxhash64(*spread_by), lanes))
+
+    def join(self, dealt: DataFrame, dimension: DataFrame, how: str) -> DataFrame:
+        repeated = self._with_lane(dimension, lambda lanes: F.explode(F.sequence(F.lit(0), lanes - 1)))
+        return dealt.join(repeated, self.salted_key, how).drop("_lane")
+
+    def _with_lane(self, df: DataFrame, choose: Callable[[Column], Column]) -> DataFrame:
+        if self.hot is None:
+            return df
+        # Structs that hold nulls still compare equal, so a null key can be hot as well.
+        matched = df.join(self.hot, F.struct(*self.key) == F.col("_hot_key"), "left")
+        return matched.withColumn("_lane", choose(F.coalesce("_lanes", F.lit(1)))).drop("_hot_key", "_lanes")

@@ -60,16 +60,39 @@ class Timeline:
         """Add columns, which may use ``window`` and the columns added before."""
         return replace(self, _rows=self._rows.withColumns(dict(columns)))
 
-    def with_running_totals(self, terms: Mapping[str, Column]) -> Timeline:
+    def with_trailing_means(self, means: Mapping[str, tuple[str, int]]) -> Timeline:
+        """Add, under each name, the mean of an integer column's non-null values over ``trailing(n)``.
+
+        Spark sums a sliding frame afresh for every row. The difference of two running sums costs the same
+        for any ``n``, and one ``lag`` serves all columns.
+        """
+        so_far = self.window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        columns, lengths = (dict.fromkeys(values) for values in zip(*means.values()))
+        sums = F.struct(
+            *(F.sum(column).over(so_far).alias(f"sum_{column}") for column in columns),
+            *(F.count(column).over(so_far).alias(f"count_{column}") for column in columns),
+        )
+        earlier = {f"_before{n}": F.lag("_sums", n).over(self.window) for n in lengths}
+
+        def in_frame(total: str, n: int) -> str:
+            return f"_sums.{total} - coalesce(_before{n}.{total}, 0)"
+
+        quotients = {
+            name: F.expr(f"try_divide({in_frame(f'sum_{column}', n)}, {in_frame(f'count_{column}', n)})")
+            for name, (column, n) in means.items()
+        }
+        rows = self._rows.withColumn("_sums", sums).withColumns(earlier).withColumns(quotients)
+        return replace(self, _rows=rows.drop("_sums", *earlier))
+
+    def with_running_totals(self, terms: dict[str, Column]) -> Timeline:
         """Add, under each name, the sum of a term over the key's rows up to and including the current one.
 
         Terms must be integers or decimals and never null.
         """
-        rows = self._rows.withColumns(dict(terms))
         so_far = self.window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        totals = rows.withColumns({name: F.sum(name).over(so_far) for name in terms})
+        totals = self._rows.withColumns({name: F.sum(term).over(so_far) for name, term in terms.items()})
         if self._maybe_cut is not None:
-            carried = self._carried_into_slices(rows.filter(self._maybe_cut), list(terms))
+            carried = self._carried_into_slices(self._rows.filter(self._maybe_cut).withColumns(terms), list(terms))
             totals = (
                 totals.join(F.broadcast(carried), [*self._key, "_slice"], "left")
                 .withColumns({name: F.col(name) + F.coalesce(f"_carried.{name}", F.lit(0)) for name in terms})

@@ -153,7 +153,7 @@ def apply_changes(tx: Transaction, changes: DataFrame) -> Counts:
     measured, observation = observed(
         changes, rows_applied=F.expr("coalesce(sum(applied), 0)"), rows_backfilled=F.count_if("backfilled")
     )
-    tx.upsert(GAME_LOGS, measured.filter("changed OR backfilled"))
+    tx.upsert(GAME_LOGS, measured.filter("changed OR backfilled"), new="inserted")
     return {name: observation.get[name] for name in ("rows_applied", "rows_backfilled")}
 
 

@@ -12,8 +12,9 @@ retention job may remove once no reader needs it.
 from __future__ import annotations
 
 import copy
+import hashlib
 import uuid
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from functools import reduce
 
@@ -26,7 +27,9 @@ from hoopledger.schemas import Table
 from hoopledger.sources.files import Folder
 from hoopledger.sources.scratch import observed, scratch_folder
 
-MAX_PATCHES = 12
+# An upsert rewrites its table once that has more folders than this, or more patched rows than base rows.
+MAX_FOLDERS = 32
+_NEGLIGIBLE_PATCH_ROWS = 100_000
 
 
 class Store:
@@ -89,14 +92,21 @@ class Snapshot:
         return table.name in self._tables
 
     def folders(self, table: Table) -> list[str]:
-        """The table's folders under the root, oldest first. The last one is new after every change."""
+        """The table's folders, relative to the store's root."""
         layout = self._layout(table)
         return [*layout["base"], *layout["patches"]]
 
+    def version(self, table: Table) -> str:
+        """A token that changes whenever the table does."""
+        return hashlib.sha256(" ".join(self.folders(table)).encode()).hexdigest()
+
+    def is_empty(self, table: Table) -> bool:
+        return not any(self._layout(table)["base"].values())
+
     def read(self, table: Table) -> DataFrame:
         layout = self._layout(table)
         base = self._scan(table, layout["base"])
-        if not any(layout["base"].values()):
+        if self.is_empty(table):
             # Known to be empty, the table drops out of joins at planning time.
             return base.limit(0)
         patches = [self._scan(table, [folder]) for folder in layout["patches"]]
@@ -118,7 +128,7 @@ class Snapshot:
 class Transaction(Snapshot):
     """A snapshot that can be written to and reads its own writes.
 
-    Every write returns the number of ``rows`` written, along with any further aggregates passed by keyword.
+    Every write returns the number of ``rows`` written; ``replace`` also takes further aggregates by keyword.
     Different tables may be written from different threads.
     """
 
@@ -135,18 +145,31 @@ class Transaction(Snapshot):
         self._tables[table.name] = {"base": {folder: measured["rows"]}, "patches": {}}
         return measured
 
-    def append(self, table: Table, df: DataFrame, **measures: Column) -> dict:
+    def append(self, table: Table, df: DataFrame) -> dict:
         """Add rows whose keys the table does not have."""
-        return self._add(table, df, "base", measures)
+        if not self.has(table):
+            return self.replace(table, df)
+        folder, measured = self._write(table, df, {})
+        self._register(table, "base", folder, measured["rows"])
+        return measured
 
-    def upsert(self, table: Table, df: DataFrame, **measures: Column) -> dict:
+    def upsert(self, table: Table, df: DataFrame, new: str | None = None) -> dict:
         """Add or replace rows by key, writing only those rows; ``df`` has each key once.
 
-        Patches cost readers a join, so they are folded into the base once they are many or outgrow it.
+        Replacements become a patch, which costs readers a join until it is folded into the base. ``new`` may
+        name a boolean column that marks rows with keys the table lacks, which are appended instead.
         """
-        measured = self._add(table, df, "patches", measures)
-        layout = self._layout(table)
-        if len(layout["patches"]) > MAX_PATCHES or sum(layout["patches"].values()) > sum(layout["base"].values()):
+        if not self.has(table) or self.is_empty(table):
+            return self.append(table, df)
+        if new is None:
+            folder, measured = self._write(table, df, {})
+            self._register(table, "patches", folder, measured["rows"])
+        else:
+            folder, measured = self._write(table, df, {"new": F.count_if(new)}, [new])
+            self._register(table, "base", f"{folder}/{new}=true", measured["new"])
+            self._register(table, "patches", f"{folder}/{new}=false", measured["rows"] - measured["new"])
+        base, patches = (sum(folders.values()) for folders in self._layout(table).values())
+        if len(self.folders(table)) > MAX_FOLDERS or patches > max(base, _NEGLIGIBLE_PATCH_ROWS):
             self.compact(table)
         return measured
 
@@ -164,22 +187,19 @@ class Transaction(Snapshot):
                 for role, folders in layout.items()
             }
 
-    def _add(self, table: Table, df: DataFrame, role: str, measures: dict[str, Column]) -> dict:
-        if not self.has(table):
-            return self.replace(table, df, **measures)
-        folder, measured = self._write(table, df, measures)
-        layout = self._layout(table)
-        if measured["rows"] and any(layout["base"].values()):
-            layout[role][folder] = measured["rows"]
-        elif measured["rows"]:
-            layout["base"] = {folder: measured["rows"]}
-        return measured
+    def _register(self, table: Table, role: str, folder: str, rows: int) -> None:
+        if rows:
+            if self.is_empty(table):
+                self._layout(table)["base"].clear()
+            self._layout(table)[role][folder] = rows
 
-    def _write(self, table: Table, df: DataFrame, measures: dict[str, Column]) -> tuple[str, dict]:
+    def _write(
+        self, table: Table, df: DataFrame, measures: dict[str, Column], split_by: Sequence[str] = ()
+    ) -> tuple[str, dict]:
         folder = f"tables/{table.name}-{uuid.uuid4().hex}"
         rows, observation = observed(df, **measures)
-        typed = rows.selectExpr(*(f"CAST(`{name}` AS {kind}) AS `{name}`" for name, kind in table.types.items()))
-        typed.write.parquet(self.store.path(folder))
+        typed = (f"CAST(`{name}` AS {kind}) AS `{name}`" for name, kind in table.types.items())
+        rows.selectExpr(*typed, *split_by).write.parquet(self.store.path(folder), partitionBy=split_by or None)
         return folder, observation.get
 
 

@@ -9,13 +9,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from hoopledger.analytics.metrics import DEFAULT_RULE, RECENT_GAMES, ROLLING_PLACES, FormRule, baseline
+from hoopledger.analytics.metrics import DEFAULT_RULE, RECENT_GAMES, ROLLING_PLACES, FormRule, baseline, last_games
 from hoopledger.functions.columns import aliased
 from hoopledger.functions.numbers import round_metric
 from hoopledger.functions.ordering import latest_first
 from hoopledger.functions.statistics import Moments
 from hoopledger.ingest.box_scores import accepted
-from hoopledger.operators.lookup import lookup
+from hoopledger.operators.lookup import narrowed
 from hoopledger.operators.ranking import first_per_key
 from hoopledger.plans import steps
 from hoopledger.schemas import GAME_LOGS, Table
@@ -30,9 +30,11 @@ STATUS_ALERTS = Table(
     key=("run_date", "player_id"),
 )
 
+_GAME = ["player_id", "game_id"]
+
 # A game's date comes from its ``first_seq`` and its points from its ``last_seq``; both are null for starting rows.
-_SCORE = {**GAME_LOGS.pick("player_id", "game_id", "game_date", "points"), "first_seq": "bigint", "last_seq": "bigint"}
-JUDGED_SCORES = Table("alert_judged_scores", _SCORE, key=("player_id", "game_id"))
+_SCORE = {**GAME_LOGS.pick(*_GAME, "game_date", "points"), "first_seq": "bigint", "last_seq": "bigint"}
+JUDGED_SCORES = Table("alert_judged_scores", _SCORE, key=tuple(_GAME))
 WAITING_SCORES = Table("alert_waiting_scores", {**_SCORE, "day": "int"})
 
 # Days are counted from 1970-01-01; this one stands for everything judged before.
@@ -100,14 +102,14 @@ def judge_waiting_day(store: Store, rule: FormRule = DEFAULT_RULE) -> None:
 
 def _judge(tx: Transaction, rows: DataFrame, last_day: int, rule: FormRule) -> None:
     """Judge all days up to ``last_day`` in one pass, and leave later rows waiting."""
-    due = rows.filter(F.col("day") <= last_day)
-    players = due.select("player_id").distinct()
-    known = lookup(tx.read(JUDGED_SCORES), players, "player_id", "left_semi", spread_by=["game_id"])
-    versions = materialize(_versions(known.withColumn("day", F.lit(_BEFORE)).unionByName(due)))
+    known, due = tx.read(JUDGED_SCORES), rows.filter(F.col("day") <= last_day)
+    revisited = known.join(due.select(*_GAME).distinct(), _GAME, "left_semi").withColumn("day", F.lit(_BEFORE))
+    versions = materialize(_versions(revisited.unionByName(due)))
+    final = versions.filter("until IS NULL").withColumn("new", F.col("first_day") > _BEFORE)
     concurrently(
         tx.spark,
-        lambda: tx.append(STATUS_ALERTS, _status_changes(versions, rule)),
-        lambda: tx.upsert(JUDGED_SCORES, versions.filter(f"until IS NULL AND day > {_BEFORE}")),
+        lambda: tx.append(STATUS_ALERTS, _status_changes(known, versions, rule)),
+        lambda: tx.upsert(JUDGED_SCORES, final, new="new"),
         lambda: tx.replace(WAITING_SCORES, rows.filter(F.col("day") > last_day)),
     )
     tx.marks[_JUDGED_THROUGH] = last_day
@@ -115,17 +117,16 @@ def _judge(tx: Transaction, rows: DataFrame, last_day: int, rule: FormRule) -> N
 
 def _versions(scores: DataFrame) -> DataFrame:
     """One row per game and day that touched it: the game as it stood from that ``day`` ``until`` the next such."""
-    game = ["player_id", "game_id"]
-    by_day = Window.partitionBy(*game).orderBy("day")
+    by_day = Window.partitionBy(*_GAME).orderBy("day")
     all_days = by_day.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     return (
-        scores.groupBy(*game, "day")
+        scores.groupBy(*_GAME, "day")
         .agg(
             F.min(F.struct("first_seq", "game_date")).alias("first"),
             F.max(F.struct("last_seq", "points")).alias("last"),
         )
         .withColumns({"first": F.min("first").over(by_day), "last": F.max("last").over(by_day)})
-        .select(*game, "day", "first.*", "last.*")
+        .select(*_GAME, "day", "first.*", "last.*")
         .withColumns(
             {
                 "until": F.lead("day").over(by_day),
@@ -137,17 +138,10 @@ def _versions(scores: DataFrame) -> DataFrame:
     )
 
 
-def _status_changes(versions: DataFrame, rule: FormRule) -> DataFrame:
-    """Every window and join here has, per player, a number of rows bounded by the number of days judged."""
-    by_day = Window.partitionBy("player_id").orderBy("day")
-    added, replaced = Moments.of_group(F.col("points")), Moments.of_group(F.col("replaced_points"))
-    baselines = (
-        versions.groupBy("player_id", "day")
-        .agg(*((new - old).alias(name) for name, new, old in zip(Moments._fields, added, replaced)))
-        .withColumns({name: F.sum(name).over(by_day) for name in Moments._fields})
-        .select("player_id", "day", *aliased(baseline(Moments.from_columns())))
-    )
-    in_force = baselines.join(_recent_candidates(versions), "player_id").filter(
+def _status_changes(known: DataFrame, versions: DataFrame, rule: FormRule) -> DataFrame:
+    """Every window and join on a player here has a number of rows that is bounded by the number of days judged."""
+    baselines = _daily_baselines(known, versions)
+    in_force = baselines.join(_recent_candidates(known, versions), "player_id").filter(
         "since <= day AND (until IS NULL OR day < until)"
     )
     return (
@@ -155,7 +149,7 @@ def _status_changes(versions: DataFrame, rule: FormRule) -> DataFrame:
         .groupBy(*baselines.columns)
         .agg(round_metric(F.avg("points"), ROLLING_PLACES).alias("pts_recent5"))
         .withColumns(rule.verdict())
-        .withColumn("old_status", F.lag("status", 1, "normal").over(by_day))
+        .withColumn("old_status", F.lag("status", 1, "normal").over(Window.partitionBy("player_id").orderBy("day")))
         .filter(f"day > {_BEFORE} AND status != old_status")
         .selectExpr(
             "date_from_unix_date(day) AS run_date", "player_id", "old_status", "status AS new_status", "pts_zscore"
@@ -163,13 +157,33 @@ def _status_changes(versions: DataFrame, rule: FormRule) -> DataFrame:
     )
 
 
-def _recent_candidates(versions: DataFrame) -> DataFrame:
+def _daily_baselines(known: DataFrame, versions: DataFrame) -> DataFrame:
+    """Each player's season baseline beforehand and after each day that touched them, from running differences."""
+    days = versions.filter(F.col("day") > _BEFORE).select("player_id", "day", "points", "replaced_points")
+    beforehand = known.select("player_id", F.lit(_BEFORE), "points", F.lit(None))
+    added, replaced = Moments.of_group(F.col("points")), Moments.of_group(F.col("replaced_points"))
+    by_day = Window.partitionBy("player_id").orderBy("day")
+    return (
+        days.union(beforehand)
+        .groupBy("player_id", "day")
+        .agg(*((new - old).alias(name) for name, new, old in zip(Moments._fields, added, replaced)))
+        .withColumns({name: F.sum(name).over(by_day) for name in Moments._fields})
+        .select("player_id", "day", *aliased(baseline(Moments.from_columns())))
+    )
+
+
+def _recent_candidates(known: DataFrame, versions: DataFrame) -> DataFrame:
     """The versions of the games that can be among a player's last five on some day.
 
-    Games are never removed, so such a game is also among the last five of those that arrived on its own first
-    day. The exception is a game whose date moves, because a row with a lower ``seq`` was fetched on a later day.
+    Games are never removed, so such a game is also among the last five of any group it belongs to: the untouched
+    games, or those with the same first day. The exception is a game whose date moves, because a row with a
+    lower ``seq`` was fetched on a later day.
     """
-    settled = versions.filter("day = first_day AND moves IS NOT TRUE")
-    latest = first_per_key(settled, ["player_id", "first_day"], latest_first(), RECENT_GAMES)
-    candidates = versions.join(latest, ["player_id", "game_id"], "left_semi").unionByName(versions.filter("moves"))
-    return candidates.selectExpr("player_id", "game_id", "game_date", "points", "day AS since", "until")
+    revisited = versions.filter(F.col("day") == _BEFORE)
+    untouched = last_games(narrowed(known, versions.select("player_id")).join(revisited, _GAME, "left_anti"))
+    # The versions of one game tie, so ``dense_rank`` keeps or drops them together. It too is cut before the shuffle.
+    place = F.dense_rank().over(Window.partitionBy("player_id", "first_day").orderBy(*latest_first()))
+    settled = versions.filter("moves IS NOT TRUE").withColumn("place", place).filter(F.col("place") <= RECENT_GAMES)
+    game = (*_GAME, "game_date", "points")
+    touched = settled.drop("place").union(versions.filter("moves")).selectExpr(*game, "day AS since", "until")
+    return touched.union(untouched.select(*game, F.lit(_BEFORE), F.lit(None)))

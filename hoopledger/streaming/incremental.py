@@ -34,14 +34,15 @@ _BACKFILL_MARK = "current/team_ids"
 
 @dataclass(frozen=True)
 class View:
-    """Tables derived from ``game_logs``: how to build them whole, and how to update them for changed rows.
+    """Tables derived from ``game_logs``: how to ``build`` them from all of it, and how to ``update`` them.
 
-    ``update`` receives ``game_logs`` as it was before the batch, and the batch's changed rows.
+    ``update`` receives the batch's changed rows or, if it ``needs_seasons``, every game of the players in them.
     """
 
     name: str
     build: Callable[[Transaction, DataFrame], object]
-    update: Callable[[Transaction, DataFrame, DataFrame], object]
+    update: Callable[[Transaction, DataFrame], object]
+    needs_seasons: bool
 
     @property
     def mark(self) -> str:
@@ -74,36 +75,42 @@ def _catch_up(tx: Transaction, views: Sequence[View]) -> None:
 
 
 def _apply_batch(views: Sequence[View], tx: Transaction, batch: DataFrame) -> None:
-    changes = steps.stage_landed(tx, batch).filter("changed")
-    updates = [partial(view.update, tx, tx.read(GAME_LOGS), changes) for view in views]
-    concurrently(tx.spark, partial(tx.upsert, GAME_LOGS, changes), *updates)
+    if views:
+        before, changes = tx.read(GAME_LOGS), steps.stage_landed(tx, batch).filter("changed")
+        _, seasons = concurrently(
+            tx.spark,
+            lambda: steps.apply_changes(tx, changes),
+            lambda: _seasons_touched(before, changes) if any(view.needs_seasons for view in views) else None,
+        )
+        concurrently(tx.spark, *(partial(v.update, tx, seasons if v.needs_seasons else changes) for v in views))
+    else:
+        steps.load_landed(tx, batch)
     _mark_current(tx, views)
 
 
 def _version(tx: Transaction) -> list[str]:
-    return [tx.folders(table)[-1] for table in (GAME_LOGS, TEAMS)]
+    return [tx.version(GAME_LOGS), tx.version(TEAMS)]
 
 
 def _mark_current(tx: Transaction, views: Sequence[View]) -> None:
     tx.marks.update(dict.fromkeys([_BACKFILL_MARK, *(view.mark for view in views)], _version(tx)))
 
 
-def _seasons_touched(before: DataFrame, changes: DataFrame, *columns: str) -> DataFrame:
-    """All current games of the players in ``changes``, with the flag ``changed``."""
-    columns = (*GAME_LOGS.key, "game_date", *columns)
-    players = changes.select("player_id").distinct()
-    theirs = lookup(before, players, "player_id", "left_semi", spread_by=["game_id"])
-    unchanged = theirs.join(changes, list(GAME_LOGS.key), "left_anti").select(*columns, F.lit(False))
-    return materialize(changes.select(*columns, "changed").union(unchanged))
+def _seasons_touched(before: DataFrame, changes: DataFrame) -> DataFrame:
+    """All games, after ``changes``, of the players in them, with the flags ``changed`` and ``inserted``."""
+    columns = (*GAME_LOGS.key, "game_date", *metrics.HEADLINE_STATS, "minutes")
+    theirs = lookup(before, changes.select("player_id").distinct(), "player_id", "left_semi", spread_by=["game_id"])
+    unchanged = theirs.join(changes.filter("NOT inserted"), list(GAME_LOGS.key), "left_anti")
+    flagged = unchanged.selectExpr(*columns, "false AS changed", "false AS inserted")
+    return materialize(flagged.union(changes.select(*flagged.columns)))
 
 
-def _update_rolling(tx: Transaction, before: DataFrame, changes: DataFrame) -> None:
+def _update_rolling(tx: Transaction, seasons: DataFrame) -> None:
     """A changed game only revises the means whose window it lies in."""
     longest = max(metrics.ROLLING_WINDOWS)
-    games = _seasons_touched(before, changes, *metrics.HEADLINE_STATS)
-    line = metrics.player_timeline(games, *metrics.HEADLINE_STATS, "changed", before=longest - 1)
-    line = metrics.with_rolling_means(line).with_columns({"revised": F.max("changed").over(line.trailing(longest))})
-    tx.upsert(ROLLING_STATS, line.rows().filter("revised"))
+    line = metrics.player_timeline(seasons, *metrics.HEADLINE_STATS, "changed", "inserted", before=longest - 1)
+    line = line.with_columns({"revised": F.max("changed").over(line.trailing(longest))})
+    tx.upsert(ROLLING_STATS, metrics.with_rolling_means(line).rows().filter("revised"), new="inserted")
 
 
 def _build_form(tx: Transaction, logs: DataFrame) -> None:
@@ -111,12 +118,11 @@ def _build_form(tx: Transaction, logs: DataFrame) -> None:
     steps.store_outliers(tx, metrics.outliers(tx.read(SEASON_SUMMARY), metrics.recent_form(logs)))
 
 
-def _update_form(tx: Transaction, before: DataFrame, changes: DataFrame) -> None:
+def _update_form(tx: Transaction, seasons: DataFrame) -> None:
     """A touched player who falls under the minimum number of games loses the status row."""
-    games = _seasons_touched(before, changes, *metrics.HEADLINE_STATS, "minutes")
-    summary = materialize(metrics.season_summary(games))
+    summary = materialize(metrics.season_summary(seasons))
     others = tx.read(OUTLIERS).join(summary, "player_id", "left_anti")
-    assessed = others.unionByName(metrics.outliers(summary, metrics.recent_form(games)))
+    assessed = others.unionByName(metrics.outliers(summary, metrics.recent_form(seasons)))
     concurrently(tx.spark, partial(tx.upsert, SEASON_SUMMARY, summary), partial(tx.replace, OUTLIERS, assessed))
 
 
@@ -125,7 +131,7 @@ def _build_teams(tx: Transaction, logs: DataFrame) -> None:
     _store_comparison(tx)
 
 
-def _update_teams(tx: Transaction, _before: DataFrame, changes: DataFrame) -> None:
+def _update_teams(tx: Transaction, changes: DataFrame) -> None:
     """Add the new points to the stored totals and take the replaced ones out, without reading any other game."""
     added = reports.roster_totals(changes)
     replaced = reports.roster_totals(changes.withColumn("points", F.col("previous.points")))
@@ -140,6 +146,6 @@ def _store_comparison(tx: Transaction) -> None:
     tx.replace(TEAM_COMPARISON, reports.compare_rosters(tx.read(ROSTER_TOTALS), tx.read(TEAMS)))
 
 
-ROLLING_VIEW = View("rolling_stats", steps.store_rolling_stats, _update_rolling)
-FORM_VIEW = View("player_form", _build_form, _update_form)
-TEAM_VIEW = View("team_comparison", _build_teams, _update_teams)
+ROLLING_VIEW = View("rolling_stats", steps.store_rolling_stats, _update_rolling, needs_seasons=True)
+FORM_VIEW = View("player_form", _build_form, _update_form, needs_seasons=True)
+TEAM_VIEW = View("team_comparison", _build_teams, _update_teams, needs_seasons=False)

@@ -53,6 +53,9 @@ def empty_dir(tmp_path_factory):
 
 @pytest.fixture(params=["sample_dir", "hostile_dir"])
 def filled_dir(request):
+    """The sample season, and then the hostile one under large-scale plans."""
+    if request.param == "hostile_dir":
+        request.getfixturevalue("large_scale_plans")
     return request.getfixturevalue(request.param)
 
 

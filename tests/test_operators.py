@@ -8,7 +8,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from hoopledger.operators.components import connected_components, split_by_component_size
-from hoopledger.operators.linear_system import solve
+from hoopledger.operators.linear_system import solve, sparse_matrix
 from hoopledger.operators.lookup import lookup
 from hoopledger.operators.merge import upsert
 from hoopledger.operators.neighbours import nearest_neighbours
@@ -81,19 +81,21 @@ def test_only_components_within_both_limits_count_as_small(spark):
     assert rows_of(large) == many_nodes + many_edges
 
 
-def test_solver_matches_numpy_and_refuses_to_stop_early(spark):
+@pytest.mark.parametrize("limit", ["10m", "-1"], ids=["broadcast", "shuffled"])
+def test_solver_matches_numpy_and_refuses_to_stop_early(spark, limit):
     rng = np.random.default_rng(3)
     weights = np.triu(rng.normal(size=(12, 12)) * (rng.random((12, 12)) < 0.3), 1)
     weights += weights.T
     diagonal, rhs = 1 + 2 * abs(weights).sum(axis=1), rng.normal(size=12)
     equations = report_frame(spark, zip(range(12), diagonal, rhs), "node bigint, diagonal double, rhs double")
     entries = ((i, j, weights[i, j]) for i, j in zip(*weights.nonzero()))
-    couplings = report_frame(spark, entries, "node bigint, other bigint, weight double")
+    matrix = report_frame(spark, entries, "row bigint, col bigint, weight double")
 
-    solution = [value for _, value in rows_of(solve(equations, couplings, max_residual=1e-6))]
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": limit}), sparse_matrix(matrix, equations) as coupling:
+        solution = [value for _, value in rows_of(solve(equations, coupling, max_residual=1e-6))]
+        with pytest.raises(ArithmeticError):
+            solve(equations, coupling, max_residual=1e-6, max_steps=2)
     assert solution == pytest.approx(np.linalg.solve(np.diag(diagonal) + weights, rhs), abs=1e-6)
-    with pytest.raises(ArithmeticError):
-        solve(equations, couplings, max_residual=1e-6, max_steps=2)
 
 
 @pytest.mark.parametrize(("count", "cell_size"), [(1, 64), (4, 64), (600, 20), (300, 3)])

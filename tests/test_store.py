@@ -9,7 +9,7 @@ from hoopledger.sources import store as store_module
 from hoopledger.sources.files import report_frame
 from hoopledger.sources.scratch import materialize, scratch_folder
 from hoopledger.sources.store import Store
-from tests.helpers import rows_of
+from tests.helpers import physical_plan, rows_of
 
 SCORES = Table("scores", {"id": "int", "value": "int"}, key=("id",))
 OTHER = Table("other", SCORES.types)
@@ -53,7 +53,7 @@ def test_readers_keep_their_state_while_a_table_is_replaced_from_itself(filled):
 
 
 def test_upserts_write_patches_until_there_are_too_many(filled, scores, monkeypatch):
-    monkeypatch.setattr(store_module, "MAX_PATCHES", 2)
+    monkeypatch.setattr(store_module, "MAX_FOLDERS", 3)
     expected = dict(START)
     for patch, folders in (({1: 5, 20: 5}, 2), ({}, 2), ({1: None, 2: 6}, 3), ({20: 7}, 1)):
         with filled.transaction() as tx:
@@ -63,6 +63,16 @@ def test_upserts_write_patches_until_there_are_too_many(filled, scores, monkeypa
         assert len(filled.snapshot().folders(SCORES)) == folders
 
 
+def test_rows_known_to_be_new_cost_readers_no_join(filled, scores):
+    def upsert(rows):
+        with filled.transaction() as tx:
+            tx.upsert(SCORES, scores(rows).withColumn("fresh", F.col("value") == 1), new="fresh")
+        return filled.read(SCORES)
+
+    assert "Join" not in physical_plan(upsert([(20, 1)]))
+    assert rows_of(upsert([(20, 2), (21, 1)])) == [*START, (20, 2), (21, 1)]
+
+
 def test_of_two_overlapping_writers_the_later_one_fails(filled, scores):
     with pytest.raises(FileExistsError), filled.transaction() as slow:
         slow.append(SCORES, scores([(30, 0)]))
