@@ -163,7 +163,7 @@ def roster_totals(logs: DataFrame) -> DataFrame:
 
 
 def compare_rosters(totals: DataFrame, teams: DataFrame, skewed_like: DataFrame | None = None) -> DataFrame:
-    """``team_comparison`` from the result of ``roster_totals``."""
+    """The rows of ``team_comparison``, unordered, from the result of ``roster_totals``."""
     names = teams.select("team_id", F.col("full_name").alias("team"))
     games, points = F.sum("scored_games"), F.sum("points")
     return (
@@ -174,13 +174,12 @@ def compare_rosters(totals: DataFrame, teams: DataFrame, skewed_like: DataFrame
             rounded_ratio(points, games, 1).alias("avg_pts_per_player_game"),
             F.when(games > 0, points).alias("total_points"),
         )
-        .orderBy(*team_order())
     )
 
 
 def team_comparison(logs: DataFrame, teams: DataFrame) -> DataFrame:
     """Players used, points per player-game and total points for each team name, highest total first."""
-    return compare_rosters(roster_totals(logs), teams, skewed_like=logs)
+    return compare_rosters(roster_totals(logs), teams, skewed_like=logs).orderBy(*team_order())
 
 
 def _players_with_games(games: DataFrame, players: DataFrame) -> DataFrame:

@@ -1,7 +1,7 @@
 """Approximate profiles of large tables, from fixed-size sketches that need one scan and next to no shuffle.
 
-Sketches are built per day, merged into months and then into the whole season, so that no single task has to
-merge the sketches of every input partition.
+Sketches are merged in two stages, first per day or per group of input partitions, so that the final merge
+receives few of them.
 """
 
 from collections.abc import Sequence
@@ -18,6 +18,7 @@ PROFILED_STATS = ("points", "rebounds", "assists", "minutes")
 _HLL_LOG_REGISTERS = 14
 # A KLL sketch of this size is off by under 0.0005 in rank, with 99 percent confidence.
 _KLL_SIZE = 8192
+_PARTITIONS_PER_MERGE = 512
 
 
 def approx_coverage(logs: DataFrame) -> DataFrame:
@@ -71,10 +72,16 @@ def approx_heavy_keys(df: DataFrame, key: str, one_in: int = 1000) -> DataFrame:
     The frequent-items sketch is sized to be off by less than a quarter of that share. Reporting from three
     quarters of it therefore finds every such key, and none with under half as many rows.
     """
-    sketch = F.expr(f"approx_top_k({key}, {2 * one_in}, {11 * one_in})")
+    tracked = 11 * one_in
     return (
         df.filter(F.isnotnull(key))
-        .agg(sketch.alias("top"), F.count("*").alias("total"))
+        .withColumn("_group", F.floor(F.spark_partition_id() / _PARTITIONS_PER_MERGE))
+        .groupBy("_group")
+        .agg(F.expr(f"approx_top_k_accumulate({key}, {tracked}) AS sketch"), F.count("*").alias("total"))
+        # Unlike a global aggregate, a constant group gives no row when there are no sketches to combine.
+        .groupBy(F.lit(True))
+        .agg(F.expr(f"approx_top_k_combine(sketch, {tracked}) AS sketch"), F.sum("total").alias("total"))
+        .withColumn("top", F.expr(f"approx_top_k_estimate(sketch, {2 * one_in})"))
         .selectExpr(f"inline(top) AS ({key}, estimated_rows)", "total")
         .filter(F.col("estimated_rows") > F.col("total") * (0.75 / one_in))
         .drop("total")

@@ -5,8 +5,10 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hoopledger.functions.text import own_code
 from hoopledger.ingest.box_scores import without_nan_minutes
 from hoopledger.operators import constraints
+from hoopledger.operators.lookup import lookup
 from hoopledger.schemas import CORRECTABLE, COUNT_COLUMNS, GAME_LOGS, RAW_GAME_LOGS, RAW_PLAYERS, RAW_TEAMS
 
 # Each rule's condition is true for a box score that cannot be right. NaN is never below zero in Spark.
@@ -96,6 +98,31 @@ def rebuild_loss_audit(logs: DataFrame, new_players: DataFrame, answers: DataFra
     )
 
 
+def team_code_audit(logs: DataFrame, teams: DataFrame) -> DataFrame:
+    """Matchup codes that cannot be trusted to fill in a team id, with the ``problem`` and the rows it affects.
+
+    For rows without an id the code may be ``unknown``, so that they stay without one, or ``shared`` by several
+    teams, so that the id is a guess. It is ``contradicted`` by rows whose own id is a team with another code.
+    """
+    lines = logs.select(own_code("matchup").alias("code"), "team_id")
+    usage = lines.groupBy("code", "team_id").agg(F.count("*").alias("row_count"))
+    holders = teams.groupBy(F.col("abbreviation").alias("code")).agg(F.count("*").alias("holders"))
+    unfillable = (
+        usage.filter("team_id IS NULL")
+        .join(holders, "code", "left")
+        .filter("holders IS DISTINCT FROM 1")
+        .selectExpr("code", "if(holders IS NULL, 'unknown', 'shared') AS problem", "row_count")
+    )
+    codes = teams.select("team_id", "abbreviation")
+    contradicted = (
+        lookup(usage, codes, "team_id", "inner", spread_by=["code"], skewed_like=lines)
+        .filter("code != abbreviation")
+        .groupBy("code", F.lit("contradicted"))
+        .sum("row_count")
+    )
+    return unfillable.union(contradicted)
+
+
 def box_score_checks(logs: DataFrame) -> DataFrame:
     """One row per box score and rule of ``BOX_SCORE_RULES`` that it breaks."""
     suspect = logs.filter(" OR ".join(BOX_SCORE_RULES.values()))

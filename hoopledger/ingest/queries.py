@@ -49,6 +49,11 @@ def rebuild_loss_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.rebuild_loss_audit(logs, players, fetched)
 
 
+def team_code_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Matchup codes for which filling in team ids fails, guesses, or disagrees with the ids that were sent."""
+    return audits.team_code_audit(*read_tables(spark, data_dir, GAME_LOGS, TEAMS))
+
+
 def box_score_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored box scores whose counts are impossible or do not add up."""
     return audits.box_score_checks(read_table(spark, data_dir, GAME_LOGS))

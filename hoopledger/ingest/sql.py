@@ -222,6 +222,22 @@ WHERE outcome IS DISTINCT FROM 'fetched'
 GROUP BY ALL
 """
 
+TEAM_CODE_AUDIT = """
+WITH lines AS (
+    SELECT code, team_id,
+           (SELECT count(*) FROM teams WHERE abbreviation = code) AS holders,
+           (SELECT abbreviation FROM teams t WHERE t.team_id = g.team_id) AS own_code
+    FROM (SELECT string_split(matchup, ' ')[1] AS code, team_id FROM game_logs) g
+)
+SELECT code,
+       CASE WHEN team_id IS NULL AND holders = 0 THEN 'unknown' WHEN team_id IS NULL AND holders > 1 THEN 'shared'
+            WHEN code != own_code THEN 'contradicted' END AS problem,
+       count(*) AS row_count
+FROM lines
+WHERE problem IS NOT NULL
+GROUP BY ALL
+"""
+
 BOX_SCORE_CHECKS = """
 SELECT game_id, player_id, 'negative' AS rule FROM game_logs
 WHERE minutes < 0 OR least(points, rebounds, assists, steals, blocks, turnovers, field_goals_made, field_goals_att,

@@ -6,6 +6,7 @@ many steps are published together.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterable, Sequence
 from functools import partial
 from itertools import chain
@@ -37,6 +38,8 @@ from hoopledger.sources.scratch import materialize, observed
 from hoopledger.sources.service import DEFAULT_POLICY, DEFAULT_SEASON, FetchPolicy, Service
 from hoopledger.sources.store import Snapshot, Store, Transaction, scratch_store
 
+log = logging.getLogger(__name__)
+
 Counts = dict[str, int]
 
 _ENTRY_ORDER = ("request_id", "row_no")
@@ -154,7 +157,9 @@ def apply_changes(tx: Transaction, changes: DataFrame) -> Counts:
         changes, rows_applied=F.expr("coalesce(sum(applied), 0)"), rows_backfilled=F.count_if("backfilled")
     )
     tx.upsert(GAME_LOGS, measured.filter("changed OR backfilled"), new="inserted")
-    return {name: observation.get[name] for name in ("rows_applied", "rows_backfilled")}
+    counts = {name: observation.get[name] for name in ("rows_applied", "rows_backfilled")}
+    log.info("Merged into %s: %s", GAME_LOGS.name, counts)
+    return counts
 
 
 def stage_landed(tx: Transaction, raw: DataFrame, fill: bool = True) -> DataFrame:

@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import copy
 import hashlib
+import logging
 import uuid
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
@@ -27,6 +28,8 @@ from hoopledger.schemas import Table
 from hoopledger.sources.files import Folder
 from hoopledger.sources.scratch import observed, scratch_folder
 
+log = logging.getLogger(__name__)
+
 # An upsert rewrites its table once that has more folders than this, or more patched rows than base rows.
 MAX_FOLDERS = 32
 _NEGLIGIBLE_PATCH_ROWS = 100_000
@@ -200,7 +203,9 @@ class Transaction(Snapshot):
         rows, observation = observed(df, **measures)
         typed = (f"CAST(`{name}` AS {kind}) AS `{name}`" for name, kind in table.types.items())
         rows.selectExpr(*typed, *split_by).write.parquet(self.store.path(folder), partitionBy=split_by or None)
-        return folder, observation.get
+        measured = observation.get
+        log.info("Wrote %s to %s", measured, table.name)
+        return folder, measured
 
 
 def scratch_store(spark: SparkSession) -> Store:

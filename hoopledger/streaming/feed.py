@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from hoopledger.ingest.box_scores import read_landed
 from hoopledger.schemas import API_RESPONSES, RAW_GAME_LOGS, Table
+from hoopledger.session import settings
 from hoopledger.sources.files import Folder
 from hoopledger.sources.store import Store, Transaction
 
@@ -25,7 +26,13 @@ def call_stream(spark: SparkSession, landing: str, max_files: int | None = None)
     return _file_stream(spark, landing, API_RESPONSES, max_files)
 
 
-def drain(stream: DataFrame, store: Store, job: str, apply: Callable[[Transaction, DataFrame], object]) -> None:
+def drain(
+    stream: DataFrame,
+    store: Store,
+    job: str,
+    apply: Callable[[Transaction, DataFrame], object],
+    state_partitions: int | None = None,
+) -> None:
     """Handle everything that has landed since the job's last run, one transaction per micro-batch, and stop.
 
     The batch number is committed together with the tables. If Spark repeats a batch because the job died
@@ -44,7 +51,10 @@ def drain(stream: DataFrame, store: Store, job: str, apply: Callable[[Transactio
                 tx.marks[job] = position
 
     writer = stream.writeStream.outputMode("update").foreachBatch(apply_once).trigger(availableNow=True)
-    writer.option("checkpointLocation", checkpoint.path).start().awaitTermination()
+    # A stream copies the session's settings when it starts, so the caller's own are back before any work is done.
+    with settings(stream.sparkSession, {"spark.sql.shuffle.partitions": state_partitions} if state_partitions else {}):
+        query = writer.option("checkpointLocation", checkpoint.path).start()
+    query.awaitTermination()
 
 
 def deliver(recorded: DataFrame, landing: str, order: Column, deliveries: int) -> Iterator[None]:

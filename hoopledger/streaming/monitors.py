@@ -45,6 +45,9 @@ FETCH_HEALTH = Table(
 
 ON_TIME_DAYS = 1
 
+# There are 288 windows a day however many calls there are, and every state partition writes a file per batch.
+_WINDOW_PARTITIONS = 4
+
 # Built from the wall-clock fields; ``date_trunc`` would go through the session's time zone.
 _HOUR_START = "timestampadd(HOUR, hour(fetched_at), CAST(date(fetched_at) AS timestamp_ntz)) AS hour_start"
 
@@ -95,7 +98,7 @@ def follow_fetch_health(store: Store, landing: str, max_files: int | None = None
     with store.transaction() as tx:
         tx.create(FETCH_HEALTH)
     windows = fetch_health(call_stream(store.spark, landing, max_files))
-    drain(windows, store, "fetch_health", lambda tx, updated: tx.upsert(FETCH_HEALTH, updated))
+    drain(windows, store, "fetch_health", lambda tx, updated: tx.upsert(FETCH_HEALTH, updated), _WINDOW_PARTITIONS)
 
 
 def fetch_health(calls: DataFrame, length: str = "10 minutes", every: str = "5 minutes") -> DataFrame:

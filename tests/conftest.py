@@ -4,9 +4,8 @@ import pytest
 
 from hoopledger.operators.skew import MIN_SLICE_ROWS_SETTING
 from hoopledger.plans.steps import import_tables
-from hoopledger.session import build_session
+from hoopledger.session import build_session, settings
 from hoopledger.sources.store import Store
-from tests.helpers import settings
 from tests.hostile_season import hostile_tables, write_tables
 
 

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from hoopledger.functions.numbers import round_metric, rounded_ratio
 from hoopledger.functions.statistics import Moments
 from hoopledger.functions.text import opponent_code, own_code, parse_game_date, parse_number, venue
+from hoopledger.session import settings
 from hoopledger.sources.files import report_frame
-from tests.helpers import settings
 
 
 def evaluate(spark, function, values, kind="string"):

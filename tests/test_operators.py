@@ -12,8 +12,9 @@ from hoopledger.operators.linear_system import solve, sparse_matrix
 from hoopledger.operators.lookup import lookup
 from hoopledger.operators.merge import upsert
 from hoopledger.operators.neighbours import nearest_neighbours
+from hoopledger.session import settings
 from hoopledger.sources.files import report_frame
-from tests.helpers import assert_same_rows, rows_of, settings
+from tests.helpers import assert_same_rows, rows_of
 
 MANY_TASKS = {"spark.sql.adaptive.coalescePartitions.enabled": False}
 

@@ -39,6 +39,7 @@ CASES = [
     (ingest.correction_audit, ingest_sql.CORRECTION_AUDIT),
     (ingest.player_list_changes, ingest_sql.PLAYER_LIST_CHANGES),
     (ingest.rebuild_loss_audit, ingest_sql.REBUILD_LOSS_AUDIT),
+    (ingest.team_code_audit, ingest_sql.TEAM_CODE_AUDIT),
     (ingest.box_score_checks, ingest_sql.BOX_SCORE_CHECKS),
     (analytics.rolling_stats, analytics_sql.ROLLING_STATS),
     (analytics.season_summary, analytics_sql.SEASON_SUMMARY),

@@ -43,10 +43,12 @@ def test_heavy_players_in_the_feed(spark, filled_dir):
     assert_heavy_keys(dict(queries.approx_heavy_players(spark, filled_dir).collect()), dict(exact.fetchall()))
 
 
-def test_heavy_keys_among_far_more_keys_than_the_sketch_holds(spark):
+def test_heavy_keys_among_far_more_keys_than_the_sketch_holds(spark, monkeypatch):
+    monkeypatch.setattr(sketches, "_PARTITIONS_PER_MERGE", 2)
     key = "CASE WHEN id < 130000 THEN -1 WHEN id < 250000 THEN -2 - int(sqrt(id - 130000)) ELSE id END AS key"
     rows = spark.range(400_000).selectExpr(key).repartition(5)
-    assert_heavy_keys(dict(sketches.approx_heavy_keys(rows, "key").collect()), dict(rows.groupBy("key").count().collect()))
+    exact = rows.groupBy("key").count()
+    assert_heavy_keys(dict(sketches.approx_heavy_keys(rows, "key").collect()), dict(exact.collect()))
 
 
 def assert_heavy_keys(found: dict, exact: dict):
