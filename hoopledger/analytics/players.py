@@ -7,10 +7,6 @@ from hoopledger.analytics.metrics import HEADLINE_STATS, player_timeline
 from hoopledger.functions.numbers import finite
 from hoopledger.functions.ordering import game_order
 from hoopledger.functions.text import venue
-from hoopledger.operators.ranking import first_per_key
-from hoopledger.sources.scratch import materialize_measured
-
-CROWDED_LINEUP = 32
 
 
 def shooting_efficiency(logs: DataFrame) -> DataFrame:
@@ -101,57 +97,3 @@ def scoring_trend(logs: DataFrame, min_games: int = 10) -> DataFrame:
         )
         .filter(F.col("games") >= min_games)
     )
-
-
-def teammate_with_without(logs: DataFrame, min_together: int = 10, crowded: int = CROWDED_LINEUP) -> DataFrame:
-    """Each player's mean points in games with and without each regular teammate."""
-    lines = logs.filter("team_id IS NOT NULL AND points IS NOT NULL").select(
-        "team_id", "game_id", "player_id", "points"
-    )
-    overall = lines.groupBy("team_id", "player_id").agg(F.count("*").alias("games"), F.sum("points").alias("points"))
-    return (
-        _games_together(lines, min_together, crowded)
-        .filter(F.col("games_with") >= min_together)
-        .join(overall, ["team_id", "player_id"])
-        .selectExpr(
-            "team_id",
-            "player_id",
-            "teammate_id",
-            "games_with",
-            "points_with / games_with AS pts_with",
-            "games - games_with AS games_without",
-            "try_divide(points - points_with, games - games_with) AS pts_without",
-        )
-    )
-
-
-def _games_together(lines: DataFrame, min_together: int, crowded: int) -> DataFrame:
-    """Exact ``games_with`` and ``points_with`` for at least all pairs who share ``min_together`` line-ups.
-
-    Pairing everybody in a line-up is only affordable when it is small. A pair that shares ``min_together``
-    games must share one outside any ``min_together - 1`` of them, so each player's most crowded games are set
-    aside. Pairs are found in the remaining games, and only those pairs are looked up in the crowded ones.
-    """
-    lineup, pair = ["team_id", "game_id"], ["team_id", "player_id", "teammate_id"]
-    mates = lines.select(*lineup, F.col("player_id").alias("teammate_id"))
-
-    def tally(together: DataFrame) -> DataFrame:
-        return together.groupBy(*pair).agg(F.count("*").alias("games_with"), F.sum("points").alias("points_with"))
-
-    def pair_up(own: DataFrame) -> DataFrame:
-        return tally(own.join(mates, lineup).filter("player_id != teammate_id"))
-
-    sizes = lines.groupBy(*lineup).agg(F.count("*").alias("size"))
-    crowds, found = materialize_measured(sizes.filter(F.col("size") > crowded))
-    if not found["rows"]:
-        return pair_up(lines)
-
-    largest_first = [F.desc("size"), "game_id"]
-    set_aside = first_per_key(lines.join(crowds, lineup), ["team_id", "player_id"], largest_first, min_together - 1)
-    candidates = pair_up(lines.join(set_aside, [*lineup, "player_id"], "left_anti"))
-    in_crowds = candidates.select(*pair).join(set_aside, ["team_id", "player_id"]).join(mates, [*lineup, "teammate_id"])
-    return (
-        candidates.union(tally(in_crowds))
-        .groupBy(*pair)
-        .agg(F.sum("games_with").alias("games_with"), F.sum("points_with").alias("points_with"))
-    )

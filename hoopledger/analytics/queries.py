@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hoopledger.analytics import form, metrics, players, reports, sketches, teams
+from hoopledger.analytics import form, metrics, players, reports, sketches, teammates, teams
 from hoopledger.schemas import GAME_LOGS, PLAYERS, RAW_GAME_LOGS, TEAMS
 from hoopledger.sources.files import read_table, read_tables
 
@@ -138,7 +138,7 @@ def scoring_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def teammate_with_without(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each player's scoring with and without each regular teammate."""
-    return players.teammate_with_without(read_table(spark, data_dir, GAME_LOGS))
+    return teammates.teammate_with_without(read_table(spark, data_dir, GAME_LOGS))
 
 
 def team_game_totals(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,10 +1,15 @@
-"""Naming columns."""
+"""Helpers for several columns at once."""
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 
 def aliased(columns: Mapping[str, Column]) -> list[Column]:
     """The argument of ``withColumns`` in the form that ``select``, ``agg`` and ``struct`` take."""
     return [column.alias(name) for name, column in columns.items()]
+
+
+def any_null(names: Iterable[str]) -> Column:
+    return F.expr(" OR ".join(f"{name} IS NULL" for name in names))

@@ -53,10 +53,10 @@ def fetch_answers(
         "body", F.when((F.col("http_status") == 200) & in_time, F.col("body"))
     )
     usable = F.isnotnull("headers") & F.isnotnull("entries")
-    judged = _with_result_set(calls).withColumns(
+    checked = _with_result_set(calls).withColumns(
         {"success": F.when(usable, F.col("attempt")), "row_count": F.array_size("entries")}
     )
-    first_success = judged.groupBy("player_id").agg(
+    first_success = checked.groupBy("player_id").agg(
         F.min("success").alias("attempts"),
         *(F.min_by(name, "success").alias(name) for name in ("request_id", "row_count", "body")),
     )

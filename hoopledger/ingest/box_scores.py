@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hoopledger.functions.columns import any_null
 from hoopledger.functions.numbers import nan_to_null
 from hoopledger.functions.text import own_code, parse_game_date, parse_number
 from hoopledger.operators.constraints import flag_orphans, too_long
@@ -55,7 +56,7 @@ def screen(rows: DataFrame, players: DataFrame, teams: DataFrame, row_id: Sequen
     flagged = flag_orphans(flagged, teams, "team_id", "_unknown_team", row_id)
     reason = (
         F.when(F.col("reason") != "bad_date", F.col("reason"))
-        .when(F.isnull("game_id") | F.isnull("player_id"), "null_key")
+        .when(any_null(GAME_LOGS.key), "null_key")
         .when(F.isnull("game_date"), "bad_date")
         .when(too_long(GAME_LOGS.max_chars), "too_long")
         .when(F.col("_unknown_player"), "unknown_player")

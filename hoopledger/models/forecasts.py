@@ -1,4 +1,4 @@
-"""Models that learn from the season up to a cut-off day and are judged on the rest.
+"""Models that learn from the season up to a cut-off day and are checked on the rest.
 
 A game's features come from strictly earlier days. They are window sums over per-day totals, so the rows of
 any window are bounded by the calendar, however many games one player or team has.

@@ -66,8 +66,8 @@ def _label_nodes(edges: DataFrame) -> DataFrame:
     remaining = materialize(edges.toDF("a", "b").selectExpr("greatest(a, b) AS a", "least(a, b) AS b").distinct())
     passes = []
     for seed in count():
-        local = remaining.repartitionByRange("a", "b").mapInPandas(partial(_contract, seed), "node bigint, root bigint")
-        roots = materialize(local)
+        spread = remaining.repartitionByRange("a", "b")
+        roots = materialize(spread.mapInPandas(partial(_local_roots, seed), "node bigint, root bigint"))
         passes.append(roots.groupBy("node").agg(F.min("root").alias("label")))
         disagreements = roots.join(passes[-1], "node").filter("root != label")
         remaining, found = materialize_measured(disagreements.selectExpr("root AS a", "label AS b").distinct())
@@ -81,7 +81,7 @@ def _label_nodes(edges: DataFrame) -> DataFrame:
     return labels
 
 
-def _contract(seed: int, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _local_roots(seed: int, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     while chunk := list(islice(batches, _BATCHES_AT_ONCE)):
         ends = np.concatenate([batch.to_numpy() for batch in chunk])
         nodes = pd.unique(ends.ravel())

@@ -5,6 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hoopledger.functions.columns import any_null
 from hoopledger.operators.lookup import lookup
 from hoopledger.operators.skew import fits_broadcast
 from hoopledger.sources.scratch import materialize
@@ -12,8 +13,7 @@ from hoopledger.sources.scratch import materialize
 
 def key_violations(df: DataFrame, key: Sequence[str]) -> DataFrame:
     """Key values that are partly null or repeated, with their ``problem`` and ``row_count``."""
-    has_null = F.expr(" OR ".join(f"{name} IS NULL" for name in key))
-    problem = F.when(has_null, "null_key").when(F.count("*") > 1, "duplicate")
+    problem = F.when(any_null(key), "null_key").when(F.count("*") > 1, "duplicate")
     counted = df.groupBy(*key).agg(problem.alias("problem"), F.count("*").alias("row_count"))
     return counted.filter("problem IS NOT NULL")
 

@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hoopledger.functions.columns import any_null
 from hoopledger.operators.skew import fits_broadcast, pin, sample_slices
 
 _SAMPLES_PER_LANE = 32
@@ -65,8 +66,12 @@ class Lanes:
         return self.key if self.hot is None else [*self.key, "_lane"]
 
     def deal(self, facts: DataFrame, spread_by: Sequence[str]) -> DataFrame:
-        """The lane is a hash, not a random number, so that a retried task sends every row the same way."""
-        return self._with_lane(facts, lambda lanes: F.pmod(F.xxhash64(*spread_by), lanes))
+        """The lane is a hash, not a random number, so that a retried task sends every row the same way.
+
+        A null key matches nothing, so its rows may take any lane at all.
+        """
+        salt, keyless = F.xxhash64(*spread_by), any_null(self.key)
+        return self._with_lane(facts, lambda lanes: F.when(keyless, salt).otherwise(F.pmod(salt, lanes)))
 
     def join(self, dealt: DataFrame, dimension: DataFrame, how: str) -> DataFrame:
         repeated = self._with_lane(dimension, lambda lanes: F.explode(F.sequence(F.lit(0), lanes - 1)))
@@ -75,6 +80,5 @@ class Lanes:
     def _with_lane(self, df: DataFrame, choose: Callable[[Column], Column]) -> DataFrame:
         if self.hot is None:
             return df
-        # Structs that hold nulls still compare equal, so a null key can be hot as well.
         matched = df.join(self.hot, F.struct(*self.key) == F.col("_hot_key"), "left")
         return matched.withColumn("_lane", choose(F.coalesce("_lanes", F.lit(1)))).drop("_hot_key", "_lanes")

@@ -12,18 +12,16 @@ def merge_changes(
     """The row that each key of ``batch`` has after the batch is applied, row by row in ``order``, to ``stored``.
 
     The ``updatable`` columns come from the key's last row, even where null. The others keep the stored value
-    or, for a new key, that of its first row. Four columns follow those of ``stored``: ``applied``, the key's
-    number of batch rows; ``inserted``; ``previous``, a struct of the replaced values; and ``changed``, false
-    where the stored row stays as it was.
+    or, for a new key, that of its first row. Three columns follow those of ``stored``: ``inserted``; ``previous``,
+    a struct of the replaced values; and ``changed``, false where the stored row stays as it was.
 
     Repeats of a key collapse in a partial aggregate before the shuffle, however many there are.
     """
     kept = [name for name in stored.columns if name not in key and name not in updatable]
-    turn = F.struct(*order)
+    turn = F.struct(*order) if len(order) > 1 else F.col(order[0])
     incoming = batch.groupBy(*key).agg(
         F.min_by(F.struct(*kept), turn).alias("_first"),
         F.max_by(F.struct(*updatable), turn).alias("_last"),
-        F.count("*").alias("applied"),
     )
     current = stored.select(*key, F.struct(*kept).alias("_stored"), F.struct(*updatable).alias("previous"))
     return (
@@ -33,12 +31,11 @@ def merge_changes(
             *key,
             "_kept.*",
             "_last.*",
-            "applied",
             "previous",
             "previous IS NULL AS inserted",
             "previous IS DISTINCT FROM _last AS changed",
         )
-        .select(*stored.columns, "applied", "inserted", "previous", "changed")
+        .select(*stored.columns, "inserted", "previous", "changed")
     )
 
 

@@ -142,12 +142,9 @@ def upsert_game_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge landed games and corrections into the stored box scores; returns the table with each row's outcome."""
     store, raw = seeded_store(spark, data_dir, TEAMS, PLAYERS, GAME_LOGS), _landed(spark, data_dir)
     with store.transaction() as tx:
-        changes = steps.stage_landed(tx, raw, fill=False)
-        steps.apply_changes(tx, changes)
-    key = list(GAME_LOGS.key)
-    outcomes = changes.selectExpr(*key, "if(inserted, 'inserted', 'matched') AS outcome")
+        outcomes = steps.upsert_landed(tx, raw)
     merged = box_scores.without_nan_minutes(store.read(GAME_LOGS))
-    return merged.join(outcomes, key, "left").fillna({"outcome": "untouched"})
+    return merged.join(outcomes, list(GAME_LOGS.key), "left").fillna({"outcome": "untouched"})
 
 
 def backfill_team_ids(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ many steps are published together.
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Sequence
 from functools import partial
 from itertools import chain
 
@@ -65,7 +65,7 @@ def describe_tables(state: Snapshot, tables: Sequence[Table] = STORED_TABLES) ->
 
 def import_tables(tx: Transaction, data_dir: str, tables: Sequence[Table] = (TEAMS, PLAYERS, GAME_LOGS)) -> Counts:
     """Copy tables from a data folder into the store as they are."""
-    return _replace_all(tx, ((table, read_table(tx.spark, data_dir, table)) for table in tables))
+    return _together(tx, *(partial(_replace, tx, table, read_table(tx.spark, data_dir, table)) for table in tables))
 
 
 def seeded_store(spark: SparkSession, data_dir: str, *tables: Table) -> Store:
@@ -78,18 +78,18 @@ def seeded_store(spark: SparkSession, data_dir: str, *tables: Table) -> Store:
 
 def load_list(tx: Transaction, table: Table, raw: DataFrame) -> Counts:
     """Replace ``TEAMS`` or ``PLAYERS`` with the source's list, and its quarantine with the refused records."""
-    accepted, rejected = lists.accepted_records(raw, table), lists.rejected_records(raw, table)
-    return _replace_all(tx, [(table, accepted), (lists.REJECTED_RECORDS[table.name], rejected)])
+    return _together(
+        tx,
+        lambda: _replace(tx, table, lists.accepted_records(raw, table)),
+        lambda: _replace(tx, lists.REJECTED_RECORDS[table.name], lists.rejected_records(raw, table)),
+    )
 
 
 def load_lists(tx: Transaction, raw_teams: DataFrame, raw_players: DataFrame, cascade: bool = False) -> Counts:
     """Replace both lists. With ``cascade``, also empty the box scores that referred to the old ones."""
-    teams, players = concurrently(
-        tx.spark, partial(load_list, tx, TEAMS, raw_teams), partial(load_list, tx, PLAYERS, raw_players)
-    )
     if cascade:
         tx.truncate(GAME_LOGS)
-    return teams | players
+    return _together(tx, lambda: load_list(tx, TEAMS, raw_teams), lambda: load_list(tx, PLAYERS, raw_players))
 
 
 def count_orphaned_logs(state: Snapshot) -> int:
@@ -122,66 +122,73 @@ def parse_answers(tx: Transaction) -> DataFrame:
 
 def quarantine_entries(tx: Transaction, entries: DataFrame) -> Counts:
     """Replace the quarantined entries with those that have a ``reason``."""
+    counted, seen = observed(entries)
     entry = F.coalesce("entry", F.to_json(F.struct(*GAME_LOGS.columns)))
-    refused = entries.filter("reason IS NOT NULL").withColumn("entry", entry)
-    return {"rows_rejected": tx.replace(REJECTED_ENTRIES, refused)["rows"]}
+    refused = tx.replace(REJECTED_ENTRIES, counted.filter("reason IS NOT NULL").withColumn("entry", entry))["rows"]
+    return {"rows_applied": seen.get["rows"] - refused, "rows_rejected": refused}
 
 
 def quarantine_landed(tx: Transaction, screened: DataFrame) -> Counts:
     """Keep the refused landed rows by ``seq``, so that a row that is loaded again is quarantined only once."""
-    return {"rows_rejected": tx.upsert(REJECTED_GAME_LOGS, box_scores.rejected(screened))["rows"]}
+    counted, seen = observed(screened.select("landed", "reason"))
+    refused = tx.upsert(REJECTED_GAME_LOGS, box_scores.rejected(counted))["rows"]
+    return {"rows_applied": seen.get["rows"] - refused, "rows_rejected": refused}
 
 
 def screen_landed(state: Snapshot, raw: DataFrame) -> DataFrame:
-    """Landed rows, typed and judged against the stored lists."""
+    """Landed rows, typed and checked against the stored lists."""
     return box_scores.screen(box_scores.normalize(raw), state.read(PLAYERS), state.read(TEAMS))
 
 
-def box_score_changes(
-    state: Snapshot, screened: DataFrame, source: DataFrame, order: Sequence[str] = ("seq",), fill: bool = True
+def merged_box_scores(
+    state: Snapshot, screened: DataFrame, source: DataFrame, order: Sequence[str] = ("seq",)
 ) -> DataFrame:
-    """What merging the accepted rows does to ``game_logs``; see ``merge_changes`` and ``fill_team_ids``.
+    """``merge_changes`` of the accepted rows against ``game_logs``.
 
-    ``source`` holds the same rows before screening. Being a plain scan, it has a known size and is cheap to sample.
+    ``source`` holds the rows before screening. Being a plain scan, it has a known size and is cheap to sample.
     """
     stored = box_scores.without_nan_minutes(narrowed(state.read(GAME_LOGS), source.select(*GAME_LOGS.key)))
-    changes = merge_changes(stored, box_scores.accepted(screened), GAME_LOGS.key, CORRECTABLE, order)
-    if not fill:
-        return changes.withColumn("backfilled", F.lit(False))
-    return box_scores.fill_team_ids(changes, state.read(TEAMS), sampled=source)
+    return merge_changes(stored, box_scores.accepted(screened), GAME_LOGS.key, CORRECTABLE, order)
 
 
-def apply_changes(tx: Transaction, changes: DataFrame) -> Counts:
-    """Write those of ``box_score_changes`` that alter the table. Most rows of a season sent again do not."""
-    measured, observation = observed(
-        changes, rows_applied=F.expr("coalesce(sum(applied), 0)"), rows_backfilled=F.count_if("backfilled")
-    )
-    tx.upsert(GAME_LOGS, measured.filter("changed OR backfilled"), new="inserted")
-    counts = {name: observation.get[name] for name in ("rows_applied", "rows_backfilled")}
-    log.info("Merged into %s: %s", GAME_LOGS.name, counts)
-    return counts
+def changed_box_scores(
+    state: Snapshot, screened: DataFrame, source: DataFrame, order: Sequence[str] = ("seq",)
+) -> DataFrame:
+    """Those of ``merged_box_scores`` that alter the table, with team ids filled in.
 
+    Most rows of a season that is sent again change nothing, and go no further than this.
+    """
+    changed = merged_box_scores(state, screened, source, order).filter("changed")
+    return box_scores.fill_team_ids(changed, state.read(TEAMS), sampled=source)
+
+
+def write_changes(tx: Transaction, changes: DataFrame) -> Counts:
+    """Write the result of ``changed_box_scores`` to ``game_logs``."""
+    written = tx.upsert(GAME_LOGS, changes, new="inserted", backfilled=F.count_if("backfilled"))
+    return {"rows_backfilled": written["backfilled"]}
+
+
+def load_landed(tx: Transaction, raw: DataFrame, source: DataFrame | None = None) -> Counts:
+    """Merge landed rows into ``game_logs``, filling in their team ids and quarantining those that cannot be stored.
 
-def stage_landed(tx: Transaction, raw: DataFrame, fill: bool = True) -> DataFrame:
-    """Quarantine the bad landed rows, and work out the others' changes once for several consumers."""
+    If ``raw`` was selected from a larger scan, pass that as ``source``.
+    """
     screened = screen_landed(tx, raw)
-    changes, _ = concurrently(
-        tx.spark,
-        lambda: materialize(box_score_changes(tx, screened, raw, fill=fill)),
+    return _together(
+        tx,
+        lambda: write_changes(tx, changed_box_scores(tx, screened, raw if source is None else source)),
         lambda: quarantine_landed(tx, screened),
     )
-    return changes
 
 
-def load_landed(tx: Transaction, raw: DataFrame, source: DataFrame | None = None) -> Counts:
-    """Merge landed rows into ``game_logs``, filling in their team ids and quarantining those that cannot be stored."""
+def upsert_landed(tx: Transaction, raw: DataFrame) -> DataFrame:
+    """Like ``load_landed`` without filling in team ids; returns each key's ``outcome``, inserted or matched."""
     screened = screen_landed(tx, raw)
-    merged, refused = concurrently(
-        tx.spark,
-        lambda: apply_changes(tx, box_score_changes(tx, screened, raw if source is None else source)),
-        lambda: quarantine_landed(tx, screened),
+    merged, _ = concurrently(
+        tx.spark, lambda: materialize(merged_box_scores(tx, screened, raw)), lambda: quarantine_landed(tx, screened)
     )
-    return merged | refused
+    tx.upsert(GAME_LOGS, merged.filter("changed"), new="inserted")
+    return merged.selectExpr(*GAME_LOGS.key, "if(inserted, 'inserted', 'matched') AS outcome")
 
 
 def load_fetched(
@@ -189,18 +196,17 @@ def load_fetched(
 ) -> Counts:
     """Fetch every active player's season, merge it into ``game_logs`` and fill in all missing team ids."""
     players, teams = tx.read(PLAYERS), tx.read(TEAMS)
-    failures, earlier = concurrently(
-        tx.spark, lambda: fetch(tx, players, service, season, policy), lambda: backfill_team_ids(tx)
-    )
+    earlier = _together(tx, lambda: fetch(tx, players, service, season, policy), lambda: backfill_team_ids(tx))
     entries = parse_answers(tx)
     screened = box_scores.screen(entries, players, teams, _ENTRY_ORDER)
-    merged, refused = concurrently(
-        tx.spark,
-        lambda: apply_changes(tx, box_score_changes(tx, screened, entries, _ENTRY_ORDER)),
+    counts = earlier | _together(
+        tx,
+        lambda: write_changes(tx, changed_box_scores(tx, screened, entries, _ENTRY_ORDER)),
         lambda: quarantine_entries(tx, screened),
     )
-    merged["rows_backfilled"] += earlier["rows_backfilled"]
-    return merged | refused | failures
+    counts["rows_backfilled"] += earlier["rows_backfilled"]
+    log.info("Loaded season %s: %s", season, counts)
+    return counts
 
 
 def backfill_team_ids(tx: Transaction) -> Counts:
@@ -210,19 +216,16 @@ def backfill_team_ids(tx: Transaction) -> Counts:
 
 
 def store_rolling_stats(tx: Transaction, logs: DataFrame) -> Counts:
-    return {ROLLING_STATS.name: tx.replace(ROLLING_STATS, metrics.rolling_stats(logs))["rows"]}
+    return _replace(tx, ROLLING_STATS, metrics.rolling_stats(logs))
 
 
 def store_season_summary(tx: Transaction, logs: DataFrame) -> Counts:
-    return {SEASON_SUMMARY.name: tx.replace(SEASON_SUMMARY, metrics.season_summary(logs))["rows"]}
+    return _replace(tx, SEASON_SUMMARY, metrics.season_summary(logs))
 
 
 def compute_metrics(tx: Transaction, logs: DataFrame) -> Counts:
     """Replace the rolling means and the season summary with those of ``logs``."""
-    rolling, summary = concurrently(
-        tx.spark, partial(store_rolling_stats, tx, logs), partial(store_season_summary, tx, logs)
-    )
-    return rolling | summary
+    return _together(tx, lambda: store_rolling_stats(tx, logs), lambda: store_season_summary(tx, logs))
 
 
 def store_outliers(tx: Transaction, assessed: DataFrame) -> Counts:
@@ -236,7 +239,10 @@ def detect_outliers(tx: Transaction) -> Counts:
     return store_outliers(tx, metrics.outliers(tx.read(SEASON_SUMMARY), metrics.last_games(tx.read(ROLLING_STATS), 1)))
 
 
-def _replace_all(tx: Transaction, contents: Iterable[tuple[Table, DataFrame]]) -> Counts:
-    contents = list(contents)
-    written = concurrently(tx.spark, *(partial(tx.replace, table, df) for table, df in contents))
-    return {table.name: measured["rows"] for (table, _), measured in zip(contents, written)}
+def _replace(tx: Transaction, table: Table, df: DataFrame) -> Counts:
+    return {table.name: tx.replace(table, df)["rows"]}
+
+
+def _together(tx: Transaction, *parts: Callable[[], Counts]) -> Counts:
+    """Run parts that write different tables side by side."""
+    return {name: n for counts in concurrently(tx.spark, *parts) for name, n in counts.items()}

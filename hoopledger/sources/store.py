@@ -131,7 +131,7 @@ class Snapshot:
 class Transaction(Snapshot):
     """A snapshot that can be written to and reads its own writes.
 
-    Every write returns the number of ``rows`` written; ``replace`` also takes further aggregates by keyword.
+    Every write returns the number of ``rows`` written, along with any further aggregates passed by keyword.
     Different tables may be written from different threads.
     """
 
@@ -148,27 +148,27 @@ class Transaction(Snapshot):
         self._tables[table.name] = {"base": {folder: measured["rows"]}, "patches": {}}
         return measured
 
-    def append(self, table: Table, df: DataFrame) -> dict:
+    def append(self, table: Table, df: DataFrame, **measures: Column) -> dict:
         """Add rows whose keys the table does not have."""
         if not self.has(table):
-            return self.replace(table, df)
-        folder, measured = self._write(table, df, {})
+            return self.replace(table, df, **measures)
+        folder, measured = self._write(table, df, measures)
         self._register(table, "base", folder, measured["rows"])
         return measured
 
-    def upsert(self, table: Table, df: DataFrame, new: str | None = None) -> dict:
+    def upsert(self, table: Table, df: DataFrame, new: str | None = None, **measures: Column) -> dict:
         """Add or replace rows by key, writing only those rows; ``df`` has each key once.
 
         Replacements become a patch, which costs readers a join until it is folded into the base. ``new`` may
         name a boolean column that marks rows with keys the table lacks, which are appended instead.
         """
         if not self.has(table) or self.is_empty(table):
-            return self.append(table, df)
+            return self.append(table, df, **measures)
         if new is None:
-            folder, measured = self._write(table, df, {})
+            folder, measured = self._write(table, df, measures)
             self._register(table, "patches", folder, measured["rows"])
         else:
-            folder, measured = self._write(table, df, {"new": F.count_if(new)}, [new])
+            folder, measured = self._write(table, df, {**measures, "new": F.count_if(new)}, [new])
             self._register(table, "base", f"{folder}/{new}=true", measured["new"])
             self._register(table, "patches", f"{folder}/{new}=false", measured["rows"] - measured["new"])
         base, patches = (sum(folders.values()) for folders in self._layout(table).values())

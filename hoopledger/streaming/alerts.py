@@ -1,7 +1,7 @@
 """Alerts when a morning's load turns a player hot, cold or back to normal.
 
-A day is judged only once it is complete, so a change that is undone within the day raises no alert, wherever
-the micro-batches happen to end. Until then its rows wait in a table of their own.
+A day is closed, and its alerts raised, only once it is complete. A change that is undone within the day therefore
+raises none, wherever the micro-batches happen to end. Until then the day's rows wait in a table of their own.
 """
 
 from __future__ import annotations
@@ -34,12 +34,12 @@ _GAME = ["player_id", "game_id"]
 
 # A game's date comes from its ``first_seq`` and its points from its ``last_seq``; both are null for starting rows.
 _SCORE = {**GAME_LOGS.pick(*_GAME, "game_date", "points"), "first_seq": "bigint", "last_seq": "bigint"}
-JUDGED_SCORES = Table("alert_judged_scores", _SCORE, key=tuple(_GAME))
+CLOSED_SCORES = Table("alert_closed_scores", _SCORE, key=tuple(_GAME))
 WAITING_SCORES = Table("alert_waiting_scores", {**_SCORE, "day": "int"})
 
 # Days are counted from 1970-01-01; this one stands for everything judged before.
 _BEFORE = -(2**31)
-_JUDGED_THROUGH = "alerts/judged_through"
+_CLOSED_THROUGH = "alerts/closed_through"
 
 
 def start_alerts(tx: Transaction, logs: DataFrame) -> None:
@@ -47,11 +47,11 @@ def start_alerts(tx: Transaction, logs: DataFrame) -> None:
     start = logs.selectExpr("player_id", "game_id", "game_date", "points", "NULL AS first_seq", "NULL AS last_seq")
     concurrently(
         tx.spark,
-        lambda: tx.replace(JUDGED_SCORES, start),
+        lambda: tx.replace(CLOSED_SCORES, start),
         lambda: tx.truncate(WAITING_SCORES),
         lambda: tx.truncate(STATUS_ALERTS),
     )
-    tx.marks[_JUDGED_THROUGH] = _BEFORE
+    tx.marks[_CLOSED_THROUGH] = _BEFORE
 
 
 def follow_status_alerts(
@@ -65,18 +65,18 @@ def follow_status_alerts(
 
     A day is complete once a later one has begun to land. ``day_complete`` declares the newest day complete
     too, as it is when the job runs after the morning's load. Rows that still arrive for a day that has been
-    judged count with the next one. The first run starts from the store's ``game_logs``.
+    closed count with the next one. The first run starts from the store's ``game_logs``.
     """
     with store.transaction() as tx:
-        if not tx.has(JUDGED_SCORES):
+        if not tx.has(CLOSED_SCORES):
             start_alerts(tx, tx.read(GAME_LOGS))
 
     def apply_batch(tx: Transaction, batch: DataFrame) -> None:
         arrivals = accepted(steps.screen_landed(tx, batch)).selectExpr(
-            *JUDGED_SCORES.columns[:4],
+            *CLOSED_SCORES.columns[:4],
             "seq AS first_seq",
             "seq AS last_seq",
-            f"greatest(unix_date(date(fetched_at)), {tx.marks[_JUDGED_THROUGH] + 1}) AS day",
+            f"greatest(unix_date(date(fetched_at)), {tx.marks[_CLOSED_THROUGH] + 1}) AS day",
         )
         rows, days = materialize_measured(
             tx.read(WAITING_SCORES).unionByName(arrivals), oldest=F.min("day"), newest=F.max("day")
@@ -84,35 +84,35 @@ def follow_status_alerts(
         if days["oldest"] == days["newest"]:
             tx.replace(WAITING_SCORES, rows)
         else:
-            _judge(tx, rows, days["newest"] - 1, rule)
+            _close_days(tx, rows, days["newest"] - 1, rule)
 
     drain(box_score_stream(store.spark, landing, max_files), store, "status_alerts", apply_batch)
     if day_complete:
-        judge_waiting_day(store, rule)
+        close_waiting_day(store, rule)
 
 
-def judge_waiting_day(store: Store, rule: FormRule = DEFAULT_RULE) -> None:
+def close_waiting_day(store: Store, rule: FormRule = DEFAULT_RULE) -> None:
     """Declare the newest landed day complete and append its alerts."""
     with store.transaction() as tx:
         waiting = tx.read(WAITING_SCORES)
         newest = waiting.agg(F.max("day")).first()[0]
         if newest is not None:
-            _judge(tx, waiting, newest, rule)
+            _close_days(tx, waiting, newest, rule)
 
 
-def _judge(tx: Transaction, rows: DataFrame, last_day: int, rule: FormRule) -> None:
-    """Judge all days up to ``last_day`` in one pass, and leave later rows waiting."""
-    known, due = tx.read(JUDGED_SCORES), rows.filter(F.col("day") <= last_day)
+def _close_days(tx: Transaction, rows: DataFrame, last_day: int, rule: FormRule) -> None:
+    """Close all days up to ``last_day`` in one pass, and leave later rows waiting."""
+    known, due = tx.read(CLOSED_SCORES), rows.filter(F.col("day") <= last_day)
     revisited = known.join(due.select(*_GAME).distinct(), _GAME, "left_semi").withColumn("day", F.lit(_BEFORE))
     versions = materialize(_versions(revisited.unionByName(due)))
     final = versions.filter("until IS NULL").withColumn("new", F.col("first_day") > _BEFORE)
     concurrently(
         tx.spark,
         lambda: tx.append(STATUS_ALERTS, _status_changes(known, versions, rule)),
-        lambda: tx.upsert(JUDGED_SCORES, final, new="new"),
+        lambda: tx.upsert(CLOSED_SCORES, final, new="new"),
         lambda: tx.replace(WAITING_SCORES, rows.filter(F.col("day") > last_day)),
     )
-    tx.marks[_JUDGED_THROUGH] = last_day
+    tx.marks[_CLOSED_THROUGH] = last_day
 
 
 def _versions(scores: DataFrame) -> DataFrame:
@@ -139,7 +139,7 @@ def _versions(scores: DataFrame) -> DataFrame:
 
 
 def _status_changes(known: DataFrame, versions: DataFrame, rule: FormRule) -> DataFrame:
-    """Every window and join on a player here has a number of rows that is bounded by the number of days judged."""
+    """Every window and join on a player here has a number of rows that is bounded by the number of days closed."""
     baselines = _daily_baselines(known, versions)
     in_force = baselines.join(_recent_candidates(known, versions), "player_id").filter(
         "since <= day AND (until IS NULL OR day < until)"

@@ -75,16 +75,18 @@ def _catch_up(tx: Transaction, views: Sequence[View]) -> None:
 
 
 def _apply_batch(views: Sequence[View], tx: Transaction, batch: DataFrame) -> None:
+    screened, before = steps.screen_landed(tx, batch), tx.read(GAME_LOGS)
+    changes = steps.changed_box_scores(tx, screened, batch)
     if views:
-        before, changes = tx.read(GAME_LOGS), steps.stage_landed(tx, batch).filter("changed")
-        _, seasons = concurrently(
-            tx.spark,
-            lambda: steps.apply_changes(tx, changes),
-            lambda: _seasons_touched(before, changes) if any(view.needs_seasons for view in views) else None,
-        )
+        changes = materialize(changes)
+
+    def update_views() -> None:
+        seasons = _seasons_touched(before, changes) if any(view.needs_seasons for view in views) else None
         concurrently(tx.spark, *(partial(v.update, tx, seasons if v.needs_seasons else changes) for v in views))
-    else:
-        steps.load_landed(tx, batch)
+
+    concurrently(
+        tx.spark, lambda: steps.write_changes(tx, changes), lambda: steps.quarantine_landed(tx, screened), update_views
+    )
     _mark_current(tx, views)
 
 

@@ -80,7 +80,8 @@ def test_unusable_answers_and_entries_are_quarantined_with_reasons(spark, store)
         "unknown_player": entry(Player_ID=9),
     }
     bodies = {1: body(list(entries.values())), 2: body([], [h for h in HEADERS if h not in ("PTS", "WL")])}
-    calls = [{"request_id": n, "player_id": n, "season": "2024-25", "http_status": 200, "body": b} for n, b in bodies.items()]
+    answered = {"season": "2024-25", "http_status": 200}
+    calls = [{"request_id": n, "player_id": n, "body": text, **answered} for n, text in bodies.items()]
     service = RecordedService(table_of(spark, API_RESPONSES, calls))
     with store.transaction() as tx:
         tx.create(GAME_LOGS)

@@ -2,9 +2,10 @@
 
 import pytest
 
-from hoopledger.analytics import metrics, players, reports
+from hoopledger.analytics import metrics, reports, sql, teammates
 from hoopledger.schemas import GAME_LOGS, PLAYERS, ROLLING_STATS, SEASON_SUMMARY, TEAMS
-from tests.helpers import day, rows_of, season, table_of
+from hoopledger.sources.files import read_table
+from tests.helpers import assert_matches_sql, day, rows_of, season, table_of
 
 # Points in game order; then games, mean, deviation and consistency; then recent mean, z-score and status, if assessed.
 SEASONS = {
@@ -103,8 +104,7 @@ def test_team_comparison_merges_namesakes_and_puts_pointless_teams_first(spark):
     assert reports.team_comparison(logs, teams).collect() == [("Elks", 1, None, None), ("Owls", 2, 10.3, 41)]
 
 
-@pytest.mark.parametrize("crowded", [1, 3])
-def test_setting_crowded_lineups_aside_loses_no_teammates(spark, hostile_dir, crowded):
-    logs = spark.read.parquet(f"{hostile_dir}/game_logs.parquet")
-    all_pairs = players.teammate_with_without(logs, crowded=10_000)
-    assert rows_of(players.teammate_with_without(logs, crowded=crowded)) == rows_of(all_pairs)
+@pytest.mark.parametrize("largest_lineup", [1, 3, 10_000])
+def test_setting_crowded_lineups_aside_loses_no_teammates(spark, hostile_dir, largest_lineup):
+    found = teammates.teammate_with_without(read_table(spark, hostile_dir, GAME_LOGS), largest_lineup=largest_lineup)
+    assert_matches_sql(found, sql.TEAMMATE_WITH_WITHOUT, hostile_dir)

@@ -3,6 +3,7 @@
 from collections import Counter
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -60,7 +61,7 @@ def test_groups_too_large_for_a_task_get_the_same_elo(two_leagues):
 
 def test_adjusted_scoring_minimizes_the_penalized_squares(spark, filled_dir):
     lines = run_sql(f"{analytics_sql.LINES_WITH_OPPONENT} WHERE points IS NOT NULL", filled_dir).df()
-    design = np.hstack([lines[c].to_numpy()[:, None] == np.unique(lines[c]) for c in ("player_id", "opponent_id")]) * 1.0
+    design = np.hstack([pd.get_dummies(lines[side], dtype=float) for side in ("player_id", "opponent_id")])
     mean = lines.points.mean()
     effects = np.linalg.solve(design.T @ design + 10 * np.eye(design.shape[1]), design.T @ (lines.points - mean))
 
@@ -95,15 +96,15 @@ def test_archetypes_are_tight_clusters(spark, sample_dir):
 @pytest.mark.parametrize("kinds", [1, 3, 5])
 def test_archetypes_use_as_many_groups_as_there_are_profiles(spark, kinds):
     vectors = [[0.0, 0.0]] * 200 + [[1000.0**n, 0.0] for n in range(1, kinds)]
-    rows = report_frame(spark, ((n, 10, v) for n, v in enumerate(vectors)), "player_id int, games int, vector array<double>")
+    rows = report_frame(spark, enumerate(vectors), "player_id int, vector array<double>").withColumn("games", F.lit(10))
     sizes = Counter(row.archetype for row in profiles.player_archetypes(rows).collect())
     assert sizes == {0: 200, **dict.fromkeys(range(1, kinds), 1)}
 
 
 def test_form_luck_equals_counting_all_draws(spark, filled_dir):
-    seasons = run_sql(f"SELECT player_id, list(points {analytics_sql.GAME_ORDER}) FROM game_logs GROUP BY 1", filled_dir)
+    seasons = f"SELECT player_id, list(points {analytics_sql.GAME_ORDER}) FROM game_logs GROUP BY 1"
     expected, allowed = {}, {}
-    for player, points in seasons.fetchall():
+    for player, points in run_sql(seasons, filled_dir).fetchall():
         scores, recent = Counter(p for p in points if p is not None), [p for p in points[-5:] if p is not None]
         if scores.total() >= 10 and recent:
             ways = Counter([0])
@@ -147,7 +148,8 @@ def root_mean_square(errors):
 def test_predicted_points_beat_the_baseline(spark, sample_dir):
     held_out = queries.next_game_points(spark, sample_dir).toPandas()
     assert len(held_out) >= 2000
-    assert root_mean_square(held_out.predicted - held_out.points) < root_mean_square(held_out.baseline - held_out.points)
+    error, baseline_error = (root_mean_square(held_out[name] - held_out.points) for name in ("predicted", "baseline"))
+    assert error < baseline_error
 
 
 def test_points_are_predicted_for_exactly_the_established_players(spark, hostile_dir, large_scale_plans):

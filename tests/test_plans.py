@@ -33,7 +33,8 @@ def test_the_core_metrics_shuffle_once_even_with_a_hot_player(spark, hostile_dir
 
 
 def test_recent_form_keeps_five_rows_per_player_before_the_shuffle(spark, tiny_dir):
-    assert re.search(r"Exchange .*\n.*WindowGroupLimit .* 5, Partial", physical_plan(analytics.recent_form(spark, tiny_dir)))
+    plan = physical_plan(analytics.recent_form(spark, tiny_dir))
+    assert re.search(r"Exchange .*\n.*WindowGroupLimit .* 5, Partial", plan)
 
 
 def test_a_top_ten_reads_two_columns_and_needs_no_global_sort(spark, tiny_dir):
@@ -48,6 +49,6 @@ def test_one_players_trend_is_filtered_at_the_scan(spark, tiny_dir):
 def test_a_table_above_the_limit_is_never_broadcast(spark, seeded, tiny_dir):
     state, raw = seeded.snapshot(), read_table(spark, tiny_dir, RAW_GAME_LOGS)
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": 1}):
-        merge = steps.box_score_changes(state, steps.screen_landed(state, raw), raw)
+        merge = steps.changed_box_scores(state, steps.screen_landed(state, raw), raw)
         for df in (merge, analytics.team_comparison(spark, tiny_dir), analytics.team_leaders(spark, tiny_dir)):
             assert "Broadcast" not in physical_plan(df)

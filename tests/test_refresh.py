@@ -30,7 +30,7 @@ def small_rebuild(store, *rows):
     )
 
 
-def test_a_stopped_run_resumes_without_repeating_work_and_ends_like_an_unbroken_one(spark, store, tiny_dir, monkeypatch):
+def test_a_stopped_run_repeats_no_work_and_ends_like_an_unbroken_one(spark, store, tiny_dir, monkeypatch):
     rebuild = Rebuild.from_landed(store, *read_tables(spark, tiny_dir, RAW_TEAMS, RAW_PLAYERS, RAW_GAME_LOGS))
     unbroken = rebuild.run("monday")
     expected = store.snapshot()
@@ -39,7 +39,12 @@ def test_a_stopped_run_resumes_without_repeating_work_and_ends_like_an_unbroken_
     assert all(store.snapshot().folders(table) == expected.folders(table) for table in STORED_TABLES)
 
     written, write = [], Transaction._write
-    monkeypatch.setattr(Transaction, "_write", lambda tx, table, *rest: written.append(table) or write(tx, table, *rest))
+
+    def record_and_write(tx, table, *rest):
+        written.append(table)
+        return write(tx, table, *rest)
+
+    monkeypatch.setattr(Transaction, "_write", record_and_write)
     resumed = rebuild.run("tuesday")
     assert written == [SEASON_SUMMARY, OUTLIERS]
     assert resumed.counts == unbroken.counts

@@ -132,7 +132,8 @@ def test_views_are_rebuilt_after_another_job_changed_the_box_scores(spark, two_p
 
 def test_a_change_undone_within_a_day_raises_no_alert_but_a_late_one_counts_next_day(spark, two_players, landing):
     def land_last_five(first_seq, points):
-        land(spark, landing, *(landed_row(first_seq + n, player_id=2, game_id=f"{25 + n:04d}", pts=points) for n in range(5)))
+        rows = (landed_row(first_seq + n, player_id=2, game_id=f"{25 + n:04d}", pts=points) for n in range(5))
+        land(spark, landing, *rows)
 
     land_last_five(10, points=40)
     alerts.follow_status_alerts(two_players, landing, day_complete=False)
