@@ -39,14 +39,9 @@ def merge_changes(
     )
 
 
-def overlay(stored: DataFrame, newer: DataFrame, key: Sequence[str]) -> DataFrame:
-    """``stored`` with the rows of ``newer`` added or put in place of those with the same key."""
-    untouched = stored.join(newer.select(*key), list(key), "left_anti")
-    return untouched.select(*stored.columns).union(newer.select(*stored.columns))
-
-
 def upsert(
     stored: DataFrame, batch: DataFrame, key: Sequence[str], updatable: Sequence[str], order: Sequence[str]
 ) -> DataFrame:
     """The whole table after ``batch`` is applied by the rules of ``merge_changes``."""
-    return overlay(stored, merge_changes(stored, batch, key, updatable, order), key)
+    merged = merge_changes(stored, batch, key, updatable, order).select(*stored.columns)
+    return merged.unionByName(stored.join(batch.select(*key).distinct(), list(key), "left_anti"))

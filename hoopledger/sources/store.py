@@ -22,7 +22,6 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hoopledger.operators.merge import overlay
 from hoopledger.operators.ranking import first_per_key
 from hoopledger.schemas import Table
 from hoopledger.sources.files import Folder
@@ -112,12 +111,15 @@ class Snapshot:
         if self.is_empty(table):
             # Known to be empty, the table drops out of joins at planning time.
             return base.limit(0)
-        patches = [self._scan(table, [folder]) for folder in layout["patches"]]
+        patches = layout["patches"]
+        if not patches:
+            return base
+        newest = patched = self._scan(table, patches)
         if len(patches) > 1:
-            numbered = (patch.withColumn("_patch", F.lit(i)) for i, patch in enumerate(patches))
+            numbered = (self._scan(table, [folder]).withColumn("_patch", F.lit(i)) for i, folder in enumerate(patches))
             newest = first_per_key(reduce(DataFrame.union, numbered), table.key, [F.desc("_patch")])
-            return overlay(base, newest, table.key)
-        return overlay(base, patches[0], table.key) if patches else base
+        untouched = base.join(patched, list(table.key), "left_anti")
+        return newest.drop("_patch", "place").unionByName(untouched)
 
     def _layout(self, table: Table) -> dict[str, dict[str, int]]:
         if not self.has(table):

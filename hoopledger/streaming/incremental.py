@@ -135,12 +135,13 @@ def _build_teams(tx: Transaction, logs: DataFrame) -> None:
 
 def _update_teams(tx: Transaction, changes: DataFrame) -> None:
     """Add the new points to the stored totals and take the replaced ones out, without reading any other game."""
-    added = reports.roster_totals(changes)
-    replaced = reports.roster_totals(changes.withColumn("points", F.col("previous.points")))
-    removed = replaced.selectExpr(*ROSTER_TOTALS.key, "-scored_games", "-points")
-    stored = tx.read(ROSTER_TOTALS).join(added, list(ROSTER_TOTALS.key), "left_semi")
-    totals = stored.union(added).union(removed).groupBy(*ROSTER_TOTALS.key).sum("scored_games", "points")
-    tx.upsert(ROSTER_TOTALS, totals.toDF(*ROSTER_TOTALS.columns))
+    differences = changes.filter("team_id IS NOT NULL").selectExpr(
+        *ROSTER_TOTALS.key,
+        "int(points IS NOT NULL) - int(previous.points IS NOT NULL)",
+        "coalesce(points, 0L) - coalesce(previous.points, 0L)",
+    )
+    totals = tx.read(ROSTER_TOTALS).union(differences).groupBy(*ROSTER_TOTALS.key).sum("scored_games", "points")
+    tx.replace(ROSTER_TOTALS, totals.toDF(*ROSTER_TOTALS.columns))
     _store_comparison(tx)
 
 

@@ -2,10 +2,10 @@ import os
 
 import pytest
 
-from hoopledger.operators.skew import MIN_SLICE_ROWS_SETTING
 from hoopledger.plans.steps import import_tables
 from hoopledger.session import build_session, settings
 from hoopledger.sources.store import Store
+from tests.helpers import LARGE_SCALE_PLANS
 from tests.hostile_season import hostile_tables, write_tables
 
 
@@ -73,6 +73,5 @@ def seeded(store, tiny_dir):
 
 @pytest.fixture
 def large_scale_plans(spark):
-    """Make small tables take the paths of very large ones: nothing fits a broadcast, and hot keys are split."""
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1, MIN_SLICE_ROWS_SETTING: 1}):
+    with settings(spark, LARGE_SCALE_PLANS):
         yield

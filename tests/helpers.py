@@ -9,12 +9,16 @@ from collections.abc import Iterable, Mapping, Sequence
 import duckdb
 from pyspark.sql import DataFrame, SparkSession
 
+from hoopledger.operators.skew import MIN_SLICE_ROWS_SETTING
 from hoopledger.schemas import API_RESPONSES, GAME_LOGS, PLAYERS, RAW_GAME_LOGS, RAW_PLAYERS, RAW_TEAMS, TEAMS, Table
 from hoopledger.sources.files import report_frame, table_path
 
 INPUT_TABLES = (TEAMS, PLAYERS, GAME_LOGS, RAW_TEAMS, RAW_PLAYERS, RAW_GAME_LOGS, API_RESPONSES)
 OPENING_DAY = datetime.date(2024, 10, 22)
 
+# Small tables take the paths of very large ones: nothing fits a broadcast, and hot keys are split.
+LARGE_SCALE_PLANS = {"spark.sql.autoBroadcastJoinThreshold": -1, MIN_SLICE_ROWS_SETTING: 1}
+
 _SPARK_TYPES = {"INTEGER": "int", "VARCHAR": "string", "TIMESTAMP": "timestamp_ntz"}
 
 

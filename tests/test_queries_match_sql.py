@@ -1,18 +1,22 @@
 """Every query that SQL can state must return exactly what DuckDB computes from the same files."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from hoopledger.analytics import queries as analytics
 from hoopledger.analytics import sql as analytics_sql
+from hoopledger.cli import available_queries
 from hoopledger.ingest import queries as ingest
 from hoopledger.ingest import sql as ingest_sql
 from hoopledger.models import queries as models
 from hoopledger.models import sql as models_sql
 from hoopledger.plans import queries as plans
 from hoopledger.plans import sql as plans_sql
+from hoopledger.session import settings
 from hoopledger.streaming import queries as streaming
 from hoopledger.streaming import sql as streaming_sql
-from tests.helpers import assert_matches_sql
+from tests.helpers import LARGE_SCALE_PLANS, assert_matches_sql
 
 CASES = [
     (plans.daily_refresh, plans_sql.REFRESH_COUNTS),
@@ -95,16 +99,57 @@ ORDERED = {
     analytics.player_list,
     analytics.player_trend,
     analytics.team_comparison,
+    streaming.stream_team_comparison,
+}
+
+ROWS_WITHOUT_INPUT = {
+    plans.daily_refresh: 11,
+    plans.daily_refresh_strict: 4,
+    plans.init_tables: 54,
+    plans.publish_dashboard_reports: 9,
+    plans.reload_reference_data: 6,
+    analytics.status_counts: 1,
 }
 
 each_query = pytest.mark.parametrize(("query", "sql"), CASES, ids=[query.__name__ for query, _ in CASES])
 
 
+def run_ahead(request, spark, data_dir):
+    """Futures of the queries that the selected tests need. Small queries mostly wait, so several run at once."""
+    selected = (item for item in request.session.items if request.fixturename in item.fixturenames)
+    needed = [item.callspec.params["query"] for item in selected]
+    pool = ThreadPoolExecutor(max_workers=5)
+    yield {query: pool.submit(query, spark, data_dir) for query in needed}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture(scope="module")
+def on_sample(request, spark, sample_dir):
+    yield from run_ahead(request, spark, sample_dir)
+
+
+@pytest.fixture(scope="module")
+def on_hostile(request, spark, hostile_dir):
+    own_session = spark.newSession()
+    with settings(own_session, LARGE_SCALE_PLANS):
+        yield from run_ahead(request, own_session, hostile_dir)
+
+
+@pytest.fixture(scope="module")
+def on_empty(request, spark, empty_dir):
+    yield from run_ahead(request, spark, empty_dir)
+
+
 @each_query
-def test_on_a_sample_season(spark, sample_dir, query, sql):
-    assert_matches_sql(query(spark, sample_dir), sql, sample_dir, ordered=query in ORDERED)
+def test_on_a_sample_season(on_sample, sample_dir, query, sql):
+    assert_matches_sql(on_sample[query].result(), sql, sample_dir, ordered=query in ORDERED)
 
 
 @each_query
-def test_on_hostile_tables_with_large_scale_plans(spark, hostile_dir, large_scale_plans, query, sql):
-    assert_matches_sql(query(spark, hostile_dir), sql, hostile_dir, ordered=query in ORDERED)
+def test_on_hostile_tables_with_large_scale_plans(on_hostile, hostile_dir, query, sql):
+    assert_matches_sql(on_hostile[query].result(), sql, hostile_dir, ordered=query in ORDERED)
+
+
+@pytest.mark.parametrize("query", available_queries().values(), ids=available_queries())
+def test_on_empty_tables(on_empty, query):
+    assert len(on_empty[query].result().collect()) == ROWS_WITHOUT_INPUT.get(query, 0)
