@@ -8,6 +8,7 @@ import json
 import logging
 from collections.abc import Callable, Sequence
 from dataclasses import asdict
+from functools import partial
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,9 +26,17 @@ from hoopledger.sources.database import Database
 from hoopledger.sources.files import read_table, read_tables, table_path
 from hoopledger.sources.service import DEFAULT_SEASON, HttpTransport, LiveService, RecordedService
 from hoopledger.sources.store import Store
-from hoopledger.streaming import incremental
+from hoopledger.streaming import alerts, change_feed, incremental, monitors
 from hoopledger.streaming import queries as streaming
 
+_STREAMING_JOBS = {
+    "tables": partial(incremental.follow_box_scores, views=incremental.ALL_VIEWS),
+    "changes": change_feed.follow_changes,
+    "alerts": alerts.follow_status_alerts,
+    "feed-hours": monitors.follow_feed_hours,
+    "fetch-health": monitors.follow_fetch_health,
+}
+
 
 def available_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     """The public functions of the packages' ``queries`` modules, by name."""
@@ -56,7 +65,8 @@ def _init(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _refresh(spark: SparkSession, args: argparse.Namespace) -> int:
     """Rebuild all six tables and print the run's record."""
-    store, raw_lists = Store(spark, args.store), read_tables(spark, args.data, RAW_TEAMS, RAW_PLAYERS)
+    store = Store(spark, args.store)
+    raw_lists = read_tables(spark, args.data, RAW_TEAMS, RAW_PLAYERS, file_format=args.lists_format)
     if args.landed:
         rebuild = Rebuild.from_landed(store, *raw_lists, read_landed(spark, table_path(args.data, RAW_GAME_LOGS)))
     elif args.url:
@@ -70,8 +80,8 @@ def _refresh(spark: SparkSession, args: argparse.Namespace) -> int:
 
 
 def _follow(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Merge newly landed box-score files, update the derived tables and stop."""
-    incremental.incremental_refresh(Store(spark, args.store), args.landing)
+    """Handle newly landed files and stop."""
+    _STREAMING_JOBS[args.job](Store(spark, args.store), args.landing)
 
 
 def _publish(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -81,10 +91,13 @@ def _publish(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _export(spark: SparkSession, args: argparse.Namespace) -> None:
     """Replace tables of a JDBC database with those of the store."""
-    properties = json.loads(Path(args.connection).read_text())
-    database = Database(spark, properties.pop("url"), properties)
     tables = [table for table in STORED_TABLES if table.name in args.tables]
-    print(json.dumps(database_sync.export_tables(Store(spark, args.store).snapshot(), database, tables)))
+    print(json.dumps(database_sync.export_tables(Store(spark, args.store).snapshot(), _database(spark, args), tables)))
+
+
+def _summarize(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Replace a JDBC database's season summary with that of its own box scores."""
+    print(json.dumps(database_sync.sync_season_summary(_database(spark, args))))
 
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -96,6 +109,12 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> None:
         result.show(truncate=False)
 
 
+def _database(spark: SparkSession, args: argparse.Namespace) -> Database:
+    """Connection details come from a file, which keeps passwords out of the process list."""
+    properties = json.loads(Path(args.connection).read_text())
+    return Database(spark, properties.pop("url"), properties)
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="hoopledger", description=__doc__)
     commands = parser.add_subparsers(required=True)
@@ -108,6 +127,7 @@ def _parser() -> argparse.ArgumentParser:
         return added
 
     store, data = "the store's root folder", "a folder of <table>.parquet inputs"
+    connection = "a JSON file with the JDBC url and other connection properties"
 
     init = command(_init, store=store)
     init.add_argument("--copy-from", metavar="DATA", help="first replace teams, players and game_logs with a folder's")
@@ -117,15 +137,20 @@ def _parser() -> argparse.ArgumentParser:
     source.add_argument("--url", help="call this URL, with {player_id} and {season}, instead of replaying calls")
     source.add_argument("--landed", action="store_true", help="load raw_game_logs instead of replaying calls")
     refresh.add_argument("--season", default=DEFAULT_SEASON)
+    refresh.add_argument("--lists-format", choices=["parquet", "json"], default="parquet")
     refresh.add_argument("--strict", action="store_true", help="publish nothing if any record breaks a constraint")
     refresh.add_argument("--run-id", help="name the run, such as by its date; repeating the name resumes it")
 
-    command(_follow, store=store, landing="the folder in which box-score files land")
+    follow = command(_follow, store=store, landing="the folder in which box scores, or for fetch-health calls, land")
+    follow.add_argument("--job", choices=_STREAMING_JOBS, default="tables", help="what to keep current")
+
     command(_publish, store=store, site="the root folder of the published reports")
 
-    export = command(_export, store=store, connection="a JSON file with the JDBC url and other connection properties")
+    export = command(_export, store=store, connection=connection)
     export.add_argument("tables", nargs="+", choices=[table.name for table in STORED_TABLES])
 
+    command(_summarize, connection=connection)
+
     query = command(_query)
     query.add_argument("name", choices=sorted(available_queries()), metavar="name", help="one of: %(choices)s")
     query.add_argument("data", help=data)

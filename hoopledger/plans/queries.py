@@ -32,7 +32,7 @@ from hoopledger.schemas import (
 from hoopledger.session import concurrently
 from hoopledger.sources.files import read_table, read_tables, report_frame, table_path
 from hoopledger.sources.scratch import materialize
-from hoopledger.sources.service import DEFAULT_SEASON, RecordedService
+from hoopledger.sources.service import RecordedService
 from hoopledger.sources.store import Store, scratch_store
 
 
@@ -117,7 +117,8 @@ def load_game_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fetch every active player's season into the stored box scores and fill in team ids; returns the table."""
     store = seeded_store(spark, data_dir, TEAMS, PLAYERS, GAME_LOGS)
     with store.transaction() as tx:
-        steps.load_fetched(tx, RecordedService(read_table(spark, data_dir, API_RESPONSES)))
+        steps.fetch(tx, tx.read(PLAYERS), RecordedService(read_table(spark, data_dir, API_RESPONSES)))
+        steps.load_answers(tx)
     return box_scores.without_nan_minutes(store.read(GAME_LOGS))
 
 
@@ -208,5 +209,5 @@ def _store_with_answers(spark: SparkSession, data_dir: str) -> Store:
     players, calls = read_tables(spark, data_dir, PLAYERS, API_RESPONSES)
     store = scratch_store(spark)
     with store.transaction() as tx:
-        steps.fetch(tx, players, RecordedService(calls), DEFAULT_SEASON)
+        steps.fetch(tx, players, RecordedService(calls))
     return store

@@ -10,7 +10,7 @@ from __future__ import annotations
 import logging
 import time
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
 from datetime import UTC, datetime
@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hoopledger.ingest import lists
+from hoopledger.ingest.answers import FETCHED_ANSWERS
 from hoopledger.operators.constraints import key_violations
 from hoopledger.operators.lookup import lookup
 from hoopledger.plans import steps
@@ -75,6 +76,26 @@ class Run:
         return "skipped" if self.failed_step in STEPS[: STEPS.index(step)] else "ok"
 
 
+@dataclass(frozen=True)
+class Task:
+    """The part of a step that ends with one ``table``. A finished task is recorded under its ``mark``."""
+
+    step: str
+    table: Table
+    work: Callable[[Transaction], Counts]
+
+    @property
+    def mark(self) -> str:
+        return f"{self.step}/{self.table.name}"
+
+
+_DERIVING = (
+    Task(COMPUTE_METRICS, ROLLING_STATS, lambda tx: steps.store_rolling_stats(tx, tx.read(GAME_LOGS))),
+    Task(COMPUTE_METRICS, SEASON_SUMMARY, lambda tx: steps.store_season_summary(tx, tx.read(GAME_LOGS))),
+    Task(DETECT_OUTLIERS, OUTLIERS, steps.detect_outliers),
+)
+
+
 @dataclass(frozen=True)
 class Rebuild:
     """A rebuild of ``store`` from the source's two lists and one way of loading box scores."""
@@ -82,7 +103,7 @@ class Rebuild:
     store: Store
     raw_teams: DataFrame
     raw_players: DataFrame
-    load_games: Callable[[Transaction], Counts]
+    loading: Sequence[Task]
 
     @classmethod
     def from_service(
@@ -94,8 +115,13 @@ class Rebuild:
         season: str = DEFAULT_SEASON,
         policy: FetchPolicy = DEFAULT_POLICY,
     ) -> Rebuild:
-        """Fetch the season of every active player. Players whose calls fail are counted and do not fail the run."""
-        return cls(store, raw_teams, raw_players, lambda tx: steps.load_fetched(tx, service, season, policy))
+        """Fetch the season of every active player. Players whose calls fail are counted and do not fail the run.
+
+        The slow, rate-limited fetch is a task of its own, so a run that fails later does not call the service again.
+        """
+        fetch = Task(LOAD_GAMES, FETCHED_ANSWERS, lambda tx: steps.fetch(tx, tx.read(PLAYERS), service, season, policy))
+        load = Task(LOAD_GAMES, GAME_LOGS, lambda tx: steps.load_answers(tx) | _count_games(tx))
+        return cls(store, raw_teams, raw_players, (fetch, load))
 
     @classmethod
     def from_landed(cls, store: Store, raw_teams: DataFrame, raw_players: DataFrame, raw_logs: DataFrame) -> Rebuild:
@@ -104,9 +130,9 @@ class Rebuild:
         def load_games(tx: Transaction) -> Counts:
             active = lists.active_player_ids(tx.read(PLAYERS))
             wanted = lookup(raw_logs, active, "player_id", "left_semi", spread_by=["seq"])
-            return steps.load_landed(tx, wanted, source=raw_logs)
+            return steps.load_landed(tx, wanted, source=raw_logs) | _count_games(tx)
 
-        return cls(store, raw_teams, raw_players, load_games)
+        return cls(store, raw_teams, raw_players, (Task(LOAD_GAMES, GAME_LOGS, load_games),))
 
     def run(self, run_id: str | None = None, stop_after: Table | None = None) -> Run:
         """Build and publish, quarantining bad records. Raises ``StepFailed`` at the first step that fails.
@@ -143,35 +169,24 @@ class Rebuild:
                 self._publish(run)
         return run
 
-    def _tasks(self) -> list[tuple[str, tuple[Table, ...], Callable[[Transaction], Counts]]]:
-        """The units of progress in order: the step they belong to, the tables they write and the work."""
-        return [
-            (LOAD_LISTS, (TEAMS, PLAYERS), self._load_lists),
-            (LOAD_GAMES, (GAME_LOGS,), lambda tx: self.load_games(tx) | {GAME_LOGS.name: tx.read(GAME_LOGS).count()}),
-            (COMPUTE_METRICS, (ROLLING_STATS,), lambda tx: steps.store_rolling_stats(tx, tx.read(GAME_LOGS))),
-            (COMPUTE_METRICS, (SEASON_SUMMARY,), lambda tx: steps.store_season_summary(tx, tx.read(GAME_LOGS))),
-            (DETECT_OUTLIERS, (OUTLIERS,), steps.detect_outliers),
-        ]
-
-    def _load_lists(self, tx: Transaction) -> Counts:
-        steps.create_tables(tx)
-        return steps.load_lists(tx, self.raw_teams, self.raw_players)
-
     def _build(self, run: Run, stop_after: Table | None = None) -> None:
         draft = self.store.draft(run.run_id)
-        for step, tables, work in self._tasks():
-            mark = f"{step}/{tables[-1].name}"
+        for task in (Task(LOAD_LISTS, PLAYERS, self._load_lists), *self.loading, *_DERIVING):
             try:
                 with draft.transaction() as tx:
-                    if mark not in tx.marks:
-                        tx.marks[mark] = work(tx)
-                        log.info("Finished %s: %s", mark, tx.marks[mark])
+                    if task.mark not in tx.marks:
+                        tx.marks[task.mark] = task.work(tx)
+                        log.info("Finished %s: %s", task.mark, tx.marks[task.mark])
             except Exception as error:
-                raise StepFailed(step, error) from error
-            run.counts |= tx.marks[mark]
-            if stop_after in tables:
+                raise StepFailed(task.step, error) from error
+            run.counts |= tx.marks[task.mark]
+            if task.table == stop_after:
                 return
 
+    def _load_lists(self, tx: Transaction) -> Counts:
+        steps.create_tables(tx)
+        return steps.load_lists(tx, self.raw_teams, self.raw_players)
+
     def _publish(self, run: Run) -> None:
         """A run is published once: repeating it later must not put its tables back over newer ones."""
         with self.store.transaction() as tx:
@@ -204,5 +219,9 @@ def run_history(store: Store) -> DataFrame:
     return store.spark.read.schema(_RUN_COLUMNS).json(records.path).orderBy("started_at")
 
 
+def _count_games(tx: Transaction) -> Counts:
+    return {GAME_LOGS.name: tx.read(GAME_LOGS).count()}
+
+
 def _run_log(store: Store) -> Folder:
     return Folder(store.spark, store.path("runs"))

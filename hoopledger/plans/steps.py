@@ -102,11 +102,16 @@ def count_orphaned_logs(state: Snapshot) -> int:
 
 
 def fetch(
-    tx: Transaction, players: DataFrame, service: Service, season: str, policy: FetchPolicy = DEFAULT_POLICY
+    tx: Transaction,
+    players: DataFrame,
+    service: Service,
+    season: str = DEFAULT_SEASON,
+    policy: FetchPolicy = DEFAULT_POLICY,
 ) -> Counts:
     """Call the service for every active player and land the answers, which all later work reads instead."""
     fetched = answers.fetch_answers(lists.active_player_ids(players), service, season, policy)
-    return {"players_failed": tx.replace(FETCHED_ANSWERS, fetched, n=F.count_if(F.col("outcome") == "failed"))["n"]}
+    landed = tx.replace(FETCHED_ANSWERS, fetched, failed=F.count_if(F.col("outcome") == "failed"))
+    return {"players_failed": landed["failed"]}
 
 
 def parse_answers(tx: Transaction) -> DataFrame:
@@ -191,21 +196,17 @@ def upsert_landed(tx: Transaction, raw: DataFrame) -> DataFrame:
     return merged.selectExpr(*GAME_LOGS.key, "if(inserted, 'inserted', 'matched') AS outcome")
 
 
-def load_fetched(
-    tx: Transaction, service: Service, season: str = DEFAULT_SEASON, policy: FetchPolicy = DEFAULT_POLICY
-) -> Counts:
-    """Fetch every active player's season, merge it into ``game_logs`` and fill in all missing team ids."""
-    players, teams = tx.read(PLAYERS), tx.read(TEAMS)
-    earlier = _together(tx, lambda: fetch(tx, players, service, season, policy), lambda: backfill_team_ids(tx))
-    entries = parse_answers(tx)
-    screened = box_scores.screen(entries, players, teams, _ENTRY_ORDER)
-    counts = earlier | _together(
+def load_answers(tx: Transaction) -> Counts:
+    """Merge the answers that ``fetch`` landed into ``game_logs``, and fill in all missing team ids."""
+    entries, earlier = concurrently(tx.spark, lambda: parse_answers(tx), lambda: backfill_team_ids(tx))
+    screened = box_scores.screen(entries, tx.read(PLAYERS), tx.read(TEAMS), _ENTRY_ORDER)
+    counts = _together(
         tx,
         lambda: write_changes(tx, changed_box_scores(tx, screened, entries, _ENTRY_ORDER)),
         lambda: quarantine_entries(tx, screened),
     )
     counts["rows_backfilled"] += earlier["rows_backfilled"]
-    log.info("Loaded season %s: %s", season, counts)
+    log.info("Loaded the fetched answers: %s", counts)
     return counts
 
 

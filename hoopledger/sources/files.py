@@ -1,4 +1,4 @@
-"""Reading declared tables from Parquet, and small bookkeeping files on any Hadoop-compatible file system."""
+"""Reading declared tables, and small bookkeeping files on any Hadoop-compatible file system."""
 
 from __future__ import annotations
 
@@ -14,18 +14,18 @@ from pyspark.sql.types import StructType
 from hoopledger.schemas import Table
 
 
-def table_path(data_dir: str, table: Table) -> str:
-    """Where a data folder keeps a table: the file or folder ``<name>.parquet``."""
-    return f"{data_dir}/{table.name}.parquet"
+def table_path(data_dir: str, table: Table, file_format: str = "parquet") -> str:
+    """Where a data folder keeps a table: the file or folder ``<name>.<format>``."""
+    return f"{data_dir}/{table.name}.{file_format}"
 
 
-def read_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
-    """A table of a data folder, with its declared schema."""
-    return spark.read.schema(table.ddl).parquet(table_path(data_dir, table))
+def read_table(spark: SparkSession, data_dir: str, table: Table, file_format: str = "parquet") -> DataFrame:
+    """A table of a data folder with its declared schema, from ``parquet`` or from ``json`` lines."""
+    return spark.read.load(table_path(data_dir, table, file_format), file_format, table.ddl, mode="FAILFAST")
 
 
-def read_tables(spark: SparkSession, data_dir: str, *tables: Table) -> list[DataFrame]:
-    return [read_table(spark, data_dir, table) for table in tables]
+def read_tables(spark: SparkSession, data_dir: str, *tables: Table, file_format: str = "parquet") -> list[DataFrame]:
+    return [read_table(spark, data_dir, table, file_format) for table in tables]
 
 
 def report_frame(spark: SparkSession, rows: Iterable[Sequence[Any]], ddl: str) -> DataFrame:
@@ -47,10 +47,12 @@ class Folder:
 
     def names(self) -> list[str]:
         """The sorted names in the folder, hidden ones left out; none if the folder does not exist."""
-        if not self._fs.exists(self._here):
-            return []
-        names = (status.getPath().getName() for status in self._fs.listStatus(self._here))
-        return sorted(name for name in names if not name.startswith((".", "_")))
+        return sorted(status.getPath().getName() for status in self._visible())
+
+    def last_name(self) -> str | None:
+        """The last of ``names``, without bringing a long listing over from the JVM."""
+        entries = self._visible()
+        return entries[-1].getPath().getName() if len(entries) else None
 
     def read_json(self, name: str) -> Any:
         stream = self._fs.open(self._hadoop_path(self._here, name))
@@ -78,3 +80,7 @@ class Folder:
         self._fs.mkdirs(created)
         self._fs.deleteOnExit(created)
         return path
+
+    def _visible(self) -> Sequence:
+        """The entries that are not hidden; Hadoop sorts them by name."""
+        return self._fs.globStatus(self._hadoop_path(self._here, "[!._]*"))

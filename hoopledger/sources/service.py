@@ -12,6 +12,7 @@ from dataclasses import dataclass, field
 from typing import Protocol
 
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
@@ -87,8 +88,8 @@ class HttpTransport:
 class LiveService:
     """Calls ``send(player_id, season, timeout) -> (status, body)`` from ``workers`` tasks.
 
-    Each task takes at least ``workers`` intervals per player, so together they keep to the policy's rate while
-    slow answers and retries overlap. Evaluating the result again calls the service again: land it first.
+    The tasks start one interval apart and take at least ``workers`` intervals per player, so together they keep to
+    the policy's rate while slow answers overlap. Evaluating the result again calls the service again: land it first.
     """
 
     send: Callable[[int, str, float], tuple[int, str | None]]
@@ -97,12 +98,14 @@ class LiveService:
 
     def call(self, player_ids: DataFrame, season: str, policy: FetchPolicy) -> DataFrame:
         def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            self.sleep(TaskContext.get().partitionId() * policy.player_interval)
             for batch in batches:
                 for player_id in batch["player_id"].to_pylist():
                     yield pa.RecordBatch.from_pylist(self.fetch_player(player_id, season, policy), _LIVE_CALL)
 
         calls = player_ids.repartition(self.workers, "player_id").mapInArrow(fetch, from_arrow_schema(_LIVE_CALL))
-        return calls.withColumn("request_id", F.col("player_id") * policy.attempts + F.col("attempt"))
+        # At most one call per player is accepted, so the player's id identifies the answer.
+        return calls.withColumn("request_id", F.col("player_id"))
 
     def fetch_player(self, player_id: int, season: str, policy: FetchPolicy) -> list[dict]:
         """The attempts made for one player, up to the first usable answer."""

@@ -66,7 +66,7 @@ class Store:
         return Store(self.spark, self.path(f"drafts/{name}"))
 
     def unused_folders(self) -> list[str]:
-        """Table folders and drafts that the current tables do not need."""
+        """Table folders and drafts that the current tables do not need. A running job's are among them."""
         tables = self._latest()[1]["tables"].values()
         needed = {"/".join(folder.split("/")[:2]) for t in tables for folder in [*t["base"], *t["patches"]]}
         present = (
@@ -75,10 +75,10 @@ class Store:
         return [self.path(folder) for folder in present if folder not in needed]
 
     def _latest(self) -> tuple[int, dict]:
-        names = self._commits.names()
-        if not names:
+        name = self._commits.last_name()
+        if name is None:
             return 0, {"tables": {}, "marks": {}}
-        return int(names[-1].removesuffix(".json")), self._commits.read_json(names[-1])
+        return int(name.removesuffix(".json")), self._commits.read_json(name)
 
 
 class Snapshot:

@@ -7,7 +7,7 @@ from collections.abc import Callable, Iterator
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hoopledger.ingest.box_scores import read_landed
+from hoopledger.ingest.box_scores import require_columns
 from hoopledger.schemas import API_RESPONSES, RAW_GAME_LOGS, Table
 from hoopledger.session import settings
 from hoopledger.sources.files import Folder
@@ -15,9 +15,13 @@ from hoopledger.sources.store import Store, Transaction
 
 
 def box_score_stream(spark: SparkSession, landing: str, max_files: int | None = None) -> DataFrame:
-    """The landed box-score files of a folder. ``max_files`` limits a micro-batch, taking older files first."""
-    if Folder(spark, landing).names():
-        read_landed(spark, landing)
+    """The landed box-score files of a folder.
+
+    ``max_files`` limits a micro-batch. Spark takes older files first, so use it only if single files, and not just
+    whole deliveries, land in ``seq`` order.
+    """
+    if name := Folder(spark, landing).last_name():
+        require_columns(spark.read.parquet(f"{landing}/{name}").columns)
     return _file_stream(spark, landing, RAW_GAME_LOGS, max_files)
 
 

@@ -152,3 +152,4 @@ def _store_comparison(tx: Transaction) -> None:
 ROLLING_VIEW = View("rolling_stats", steps.store_rolling_stats, _update_rolling, needs_seasons=True)
 FORM_VIEW = View("player_form", _build_form, _update_form, needs_seasons=True)
 TEAM_VIEW = View("team_comparison", _build_teams, _update_teams, needs_seasons=False)
+ALL_VIEWS = (ROLLING_VIEW, FORM_VIEW, TEAM_VIEW)

@@ -2,7 +2,7 @@ import json
 
 from hoopledger.cli import main
 from hoopledger.plans import dashboard
-from hoopledger.schemas import RAW_GAME_LOGS
+from hoopledger.schemas import OUTLIERS, RAW_GAME_LOGS
 from hoopledger.sources.files import read_table
 from hoopledger.sources.store import Store
 from hoopledger.streaming import sql
@@ -17,11 +17,11 @@ def test_from_existing_tables_to_published_reports_and_a_database(spark, tiny_di
     assert main(["init", store, "--copy-from", tiny_dir]) == 0
     assert main(["follow", store, landing]) == 0
     assert main(["publish", store, site]) == 0
-    assert main(["export", store, connection, "teams"]) == 0
+    assert main(["export", store, connection, "teams", "player_outliers"]) == 0
 
     copied, published, exported = map(json.loads, capsys.readouterr().out.splitlines())
     assert list(published) == [report.table.name for report in dashboard.REPORTS]
-    assert exported == {"teams": copied["teams"]}
+    assert exported == {"teams": copied["teams"], "player_outliers": Store(spark, store).read(OUTLIERS).count()}
     assert_matches_sql(Store(spark, site).read(dashboard.TEAM_COMPARISON), sql.FOLLOWED_TEAM_COMPARISON, tiny_dir)
 
 

@@ -87,9 +87,10 @@ def test_unusable_answers_and_entries_are_quarantined_with_reasons(spark, store)
         tx.create(GAME_LOGS)
         tx.replace(TEAMS, table_of(spark, TEAMS, [{"team_id": 5, "abbreviation": "AAA"}]))
         tx.replace(PLAYERS, table_of(spark, PLAYERS, ({"player_id": n, "is_active": True} for n in bodies)))
-        counts = steps.load_fetched(tx, service)
+        steps.fetch(tx, tx.read(PLAYERS), service)
+        counts = steps.load_answers(tx)
 
-    assert counts == {"rows_applied": 1, "rows_backfilled": 1, "rows_rejected": 6, "players_failed": 0}
+    assert counts == {"rows_applied": 1, "rows_backfilled": 1, "rows_rejected": 6}
     assert rows_of(store.read(GAME_LOGS), "team_id", "points", "minutes") == [(5, 12, None)]
     assert rows_of(store.read(answers.REJECTED_ANSWERS)) == [(2, 2, ["WL", "PTS"], bodies[2])]
     refused = rows_of(store.read(answers.REJECTED_ENTRIES), "row_no", "reason", "entry")
@@ -98,5 +99,5 @@ def test_unusable_answers_and_entries_are_quarantined_with_reasons(spark, store)
 
     folders = store.snapshot().folders(GAME_LOGS)
     with store.transaction() as tx:
-        assert steps.load_fetched(tx, service) == counts | {"rows_backfilled": 0}
+        assert steps.load_answers(tx) == counts | {"rows_backfilled": 0}
     assert store.snapshot().folders(GAME_LOGS) == folders

@@ -24,6 +24,13 @@ def test_refused_list_records_are_quarantined_with_reasons(spark, store):
     assert lists.count_constraint_breaches(raw, PLAYERS) == 6
 
 
+def test_lists_can_come_as_json_lines(spark, tmp_path):
+    (tmp_path / "raw_players.json").write_text('{"id": 7, "is_active": true, "full_name": "Ada", "height": 2}\n')
+    assert rows_of(lists.accepted_records(read_table(spark, str(tmp_path), RAW_PLAYERS, "json"), PLAYERS)) == [
+        (7, "Ada", True)
+    ]
+
+
 def test_landed_files_may_lack_the_team_id_but_no_other_column(spark, tmp_path):
     raw = table_of(spark, RAW_GAME_LOGS, [landed_row(1, team_id=7, pts=3)])
     raw.drop("team_id", "fg_pct").write.parquet(str(tmp_path / "fine"))

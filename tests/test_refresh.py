@@ -1,11 +1,13 @@
 """The daily rebuild: restarts, failures and the strict gate."""
 
-from dataclasses import replace
+from unittest.mock import Mock
 
 import pytest
 
+from hoopledger.plans import steps
 from hoopledger.plans.refresh import Rebuild, StepFailed, run_history
 from hoopledger.schemas import (
+    API_RESPONSES,
     GAME_LOGS,
     OUTLIERS,
     RAW_GAME_LOGS,
@@ -16,6 +18,7 @@ from hoopledger.schemas import (
     STORED_TABLES,
 )
 from hoopledger.sources.files import read_tables
+from hoopledger.sources.service import RecordedService
 from hoopledger.sources.store import Transaction
 from tests.helpers import assert_same_rows, landed_row, rows_of, table_of
 
@@ -58,19 +61,24 @@ def test_a_stopped_run_repeats_no_work_and_ends_like_an_unbroken_one(spark, stor
     assert store.snapshot().folders(GAME_LOGS) == newest
 
 
-def test_a_failing_step_is_named_and_recorded_and_publishes_nothing(seeded):
-    def outage(_):
-        raise OSError("the disk is full")
-
-    assert run_history(seeded).isEmpty()
+def test_a_failing_step_is_named_publishes_nothing_and_costs_no_second_fetch(spark, seeded, tiny_dir, monkeypatch):
+    raw_teams, raw_players, calls = read_tables(spark, tiny_dir, RAW_TEAMS, RAW_PLAYERS, API_RESPONSES)
+    service = Mock(wraps=RecordedService(calls))
+    rebuild = Rebuild.from_service(seeded, raw_teams, raw_players, service)
     before = seeded.snapshot().folders(GAME_LOGS)
-    with pytest.raises(StepFailed, match="load_game_logs"):
-        replace(small_rebuild(seeded), load_games=outage).run()
+    assert run_history(seeded).isEmpty()
+
+    with monkeypatch.context() as patch, pytest.raises(StepFailed, match="load_game_logs"):
+        patch.setattr(steps, "load_answers", Mock(side_effect=OSError("the disk is full")))
+        rebuild.run("today")
     assert seeded.snapshot().folders(GAME_LOGS) == before
     (run,) = run_history(seeded).collect()
     assert (run.outcome, run.failed_step) == ("failed", "load_game_logs")
     assert "the disk is full" in run.error and run.elapsed_seconds > 0
 
+    assert rebuild.run("today").outcome == "succeeded"
+    assert service.call.call_count == 1
+
 
 def test_the_strict_gate_publishes_clean_input_and_keeps_it_when_the_next_is_dirty(store):
     clean = [landed_row(1, matchup="AAA @ BBB"), landed_row(2, player_id=2, game_date="inactive, so never read")]

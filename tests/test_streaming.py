@@ -20,13 +20,11 @@ from hoopledger.streaming import alerts, change_feed, incremental, monitors, sql
 from hoopledger.streaming.feed import deliver
 from tests.helpers import assert_matches_sql, landed_row, rows_of, season, table_of
 
-ALL_VIEWS = (incremental.ROLLING_VIEW, incremental.FORM_VIEW, incremental.TEAM_VIEW)
-
 JOBS = {
     "box_scores": (
         RAW_GAME_LOGS,
         "seq",
-        partial(incremental.follow_box_scores, views=ALL_VIEWS),
+        partial(incremental.follow_box_scores, views=incremental.ALL_VIEWS),
         [
             (ROLLING_STATS, analytics_sql.over(sql.FOLLOWED_GAME_LOGS, analytics_sql.ROLLING_STATS)),
             (OUTLIERS, analytics_sql.over(sql.FOLLOWED_GAME_LOGS, analytics_sql.PLAYER_OUTLIERS)),
