@@ -10,7 +10,6 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from hoopledger.analytics.teams import decided_games, team_games
-from hoopledger.functions.columns import aliased
 from hoopledger.functions.numbers import clamp, finite
 from hoopledger.functions.text import home_sign, opponent_code
 from hoopledger.models.regression import fit_linear, fit_logistic
@@ -140,10 +139,9 @@ def _plausible(count: str) -> Column:
     return clamp(F.col(count), 0, PLAUSIBLE_COUNT)
 
 
-def _earlier_days(key: str, days: int | None = None) -> WindowSpec:
-    """Over one row per key and day: the last ``days`` of the key before this one, or all of them."""
-    start = Window.unboundedPreceding if days is None else -days
-    return Window.partitionBy(key).orderBy("game_date").rowsBetween(start, -1)
+def _earlier_days(key: str) -> WindowSpec:
+    """Over one row per key and day: all of the key's days before this one."""
+    return Window.partitionBy(key).orderBy("game_date").rowsBetween(Window.unboundedPreceding, -1)
 
 
 def _player_history(games: DataFrame) -> DataFrame:
@@ -153,21 +151,29 @@ def _player_history(games: DataFrame) -> DataFrame:
         F.count("shots").alias("games_with_shots"),
         *(F.sum(name).alias(name) for name in ("points", "scored", "shots")),
     )
+    earlier, by_day = _earlier_days("player_id"), Window.partitionBy("player_id").orderBy("game_date")
+    season = F.struct(*(F.sum(name).over(earlier).alias(name) for name in days.columns[2:]))
+    days_ago = {f"ago{n}": F.lag("season", n).over(by_day) for n in (5, 10)}
+    totals = days.withColumn("season", season).withColumns(days_ago)
 
-    def mean(total: str, count: str, last_days: int | None = None) -> Column:
-        frame = _earlier_days("player_id", last_days)
-        return F.try_divide(F.sum(total).over(frame), F.sum(count).over(frame))
-
-    known = {
-        "earlier_games": F.sum("games").over(_earlier_days("player_id")),
-        "baseline": mean("points", "games"),
-        "usual": mean("scored", "games"),
-        "form5": mean("scored", "games", 5) - mean("scored", "games"),
-        "form10": mean("scored", "games", 10) - mean("scored", "games"),
-        "usual_shots": mean("shots", "games_with_shots"),
-        "shot_form": mean("shots", "games_with_shots", 10) - mean("shots", "games_with_shots"),
-    }
-    return days.select("player_id", "game_date", *aliased(known)).fillna(0.0, ["usual_shots", "shot_form"])
+    def mean(total: str, count: str) -> str:
+        return f"try_divide(season.{total}, season.{count})"
+
+    def form(total: str, count: str, days: int) -> str:
+        lately = ", ".join(f"season.{name} - coalesce(ago{days}.{name}, 0)" for name in (total, count))
+        return f"coalesce(try_divide({lately}) - {mean(total, count)}, 0D)"
+
+    return totals.selectExpr(
+        "player_id",
+        "game_date",
+        "season.games AS earlier_games",
+        f"{mean('points', 'games')} AS baseline",
+        f"{mean('scored', 'games')} AS usual",
+        f"{form('scored', 'games', 5)} AS form5",
+        f"{form('scored', 'games', 10)} AS form10",
+        f"coalesce({mean('shots', 'games_with_shots')}, 0D) AS usual_shots",
+        f"{form('shots', 'games_with_shots', 10)} AS shot_form",
+    )
 
 
 def _team_history(games: DataFrame) -> DataFrame:

@@ -9,6 +9,8 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hoopledger.sources.scratch import materialize_measured
+
 # Just enough shrinkage to keep a fit on very few or collinear rows well defined.
 _PENALTY = 1e-3
 
@@ -28,9 +30,10 @@ def fit_logistic(training: DataFrame, features: Sequence[str], label: Column) ->
 
 
 def _fit(estimator: Estimator, training: DataFrame, features: Sequence[str], label: Column) -> Column:
-    if training.isEmpty():
+    # MLlib plans its input several times over, and would repeat any shuffle behind it each time.
+    rows, found = materialize_measured(training.select(*features, label.cast("double").alias("label")))
+    if not found["rows"]:
         return F.lit(0.0)
-    rows = training.select(*features, label.cast("double").alias("label"))
     model = estimator.fit(VectorAssembler(inputCols=list(features), outputCol="features").transform(rows))
     terms = (F.col(name) * float(weight) for name, weight in zip(features, model.coefficients.toArray()))
     return sum(terms, F.lit(model.intercept))

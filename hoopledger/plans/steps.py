@@ -126,7 +126,7 @@ def parse_answers(tx: Transaction) -> DataFrame:
 
 
 def quarantine_entries(tx: Transaction, entries: DataFrame) -> Counts:
-    """Replace the quarantined entries with those that have a ``reason``."""
+    """Replace the quarantined entries with those that have a ``reason``; counts both them and the others."""
     counted, seen = observed(entries)
     entry = F.coalesce("entry", F.to_json(F.struct(*GAME_LOGS.columns)))
     refused = tx.replace(REJECTED_ENTRIES, counted.filter("reason IS NOT NULL").withColumn("entry", entry))["rows"]
@@ -134,7 +134,7 @@ def quarantine_entries(tx: Transaction, entries: DataFrame) -> Counts:
 
 
 def quarantine_landed(tx: Transaction, screened: DataFrame) -> Counts:
-    """Keep the refused landed rows by ``seq``, so that a row that is loaded again is quarantined only once."""
+    """Likewise for landed rows, which are kept by ``seq`` so that loading a row again quarantines it only once."""
     counted, seen = observed(screened.select("landed", "reason"))
     refused = tx.upsert(REJECTED_GAME_LOGS, box_scores.rejected(counted))["rows"]
     return {"rows_applied": seen.get["rows"] - refused, "rows_rejected": refused}

@@ -14,6 +14,7 @@ from __future__ import annotations
 import copy
 import hashlib
 import logging
+import re
 import uuid
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
@@ -63,6 +64,8 @@ class Store:
 
     def draft(self, name: str) -> Store:
         """A nested store in which tables can be built and checked before ``Transaction.adopt`` publishes them."""
+        if not re.fullmatch(r"[A-Za-z0-9][\w.-]*", name):
+            raise ValueError(f"{name!r} cannot name a folder; use letters, digits, dots, dashes and underscores.")
         return Store(self.spark, self.path(f"drafts/{name}"))
 
     def unused_folders(self) -> list[str]:

@@ -93,6 +93,11 @@ def test_an_adopted_draft_replaces_tables_and_leaves_the_old_folders_to_retentio
     assert Path(filled.path(old)).exists()
 
 
+def test_a_draft_cannot_leave_the_store(store):
+    with pytest.raises(ValueError, match="cannot name a folder"):
+        store.draft("../elsewhere")
+
+
 def test_intermediate_tables_go_to_the_sessions_checkpoint_folder(spark):
     assert all(spark.conf.get("spark.checkpoint.dir") in file for file in materialize(spark.range(3)).inputFiles())
 
