@@ -19,6 +19,7 @@ FETCHED_ANSWERS = Table(
         "outcome": "string",
         "request_id": "bigint",
         "row_count": "int",
+        "headers": "array<string>",
         "body": "string",
     },
     key=("player_id",),
@@ -58,7 +59,7 @@ def fetch_answers(
     )
     first_success = checked.groupBy("player_id").agg(
         F.min("success").alias("attempts"),
-        *(F.min_by(name, "success").alias(name) for name in ("request_id", "row_count", "body")),
+        *(F.min_by(name, "success").alias(name) for name in ("request_id", "row_count", "headers", "body")),
     )
     return player_ids.join(first_success, "player_id", "left").selectExpr(
         "player_id",
@@ -66,13 +67,14 @@ def fetch_answers(
         "CASE WHEN row_count > 0 THEN 'fetched' WHEN row_count = 0 THEN 'empty' ELSE 'failed' END AS outcome",
         "request_id",
         "coalesce(row_count, 0) AS row_count",
+        "headers",
         "body",
     )
 
 
 def incomplete_answers(answers: DataFrame) -> DataFrame:
     """The answers that lack a mandatory header, as rows of ``REJECTED_ANSWERS``."""
-    unreadable = _with_missing_columns(answers).filter("array_size(missing_columns) > 0")
+    unreadable = answers.withColumn("missing_columns", _missing_headers()).filter("array_size(missing_columns) > 0")
     return unreadable.select(*REJECTED_ANSWERS.columns)
 
 
@@ -82,13 +84,15 @@ def parse_entries(answers: DataFrame) -> DataFrame:
     Cells are found by header name, so their order may differ between answers. ``reason`` is ``bad_shape``,
     ``bad_date`` or ``bad_cell`` for an unreadable entry, whose JSON text is then in ``entry``.
     """
+    complete = answers.filter(F.array_size(_missing_headers()) == 0)
     # A missing optional header is at position 0, which makes the index -1 and the cell null.
-    located = _with_missing_columns(answers).selectExpr(
+    located = _with_result_set(complete).selectExpr(
         "request_id",
         "array_size(headers) AS width",
-        "if(array_size(missing_columns) = 0, entries, NULL) AS entries",
+        "entries",
         *(f"CAST(array_position(headers, '{f.header}') - 1 AS int) AS {f.name}" for f in BOX_SCORE_FIELDS),
     )
+    # For an inner explode Spark may infer a filter on the array, and parse each body again to evaluate it.
     cells = (
         located.selectExpr("* EXCEPT (entries)", "posexplode_outer(entries) AS (position, entry)")
         .filter("position IS NOT NULL")
@@ -135,6 +139,5 @@ def _with_result_set(answers: DataFrame) -> DataFrame:
     return parsed.withColumns({"headers": member("headers", "string"), "entries": member("rowSet", "variant")})
 
 
-def _with_missing_columns(answers: DataFrame) -> DataFrame:
-    mandatory = F.lit([f.header for f in BOX_SCORE_FIELDS if f.name not in OPTIONAL_FIELDS])
-    return _with_result_set(answers).withColumn("missing_columns", F.array_except(mandatory, "headers"))
+def _missing_headers() -> Column:
+    return F.array_except(F.lit([f.header for f in BOX_SCORE_FIELDS if f.name not in OPTIONAL_FIELDS]), "headers")

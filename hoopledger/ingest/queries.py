@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from hoopledger.ingest import answers, audits, box_scores, lists
+from hoopledger.operators.lookup import narrowed
 from hoopledger.schemas import API_RESPONSES, GAME_LOGS, PLAYERS, RAW_GAME_LOGS, RAW_PLAYERS, RAW_TEAMS, TEAMS
 from hoopledger.sources.files import read_table, read_tables
 from hoopledger.sources.service import RecordedService
@@ -32,7 +33,7 @@ def correction_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored statistics that the source has since corrected, and which corrections a merge ignores."""
     logs, raw, players, teams = read_tables(spark, data_dir, GAME_LOGS, RAW_GAME_LOGS, PLAYERS, TEAMS)
     screened = box_scores.screen(box_scores.normalize(raw), players, teams)
-    return audits.correction_audit(logs, box_scores.accepted(screened))
+    return audits.correction_audit(narrowed(logs, raw.select(*GAME_LOGS.key)), box_scores.accepted(screened))
 
 
 def player_list_changes(spark: SparkSession, data_dir: str) -> DataFrame:

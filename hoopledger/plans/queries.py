@@ -102,7 +102,7 @@ def reload_reference_data(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fetch_game_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Request every active player's season from the recorded calls; returns each player's outcome."""
-    return _store_with_answers(spark, data_dir).read(FETCHED_ANSWERS).drop("body")
+    return _store_with_answers(spark, data_dir).read(FETCHED_ANSWERS).drop("headers", "body")
 
 
 def parse_api_responses(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hoopledger.ingest.box_scores import accepted
-from hoopledger.operators.lookup import narrowed
+from hoopledger.operators.lookup import lookup, narrowed
 from hoopledger.operators.timeline import Timeline
 from hoopledger.plans import steps
 from hoopledger.schemas import CORRECTABLE, GAME_LOGS, Table
 from hoopledger.sources.scratch import materialize
 from hoopledger.sources.store import Store, Transaction
-from hoopledger.streaming.feed import box_score_stream, drain
+from hoopledger.streaming.feed import box_score_stream, drain, revisited_range
 
 CHANGE_FEED = Table(
     "change_feed",
@@ -20,16 +20,18 @@ CHANGE_FEED = Table(
     key=("seq",),
 )
 
+_JOB = "change_feed"
+
 
 def follow_changes(store: Store, landing: str, max_files: int | None = None) -> None:
     """Append to ``CHANGE_FEED`` each newly landed row that is new or alters a correctable value, and stop.
 
     The feed is its own state: a key's latest revision holds the values to compare with, however old it is.
-    Deliveries must land in ``seq`` order.
+    Files are expected in ``seq`` order; a row that lands after a later revision of its key is already superseded.
     """
     with store.transaction() as tx:
         tx.create(CHANGE_FEED)
-    drain(box_score_stream(store.spark, landing, max_files), store, "change_feed", _apply_batch)
+    drain(box_score_stream(store.spark, landing, max_files), store, _JOB, _apply_batch)
 
 
 def new_revisions(rows: DataFrame, emitted: DataFrame) -> DataFrame:
@@ -50,5 +52,10 @@ def new_revisions(rows: DataFrame, emitted: DataFrame) -> DataFrame:
 
 
 def _apply_batch(tx: Transaction, batch: DataFrame) -> None:
+    rows = accepted(steps.screen_landed(tx, batch))
     emitted = narrowed(tx.read(CHANGE_FEED), batch.select(*GAME_LOGS.key))
-    tx.append(CHANGE_FEED, new_revisions(accepted(steps.screen_landed(tx, batch)), emitted))
+    if revisited_range(tx, _JOB, batch):
+        newest = emitted.groupBy(*GAME_LOGS.key).agg(F.max("seq").alias("newest"))
+        rows = lookup(rows, newest, GAME_LOGS.key, "left", spread_by=["seq"], skewed_like=batch)
+        rows = rows.filter("newest IS NULL OR seq > newest")
+    tx.append(CHANGE_FEED, new_revisions(rows, emitted))

@@ -39,8 +39,8 @@ def drain(
 ) -> None:
     """Handle everything that has landed since the job's last run, one transaction per micro-batch, and stop.
 
-    The batch number is committed together with the tables. If Spark repeats a batch because the job died
-    between that commit and its own checkpoint, the batch is recognized and not applied again.
+    The batch number is committed with the tables, as the mark ``job``. If Spark repeats a batch because the job
+    died between that commit and its own checkpoint, the batch is recognized and not applied again.
     """
     checkpoint = Folder(store.spark, store.path(f"checkpoints/{job}"))
 
@@ -51,8 +51,8 @@ def drain(
                 # A stateful stream only saves its state for a batch that was evaluated.
                 batch.write.format("noop").mode("append").save()
             else:
-                apply(tx, batch)
                 tx.marks[job] = position
+                apply(tx, batch)
 
     writer = stream.writeStream.outputMode("update").foreachBatch(apply_once).trigger(availableNow=True)
     # A stream copies the session's settings when it starts, so the caller's own are back before any work is done.
@@ -61,6 +61,19 @@ def drain(
     query.awaitTermination()
 
 
+def revisited_range(tx: Transaction, job: str, batch: DataFrame) -> tuple[int, int] | None:
+    """Note the highest ``seq`` that a job has been given; return the part up to it that ``batch`` goes back over.
+
+    That is None unless a file lands late or a second time, or the stream's checkpoint was lost.
+    """
+    lowest, highest = batch.agg(F.min("seq"), F.max("seq")).first()
+    if lowest is None:
+        return None
+    reached = tx.marks.get(f"{job}/seq", lowest - 1)
+    tx.marks[f"{job}/seq"] = max(reached, highest)
+    return (lowest, reached) if lowest <= reached else None
+
+
 def deliver(recorded: DataFrame, landing: str, order: Column, deliveries: int) -> Iterator[None]:
     """Land a recorded feed in about equal deliveries, by the non-null integer ``order``.
 

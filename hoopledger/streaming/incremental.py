@@ -1,7 +1,10 @@
 """Keeping the box scores, and tables derived from them, current as files land.
 
 There is no watermark, because a correction of any age must apply. The state is the stored tables themselves,
-and a micro-batch writes only the rows that it changes. Deliveries must land in ``seq`` order.
+and a micro-batch writes only the rows that it changes.
+
+Files are expected in ``seq`` order. If one lands late or twice, the rows that follow it are read from the landing
+folder and applied again with it, so that it cannot undo a newer correction.
 """
 
 from __future__ import annotations
@@ -14,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hoopledger.analytics import metrics, reports
+from hoopledger.ingest.box_scores import read_landed
 from hoopledger.operators.lookup import lookup
 from hoopledger.plans import steps
 from hoopledger.plans.dashboard import TEAM_COMPARISON
@@ -21,7 +25,7 @@ from hoopledger.schemas import GAME_LOGS, OUTLIERS, ROLLING_STATS, SEASON_SUMMAR
 from hoopledger.session import concurrently
 from hoopledger.sources.scratch import materialize
 from hoopledger.sources.store import Store, Transaction
-from hoopledger.streaming.feed import box_score_stream, drain
+from hoopledger.streaming.feed import box_score_stream, drain, revisited_range
 
 ROSTER_TOTALS = Table(
     "roster_totals",
@@ -29,6 +33,7 @@ ROSTER_TOTALS = Table(
     key=("team_id", "player_id"),
 )
 
+_JOB = "box_scores"
 _BACKFILL_MARK = "current/team_ids"
 
 
@@ -56,7 +61,14 @@ def follow_box_scores(store: Store, landing: str, views: Sequence[View] = (), ma
     """
     with store.transaction() as tx:
         _catch_up(tx, views)
-    drain(box_score_stream(store.spark, landing, max_files), store, "box_scores", partial(_apply_batch, views))
+
+    def apply_batch(tx: Transaction, batch: DataFrame) -> None:
+        if revisited := revisited_range(tx, _JOB, batch):
+            overtaking = read_landed(tx.spark, landing).filter(F.col("seq").between(*revisited))
+            batch = materialize(batch.union(overtaking).dropDuplicates(["seq"]))
+        _merge_and_update(tx, batch, views)
+
+    drain(box_score_stream(store.spark, landing, max_files), store, _JOB, apply_batch)
 
 
 def incremental_refresh(store: Store, landing: str, max_files: int | None = None) -> None:
@@ -74,7 +86,7 @@ def _catch_up(tx: Transaction, views: Sequence[View]) -> None:
     _mark_current(tx, views)
 
 
-def _apply_batch(views: Sequence[View], tx: Transaction, batch: DataFrame) -> None:
+def _merge_and_update(tx: Transaction, batch: DataFrame, views: Sequence[View]) -> None:
     screened, before = steps.screen_landed(tx, batch), tx.read(GAME_LOGS)
     changes = steps.changed_box_scores(tx, screened, batch)
     if views:

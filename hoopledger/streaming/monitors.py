@@ -60,13 +60,15 @@ def follow_feed_hours(store: Store, landing: str, max_files: int | None = None)
     """
 
     def apply_batch(tx: Transaction, batch: DataFrame) -> None:
-        tx.append(FEED_ACTIVITY, feed_activity(steps.screen_landed(tx, batch)))
+        # A stream that starts over reads every file again, so its first batch starts the totals over too.
+        write = tx.replace if tx.marks[FEED_HOURS.name]["batch"] == 0 else tx.append
+        write(FEED_ACTIVITY, feed_activity(steps.screen_landed(tx, batch)))
         touched = materialize(batch.selectExpr(_HOUR_START).distinct())
         tx.upsert(FEED_HOURS, feed_hours(narrowed(tx.read(FEED_ACTIVITY), touched)))
 
     with store.transaction() as tx:
         tx.create(FEED_HOURS)
-    drain(box_score_stream(store.spark, landing, max_files), store, "feed_hours", apply_batch)
+    drain(box_score_stream(store.spark, landing, max_files), store, FEED_HOURS.name, apply_batch)
 
 
 def feed_activity(screened: DataFrame) -> DataFrame:
@@ -98,7 +100,7 @@ def follow_fetch_health(store: Store, landing: str, max_files: int | None = None
     with store.transaction() as tx:
         tx.create(FETCH_HEALTH)
     windows = fetch_health(call_stream(store.spark, landing, max_files))
-    drain(windows, store, "fetch_health", lambda tx, updated: tx.upsert(FETCH_HEALTH, updated), _WINDOW_PARTITIONS)
+    drain(windows, store, FETCH_HEALTH.name, lambda tx, updated: tx.upsert(FETCH_HEALTH, updated), _WINDOW_PARTITIONS)
 
 
 def fetch_health(calls: DataFrame, length: str = "10 minutes", every: str = "5 minutes") -> DataFrame:

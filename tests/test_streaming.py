@@ -1,6 +1,7 @@
 """Batch boundaries, restarts and replayed batches must not change what the streaming jobs store."""
 
 import datetime
+import shutil
 from functools import partial
 from pathlib import Path
 
@@ -16,6 +17,7 @@ from hoopledger.plans import steps
 from hoopledger.plans.dashboard import TEAM_COMPARISON
 from hoopledger.schemas import API_RESPONSES, GAME_LOGS, OUTLIERS, PLAYERS, RAW_GAME_LOGS, ROLLING_STATS, SEASON_SUMMARY
 from hoopledger.sources.files import Folder, read_table
+from hoopledger.sources.store import Store
 from hoopledger.streaming import alerts, change_feed, incremental, monitors, sql
 from hoopledger.streaming.feed import deliver
 from tests.helpers import assert_matches_sql, landed_row, rows_of, season, table_of
@@ -81,6 +83,18 @@ def test_a_crash_and_a_replayed_batch_lose_and_repeat_nothing(spark, seeded, tin
     assert sorted(Path(seeded.root).glob("[ct]*/*")) == files
 
 
+@pytest.mark.parametrize("job", JOBS)
+def test_a_lost_checkpoint_counts_nothing_twice(spark, seeded, tiny_dir, landing, job):
+    feed, _, follow, results = JOBS[job]
+    read_table(spark, tiny_dir, feed).write.parquet(landing)
+    follow(seeded, landing)
+    restored = Store(spark, f"{seeded.root}-restored")
+    shutil.copytree(seeded.root, restored.root, ignore=shutil.ignore_patterns("checkpoints"))
+    follow(restored, landing)
+    for table, expected in results:
+        assert_matches_sql(restored.read(table), expected, tiny_dir)
+
+
 def test_alerts_survive_a_crash_and_a_batch_that_ends_within_a_day(spark, seeded, tiny_dir, landing, monkeypatch):
     deliveries = deliver(read_table(spark, tiny_dir, RAW_GAME_LOGS), landing, F.col("seq"), 2)
     next(deliveries)
@@ -119,6 +133,25 @@ def test_a_correction_rewrites_only_what_it_affects(spark, two_players, landing)
     assert rows_of(two_players.read(OUTLIERS), "player_id") == [(2,)]
 
 
+def test_a_file_that_lands_late_or_twice_undoes_no_newer_correction(spark, two_players, landing):
+    first, correction = landed_row(1, game_id="new", pts=1), landed_row(5, game_id="new", pts=5)
+    late = [landed_row(2, game_id="new", pts=2), landed_row(3, game_id="other", pts=3)]
+    for delivery in ([first, correction], [first, *late]):
+        land(spark, landing, *delivery)
+        incremental.follow_box_scores(two_players, landing)
+        change_feed.follow_changes(two_players, landing)
+    assert rows_of(two_players.read(GAME_LOGS).filter("game_id > '9'"), "points") == [(3,), (5,)]
+    assert rows_of(two_players.read(change_feed.CHANGE_FEED), "seq", "revision") == [(1, 1), (3, 1), (5, 2)]
+
+
+def test_one_run_can_take_its_files_in_several_batches(spark, two_players, landing):
+    for seq, points in enumerate([1, 1, 2]):
+        land(spark, landing, landed_row(seq, pts=points))
+    change_feed.follow_changes(two_players, landing, max_files=1)
+    assert two_players.snapshot().marks["change_feed"]["batch"] == 2
+    assert rows_of(two_players.read(change_feed.CHANGE_FEED), "seq", "revision") == [(0, 1), (2, 2)]
+
+
 def test_views_are_rebuilt_after_another_job_changed_the_box_scores(spark, two_players, landing):
     land(spark, landing)
     incremental.incremental_refresh(two_players, landing)
