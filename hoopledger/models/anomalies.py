@@ -59,21 +59,32 @@ def unusual_box_scores(logs: DataFrame, threshold: float = 6.0) -> DataFrame:
 
 
 def _score_histograms(logs: DataFrame, min_games: int) -> DataFrame:
-    """Per player, at most ``HISTOGRAM_BINS`` ``bins`` of ``points`` and ``games``, in rising order.
-
-    Only scores rarer than one game in that many can share a bin, so the histogram of any real player is exact.
-    """
+    """Per player, at most ``HISTOGRAM_BINS`` ``bins`` of ``points`` and ``games``, in rising order."""
     counts = materialize(
         logs.filter("points IS NOT NULL").groupBy("player_id", "points").agg(F.count("*").alias("games"))
     )
-    seasons = counts.groupBy("player_id").agg(F.sum("games").alias("season")).filter(F.col("season") >= min_games)
+    seasons = counts.groupBy("player_id").agg(F.sum("games").alias("season"), F.count("*").alias("scores"))
+    too_varied, found = materialize_measured(seasons.filter(F.col("scores") > HISTOGRAM_BINS))
+    if found["rows"]:
+        exact, excess = (
+            lookup(counts, too_varied, "player_id", how, spread_by=["points"]) for how in ("left_anti", "inner")
+        )
+        counts = exact.unionByName(_merge_rare_scores(excess))
+    return (
+        counts.groupBy("player_id")
+        .agg(F.sort_array(F.collect_list(F.struct("points", "games"))).alias("bins"), F.sum("games").alias("season"))
+        .filter(F.col("season") >= min_games)
+    )
+
+
+def _merge_rare_scores(counts: DataFrame) -> DataFrame:
+    """Bin by quantile. Every game still counts, and no chance moves by more than about one bin's share per draw."""
     line = Timeline.of(counts, ["player_id"], [F.col("points")]).with_running_totals({"so_far": F.col("games")})
     return (
-        lookup(line.rows(), seasons, "player_id", "inner", spread_by=["points"], skewed_like=counts)
+        line.rows()
         .groupBy("player_id", F.expr(f"floor((so_far - games / 2) / season * {HISTOGRAM_BINS}) AS bin"))
         .agg(F.max_by("points", F.struct("games", "points")).alias("points"), F.sum("games").alias("games"))
-        .groupBy("player_id")
-        .agg(F.sort_array(F.collect_list(F.struct("points", "games"))).alias("bins"))
+        .drop("bin")
     )
 
 
