@@ -102,6 +102,14 @@ def test_intermediate_tables_go_to_the_sessions_checkpoint_folder(spark):
     assert all(spark.conf.get("spark.checkpoint.dir") in file for file in materialize(spark.range(3)).inputFiles())
 
 
+def test_a_local_session_without_the_setting_gets_a_folder_of_its_own(spark):
+    chosen = []
+    context = SimpleNamespace(master="local", setCheckpointDir=chosen.append, getCheckpointDir=lambda: "".join(chosen))
+    unset = SimpleNamespace(conf={}, sparkContext=context, _jvm=spark._jvm, _jsc=spark._jsc)
+    folders = [Path(scratch_folder(unset, "any")) for _ in range(2)]
+    assert folders[0] != folders[1] and {str(folder.parent) for folder in folders} == set(chosen)
+
+
 def test_a_cluster_never_falls_back_to_a_local_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
