@@ -46,6 +46,7 @@ NORMALIZED_GAME_LOGS = f"SELECT * EXCLUDE (fetched_at) FROM ({TYPED_LANDED_ROWS}
 
 
 def screened(rows: str = TYPED_LANDED_ROWS) -> str:
+    """``rows`` with the first ``reason`` for which each cannot be stored."""
     return f"""
     SELECT *, CASE WHEN game_id IS NULL OR player_id IS NULL THEN 'null_key'
                    WHEN game_date IS NULL THEN 'bad_date'
@@ -58,6 +59,7 @@ def screened(rows: str = TYPED_LANDED_ROWS) -> str:
 
 
 def accepted(rows: str = TYPED_LANDED_ROWS) -> str:
+    """Those of ``rows`` that can be stored."""
     return f"SELECT * EXCLUDE (reason) FROM ({screened(rows)}) WHERE reason IS NULL"
 
 

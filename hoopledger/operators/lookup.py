@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hoopledger.functions.columns import any_null
-from hoopledger.operators.skew import fits_broadcast, pin, sample_slices
+from hoopledger.operators.skew import broadcast_limit, fits_broadcast, pin, sample_slices
 
 _SAMPLES_PER_LANE = 32
 
@@ -36,11 +36,16 @@ def lookup(
 
 
 def narrowed(df: DataFrame, keys: DataFrame) -> DataFrame:
-    """``df`` without the rows that match no row of ``keys``, if a broadcast can tell; otherwise all of ``df``.
+    """At least those rows of ``df`` that match a row of ``keys``, which should be cheap to count.
 
-    Placed before a join with a small batch, this keeps a large table out of the shuffle.
+    Placed before a join with a small batch, this keeps a large table out of the shuffle. Only an eight-byte hash
+    per key is broadcast; if even those exceed the limit, all of ``df`` is returned.
     """
-    return df.join(F.broadcast(keys), keys.columns, "left_semi").select(*df.columns) if fits_broadcast(keys) else df
+    if 8 * keys.count() > broadcast_limit(df.sparkSession):
+        return df
+    # Equal numbers only have equal hashes if their types are the same.
+    wanted = keys.select(F.xxhash64(*(F.col(name).cast(df.schema[name].dataType) for name in keys.columns)))
+    return df.join(F.broadcast(wanted.toDF("_wanted")), F.xxhash64(*keys.columns) == F.col("_wanted"), "left_semi")
 
 
 @dataclass(frozen=True)
@@ -74,6 +79,7 @@ class Lanes:
         return self._with_lane(facts, lambda lanes: F.when(keyless, salt).otherwise(F.pmod(salt, lanes)))
 
     def join(self, dealt: DataFrame, dimension: DataFrame, how: str) -> DataFrame:
+        """Join the result of ``deal`` to a dimension, lane by lane."""
         repeated = self._with_lane(dimension, lambda lanes: F.explode(F.sequence(F.lit(0), lanes - 1)))
         return dealt.join(repeated, self.salted_key, how).drop("_lane")
 

@@ -217,10 +217,12 @@ def backfill_team_ids(tx: Transaction) -> Counts:
 
 
 def store_rolling_stats(tx: Transaction, logs: DataFrame) -> Counts:
+    """Replace the rolling means with those of ``logs``."""
     return _replace(tx, ROLLING_STATS, metrics.rolling_stats(logs))
 
 
 def store_season_summary(tx: Transaction, logs: DataFrame) -> Counts:
+    """Replace the season summary with that of ``logs``."""
     return _replace(tx, SEASON_SUMMARY, metrics.season_summary(logs))
 
 

@@ -49,6 +49,8 @@ DEFAULT_POLICY = FetchPolicy()
 
 
 class Service(Protocol):
+    """Anything that can be asked for players' seasons."""
+
     def call(self, player_ids: DataFrame, season: str, policy: FetchPolicy) -> DataFrame:
         """One row per attempt: ``player_id, attempt, request_id, http_status, elapsed_ms, body``."""
 

@@ -51,6 +51,7 @@ class Store:
         return Snapshot(self, self._latest()[1])
 
     def read(self, table: Table) -> DataFrame:
+        """One table as it is now. To read several from the same state, take a ``snapshot``."""
         return self.snapshot().read(table)
 
     @contextmanager
@@ -109,6 +110,7 @@ class Snapshot:
         return not any(self._layout(table)["base"].values())
 
     def read(self, table: Table) -> DataFrame:
+        """The table's rows; raises ``LookupError`` if it has not been created."""
         layout = self._layout(table)
         base = self._scan(table, layout["base"])
         if self.is_empty(table):
@@ -146,9 +148,11 @@ class Transaction(Snapshot):
             self.truncate(table)
 
     def truncate(self, table: Table) -> None:
+        """Leave the table without rows, creating it if need be."""
         self.replace(table, self.spark.range(0).selectExpr(*(f"NULL AS `{name}`" for name in table.columns)))
 
     def replace(self, table: Table, df: DataFrame, **measures: Column) -> dict:
+        """Make ``df`` the table's content. It may itself read the table, and may have further columns."""
         folder, measured = self._write(table, df, measures)
         self._tables[table.name] = {"base": {folder: measured["rows"]}, "patches": {}}
         return measured

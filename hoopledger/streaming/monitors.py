@@ -86,6 +86,7 @@ def feed_activity(screened: DataFrame) -> DataFrame:
 
 
 def feed_hours(activity: DataFrame) -> DataFrame:
+    """The hourly figures from any number of ``feed_activity`` results."""
     return activity.groupBy("hour_start").agg(
         F.sum("landed").alias("landed"),
         F.expr("sum(if(player_id IS NULL, landed, 0)) AS rejected"),

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from hoopledger.operators.components import connected_components, split_by_component_size
 from hoopledger.operators.linear_system import solve, sparse_matrix
-from hoopledger.operators.lookup import lookup
+from hoopledger.operators.lookup import lookup, narrowed
 from hoopledger.operators.merge import upsert
 from hoopledger.operators.neighbours import nearest_neighbours
 from hoopledger.session import settings
@@ -39,6 +39,13 @@ def test_lookup_spreads_hot_and_null_keys_over_tasks(spark, skewed_facts, large_
     assert largest_task < 4000 / 3
 
 
+def test_narrowing_filters_only_while_the_keys_fit_a_broadcast(spark):
+    table, keys = spark.range(100), spark.range(10).selectExpr("int(id) AS id")
+    for limit, rows in ((80, 10), (79, 100)):
+        with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": limit}):
+            assert rows_of(narrowed(table, keys)) == [(n,) for n in range(rows)]
+
+
 cells = st.none() | st.integers(0, 3)
 
 
