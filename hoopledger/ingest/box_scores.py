@@ -96,7 +96,7 @@ def fill_team_ids(logs: DataFrame, teams: DataFrame, sampled: DataFrame | None =
         logs.select("*", code), team_codes(teams, "_found"), "code", "left", spread_by=GAME_LOGS.key, skewed_like=like
     )
     filled = found.withColumns({"team_id": F.coalesce("team_id", "_found"), "backfilled": F.isnotnull("_found")})
-    return filled.select(*logs.columns, "backfilled")
+    return filled.drop("code", "_found")
 
 
 def backfilled_rows(logs: DataFrame, teams: DataFrame) -> DataFrame:

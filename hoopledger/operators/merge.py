@@ -17,25 +17,21 @@ def merge_changes(
 
     Repeats of a key collapse in a partial aggregate before the shuffle, however many there are.
     """
-    kept = [name for name in stored.columns if name not in key and name not in updatable]
+    columns = stored.columns
+    kept = F.struct(*(name for name in columns if name not in key and name not in updatable))
+    updated = F.struct(*updatable)
     turn = F.struct(*order) if len(order) > 1 else F.col(order[0])
-    incoming = batch.groupBy(*key).agg(
-        F.min_by(F.struct(*kept), turn).alias("_first"),
-        F.max_by(F.struct(*updatable), turn).alias("_last"),
-    )
-    current = stored.select(*key, F.struct(*kept).alias("_stored"), F.struct(*updatable).alias("previous"))
+    incoming = batch.groupBy(*key).agg(F.min_by(kept, turn).alias("_first"), F.max_by(updated, turn).alias("_last"))
+    current = stored.select(*key, kept.alias("_stored"), updated.alias("previous"))
     return (
         incoming.join(current, list(key), "left")
         .withColumn("_kept", F.coalesce("_stored", "_first"))
         .selectExpr(
-            *key,
-            "_kept.*",
-            "_last.*",
-            "previous",
+            *(name if name in key else f"_last.{name}" if name in updatable else f"_kept.{name}" for name in columns),
             "previous IS NULL AS inserted",
+            "previous",
             "previous IS DISTINCT FROM _last AS changed",
         )
-        .select(*stored.columns, "inserted", "previous", "changed")
     )
 
 
