@@ -37,7 +37,7 @@ def form_spells(logs: DataFrame, rule: FormRule = DEFAULT_RULE) -> DataFrame:
     games = line.with_columns({"is_latest": F.lead("game_id").over(line.window).isNull()}).rows()
     kept = ("player_id", "status", "game_no", "game_id", "game_date", "pts_zscore", "is_latest")
     unusual = materialize(games.filter("status != 'normal'").select(*kept))
-    numbered = Timeline.of(unusual, ["player_id", "status"], [F.col("game_no")]).with_running_totals({"n": F.lit(1)})
+    numbered = Timeline.of(unusual, ["player_id", "status"], ["game_no"]).with_running_totals({"n": F.lit(1)})
     peak = F.when(F.col("status") == "hot", F.max("pts_zscore")).otherwise(F.min("pts_zscore"))
     return (
         numbered.rows()

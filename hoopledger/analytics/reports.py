@@ -69,7 +69,7 @@ def stat_ranks(summary: DataFrame, min_games: int = QUALIFYING_GAMES) -> DataFra
         **{stat: F.count_if(F.col("level.stat") == stat) for stat in HEADLINE_STATS},
     )
     levels = entries.groupBy("level").agg(F.count("*").alias("tied")).select("level", "level.*", "tied")
-    counted = Timeline.of(levels, ["stat"], [F.col("average")]).with_running_totals({"at_or_below": F.col("tied")})
+    counted = Timeline.of(levels, ["stat"], ["average"]).with_running_totals({"at_or_below": F.col("tied")})
     field = F.coalesce(*(F.when(F.col("stat") == stat, entrants[stat]) for stat in HEADLINE_STATS))
     places = counted.rows().select(
         "level",

@@ -24,10 +24,8 @@ _PARTITIONS_PER_MERGE = 512
 def approx_coverage(logs: DataFrame) -> DataFrame:
     """Rows, and estimated distinct players and games, per day, per month and overall."""
     ids = {"players": "player_id", "games": "game_id"}
-    days = _dated(logs).groupBy("game_date").agg(
-        F.count("*").alias("row_count"),
-        *(F.hll_sketch_agg(F.xxhash64(column), _HLL_LOG_REGISTERS).alias(name) for name, column in ids.items()),
-    )
+    registers = (F.hll_sketch_agg(F.xxhash64(column), _HLL_LOG_REGISTERS).alias(name) for name, column in ids.items())
+    days = _dated(logs).groupBy("game_date").agg(F.count("*").alias("row_count"), *registers)
     periods = F.explode(F.array(F.col("game_date").cast("string"), _month(), F.lit("all")))
     return (
         days.withColumn("period", periods)

@@ -4,11 +4,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def game_order() -> list[Column]:
+def game_order() -> list[Column | str]:
     """Sort columns, all ascending: by date with undated games last, then by game id."""
-    return [F.isnull("game_date"), F.col("game_date"), F.col("game_id")]
+    return [F.isnull("game_date"), "game_date", "game_id"]
 
 
 def latest_first() -> list[Column]:
     """The reverse of ``game_order``."""
-    return [column.desc() for column in game_order()]
+    return [F.desc(column) for column in game_order()]

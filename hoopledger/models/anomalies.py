@@ -79,7 +79,7 @@ def _score_histograms(logs: DataFrame, min_games: int) -> DataFrame:
 
 def _merge_rare_scores(counts: DataFrame) -> DataFrame:
     """Bin by quantile. Every game still counts, and no chance moves by more than about one bin's share per draw."""
-    line = Timeline.of(counts, ["player_id"], [F.col("points")]).with_running_totals({"so_far": F.col("games")})
+    line = Timeline.of(counts, ["player_id"], ["points"]).with_running_totals({"so_far": F.col("games")})
     return (
         line.rows()
         .groupBy("player_id", F.expr(f"floor((so_far - games / 2) / season * {HISTOGRAM_BINS}) AS bin"))

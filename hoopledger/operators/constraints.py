@@ -49,5 +49,5 @@ def flag_orphans(child: DataFrame, parent: DataFrame, key: str, flag: str, sprea
     else:
         unknown = orphans(child, parent, key).select(key, F.lit(True).alias(flag))
         verdicts, otherwise = materialize(unknown), F.lit(False)
-    judged = lookup(child, verdicts, key, "left", spread_by=spread_by)
-    return judged.withColumn(flag, F.coalesce(flag, otherwise))
+    checked = lookup(child, verdicts, key, "left", spread_by=spread_by)
+    return checked.withColumn(flag, F.coalesce(flag, otherwise))

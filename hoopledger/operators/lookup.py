@@ -86,5 +86,5 @@ class Lanes:
     def _with_lane(self, df: DataFrame, choose: Callable[[Column], Column]) -> DataFrame:
         if self.hot is None:
             return df
-        matched = df.join(self.hot, F.struct(*self.key) == F.col("_hot_key"), "left")
+        matched = df.join(F.broadcast(self.hot), F.struct(*self.key) == F.col("_hot_key"), "left")
         return matched.withColumn("_lane", choose(F.coalesce("_lanes", F.lit(1)))).drop("_hot_key", "_lanes")

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 MIN_SLICE_ROWS_SETTING = "spark.hoopledger.minSliceRows"
 _DEFAULT_MIN_SLICE_ROWS = 20_000
@@ -41,10 +40,10 @@ def sample_slices(df: DataFrame, per_slice: int) -> DataFrame | None:
 
 
 def pin(summary: DataFrame) -> DataFrame | None:
-    """Freeze a summary of such a sample as a broadcast table, or return None if it is empty.
+    """Freeze a summary of such a sample as a local table, or return None if it is empty.
 
-    The summary has at most one row per slice. Freezing it makes every branch of a plan, and every retried
-    task, divide the rows in the same way.
+    The summary has at most one row per slice, so it is safe to broadcast. Freezing it makes every branch of a
+    plan, and every retried task, divide the rows in the same way.
     """
     rows = summary.toArrow()
-    return F.broadcast(summary.sparkSession.createDataFrame(rows, summary.schema)) if rows.num_rows else None
+    return summary.sparkSession.createDataFrame(rows, summary.schema) if rows.num_rows else None

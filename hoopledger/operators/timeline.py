@@ -26,25 +26,28 @@ class Timeline:
 
     _rows: DataFrame
     _key: Sequence[str]
-    _order: Sequence[Column]
+    _order: Sequence[str]
     _maybe_cut: Column | None = None
 
     @classmethod
     def of(
-        cls, df: DataFrame, key: Sequence[str], order: Sequence[Column], before: int = 0, after: int = 0
+        cls, df: DataFrame, key: Sequence[str], order: Sequence[Column | str], before: int = 0, after: int = 0
     ) -> Timeline:
         """Prepare ``df`` for windows that reach, in all, up to ``before`` rows back and ``after`` rows ahead.
 
         The ``order`` columns sort ascending and must not tie within a key. ``df`` is counted and sampled here,
         so it must give the same rows each time and should be cheap to read.
         """
-        position = F.struct(*(column.alias(f"_{i}") for i, column in enumerate(order)))
+        # Spark sorts again for every window that is ordered by an expression, so expressions become columns first.
+        names = [column if isinstance(column, str) else f"_order{i}" for i, column in enumerate(order)]
+        df = df.withColumns({name: column for name, column in zip(names, order) if isinstance(column, Column)})
+        position = F.struct(*names)
         cuts = _choose_cuts(df.select(*key, position.alias("position")), key, before, after)
         if cuts is None:
-            return cls(df, key, order)
+            return cls(df, key, names)
         cut_keys, cut_counts = zip(*cuts.select(key[0], F.size("_cuts")).collect())
-        sliced = _assign_slices(df.join(cuts, list(key), "left"), position, max(cut_counts))
-        return cls(sliced.select(*df.columns, "_home", "_slice"), key, order, F.col(key[0]).isin(*cut_keys))
+        sliced = _assign_slices(df.join(F.broadcast(cuts), list(key), "left"), position, max(cut_counts))
+        return cls(sliced.select(*df.columns, "_home", "_slice"), key, names, F.col(key[0]).isin(*cut_keys))
 
     @property
     def window(self) -> WindowSpec:
@@ -107,9 +110,8 @@ class Timeline:
 
     def rows(self) -> DataFrame:
         """Every input row once, with the added columns."""
-        if self._maybe_cut is None:
-            return self._rows
-        return self._rows.filter("_home = _slice").drop("_home", "_slice")
+        own = self._rows if self._maybe_cut is None else self._rows.filter("_home = _slice")
+        return own.drop("_home", "_slice", *(name for name in self._order if name.startswith("_order")))
 
     def _carried_into_slices(self, rows: DataFrame, terms: list[str]) -> DataFrame:
         """One row per cut: the totals of everything that precedes the next slice's first row, borrowed or own."""

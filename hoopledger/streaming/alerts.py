@@ -37,14 +37,14 @@ _SCORE = {**GAME_LOGS.pick(*_GAME, "game_date", "points"), "first_seq": "bigint"
 CLOSED_SCORES = Table("alert_closed_scores", _SCORE, key=tuple(_GAME))
 WAITING_SCORES = Table("alert_waiting_scores", {**_SCORE, "day": "int"})
 
-# Days are counted from 1970-01-01; this one stands for everything judged before.
+# Days are counted from 1970-01-01; this one stands for all days that were closed before.
 _BEFORE = -(2**31)
 _CLOSED_THROUGH = "alerts/closed_through"
 
 
 def start_alerts(tx: Transaction, logs: DataFrame) -> None:
     """Set up the alert tables, with ``logs`` as the state that the first day is compared with."""
-    start = logs.selectExpr("player_id", "game_id", "game_date", "points", "NULL AS first_seq", "NULL AS last_seq")
+    start = logs.selectExpr(*_GAME, "game_date", "points", "NULL AS first_seq", "NULL AS last_seq")
     concurrently(
         tx.spark,
         lambda: tx.replace(CLOSED_SCORES, start),
@@ -73,7 +73,9 @@ def follow_status_alerts(
 
     def apply_batch(tx: Transaction, batch: DataFrame) -> None:
         arrivals = accepted(steps.screen_landed(tx, batch)).selectExpr(
-            *CLOSED_SCORES.columns[:4],
+            *_GAME,
+            "game_date",
+            "points",
             "seq AS first_seq",
             "seq AS last_seq",
             f"greatest(unix_date(date(fetched_at)), {tx.marks[_CLOSED_THROUGH] + 1}) AS day",
@@ -139,7 +141,7 @@ def _versions(scores: DataFrame) -> DataFrame:
 
 
 def _status_changes(known: DataFrame, versions: DataFrame, rule: FormRule) -> DataFrame:
-    """Every window and join on a player here has a number of rows that is bounded by the number of days closed."""
+    """The alerts. A player's rows in the join and windows here follow the number of days closed, not of games."""
     baselines = _daily_baselines(known, versions)
     in_force = baselines.join(_recent_candidates(known, versions), "player_id").filter(
         "since <= day AND (until IS NULL OR day < until)"

@@ -41,7 +41,7 @@ def new_revisions(rows: DataFrame, emitted: DataFrame) -> DataFrame:
         F.max("seq").alias("seq"), F.max_by(values, "seq").alias("values"), F.max("revision").alias("emitted")
     )
     sightings = latest.unionByName(rows.select(*key, "seq", values.alias("values")), allowMissingColumns=True)
-    line = Timeline.of(materialize(sightings), key, [F.isnull("emitted"), F.col("seq")], before=1)
+    line = Timeline.of(materialize(sightings), key, [F.isnull("emitted"), "seq"], before=1)
     return (
         line.with_columns({"differs": ~F.col("values").eqNullSafe(F.lag("values").over(line.window))})
         .with_running_totals({"revision": F.coalesce("emitted", F.col("differs").cast("int"))})

@@ -32,6 +32,10 @@ def test_the_core_metrics_shuffle_once_even_with_a_hot_player(spark, hostile_dir
     assert shuffles(query(spark, hostile_dir)) == 1
 
 
+def test_all_rolling_means_share_one_sort(spark, hostile_dir, large_scale_plans):
+    assert physical_plan(analytics.rolling_stats(spark, hostile_dir)).count("Sort [") == 1
+
+
 def test_recent_form_keeps_five_rows_per_player_before_the_shuffle(spark, tiny_dir):
     plan = physical_plan(analytics.recent_form(spark, tiny_dir))
     assert re.search(r"Exchange .*\n.*WindowGroupLimit .* 5, Partial", plan)

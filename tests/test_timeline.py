@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from hoopledger.operators.timeline import Timeline
 from hoopledger.sources.files import report_frame
-from tests.helpers import rows_of
+from tests.helpers import physical_plan, rows_of
 
 
 @pytest.fixture
@@ -20,7 +20,7 @@ def events(spark):
 
 
 def test_frames_totals_and_runs_equal_those_of_a_plain_window(events, large_scale_plans):
-    line = Timeline.of(events, ["key"], [F.col("time")], before=10, after=5)
+    line = Timeline.of(events, ["key"], ["time"], before=10, after=5)
     actual = (
         line.with_columns(
             {"mean": F.avg("value").over(line.trailing(10)), "ahead": F.lead("time", 5).over(line.window)}
@@ -44,12 +44,12 @@ def test_frames_totals_and_runs_equal_those_of_a_plain_window(events, large_scal
 
 
 def test_no_window_holds_much_of_a_hot_key(events, large_scale_plans):
-    line = Timeline.of(events, ["key"], [F.col("time")], before=9)
+    line = Timeline.of(events, ["key"], ["time"], before=9)
     whole = line.window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     sizes = line.with_columns({"size": F.count("*").over(whole)}).rows()
     assert sizes.filter("key = 0").agg(F.max("size")).first()[0] < 9000 / 7
 
 
 def test_without_a_hot_key_the_plan_is_a_plain_window(events):
-    line = Timeline.of(events, ["key"], [F.col("time")], before=9)
-    assert line.rows().sameSemantics(events)
+    line = Timeline.of(events, ["key"], ["time"], before=9)
+    assert physical_plan(line.rows()) == physical_plan(events)
