@@ -73,14 +73,19 @@ class Folder:
         if self._fs.exists(target) or not self._fs.rename(hidden, target):
             raise FileExistsError(f"{self.path}/{name}")
 
-    def temporary_subfolder(self, label: str) -> str:
-        """Create a folder with a new, unique name that is removed when the application ends."""
-        path = f"{self.path}/{label}-{uuid.uuid4().hex}"
-        created = self._hadoop_path(path)
-        self._fs.mkdirs(created)
-        self._fs.deleteOnExit(created)
-        return path
-
     def _visible(self) -> Sequence:
         """The entries that are not hidden; Hadoop sorts them by name."""
         return self._fs.globStatus(self._hadoop_path(self._here, "[!._]*"))
+
+
+class TemporaryFolder(Folder):
+    """Creates a folder with a new, unique name. It goes when it is removed, or else when the application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str, label: str):
+        super().__init__(spark, f"{parent}/{label}-{uuid.uuid4().hex}")
+        self._fs.mkdirs(self._here)
+        self._fs.deleteOnExit(self._here)
+
+    def remove(self) -> None:
+        self._fs.delete(self._here, True)
+        self._fs.cancelDeleteOnExit(self._here)

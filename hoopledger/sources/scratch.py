@@ -1,17 +1,25 @@
 """Intermediate results, kept in the cluster's shared checkpoint folder so that they outlive any executor."""
 
+from __future__ import annotations
+
 import tempfile
+from collections.abc import Mapping
+from functools import cache
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from hoopledger.functions.columns import aliased
-from hoopledger.sources.files import Folder
+from hoopledger.session import settings
+from hoopledger.sources.files import TemporaryFolder
+
+# Once a step's table is written, nothing reads the shuffle files that led to it.
+DROP_SPENT_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A new folder under ``spark.checkpoint.dir`` that lasts as long as the application."""
-    return Folder(spark, _shared_root(spark)).temporary_subfolder(label)
+    return TemporaryFolder(spark, _shared_root(spark), label).path
 
 
 def observed(df: DataFrame, **measures: Column) -> tuple[DataFrame, Observation]:
@@ -22,27 +30,67 @@ def observed(df: DataFrame, **measures: Column) -> tuple[DataFrame, Observation]
 
 def materialize_measured(df: DataFrame, **measures: Column) -> tuple[DataFrame, dict]:
     """Like ``materialize``, and also return the number of ``rows`` and the given aggregates."""
-    spark = df.sparkSession
-    path = f"{scratch_folder(spark, 'table')}/rows"
-    rows, observation = observed(df, **measures)
-    rows.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path), observation.get
+    return _write(df, scratch_folder(df.sparkSession, "table"), {}, measures)
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Evaluate ``df`` once and cut its lineage.
+    """Evaluate ``df`` once and cut its lineage. The table lasts as long as the application.
 
     Unlike a checkpoint, the written table can be read by column and has a true size for planning joins.
     """
     return materialize_measured(df)[0]
 
 
+class Steps:
+    """The tables between the steps of one job. Each is freed by ``release``, or when the ``with`` block ends.
+
+    Only folders that this object created are ever removed. Write what must outlast the block with ``materialize``.
+    """
+
+    def __init__(self, spark: SparkSession, parquet_options: Mapping[str, str] | None = None):
+        self._spark = spark
+        self._options = parquet_options or {}
+        self._folders = {}
+
+    def __enter__(self) -> Steps:
+        return self
+
+    def __exit__(self, *_) -> None:
+        self.release(*self._folders)
+
+    def write(self, df: DataFrame) -> DataFrame:
+        return self.write_measured(df)[0]
+
+    def write_measured(self, df: DataFrame, **measures: Column) -> tuple[DataFrame, dict]:
+        folder = TemporaryFolder(self._spark, _shared_root(self._spark), "step")
+        with settings(self._spark, DROP_SPENT_SHUFFLES):
+            table, found = _write(df, folder.path, self._options, measures)
+        self._folders[table] = folder
+        return table, found
+
+    def release(self, *tables: DataFrame) -> None:
+        for table in tables:
+            self._folders.pop(table).remove()
+
+
+def _write(
+    df: DataFrame, folder: str, options: Mapping[str, str], measures: Mapping[str, Column]
+) -> tuple[DataFrame, dict]:
+    rows, observation = observed(df, **measures)
+    rows.write.options(**options).parquet(f"{folder}/rows")
+    return df.sparkSession.read.schema(df.schema).parquet(f"{folder}/rows"), observation.get
+
+
 def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if root:
         return root
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="hoopledger-"))
-    return context.getCheckpointDir()
+    return _single_machine_root()
+
+
+@cache
+def _single_machine_root() -> str:
+    return tempfile.mkdtemp(prefix="hoopledger-")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from hoopledger.schemas import Table
 from hoopledger.sources import store as store_module
 from hoopledger.sources.files import report_frame
-from hoopledger.sources.scratch import materialize, scratch_folder
+from hoopledger.sources.scratch import Steps, materialize, scratch_folder
 from hoopledger.sources.store import Store
 from tests.helpers import physical_plan, rows_of
 
@@ -102,15 +102,28 @@ def test_intermediate_tables_go_to_the_sessions_checkpoint_folder(spark):
     assert all(spark.conf.get("spark.checkpoint.dir") in file for file in materialize(spark.range(3)).inputFiles())
 
 
+def test_steps_free_their_own_tables_and_no_others(spark):
+    def on_disk(table):
+        return all(Path(file.removeprefix("file://")).exists() for file in table.inputFiles())
+
+    with Steps(spark) as steps:
+        first = steps.write(spark.range(3))
+        second = steps.write(first.selectExpr("id + 1 AS id"))
+        steps.release(first)
+        assert not on_disk(first) and on_disk(second)
+        result = materialize(second)
+    assert not on_disk(second) and result.count() == 3
+
+
 def test_a_local_session_without_the_setting_gets_a_folder_of_its_own(spark):
-    chosen = []
-    context = SimpleNamespace(master="local", setCheckpointDir=chosen.append, getCheckpointDir=lambda: "".join(chosen))
+    context = SimpleNamespace(master="local[2]", getCheckpointDir=lambda: None)
     unset = SimpleNamespace(conf={}, sparkContext=context, _jvm=spark._jvm, _jsc=spark._jsc)
-    folders = [Path(scratch_folder(unset, "any")) for _ in range(2)]
-    assert folders[0] != folders[1] and {str(folder.parent) for folder in folders} == set(chosen)
+    first, second = (Path(scratch_folder(unset, "any")) for _ in range(2))
+    assert first != second and first.parent == second.parent and first.is_dir()
 
 
-def test_a_cluster_never_falls_back_to_a_local_folder():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_a_cluster_never_falls_back_to_a_local_folder(master):
+    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch_folder(SimpleNamespace(conf={}, sparkContext=context), "any")
