@@ -105,3 +105,16 @@ def text_slices(texts: pa.Array, max_bytes: int) -> Iterator[slice]:
 def python_strings(texts: pa.Array) -> list[str]:
     """Null becomes the empty text, and bytes that are not UTF-8 become replacement characters."""
     return [raw.decode(errors="replace") for raw in texts.cast(pa.large_binary()).fill_null(b"").to_pylist()]
+
+
+def well_formed(texts: pa.Array) -> pa.Array:
+    """The same as an array. Spark lets any bytes into a string column, while Arrow's Unicode functions do not."""
+    try:
+        texts.validate(full=True)
+    except pa.ArrowInvalid:
+        return pa.array(python_strings(texts), pa.string())
+    return texts.fill_null("")
+
+
+def code_points(text: str) -> np.ndarray:
+    return np.frombuffer(text.encode("utf-32-le"), np.int32)

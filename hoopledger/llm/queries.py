@@ -5,11 +5,27 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hoopledger.llm.decontamination import mark_leaks
+from hoopledger.llm.embeddings import near_duplicate_vectors
+from hoopledger.llm.jaccard import near_duplicate_classes
 from hoopledger.llm.language_model import KatzModel
 from hoopledger.llm.mixing import mix_sources
+from hoopledger.llm.quality import KEEP_FROM, QualityClassifier
+from hoopledger.llm.secret_scan import PATTERNS, SecretScanner
 from hoopledger.llm.sharding import assign_shards
+from hoopledger.llm.toxicity import TOXIC_FROM, ToxicityClassifier
+from hoopledger.llm.url_examples import starter_examples
+from hoopledger.llm.urls import ALLOW, BLOCK, Rule, UrlFilter
 
 SHARDS = 40
+QUALITY_METADATA = ("n_chars",)
+URL_RULES = (
+    Rule(ALLOW, "com"),
+    Rule(BLOCK, "example.com", "/en/"),
+    Rule(ALLOW, "www.example.com", "/en/"),
+    Rule(BLOCK, "net", "/es/"),
+    Rule(BLOCK, "net", "/fr/"),
+)
 
 
 def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -44,6 +60,65 @@ def katz_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def jaccard_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's class of near copies, linked by a Jaccard similarity of 0.8 on five-word shingles."""
+    return near_duplicate_classes(read(spark, data_dir, "documents"))
+
+
 def poisson_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     """One shuffled epoch in which each source's weight follows the square root of its size."""
     return mix_sources(read(spark, data_dir, "documents"))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely every document is toxic, by a model that saw the labels of four fifths of the ids."""
+    docs, held_out = read(spark, data_dir, "documents"), in_fold(0, 5)
+    model = ToxicityClassifier.fit(docs, read(spark, data_dir, "labels").filter(~held_out))
+    return _predictions(model.score(docs), held_out, TOXIC_FROM)
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether and where every document repeats 13 words of a benchmark item, with up to two of them swapped."""
+    docs = read(spark, data_dir, "documents").select("doc_id", "text")
+    return mark_leaks(docs, read(spark, data_dir, "benchmark")).drop("text")
+
+
+def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every vector's links and class among the vectors of its label, at a cosine of 0.98."""
+    return near_duplicate_vectors(read(spark, data_dir, "embeddings"))
+
+
+def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where every document holds credentials, with the count and a digest of those that fixed patterns find."""
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("secrets", lambda secret: secret["kind"].isin(*kinds))
+
+    def listed(secrets: Column) -> Column:
+        return F.concat_ws(",", F.transform(secrets, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])))
+
+    docs = read(spark, data_dir, "documents")
+    return SecretScanner.fit(docs).scan(docs).select(
+        "doc_id",
+        *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in PATTERNS),
+        F.sha2(listed(of_kinds(*PATTERNS)), 256).alias("base_sha256"),
+        listed(F.col("secrets")).alias("spans"),
+    )
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether every page is allowed or blocked, by the site rules or else by a model of the starter examples."""
+    pages = read(spark, data_dir, "pages").select("page_id", "url")
+    return UrlFilter.fit(starter_examples(spark)).judge(pages, URL_RULES).drop("url")
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely every document is good, by a model that saw the labels of three quarters of the ids."""
+    docs, held_out = read(spark, data_dir, "documents"), in_fold(2, 4)
+    model = QualityClassifier.fit(docs, read(spark, data_dir, "labels").filter(~held_out), QUALITY_METADATA)
+    return _predictions(model.score(docs), held_out, KEEP_FROM)
+
+
+def _predictions(scored: DataFrame, held_out: Column, threshold: float) -> DataFrame:
+    predicted = (F.col("score") >= threshold).cast("int")
+    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))

@@ -19,7 +19,7 @@ def unwrap(wrapped: DataFrame, *added: str) -> DataFrame:
 
 def identity() -> Column:
     """Tells documents apart even where ids repeat or are null; structs with null fields still match in a join."""
-    return F.struct(F.col("doc_id").alias("doc_id"), F.xxhash64("text").alias("text_hash"))
+    return F.struct(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_hash"))
 
 
 def text_bytes() -> Column:

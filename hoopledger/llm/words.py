@@ -9,7 +9,12 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from xxhash import xxh3_64_intdigest
 
-from hoopledger.llm.arrays import bounds_of, places_of, python_strings, run_sums
+from hoopledger.llm.arrays import bounds_of, pack, places_of, run_sums, unpack, well_formed
+
+# Per byte: ASCII letters in lower case, digits and the bytes of other scripts as they are, and the rest as a space.
+_ASCII_FOLDING = np.array(
+    [byte if byte > 127 else ord(chr(byte).lower() if chr(byte).isalnum() else " ") for byte in range(256)], np.uint8
+)
 
 
 @dataclass(frozen=True)
@@ -35,10 +40,13 @@ def blank_separated(texts: pa.Array) -> Words:
 
 def alphanumeric(texts: pa.Array) -> Words:
     """Runs of letters, marks and digits of any script, in lower case and compatibility form (NFKC)."""
-    rough = blank_separated(texts)
-    # The costly steps run once per distinct spelling, not once per word.
-    folded = pc.utf8_lower(pc.utf8_normalize(_valid(rough.vocabulary), "NFKC"))
-    parts = _encode(pc.split_pattern_regex(folded, r"[^\pL\pM\pN]+"))
+    content, sizes = unpack(well_formed(texts), np.uint8)
+    rough = _encode(pc.ascii_split_whitespace(pack(_ASCII_FOLDING.take(content), bounds_of(sizes)).view(pa.string())))
+    # The costly Unicode steps run once per distinct spelling, not once per word.
+    foreign = pc.invert(pc.string_is_ascii(rough.vocabulary))
+    folded = pc.utf8_lower(pc.utf8_normalize(rough.vocabulary.filter(foreign), "NFKC"))
+    spellings = pc.replace_with_mask(rough.vocabulary, foreign, folded)
+    parts = _encode(pc.split_pattern_regex(spellings, r"[^\pL\pM\pN]+"))
     counts = parts.lengths[rough.codes]
     picks = np.repeat(bounds_of(parts.lengths)[rough.codes], counts) + places_of(counts)
     return Words(parts.vocabulary, parts.codes[picks], run_sums(counts, rough.lengths))
@@ -50,12 +58,3 @@ def _encode(pieces: pa.ListArray) -> Words:
     encoded = flat.filter(is_word).dictionary_encode()
     lengths = run_sums(is_word, pieces.value_lengths().to_numpy(), np.int64)
     return Words(encoded.dictionary, encoded.indices.to_numpy(), lengths)
-
-
-def _valid(strings: pa.Array) -> pa.Array:
-    """Spark lets any bytes into a string column, while Arrow's Unicode functions refuse broken ones."""
-    try:
-        strings.validate(full=True)
-    except pa.ArrowInvalid:
-        return pa.array(python_strings(strings), pa.string())
-    return strings

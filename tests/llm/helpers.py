@@ -7,6 +7,7 @@ import re
 import string
 from collections.abc import Iterable, Sequence
 
+import duckdb
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -55,3 +56,9 @@ def components(nodes: Iterable[int], links: Iterable[tuple[int, int]]) -> dict[i
         low, high = sorted((root(a), root(b)))
         parent[high] = low
     return {node: root(node) for node in parent}
+
+
+def run_sql(sql: str, data_dir: str) -> list[tuple]:
+    connection = duckdb.connect()
+    connection.execute(f"CREATE VIEW documents AS FROM '{data_dir}/documents.parquet'")
+    return connection.sql(sql).fetchall()
