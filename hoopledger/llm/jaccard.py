@@ -56,7 +56,10 @@ def near_duplicate_classes(
 def drop_near_duplicates(
     docs: DataFrame, threshold: float = THRESHOLD, shingle_words: int = SHINGLE_WORDS
 ) -> DataFrame:
-    """One row of each class of ``near_duplicate_classes``, that with the smallest id, with all its columns."""
+    """One row of each class of ``near_duplicate_classes``, with all its columns.
+
+    It is the row with the smallest id, nulls last; among equal ids the hash of the text decides.
+    """
     classes = _classes(docs, threshold, shingle_words)
     verdicts = classes.groupBy("identity").agg(F.bool_or("kept").alias("stays"), F.bool_and("kept").alias("untouched"))
     affected, found = materialize_measured(verdicts.filter("NOT untouched"), repeated=F.count_if("stays"))

@@ -35,7 +35,7 @@ def planted(passages: Sequence[str], count: int, seed: int = 0) -> Iterator[tupl
     rng = random.Random(seed)
     for number in range(count):
         words = passages[number % len(passages)].split(" ") if passages else []
-        pieces = [(word, "") for word in words]
+        pieces = [(word, "") for word in words[: rng.choice((2, 8, None))]]
         for _ in range(rng.randint(0, 3)):
             insertion = _with_secret(rng) if rng.random() < 0.5 else (_harmless(rng), "")
             pieces.insert(rng.randint(0, len(pieces)), insertion)
@@ -63,7 +63,7 @@ def _with_secret(rng: random.Random) -> tuple[str, str]:
         f"eyJ{draw(_ALPHANUMERIC, 20, 40)}.eyJ{draw(_ALPHANUMERIC, 30, 80)}.{draw(_ALPHANUMERIC + '-_', 43)}",
         draw(_ALPHANUMERIC + "+/", 40, 64) + "=" * rng.randint(0, 2),
     ]
-    if rng.random() < 0.3:
+    if rng.random() < 0.4:
         value = rng.choice(self_evident)
         return value + rng.choice(("", "", ".", ",")), value
 

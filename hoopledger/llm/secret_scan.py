@@ -42,19 +42,19 @@ MAX_TRAINING_ROWS = 3_000
 
 _SECRETS = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64()}))
 _PASSAGE_CHARACTERS, _TEXTS_PER_BATCH, _KNOWN_WORDS = 200, 100, 500
-_PENALTY, _TRAINING_STEPS = 2e-4, 300
+_PENALTY, _TRAINING_STEPS = 5e-5, 500
 _SLICE_BYTES = 1_500_000
 # Knuth's multiplier for hashing 32-bit numbers.
 _HASH_MULTIPLIER = 2654435761
 
-# The classes of letters and digits, as bits. A shape is the classes that a token mixes and the band of its length;
-# a sign is a shape of its own.
-_HEX_LETTER, _LOWER, _UPPER, _DIGIT, _FOREIGN, _SIGN = 1, 2, 4, 8, 16, 32
-_LENGTH_BANDS = np.searchsorted([2, 4, 6, 9, 13, 20, 32], np.arange(33), side="right")
+# The classes of characters, as bits; lower case includes the hexadecimal letters. A shape is the classes that a token
+# mixes and the band of its length. A sign is a shape of its own.
+_HEX_LETTER, _LOWER, _UPPER, _DIGIT, _FOREIGN, _SIGN = 1, 3, 4, 8, 16, 32
+_LENGTH_BANDS = np.searchsorted([2, 4, 6, 9, 13, 20, 32], np.arange(33), side="right").astype(np.int32)
 _WORD_SHAPES = 32 * 8
 _SHAPES = _WORD_SHAPES + 128
 _WORD_OFFSETS, _SHAPE_OFFSETS = (-4, -3, -2, -1, 0, 1), (-2, -1, 0, 1, 2)
-_FEATURE_VALUES = [_KNOWN_WORDS + 2] * len(_WORD_OFFSETS) + [4 * _SHAPES] * (len(_SHAPE_OFFSETS) + 2)
+_FEATURE_VALUES = [_KNOWN_WORDS + 2] * len(_WORD_OFFSETS) + [4 * _SHAPES] * (len(_SHAPE_OFFSETS) + 3)
 
 
 def pattern_secrets(text: str) -> list[tuple[str, int, int]]:
@@ -205,12 +205,14 @@ class _Tokens:
         attachment = attached + 2 * np.roll(attached, -1)
 
         firsts = np.flatnonzero(~attached)
-        extents = np.add.reduceat(self.ends - self.starts, firsts)
-        stretches = _shape(np.bitwise_or.reduceat(self.classes, firsts), extents)[np.cumsum(~attached) - 1]
+        stretch, lengths = np.cumsum(~attached) - 1, self.ends - self.starts
+        whole = _shape(np.bitwise_or.reduceat(self.classes, firsts), np.add.reduceat(lengths, firsts))
+        longest_word = np.maximum.reduceat(self.shapes * (self.shapes < _WORD_SHAPES), firsts)
         features = [
             *(neighbour(words, offset) for offset in _WORD_OFFSETS),
             *(4 * neighbour(self.shapes, offset) + attachment for offset in _SHAPE_OFFSETS),
-            4 * stretches + attachment,
+            4 * whole[stretch] + attachment,
+            4 * longest_word[stretch] + attachment,
             4 * self.shapes + self._file_kinds(counts)[self.texts],
         ]
         return Chains(features, np.diff(run_bounds(self.lines)))
@@ -238,4 +240,4 @@ class _Tokens:
 
 
 def _shape(classes: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    return classes % _SIGN * 8 + _LENGTH_BANDS.take(lengths, mode="clip")
+    return _LENGTH_BANDS.take(lengths, mode="clip") * _SIGN + (classes & (_SIGN - 1))

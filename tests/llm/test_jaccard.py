@@ -80,7 +80,7 @@ def test_one_row_of_each_class_stays_whatever_the_ids(spark):
     letters, long = "a b c d e f g h", prose(random.Random(4), 200_000)
     staying = [(1, letters), (3, "twice"), (4, None), (4, None), (5, ""), (None, "no id"), (7, long), (7, "same id")]
     at_the_threshold, below_it = (2, f"{letters} i"), (9, f"x y {letters}")
-    going = [at_the_threshold, (3, "twice"), (None, "No  id"), (None, letters), (8, f"{long} more")]
+    going = [at_the_threshold, (3, "twice"), (None, "no id"), (None, letters), (8, f"{long} more")]
     docs = with_clashing_columns(documents(spark, [*going, *staying, below_it]), "identity", "stays", "size")
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
