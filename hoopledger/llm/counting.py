@@ -15,6 +15,7 @@ from itertools import count
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -27,7 +28,9 @@ from hoopledger.sources.scratch import Steps
 BLOCK_BYTES = 6_000_000
 SHARD_KEYS = 2_000_000
 SPECTRUM_LENGTH = 16
-COUNT_PAGES = "shard long, keys binary, counts binary, entries long, spectrum array<long>"
+# A run of counts takes a byte each; those that do not fit one are marked there, and listed in full beside it.
+_COUNTS, _ESCAPE = "counts struct<small binary, large binary>", 255
+COUNT_PAGES = f"shard long, keys binary, {_COUNTS}, entries long, spectrum array<long>"
 
 # Rows here can take megabytes, so row groups are kept small and their size is checked after every row.
 WIDE_ROW_PARQUET = {
@@ -41,7 +44,7 @@ WIDE_ROW_PARQUET = {
 # Shards are served in this many rounds, which divides the shuffle files on disk at any one time.
 _ROUNDS = 2
 _PAGE_KEYS = 1 << 16
-_REPLY = "block long, shard long, counts binary"
+_REPLY = f"block long, shard long, {_COUNTS}"
 # A row number is made of the task that wrote its block, the block's number in that task, and its place in the block.
 _BLOCK_BITS, _PLACE_BITS = 16, 23
 
@@ -57,7 +60,7 @@ class Block:
 
     @classmethod
     def of(cls, row: pa.Table | pa.RecordBatch) -> Block:
-        words = unpack(row["vocabulary"], np.uint64)[0][unpack(row["codes"], np.int32)[0]]
+        words = unpack(row["vocabulary"], np.uint64)[0].take(_inflate(row["codes"][0], row["words"][0].as_py()))
         return cls(row["block"][0].as_py(), row["carries"][0].values, unpack(row["lengths"], np.int64)[0], words)
 
     def row_numbers(self) -> np.ndarray:
@@ -125,13 +128,13 @@ class Corpus:
         def answer(row: pa.Table, received: pa.Table) -> pa.Table:
             received = received.sort_by("shard")
             asked = received["question"].to_numpy()
-            return work(Block.of(row), [unpack(received["counts"].filter(asked == q), np.int64)[0] for q in questions])
+            return work(Block.of(row), [_unpack_counts(received["counts"].filter(asked == q)) for q in questions])
 
         return together.applyInArrow(answer, schema)
 
     def _messages(self, keys_of: KeysOf, shards: int, served: range) -> DataFrame:
         send = partial(_messages, keys_of, shards, served)
-        return self.blocks.mapInArrow(send, "shard long, block long, keys binary, counts binary")
+        return self.blocks.mapInArrow(send, f"shard long, block long, keys binary, {_COUNTS}")
 
 
 def _rounds(shards: int) -> list[range]:
@@ -146,7 +149,7 @@ def _blocks(block_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.
             if (number := next(numbers)) >> _BLOCK_BITS:
                 raise ValueError("An input partition holds too many blocks; repartition the documents.")
             words = blank_separated(batch["text"][part])
-            arrays = {"lengths": words.lengths, "vocabulary": words.vocabulary_hashes(), "codes": words.codes}
+            arrays = {"lengths": words.lengths, "vocabulary": words.vocabulary_hashes(), "codes": _deflate(words.codes)}
             yield pa.record_batch(
                 {
                     "block": [(TaskContext.get().partitionId() << _BLOCK_BITS) + number],
@@ -178,7 +181,7 @@ def _messages(
                     "shard": shard[bounds[:-1]],
                     "block": np.full(len(bounds) - 1, block.number),
                     "keys": pack(keys, bounds),
-                    "counts": pack(counts.astype(np.int32), bounds),
+                    "counts": _pack_counts(counts, bounds),
                 }
             )
 
@@ -186,7 +189,7 @@ def _messages(
 def _totals(messages: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The distinct keys in the messages, their summed counts, and where each key of a message is among them."""
     keys, where = np.unique(unpack(messages["keys"], np.uint64)[0], return_inverse=True)
-    return keys, np.bincount(where, unpack(messages["counts"], np.int32)[0]).astype(np.int64), where
+    return keys, np.bincount(where, _unpack_counts(messages["counts"])).astype(np.int64), where
 
 
 def _pages(messages: pa.Table) -> pa.Table:
@@ -197,7 +200,7 @@ def _pages(messages: pa.Table) -> pa.Table:
         {
             "shard": np.full(len(clipped), messages["shard"][0].as_py()),
             "keys": pack(keys, bounds),
-            "counts": pack(counts, bounds),
+            "counts": _pack_counts(counts, bounds),
             "entries": np.diff(bounds),
             "spectrum": [np.bincount(page, minlength=SPECTRUM_LENGTH + 2)[1:-1] for page in clipped],
         }
@@ -205,19 +208,43 @@ def _pages(messages: pa.Table) -> pa.Table:
 
 
 def _look_up(messages: pa.Table, pages: pa.Table) -> pa.Table:
-    wanted, lengths = unpack(messages["keys"], np.uint64)
+    wanted = unpack(messages["keys"], np.uint64)[0]
     keys = unpack(pages["keys"], np.uint64)[0]
     order = np.argsort(keys, kind="stable")
     present, at = positions_in(keys[order], wanted)
     counts = np.zeros(len(wanted), np.int64)
-    counts[present] = unpack(pages["counts"], np.int64)[0][order[at]]
-    return _reply(messages, counts, lengths)
+    counts[present] = _unpack_counts(pages["counts"])[order[at]]
+    return _reply(messages, counts)
 
 
 def _tally(messages: pa.Table) -> pa.Table:
     _, counts, where = _totals(messages)
-    return _reply(messages, counts[where], unpack(messages["counts"], np.int32)[1])
+    return _reply(messages, counts[where])
 
 
-def _reply(messages: pa.Table, counts: np.ndarray, lengths: np.ndarray) -> pa.Table:
-    return messages.select(["block", "shard"]).append_column("counts", pack(counts, bounds_of(lengths)))
+def _reply(messages: pa.Table, counts: np.ndarray) -> pa.Table:
+    bounds = bounds_of(pc.binary_length(messages["keys"]).to_numpy() // 8)
+    return messages.select(["block", "shard"]).append_column("counts", _pack_counts(counts, bounds))
+
+
+def _pack_counts(counts: np.ndarray, bounds: np.ndarray) -> pa.StructArray:
+    large = np.flatnonzero(counts >= _ESCAPE)
+    small = pack(np.minimum(counts, _ESCAPE).astype(np.uint8), bounds)
+    return pa.StructArray.from_arrays([small, pack(counts[large], np.searchsorted(large, bounds))], ["small", "large"])
+
+
+def _unpack_counts(column: pa.ChunkedArray) -> np.ndarray:
+    small, large = column.flatten()
+    counts = unpack(small, np.uint8)[0].astype(np.int64)
+    counts[counts == _ESCAPE] = unpack(large, np.int64)[0]
+    return counts
+
+
+def _deflate(codes: np.ndarray) -> np.ndarray:
+    """Compress 32-bit numbers with all first bytes together, then all second ones, which suits small numbers."""
+    return np.frombuffer(pa.compress(codes.view(np.uint8).reshape(-1, 4).T.tobytes(), "zstd"), np.uint8)
+
+
+def _inflate(deflated: pa.BinaryScalar, length: int) -> np.ndarray:
+    planes = np.frombuffer(pa.decompress(deflated.as_buffer(), 4 * length, "zstd"), np.uint8).reshape(4, length)
+    return np.column_stack(planes).view(np.int32).ravel()
