@@ -32,3 +32,8 @@ def finite(value: Column) -> Column:
 def clamp(value: Column, low: float, high: float) -> Column:
     """The value moved into the closed range; null stays null."""
     return F.when(value < low, low).when(value > high, high).otherwise(value)
+
+
+def signed_log(name: str) -> Column:
+    """A column on a logarithmic scale that keeps its sign and is about linear near zero."""
+    return F.signum(name) * F.log1p(F.abs(F.col(name).cast("double")))

@@ -7,28 +7,25 @@ from fractions import Fraction
 from itertools import combinations_with_replacement
 
 import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hoopledger.analytics.metrics import last_games
+from hoopledger.analytics.metrics import RECENT_GAMES, last_games
 from hoopledger.models.profiles import PROFILE_STATS
 from hoopledger.operators.lookup import lookup
 from hoopledger.operators.timeline import Timeline
-from hoopledger.session import ship_with_tasks
-from hoopledger.sources.scratch import materialize, materialize_measured
+from hoopledger.sources.scratch import materialize
 
-ship_with_tasks(__name__)
-
-HISTOGRAM_BINS = 4096
-_WIDEST_EXACT_RANGE = 2048
-_RESAMPLES = 100_000
+# The resamples form a Korobov lattice: a prime number of them, and a multiplier that spreads five draws evenly.
+RESAMPLES = 2039
+_LATTICE_MULTIPLIER = 182
 
 
 def form_luck(logs: DataFrame, min_games: int = 10) -> DataFrame:
     """The chances that games drawn at random from a player's season sum to at least, and at most, the recent ones.
 
-    The draws' distribution is the convolution of the player's score histogram, so no bell curve is assumed.
+    They are estimated by stratified resampling, so no bell curve is assumed. Over the resamples, each draw runs once
+    through evenly spaced quantiles of the player's scores, and the draws do so in different orders.
     """
     recent = (
         last_games(logs)
@@ -36,11 +33,17 @@ def form_luck(logs: DataFrame, min_games: int = 10) -> DataFrame:
         .agg(F.count("points").cast("int").alias("recent_games"), F.sum("points").alias("recent_points"))
         .filter("recent_games > 0")
     )
-    tails = F.pandas_udf(_tails_of_batch, "p_high double, p_low double")
+    strides = (pow(_LATTICE_MULTIPLIER, draw, RESAMPLES) for draw in range(RECENT_GAMES))
+    total = " + ".join(
+        f"if(recent_games > {draw}, quantiles[resample * {stride} % {RESAMPLES}], 0L)"
+        for draw, stride in enumerate(strides)
+    )
     return (
-        recent.join(_score_histograms(logs, min_games), "player_id")
-        .withColumn("tails", tails("bins.points", "bins.games", "recent_games", "recent_points"))
-        .select("player_id", "recent_games", "recent_points", "tails.*")
+        recent.join(_score_quantiles(logs, min_games), "player_id")
+        .withColumn("resample", F.explode(F.sequence(F.lit(0), F.lit(RESAMPLES - 1))))
+        .withColumn("excess", F.expr(f"{total} - recent_points"))
+        .groupBy(*recent.columns)
+        .agg(F.expr("avg(int(excess >= 0)) AS p_high"), F.expr("avg(int(excess <= 0)) AS p_low"))
     )
 
 
@@ -58,53 +61,28 @@ def unusual_box_scores(logs: DataFrame, threshold: float = 6.0) -> DataFrame:
     return complete.selectExpr("game_id", "player_id", f"{distance} AS distance").filter(F.col("distance") > threshold)
 
 
-def _score_histograms(logs: DataFrame, min_games: int) -> DataFrame:
-    """Per player, at most ``HISTOGRAM_BINS`` ``bins`` of ``points`` and ``games``, in rising order."""
-    counts = materialize(
-        logs.filter("points IS NOT NULL").groupBy("player_id", "points").agg(F.count("*").alias("games"))
-    )
-    seasons = counts.groupBy("player_id").agg(F.sum("games").alias("season"), F.count("*").alias("scores"))
-    too_varied, found = materialize_measured(seasons.filter(F.col("scores") > HISTOGRAM_BINS))
-    if found["rows"]:
-        exact, excess = (
-            lookup(counts, too_varied, "player_id", how, spread_by=["points"]) for how in ("left_anti", "inner")
-        )
-        counts = exact.unionByName(_merge_rare_scores(excess))
-    return (
-        counts.groupBy("player_id")
-        .agg(F.sort_array(F.collect_list(F.struct("points", "games"))).alias("bins"), F.sum("games").alias("season"))
-        .filter(F.col("season") >= min_games)
-    )
+def _score_quantiles(logs: DataFrame, min_games: int) -> DataFrame:
+    """Per established player, the score in the middle of each of ``RESAMPLES`` equal parts of the sorted season."""
+    scored = logs.filter("points IS NOT NULL")
+    counts = scored.groupBy("player_id", "points").agg(F.count("*").alias("games"))
+    seasons = scored.groupBy("player_id").agg(F.count("*").alias("season")).filter(F.col("season") >= min_games)
+    counts = materialize(lookup(counts, seasons, "player_id", "inner", spread_by=["points"], skewed_like=scored))
 
+    def quantiles_within(games: str) -> str:
+        return f"(2 * {RESAMPLES} * ({games}) + season) div (2 * season)"
 
-def _merge_rare_scores(counts: DataFrame) -> DataFrame:
-    """Bin by quantile. Every game still counts, and no chance moves by more than about one bin's share per draw."""
-    line = Timeline.of(counts, ["player_id"], ["points"]).with_running_totals({"so_far": F.col("games")})
+    share = f"int({quantiles_within('so_far')} - {quantiles_within('so_far - games')}) AS share"
     return (
-        line.rows()
-        .groupBy("player_id", F.expr(f"floor((so_far - games / 2) / season * {HISTOGRAM_BINS}) AS bin"))
-        .agg(F.max_by("points", F.struct("games", "points")).alias("points"), F.sum("games").alias("games"))
-        .drop("bin")
+        Timeline.of(counts, ["player_id"], ["points"])
+        .with_running_totals({"so_far": F.col("games")})
+        .rows()
+        .selectExpr("player_id", "points", share)
+        .filter("share > 0")
+        .groupBy("player_id")
+        .agg(F.flatten(F.sort_array(F.collect_list(F.array_repeat("points", F.col("share"))))).alias("quantiles"))
     )
 
 
-def _tails_of_batch(scores: pd.Series, games: pd.Series, draws: pd.Series, observed: pd.Series) -> pd.DataFrame:
-    return pd.DataFrame(map(_tails, scores, games, draws, observed), columns=["p_high", "p_low"]).clip(0.0, 1.0)
-
-
-def _tails(scores: np.ndarray, games: np.ndarray, draws: int, observed: int) -> tuple[float, float]:
-    """Exact by convolution; by resampling only if wild scores make the range too wide for that."""
-    above_lowest, shares = scores.astype(np.int64) - int(scores[0]), games / games.sum()
-    target = int(observed) - int(draws) * int(scores[0])
-    if above_lowest[-1] > _WIDEST_EXACT_RANGE:
-        sums = np.random.default_rng(0).choice(above_lowest, (_RESAMPLES, draws), p=shares).sum(axis=1)
-        return np.mean(sums >= target), np.mean(sums <= target)
-    one_draw, chances = np.bincount(above_lowest, shares), np.ones(1)
-    for _ in range(draws):
-        chances = np.convolve(chances, one_draw)
-    return chances[max(target, 0) :].sum(), chances[: max(target + 1, 0)].sum()
-
-
 def _product_sums(rows: DataFrame, terms: tuple[str, ...]) -> np.ndarray:
     """The exact sum of every product of two integer terms, as a symmetric matrix of fractions.
 

@@ -6,11 +6,11 @@ any window are bounded by the calendar, however many games one player or team ha
 
 import datetime
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from hoopledger.analytics.teams import decided_games, team_games
-from hoopledger.functions.numbers import clamp, finite
+from hoopledger.functions.numbers import clamp, finite, signed_log
 from hoopledger.functions.text import home_sign, opponent_code
 from hoopledger.models.regression import fit_linear, fit_logistic
 from hoopledger.operators.lookup import lookup
@@ -19,8 +19,8 @@ from hoopledger.sources.scratch import materialize, materialize_measured
 TRAIN_BEFORE = datetime.date(2025, 2, 1)
 MAX_MINUTES = 60.0
 
-# Counts beyond this are typing slips far more often than feats, and are clamped before they reach a model.
-PLAUSIBLE_COUNT = 80
+# Huber's loss turns from quadratic to linear at this many of a player's usual swings.
+_HUBER_SWINGS = 3.0
 
 # Averages over few rows are pulled towards zero as if this many neutral rows had come first.
 _DEFENCE_PRIOR_LINES = 50
@@ -32,38 +32,41 @@ _ACTIVITY = ("points", "rebounds", "assists", "steals", "blocks", "turnovers", "
 def next_game_points(logs: DataFrame, train_before: datetime.date = TRAIN_BEFORE, min_games: int = 10) -> DataFrame:
     """Predicted points for each game from the cut-off on, beside the ``baseline`` of the player's earlier mean.
 
-    The model corrects the player's usual scoring for recent form, recent shot volume, the venue and how
-    much the opponent has let others exceed their own usual scoring.
+    The model corrects the baseline for recent form, recent shot volume, the venue and how much the opponent has
+    let others exceed their own baselines. It works in units of each player's usual swing, so it suits any level and
+    scale of scoring. Typing slips are not cut off, but features saturate and the fit is one step of Huber's loss.
     """
     games = logs.filter("points IS NOT NULL AND game_date IS NOT NULL").select(
         "player_id",
         "game_id",
         "game_date",
         "points",
-        _plausible("points").alias("scored"),
-        _plausible("field_goals_att").alias("shots"),
+        F.col("field_goals_att").alias("shots"),
         home_sign(F.col("matchup")).alias("home"),
         opponent_code("matchup").alias("opponent"),
     )
     history = _player_history(games).filter(F.col("earlier_games") >= min_games).drop("earlier_games")
     cases = materialize(
         lookup(games, history, ["player_id", "game_date"], "inner", spread_by=["game_id"])
-        .withColumn("surprise", F.col("scored") - F.col("usual"))
-        .drop("scored", "shots")
+        .withColumn("surprise", F.try_divide(F.col("points") - F.col("baseline"), "swing"))
+        .drop("shots")
     )
     earlier = _earlier_days("opponent")
     leniency = F.sum("surprise").over(earlier) / (F.sum("lines").over(earlier) + _DEFENCE_PRIOR_LINES)
     defences = materialize(
         cases.groupBy("opponent", "game_date")
-        .agg(F.sum("surprise").alias("surprise"), F.count("*").alias("lines"))
+        .agg(F.sum(signed_log("surprise")).alias("surprise"), F.count("surprise").alias("lines"))
         .select("opponent", "game_date", leniency.alias("leniency"))
     )
-    cases = lookup(cases, defences, ["opponent", "game_date"], "left", spread_by=["game_id", "player_id"]).withColumn(
-        "room", F.coalesce(F.col("leniency") * F.col("usual"), F.lit(0.0))
+    cases = lookup(cases, defences, ["opponent", "game_date"], "left", spread_by=["game_id", "player_id"])
+    cases = cases.fillna({"leniency": 0.0})
+    surprise = fit_linear(
+        cases.filter((F.col("game_date") < train_before) & F.isnotnull("surprise")),
+        ["form5", "form10", "shot_form", "shot_luck", "home", "leniency"],
+        F.col("surprise"),
+        weight=1 / F.greatest(F.abs("surprise") / _HUBER_SWINGS, F.lit(1.0)),
     )
-    features = ["usual", "form5", "form10", "usual_shots", "shot_form", "home", "room"]
-    surprise = fit_linear(cases.filter(F.col("game_date") < train_before), features, F.col("surprise"))
-    predicted = F.greatest(F.col("usual") + surprise, F.lit(0.0))
+    predicted = F.greatest(F.col("baseline") + F.col("swing") * surprise, F.lit(0.0))
     return cases.filter(F.col("game_date") >= train_before).select(
         "player_id", "game_id", "game_date", "points", "baseline", predicted.alias("predicted")
     )
@@ -73,11 +76,12 @@ def game_winner_forecast(logs: DataFrame, train_before: datetime.date = TRAIN_BE
     """For each decided game from the cut-off on, the chance that the team with the lower id wins.
 
     The model weighs the venue and the gaps between the two teams' earlier records and on-court margins.
+    Margins count on a logarithmic scale, on which neither a rout nor a typing slip outweighs a season.
     """
     sides = team_games(
         logs,
         F.max("game_date").alias("last_date"),
-        F.avg(clamp(F.col("plus_minus"), -PLAUSIBLE_COUNT, PLAUSIBLE_COUNT)).alias("margin"),
+        F.avg(signed_log("plus_minus")).alias("margin"),
         F.signum(F.sum(home_sign(F.col("matchup")))).alias("home"),
     )
     winners_edge = (
@@ -112,11 +116,11 @@ def impute_minutes(logs: DataFrame, train_before: datetime.date = TRAIN_BEFORE)
     """Estimated playing time for every scored line outside training; those with ``minutes`` serve as the check.
 
     The estimate is the player's usual time, corrected by how much busier than usual the line is. Players
-    unseen in training start from the average player.
+    unseen in training start from the average player. Counts are compared on a logarithmic scale.
     """
     lines = (
         logs.filter("points IS NOT NULL")
-        .withColumns({"minutes": finite(F.col("minutes")), **{name: _plausible(name) for name in _ACTIVITY}})
+        .withColumns({"minutes": finite(F.col("minutes")), **{name: signed_log(name) for name in _ACTIVITY}})
         .withColumn("time", F.when(F.col("game_date") < train_before, clamp(F.col("minutes"), 0.0, MAX_MINUTES)))
     )
     habits = ("time", *_ACTIVITY)
@@ -135,44 +139,47 @@ def impute_minutes(logs: DataFrame, train_before: datetime.date = TRAIN_BEFORE)
     return cases.filter("time IS NULL").select("game_id", "player_id", "minutes", estimate.alias("estimated_minutes"))
 
 
-def _plausible(count: str) -> Column:
-    return clamp(F.col(count), 0, PLAUSIBLE_COUNT)
-
-
 def _earlier_days(key: str) -> WindowSpec:
     """Over one row per key and day: all of the key's days before this one."""
     return Window.partitionBy(key).orderBy("game_date").rowsBetween(Window.unboundedPreceding, -1)
 
 
 def _player_history(games: DataFrame) -> DataFrame:
-    """What was known about each player on the morning of each of their game days."""
+    """What was known about each player on the morning of each of their game days.
+
+    ``swing`` is a geometric mean of the changes from one game day to the next, which a single wild score hardly moves.
+    """
     days = games.groupBy("player_id", "game_date").agg(
         F.count("*").alias("games"),
         F.count("shots").alias("games_with_shots"),
-        *(F.sum(name).alias(name) for name in ("points", "scored", "shots")),
+        *(F.sum(name).alias(name) for name in ("points", "shots")),
     )
     earlier, by_day = _earlier_days("player_id"), Window.partitionBy("player_id").orderBy("game_date")
     season = F.struct(*(F.sum(name).over(earlier).alias(name) for name in days.columns[2:]))
     days_ago = {f"ago{n}": F.lag("season", n).over(by_day) for n in (5, 10)}
-    totals = days.withColumn("season", season).withColumns(days_ago)
+    per_game = F.col("points") / F.col("games")
+    totals = days.withColumns({"season": season, "change": F.abs(per_game - F.lag(per_game).over(by_day))})
+    totals = totals.withColumns({**days_ago, "swing": F.expm1(F.avg(F.log1p("change")).over(earlier))})
 
     def mean(total: str, count: str) -> str:
         return f"try_divide(season.{total}, season.{count})"
 
-    def form(total: str, count: str, days: int) -> str:
+    def form(total: str, count: str, days: int, unit: str) -> str:
         lately = ", ".join(f"season.{name} - coalesce(ago{days}.{name}, 0)" for name in (total, count))
-        return f"coalesce(try_divide({lately}) - {mean(total, count)}, 0D)"
+        return saturating(f"try_divide({lately}) - {mean(total, count)}", unit)
+
+    def saturating(value: str, unit: str) -> str:
+        return f"coalesce(tanh(try_divide({value}, {unit})), 0D)"
 
     return totals.selectExpr(
         "player_id",
         "game_date",
         "season.games AS earlier_games",
         f"{mean('points', 'games')} AS baseline",
-        f"{mean('scored', 'games')} AS usual",
-        f"{form('scored', 'games', 5)} AS form5",
-        f"{form('scored', 'games', 10)} AS form10",
-        f"coalesce({mean('shots', 'games_with_shots')}, 0D) AS usual_shots",
-        f"{form('shots', 'games_with_shots', 10)} AS shot_form",
+        *(f"{form('points', 'games', days, f'{_HUBER_SWINGS} * swing')} AS form{days}" for days in (5, 10)),
+        f"{form('shots', 'games_with_shots', 10, mean('shots', 'games_with_shots'))} AS shot_form",
+        f"{saturating(mean('shots', 'games_with_shots'), mean('points', 'games'))} AS shot_luck",
+        "coalesce(swing, 0D) AS swing",
     )
 
 

@@ -1,32 +1,27 @@
-"""Team ratings that account for who played whom.
-
-Teams only affect each other's ratings within a competition group. Groups that are known to be small are rated
-in one task each; any larger group is rated by distributed iteration, with the same results.
-"""
-
-from functools import reduce
+"""Team ratings that account for who played whom."""
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hoopledger.analytics.teams import decided_games, head_to_head, team_games
+from hoopledger.analytics.teams import decided_games, team_games
 from hoopledger.operators.components import connected_components, split_by_component_size
 from hoopledger.operators.linear_system import solve, sparse_matrix
-from hoopledger.operators.lookup import lookup
+from hoopledger.operators.lookup import Lanes, lookup
 from hoopledger.session import ship_with_tasks
-from hoopledger.sources.scratch import materialize, materialize_measured
+from hoopledger.sources.scratch import Steps, materialize, scratch_folder
 
 ship_with_tasks(__name__)
 
-MAX_TEAMS_PER_TASK = 2_000
-MAX_ROWS_PER_TASK = 2_000_000
+MAX_ROWS_PER_TASK = 250_000
 
 ELO_START = 1500.0
 ELO_STAKE = 20.0
 ELO_SCALE = 400.0
 
+_ELO_COLUMNS = "team_id bigint, game_date date, games bigint, rating double"
+
 
 def competition_groups(logs: DataFrame) -> DataFrame:
     """The groups of teams that are connected by games, named after their lowest team id.
@@ -39,45 +34,36 @@ def competition_groups(logs: DataFrame) -> DataFrame:
     return connected_components(links).toDF("team_id", "group_id", "group_size")
 
 
-def team_strength(logs: DataFrame, tolerance: float = 1e-6, max_teams: int = MAX_TEAMS_PER_TASK) -> DataFrame:
-    """Colley ratings: wins and losses adjusted for the opponents' own ratings, averaging 0.5."""
-    records = materialize(head_to_head(decided_games(team_games(logs))))
-    small, large = split_by_component_size(records, "team_id", "opponent_id", max_teams, MAX_ROWS_PER_TASK)
-    rated = small.groupBy("component").applyInPandas(
-        _colley_in_task, "team_id bigint, wins bigint, losses bigint, rating double"
-    )
-    return rated if large is None else rated.unionByName(_colley_distributed(large, tolerance))
+def team_strength(logs: DataFrame, tolerance: float = 1e-6) -> DataFrame:
+    """Colley ratings: wins and losses adjusted for the opponents' own ratings, averaging 0.5.
+
+    The solver finds the distances from 0.5. Each diagonal entry exceeds the rest of its row by 2, so no rating is
+    off by more than half the largest residual.
+    """
+    sides = "stack(2, winner, loser, 1L, 0L, loser, winner, 0L, 1L) AS (team_id, opponent_id, wins, losses)"
+    record = F.sum("wins").alias("wins"), F.sum("losses").alias("losses")
+    meetings = decided_games(team_games(logs)).selectExpr(sides).groupBy("team_id", "opponent_id")
+    records = materialize(meetings.agg(*record))
+    totals = materialize(records.groupBy("team_id").agg(*record))
+    equations = totals.selectExpr("team_id AS node", "2 + wins + losses AS diagonal", "(wins - losses) / 2 AS rhs")
+    with sparse_matrix(records.selectExpr("team_id", "opponent_id", "-(wins + losses)"), totals) as coupling:
+        ratings = solve(equations, coupling, max_residual=2 * tolerance)
+    return totals.join(ratings.selectExpr("node AS team_id", "value + 0.5 AS rating"), "team_id")
 
 
 def team_elo(logs: DataFrame, max_rows: int = MAX_ROWS_PER_TASK) -> DataFrame:
-    """Each team's Elo rating after each day it played. All games of a day use the ratings from before it."""
+    """Each team's Elo rating after each day it played. All games of a day use the ratings from before it.
+
+    Ratings only interact within a competition group. Groups of at most ``max_rows`` results are rated in one task
+    each, and larger ones by a distributed step per day, with the same outcome.
+    """
     dated = decided_games(team_games(logs)).filter("game_date IS NOT NULL")
     results = materialize(dated.groupBy("game_date", "winner", "loser").agg(F.count("*").alias("games")))
     small, large = split_by_component_size(results, "winner", "loser", max_rows, max_rows)
-    rated = small.groupBy("component").applyInPandas(
-        _elo_in_task, "team_id bigint, game_date date, games bigint, rating double"
-    )
+    rated = small.groupBy("component").applyInPandas(_elo_in_task, _ELO_COLUMNS)
     return rated if large is None else rated.unionByName(_elo_day_by_day(large))
 
 
-def _colley_in_task(records: pd.DataFrame) -> pd.DataFrame:
-    totals = records.groupby("team_id")[["wins", "losses"]].sum()
-    team, opponent = (totals.index.get_indexer(records[side]) for side in ("team_id", "opponent_id"))
-    matrix = np.diag(2.0 + totals["wins"] + totals["losses"])
-    matrix[team, opponent] = -(records["wins"] + records["losses"])
-    return totals.assign(rating=np.linalg.solve(matrix, 1 + (totals["wins"] - totals["losses"]) / 2)).reset_index()
-
-
-def _colley_distributed(records: DataFrame, tolerance: float) -> DataFrame:
-    """Solves for the distance from 0.5. Each diagonal entry exceeds the rest of its row by 2, bounding the error."""
-    records = materialize(records)
-    totals = materialize(records.groupBy("team_id").agg(F.sum("wins").alias("wins"), F.sum("losses").alias("losses")))
-    equations = totals.selectExpr("team_id AS node", "2 + wins + losses AS diagonal", "(wins - losses) / 2 AS rhs")
-    with sparse_matrix(records.selectExpr("team_id", "opponent_id", "-(wins + losses)"), totals) as coupling:
-        ratings = solve(equations, coupling, max_residual=2 * tolerance)
-    return totals.join(ratings.selectExpr("node AS team_id", "value + 0.5 AS rating"), "team_id")
-
-
 def _elo_swing(winner_rating, loser_rating):
     """What the winner takes from the loser, for NumPy arrays and Spark columns alike."""
     return ELO_STAKE / (1 + 10.0 ** ((winner_rating - loser_rating) / ELO_SCALE))
@@ -105,27 +91,29 @@ def _elo_in_task(results: pd.DataFrame) -> pd.DataFrame:
 
 
 def _elo_day_by_day(results: DataFrame) -> DataFrame:
-    """One distributed step per game day; the list of days is bounded by the calendar."""
-    # Sorted files let each step skip the other days.
-    results, calendar = materialize_measured(
-        results.orderBy("game_date", "winner", "loser"), days=F.collect_set(F.unix_date("game_date"))
-    )
-    ratings = materialize(
-        results.selectExpr("explode(array(winner, loser)) AS team_id", f"{ELO_START}D AS rating").distinct()
-    )
-    history = []
-    for day in sorted(calendar["days"]):
-        date = F.date_from_unix_date(F.lit(day))
-        today = played = results.filter(F.col("game_date") == date)
-        for side, other in (("winner", "loser"), ("loser", "winner")):
-            before = ratings.selectExpr(f"team_id AS {side}", f"rating AS {side}_rating")
-            played = lookup(played, before, side, "inner", spread_by=[other], skewed_like=today)
-        swings = played.withColumn("swing", F.col("games") * _elo_swing(F.col("winner_rating"), F.col("loser_rating")))
-        changes = swings.selectExpr("stack(2, winner, swing, loser, -swing) AS (team_id, rating)", "games")
-        ratings = materialize(
-            changes.union(ratings.selectExpr("team_id", "rating", "0L AS games"))
-            .groupBy("team_id")
-            .agg(F.sum("games").alias("games"), F.sum("rating").alias("rating"))
+    """One step per game day, of which the calendar has few. Each appends its changed ratings to one folder."""
+    spark = results.sparkSession
+    history = scratch_folder(spark, "elo")
+    with Steps(spark) as tables:
+        # Sorted files let each step skip the other days.
+        results, calendar = tables.write_measured(
+            results.orderBy("game_date", "winner", "loser"), days=F.collect_set(F.unix_date("game_date"))
+        )
+        ratings = tables.write(
+            results.selectExpr("explode(array(winner, loser)) AS team_id", f"{ELO_START}D AS rating").distinct()
         )
-        history.append(ratings.filter("games > 0").withColumn("game_date", date))
-    return reduce(DataFrame.union, history)
+        joins = {side: Lanes.plan(results, [side]) for side in ("winner", "loser")}
+        for day in sorted(calendar["days"]):
+            date = F.date_from_unix_date(F.lit(day))
+            played = results.filter(F.col("game_date") == date)
+            for side, lanes in joins.items():
+                before = ratings.selectExpr(f"team_id AS {side}", f"rating AS {side}_rating")
+                played = lanes.join(lanes.deal(played, list(joins)), before, "inner")
+            swing = F.col("games") * _elo_swing(F.col("winner_rating"), F.col("loser_rating"))
+            gains = "stack(2, winner, swing, loser, -swing) AS (team_id, rating)"
+            changes = played.withColumn("swing", swing).selectExpr(gains, "games")
+            totals = changes.union(ratings.selectExpr("team_id", "rating", "0L AS games")).groupBy("team_id")
+            spent, ratings = ratings, tables.write(totals.sum("games", "rating").toDF("team_id", "games", "rating"))
+            tables.release(spent)
+            ratings.filter("games > 0").withColumn("game_date", date).write.mode("append").parquet(history)
+    return spark.read.schema(_ELO_COLUMNS).parquet(history)

@@ -15,9 +15,9 @@ from hoopledger.sources.scratch import materialize_measured
 _PENALTY = 1e-3
 
 
-def fit_linear(training: DataFrame, features: Sequence[str], label: Column) -> Column:
-    """The least-squares prediction of ``label`` from non-null ``features``; zero without training rows."""
-    return _fit(LinearRegression(regParam=_PENALTY), training, features, label)
+def fit_linear(training: DataFrame, features: Sequence[str], label: Column, weight: Column | float = 1.0) -> Column:
+    """The weighted least-squares prediction of ``label`` from non-null ``features``; zero without training rows."""
+    return _fit(LinearRegression(regParam=_PENALTY, weightCol="weight"), training, features, label, weight)
 
 
 def fit_logistic(training: DataFrame, features: Sequence[str], label: Column) -> Column:
@@ -29,9 +29,12 @@ def fit_logistic(training: DataFrame, features: Sequence[str], label: Column) ->
     return 1 / (1 + F.exp(-_fit(estimator, training, features, label)))
 
 
-def _fit(estimator: Estimator, training: DataFrame, features: Sequence[str], label: Column) -> Column:
+def _fit(
+    estimator: Estimator, training: DataFrame, features: Sequence[str], label: Column, weight: Column | float = 1.0
+) -> Column:
     # MLlib plans its input several times over, and would repeat any shuffle behind it each time.
-    rows, found = materialize_measured(training.select(*features, label.cast("double").alias("label")))
+    targets = label.cast("double").alias("label"), F.lit(weight).alias("weight")
+    rows, found = materialize_measured(training.select(*features, *targets))
     if not found["rows"]:
         return F.lit(0.0)
     model = estimator.fit(VectorAssembler(inputCols=list(features), outputCol="features").transform(rows))

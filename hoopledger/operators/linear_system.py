@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from hoopledger.operators.lookup import Lanes
 from hoopledger.operators.skew import fits_broadcast
-from hoopledger.sources.scratch import materialize_measured
+from hoopledger.sources.scratch import Steps, materialize
 
 # Takes a vector as rows ``node, value`` and returns the product as rows ``node, value`` that are yet to be summed.
 Multiply = Callable[[DataFrame], DataFrame]
@@ -46,6 +46,11 @@ def solve(equations: DataFrame, coupling: Multiply, max_residual: float, max_ste
     products can be taken together. A step is therefore one multiplication and one write, and only three
     numbers leave the executors. Raises ``ArithmeticError`` rather than return an unconverged answer.
     """
+    with Steps(equations.sparkSession) as tables:
+        return materialize(_iterate(tables, equations, coupling, max_residual, max_steps))
+
+
+def _iterate(tables: Steps, equations: DataFrame, coupling: Multiply, max_residual: float, max_steps: int) -> DataFrame:
     state = equations.selectExpr(
         "node",
         "double(diagonal) AS diagonal",
@@ -54,14 +59,16 @@ def solve(equations: DataFrame, coupling: Multiply, max_residual: float, max_ste
         "0D AS direction",
         "0D AS direction_image",
     )
-    step, previous_norm = 1.0, float("inf")
+    step, previous_norm, spent = 1.0, float("inf"), []
     for _ in range(max_steps):
-        state, sums = materialize_measured(
+        state, sums = tables.write_measured(
             _with_image(state, coupling),
             worst=F.expr("coalesce(max(abs(residual)), 0D)"),
             norm=F.expr("sum(residual * residual / diagonal)"),
             curvature=F.expr("sum(image * residual / diagonal)"),
         )
+        tables.release(*spent)
+        spent = [state]
         if sums["worst"] <= max_residual:
             return state.selectExpr("node", "solution AS value")
         keep = sums["norm"] / previous_norm

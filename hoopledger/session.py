@@ -33,11 +33,12 @@ def build_session(
 
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None]:
-    """Change session settings for the length of a block."""
-    before = {name: spark.conf.get(name, None) for name in values}
+    """Change session settings for the length of a block. Those that already have their value are left alone."""
+    current = {name: spark.conf.get(name, None) for name in values}
+    before = {name: value for name, value in current.items() if value != str(values[name])}
     try:
-        for name, value in values.items():
-            spark.conf.set(name, str(value))
+        for name in before:
+            spark.conf.set(name, str(values[name]))
         yield
     finally:
         for name, value in before.items():

@@ -32,8 +32,9 @@ def test_team_strength_solves_colleys_equations(spark, filled_dir):
     won, lost = (games[side].to_numpy()[:, None] == teams for side in ("winner", "loser"))
     signs = won.astype(int) - lost
     solution = np.linalg.solve(2 * np.eye(len(teams)) + signs.T @ signs, 1 + signs.sum(axis=0) / 2)
-    expected = list(zip(teams, won.sum(axis=0), lost.sum(axis=0), solution))
-    assert_same_rows(rows_of(queries.team_strength(spark, filled_dir)), expected)
+    found = rows_of(queries.team_strength(spark, filled_dir))
+    assert [row[:3] for row in found] == list(zip(teams, won.sum(axis=0), lost.sum(axis=0)))
+    assert [row[3] for row in found] == pytest.approx(solution, abs=1e-6, rel=0)
 
 
 @pytest.fixture(scope="module")
@@ -48,11 +49,6 @@ def two_leagues(spark):
     return table_of(spark, GAME_LOGS, lines)
 
 
-def test_groups_too_large_for_a_task_get_the_same_strength(two_leagues):
-    distributed = ratings.team_strength(two_leagues, tolerance=1e-10, max_teams=2)
-    assert_same_rows(rows_of(distributed), rows_of(ratings.team_strength(two_leagues)))
-
-
 def test_groups_too_large_for_a_task_get_the_same_elo(two_leagues):
     in_tasks = rows_of(ratings.team_elo(two_leagues))
     assert (3, day(0), 3, 1510.0) in in_tasks
@@ -101,9 +97,9 @@ def test_archetypes_use_as_many_groups_as_there_are_profiles(spark, kinds):
     assert sizes == {0: 200, **dict.fromkeys(range(1, kinds), 1)}
 
 
-def test_form_luck_equals_counting_all_draws(spark, filled_dir):
+def test_form_luck_is_close_to_counting_all_draws(spark, filled_dir):
     seasons = f"SELECT player_id, list(points {analytics_sql.GAME_ORDER}) FROM game_logs GROUP BY 1"
-    expected, allowed = {}, {}
+    expected = {}
     for player, points in run_sql(seasons, filled_dir).fetchall():
         scores, recent = Counter(p for p in points if p is not None), [p for p in points[-5:] if p is not None]
         if scores.total() >= 10 and recent:
@@ -115,12 +111,11 @@ def test_form_luck_equals_counting_all_draws(spark, filled_dir):
             high = sum(n for total, n in ways.items() if total >= sum(recent)) / ways.total()
             low = sum(n for total, n in ways.items() if total <= sum(recent)) / ways.total()
             expected[player] = (len(recent), sum(recent), high, low)
-            allowed[player] = 1e-9 if max(scores) - min(scores) < 2000 else 0.01
     found = {row[0]: row[1:] for row in queries.form_luck(spark, filled_dir).collect()}
-    assert found == {player: pytest.approx(row, abs=allowed[player], rel=0) for player, row in expected.items()}
+    assert found == {player: pytest.approx(row, abs=0.02, rel=0) for player, row in expected.items()}
 
 
-def test_form_luck_of_a_player_with_more_scores_than_histogram_bins(spark, large_scale_plans):
+def test_form_luck_of_a_player_with_more_scores_than_resamples(spark, large_scale_plans):
     points = [*range(-6000, 6001), 0, 0, 0, 0, 0]
     (row,) = anomalies.form_luck(table_of(spark, GAME_LOGS, season(1, points))).collect()
     assert (row.p_high, row.p_low) == pytest.approx((0.5, 0.5), abs=0.01)
@@ -145,21 +140,26 @@ def root_mean_square(errors):
     return float(np.sqrt(np.mean(errors**2)))
 
 
-def test_predicted_points_beat_the_baseline(spark, sample_dir):
-    held_out = queries.next_game_points(spark, sample_dir).toPandas()
+@pytest.mark.parametrize(
+    "points",
+    ["points", "points + if(player_id % 100 = 7, 150, 0)", "5 * points", "if(hash(game_id) % 3000 = 0, 400, points)"],
+)
+def test_predicted_points_beat_the_baseline_at_any_level_and_scale(spark, sample_dir, points):
+    logs = read_table(spark, sample_dir, GAME_LOGS).withColumn("points", F.expr(points))
+    held_out = forecasts.next_game_points(logs).toPandas()
     assert len(held_out) >= 2000
     error, baseline_error = (root_mean_square(held_out[name] - held_out.points) for name in ("predicted", "baseline"))
     assert error < baseline_error
 
 
 def test_points_are_predicted_for_exactly_the_established_players(spark, hostile_dir, large_scale_plans):
-    predictions = queries.next_game_points(spark, hostile_dir)
+    finite = queries.next_game_points(spark, hostile_dir).filter("predicted >= 0 AND predicted < double('inf')")
     expected = """
         SELECT player_id, game_id, game_date, points, avg(points) OVER earlier AS baseline
         FROM game_logs WHERE points IS NOT NULL AND game_date IS NOT NULL
         WINDOW earlier AS (PARTITION BY player_id ORDER BY game_date RANGE UNBOUNDED PRECEDING EXCLUDE GROUP)
         QUALIFY count(*) OVER earlier >= 10 AND game_date >= '2025-02-01'"""
-    assert_matches_sql(predictions.filter("predicted BETWEEN 0 AND 1e9").drop("predicted"), expected, hostile_dir)
+    assert_matches_sql(finite.drop("predicted"), expected, hostile_dir)
 
 
 def test_winner_forecasts_beat_a_coin(spark, sample_dir):
