@@ -153,7 +153,7 @@ def team_standings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def head_to_head(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each team's wins and losses against each opponent, which settle ties in the standings."""
-    return teams.head_to_head(teams.decided_games(teams.team_games(read_table(spark, data_dir, GAME_LOGS))))
+    return teams.head_to_head(read_table(spark, data_dir, GAME_LOGS))
 
 
 def team_leaders(spark: SparkSession, data_dir: str) -> DataFrame:

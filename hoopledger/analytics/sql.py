@@ -305,12 +305,12 @@ WHERE w.result = 'W' AND l.result = 'L'
 """
 
 HEAD_TO_HEAD = f"""
-WITH games AS ({DECIDED_GAMES})
-SELECT team_id, opponent_id, count(*) FILTER (won) AS wins, count(*) FILTER (NOT won) AS losses
+SELECT team_id, opponent_id, count(*) FILTER (result = 'W') AS wins, count(*) FILTER (result = 'L') AS losses
 FROM (
-    SELECT winner AS team_id, loser AS opponent_id, true AS won FROM games
-    UNION ALL SELECT loser, winner, false FROM games
+    SELECT *, if(count(*) OVER others = 1, min(team_id) OVER others, NULL) AS opponent_id FROM ({_TEAM_RESULTS})
+    WINDOW others AS (PARTITION BY game_id ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING EXCLUDE CURRENT ROW)
 )
+WHERE result IS NOT NULL
 GROUP BY team_id, opponent_id
 """
 

@@ -43,24 +43,21 @@ def decided_games(sides: DataFrame, *aggregates: Column) -> DataFrame:
     )
 
 
-def head_to_head(games: DataFrame) -> DataFrame:
-    """From ``decided_games``, each team's ``wins`` and ``losses`` against each opponent it has met."""
-    sides = games.selectExpr("stack(2, winner, loser, true, loser, winner, false) AS (team_id, opponent_id, won)")
+def head_to_head(logs: DataFrame) -> DataFrame:
+    """Each team's ``wins`` and ``losses`` against each opponent, which add up to its record in ``team_standings``.
+
+    A side's own ``result`` counts, whatever the other side says; sides without one are left out. The opponent is
+    null for games that do not have exactly two teams.
+    """
+    sides = _with_opponents(materialize(team_games(logs))).filter("result IS NOT NULL")
     return sides.groupBy("team_id", "opponent_id").agg(
-        F.count_if("won").alias("wins"), F.count_if(~F.col("won")).alias("losses")
+        F.expr("count_if(result = 'W') AS wins"), F.expr("count_if(result = 'L') AS losses")
     )
 
 
 def team_game_totals(logs: DataFrame, teams: DataFrame) -> DataFrame:
     """One box score per team and game, after filling in missing team ids, with the opponent where there is one."""
-    totals = materialize(_team_box_scores(logs, teams))
-    opponents = (
-        totals.groupBy("game_id")
-        .agg(F.min("team_id").alias("low"), F.max("team_id").alias("high"), F.count("*").alias("teams"))
-        .filter("teams = 2")
-        .selectExpr("game_id", "stack(2, low, high, high, low) AS (team_id, opponent_id)")
-    )
-    return totals.join(opponents, ["game_id", "team_id"], "left").select(
+    return _with_opponents(materialize(_team_box_scores(logs, teams))).select(
         "game_id", "team_id", "game_date", "opponent_id", "result", "players", *HEADLINE_STATS
     )
 
@@ -161,3 +158,13 @@ def team_month_rollup(logs: DataFrame) -> DataFrame:
 def _team_box_scores(logs: DataFrame, teams: DataFrame) -> DataFrame:
     lines = logs.filter("team_id IS NOT NULL").unionByName(backfilled_rows(logs, teams))
     return team_games(lines, F.count("*").alias("players"), *(F.sum(stat).alias(stat) for stat in HEADLINE_STATS))
+
+
+def _with_opponents(sides: DataFrame) -> DataFrame:
+    opponents = (
+        sides.groupBy("game_id")
+        .agg(F.min("team_id").alias("low"), F.max("team_id").alias("high"), F.count("*").alias("teams"))
+        .filter("teams = 2")
+        .selectExpr("game_id", "stack(2, low, high, high, low) AS (team_id, opponent_id)")
+    )
+    return sides.join(opponents, ["game_id", "team_id"], "left")
