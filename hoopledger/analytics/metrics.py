@@ -59,10 +59,12 @@ def baseline(points: Moments) -> dict[str, Column]:
     }
 
 
-def player_timeline(logs: DataFrame, *columns: Column | str, before: int = 0, after: int = 0) -> Timeline:
+def player_timeline(
+    logs: DataFrame, *columns: Column | str, before: int = 0, after: int = 0, rows: int | None = None
+) -> Timeline:
     """Each player's games in order, with the given columns beside ``player_id, game_id, game_date``."""
     games = logs.select("player_id", "game_id", "game_date", *columns)
-    return Timeline.of(games, ["player_id"], game_order(), before, after)
+    return Timeline.of(games, ["player_id"], game_order(), before, after, rows)
 
 
 def with_rolling_means(
@@ -73,9 +75,12 @@ def with_rolling_means(
     return line.with_trailing_means(means).with_columns({c: round_metric(F.col(c), ROLLING_PLACES) for c in means})
 
 
-def rolling_stats(logs: DataFrame, windows: Sequence[int] = ROLLING_WINDOWS) -> DataFrame:
-    """Every game with the player's mean points, rebounds and assists over the last games up to it."""
-    line = player_timeline(logs, *HEADLINE_STATS, before=max(windows) - 1)
+def rolling_stats(logs: DataFrame, windows: Sequence[int] = ROLLING_WINDOWS, rows: int | None = None) -> DataFrame:
+    """Every game with the player's mean points, rebounds and assists over the last games up to it.
+
+    Giving the rough number of ``rows`` saves counting them.
+    """
+    line = player_timeline(logs, *HEADLINE_STATS, before=max(windows) - 1, rows=rows)
     return with_rolling_means(line, windows=windows).rows()
 
 

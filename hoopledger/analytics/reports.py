@@ -141,6 +141,20 @@ def player_trend(rolling: DataFrame, player_id: int | None) -> DataFrame:
     return rolling.filter(F.col("player_id") == player_id).select(*TREND_COLUMNS).orderBy(*game_order())
 
 
+def chosen_trends(rolling: DataFrame, players: DataFrame, choices: DataFrame) -> DataFrame:
+    """``player_trend`` for every row of ``choices``, which gives a ``player_id``, a ``full_name`` or both.
+
+    A name opens the player that ``resolve_players`` gives it. Null and unknown choices give no rows, and a player
+    chosen repeatedly appears once, ``chosen_by`` name if any choice was.
+    """
+    wanted = players.join(choices.select("full_name").distinct(), "full_name", "left_semi")
+    by_name = resolve_players(rolling, wanted).select("player_id", F.lit("name").alias("chosen_by"))
+    chosen = by_name.union(choices.select("player_id", F.lit("id"))).groupBy("player_id")
+    named = chosen.agg(F.max("chosen_by").alias("chosen_by")).join(players, "player_id")
+    trends = lookup(rolling, named, "player_id", "inner", spread_by=["game_id"])
+    return trends.select("player_id", "full_name", "chosen_by", *TREND_COLUMNS[1:]).orderBy("player_id", *game_order())
+
+
 def trend_from_games(logs: DataFrame, player_id: int | None) -> DataFrame:
     """``player_trend`` without a rolling table; only that player's games leave the scan."""
     return player_trend(rolling_stats(logs.filter(F.col("player_id") == player_id)), player_id)
@@ -154,11 +168,15 @@ def hot_cold_players(assessed: DataFrame, players: DataFrame) -> DataFrame:
 
 
 def roster_totals(logs: DataFrame) -> DataFrame:
-    """Per team and player, the number of ``scored_games`` and their ``points``."""
+    """Per team and player, the number of ``lines`` and of ``scored_games``, and their ``points``."""
     return (
         logs.filter("team_id IS NOT NULL")
         .groupBy("team_id", "player_id")
-        .agg(F.count("points").alias("scored_games"), F.coalesce(F.sum("points"), F.lit(0)).alias("points"))
+        .agg(
+            F.count("*").alias("lines"),
+            F.count("points").alias("scored_games"),
+            F.coalesce(F.sum("points"), F.lit(0)).alias("points"),
+        )
     )
 
 

@@ -1,15 +1,22 @@
 """Fetching seasons from the statistics service and reading its JSON answers.
 
 Answers are parsed as ``VARIANT``, which stays in the JVM and, unlike a fixed JSON schema, tells the number
-``12`` from the text ``"12"``.
+``12`` from the text ``"12"``. Each body is parsed once, and lands as its list of entries.
 """
 
+import json
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hoopledger.functions.text import parse_game_date, parse_number
+from hoopledger.operators.ranking import first_per_key
 from hoopledger.schemas import BOX_SCORE_FIELDS, GAME_LOGS, OPTIONAL_FIELDS, Table
-from hoopledger.sources.service import DEFAULT_POLICY, DEFAULT_SEASON, FetchPolicy, Service
+from hoopledger.session import ship_with_tasks
+from hoopledger.sources.service import DEFAULT_POLICY, FetchPolicy, first_result_set
+
+ship_with_tasks(__name__)
 
 FETCHED_ANSWERS = Table(
     "fetched_answers",
@@ -20,6 +27,7 @@ FETCHED_ANSWERS = Table(
         "request_id": "bigint",
         "row_count": "int",
         "headers": "array<string>",
+        "entries": "array<variant>",
         "body": "string",
     },
     key=("player_id",),
@@ -41,25 +49,23 @@ REJECTED_ENTRIES = Table(
 _CELL_KINDS = {"string": "STRING", "int": "BIGINT", "bigint": "BIGINT"}
 
 
-def fetch_answers(
-    player_ids: DataFrame, service: Service, season: str = DEFAULT_SEASON, policy: FetchPolicy = DEFAULT_POLICY
-) -> DataFrame:
-    """One row of ``FETCHED_ANSWERS`` per player, with the outcome ``fetched``, ``empty`` or ``failed``.
+def accepted_answers(player_ids: DataFrame, calls: DataFrame, policy: FetchPolicy = DEFAULT_POLICY) -> DataFrame:
+    """From a service's calls, a row of ``FETCHED_ANSWERS`` per player: ``fetched``, ``empty`` or ``failed``.
 
-    The first attempt that returns status 200 in time, with a complete result set, is accepted. A player
-    without one is reported rather than raised, so that one outage does not cost everybody's games.
+    The first attempt that returns status 200 in time, with a usable result set, is accepted. A player without one
+    is reported rather than raised, so that one outage does not cost everybody's games. The ``body`` itself is kept
+    only if it lacks a header, for the quarantine.
     """
-    in_time = F.coalesce("elapsed_ms", F.lit(0)) <= 1000 * policy.timeout
-    calls = service.call(player_ids, season, policy).withColumn(
-        "body", F.when((F.col("http_status") == 200) & in_time, F.col("body"))
-    )
-    usable = F.isnotnull("headers") & F.isnotnull("entries")
-    checked = _with_result_set(calls).withColumns(
-        {"success": F.when(usable, F.col("attempt")), "row_count": F.array_size("entries")}
+    answered = (F.col("http_status") == 200) & (F.coalesce("elapsed_ms", F.lit(0)) <= 1000 * policy.timeout)
+    bodies = calls.select("player_id", "turn", "request_id", F.when(answered, F.col("body")).alias("body"))
+    parsed = _with_result_set(bodies).withColumns(
+        {"row_count": F.array_size("entries"), "body": F.when(F.array_size(_missing_headers()) > 0, F.col("body"))}
     )
-    first_success = checked.groupBy("player_id").agg(
-        F.min("success").alias("attempts"),
-        *(F.min_by(name, "success").alias(name) for name in ("request_id", "row_count", "headers", "body")),
+    attempts = first_per_key(parsed, ["player_id"], ["turn"], policy.attempts)
+    success = F.when(F.isnotnull("row_count"), F.col("place"))
+    first_success = attempts.groupBy("player_id").agg(
+        F.min(success).alias("attempts"),
+        *(F.min_by(name, success).alias(name) for name in ("request_id", "row_count", "headers", "entries", "body")),
     )
     return player_ids.join(first_success, "player_id", "left").selectExpr(
         "player_id",
@@ -68,6 +74,7 @@ def fetch_answers(
         "request_id",
         "coalesce(row_count, 0) AS row_count",
         "headers",
+        "entries",
         "body",
     )
 
@@ -86,16 +93,14 @@ def parse_entries(answers: DataFrame) -> DataFrame:
     """
     complete = answers.filter(F.array_size(_missing_headers()) == 0)
     # A missing optional header is at position 0, which makes the index -1 and the cell null.
-    located = _with_result_set(complete).selectExpr(
+    located = complete.selectExpr(
         "request_id",
         "array_size(headers) AS width",
         "entries",
         *(f"CAST(array_position(headers, '{f.header}') - 1 AS int) AS {f.name}" for f in BOX_SCORE_FIELDS),
     )
-    # For an inner explode Spark may infer a filter on the array, and parse each body again to evaluate it.
     cells = (
-        located.selectExpr("* EXCEPT (entries)", "posexplode_outer(entries) AS (position, entry)")
-        .filter("position IS NOT NULL")
+        located.selectExpr("* EXCEPT (entries)", "posexplode(entries) AS (position, entry)")
         .withColumn("cells", F.try_variant_get("entry", "$", "array<variant>"))
         .selectExpr(
             "request_id",
@@ -126,17 +131,37 @@ def parse_entries(answers: DataFrame) -> DataFrame:
     )
 
 
-def _with_result_set(answers: DataFrame) -> DataFrame:
-    """Add the lists ``headers`` and ``entries`` of the body's first result set; null where there is no such list."""
-    # Spark stops reading at the end of the first JSON value. The closing element exposes text after it.
-    enclosed = F.try_parse_json(F.concat(F.lit("["), "body", F.lit(',"end"]')))
-    whole = F.try_variant_get("_json", "$[1]", "string") == "end"
-
-    def member(name: str, kind: str) -> Column:
-        return F.when(whole, F.try_variant_get("_json", f"$[0].resultSets[0].{name}", f"array<{kind}>"))
+def _with_result_set(calls: DataFrame) -> DataFrame:
+    """Add the lists ``headers`` and ``entries`` of each body's ``first_result_set``; both are null without one.
 
-    parsed = answers.withColumn("_json", enclosed)
-    return parsed.withColumns({"headers": member("headers", "string"), "entries": member("rowSet", "variant")})
+    Spark's parser reads nearly all bodies, but refuses some valid JSON, such as repeated keys or very long strings.
+    So whatever it refuses goes to that rule itself, and the live client and this step always agree.
+    """
+    # Spark stops reading after the first JSON value. A closing element that no body can imitate exposes further text.
+    closing = F.xxhash64("body").cast("string")
+    enclosed = F.try_parse_json(F.concat(F.lit("["), "body", F.lit(',"'), closing, F.lit('"]')))
+    whole = F.try_variant_get("_json", "$[1]", "string").eqNullSafe(closing)
+    reread = F.arrow_udf(_result_sets, "headers array<string>, entries array<string>")(F.when(~whole, F.col("body")))
+
+    def member(name: str, kind: str, otherwise: Column) -> Column:
+        in_json = F.try_variant_get("_json", f"$[0].resultSets[0].{name}", f"array<{kind}>")
+        return F.when(whole, in_json).otherwise(otherwise)
+
+    lists = {
+        "headers": member("headers", "string", F.col("_reread.headers")),
+        "entries": member("rowSet", "variant", F.transform("_reread.entries", F.try_parse_json)),
+    }
+    both = F.isnotnull("headers") & F.isnotnull("entries")
+    parsed = calls.withColumn("_json", enclosed).withColumn("_reread", reread).withColumns(lists)
+    return parsed.select(*calls.columns, *(F.when(both, F.col(name)).alias(name) for name in lists))
+
+
+def _result_sets(bodies: pa.Array) -> pa.Array:
+    found = [
+        result and (list(map(str, result["headers"])), list(map(json.dumps, result["rowSet"])))
+        for result in map(first_result_set, bodies.to_pylist())
+    ]
+    return pa.array(found, pa.struct({"headers": pa.list_(pa.string()), "entries": pa.list_(pa.string())}))
 
 
 def _missing_headers() -> Column:

@@ -128,3 +128,28 @@ def box_score_checks(logs: DataFrame) -> DataFrame:
     suspect = logs.filter(" OR ".join(BOX_SCORE_RULES.values()))
     verdicts = ", ".join(f"if({condition}, '{rule}', NULL)" for rule, condition in BOX_SCORE_RULES.items())
     return suspect.selectExpr(*GAME_LOGS.key, f"explode(array({verdicts})) AS rule").filter("rule IS NOT NULL")
+
+
+def reconciliation(stored: DataFrame, source: DataFrame) -> DataFrame:
+    """The games on which two box-score tables disagree, for the players that ``source`` has.
+
+    ``finding`` is ``missing`` or ``surplus`` as seen from ``stored``, or ``differs`` in the ``differing_columns``.
+    ``merge_repairs`` tells whether loading the source's row would settle it. NaN counts as null, and nulls are equal.
+    """
+    key = list(GAME_LOGS.key)
+    compared = [name for name in GAME_LOGS.columns if name not in key]
+    checkable = lookup(stored, source.select("player_id").distinct(), "player_id", "left_semi", spread_by=["game_id"])
+    ours, theirs = (
+        without_nan_minutes(side).select(*key, F.struct(*compared).alias(name))
+        for side, name in ((checkable, "ours"), (source, "theirs"))
+    )
+    differing = ", ".join(f"if(ours.{name} <=> theirs.{name}, NULL, '{name}')" for name in compared)
+    rest_agrees = " AND ".join(f"ours.{name} <=> theirs.{name}" for name in compared if name not in CORRECTABLE)
+    finding = "CASE WHEN ours IS NULL THEN 'missing' WHEN theirs IS NULL THEN 'surplus' ELSE 'differs' END"
+    disagreements = ours.join(theirs, key, "full").filter("ours IS DISTINCT FROM theirs")
+    return disagreements.withColumn("finding", F.expr(finding)).selectExpr(
+        *key,
+        "finding",
+        f"if(finding = 'differs', concat_ws(',', {differing}), NULL) AS differing_columns",
+        f"finding = 'missing' OR finding = 'differs' AND {rest_agrees} AS merge_repairs",
+    )

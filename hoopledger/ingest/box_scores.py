@@ -1,9 +1,12 @@
 """Landed box-score rows: typing them, checking them against the table's constraints and filling in team ids."""
 
+import re
 from collections.abc import Sequence
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from hoopledger.functions.columns import any_null
 from hoopledger.functions.numbers import nan_to_null
@@ -14,19 +17,50 @@ from hoopledger.schemas import BOX_SCORE_FIELDS, GAME_LOGS, OPTIONAL_FIELDS, RAW
 
 REJECTED_GAME_LOGS = Table("rejected_game_logs", {**RAW_GAME_LOGS.types, "reason": "string"}, key=("seq",))
 
+_MANDATORY = ["seq", *(f.landed for f in BOX_SCORE_FIELDS if f.name not in OPTIONAL_FIELDS)]
 
-def require_columns(present: Sequence[str]) -> None:
+# What a file shows in a mandatory column that it lacks. These lie outside the range of ordinary values, so Parquet's
+# footer statistics rule out a complete file without reading its rows.
+_STAND_INS = {"int": "-2147483647", "bigint": "-9223372036854775807L", "string": "'\U0010ffff'"}
+
+
+def require_columns(present: Sequence[str], source: str = "Landed box scores") -> None:
     """Raise a ``ValueError`` that names the mandatory landed columns missing from ``present``."""
-    needed = ["seq", *(f.landed for f in BOX_SCORE_FIELDS if f.name not in OPTIONAL_FIELDS)]
-    missing = [name for name in needed if name not in present]
-    if missing:
-        raise ValueError(f"Landed box scores lack the columns: {', '.join(missing)}")
+    if missing := [name for name in _MANDATORY if name not in present]:
+        raise ValueError(f"{source} lack the columns: {', '.join(missing)}")
+
+
+def telltale_schema() -> StructType:
+    """The schema of landed files, with stand-ins as the defaults of mandatory columns, for ``require_whole_files``."""
+
+    def with_default(column: StructField) -> StructField:
+        default = {"EXISTS_DEFAULT": _STAND_INS[column.dataType.simpleString()]} if column.name in _MANDATORY else {}
+        return StructField(column.name, column.dataType, metadata=default)
+
+    return StructType(list(map(with_default, StructType.fromDDL(RAW_GAME_LOGS.ddl))))
+
+
+def require_whole_files(rows: DataFrame) -> None:
+    """``require_columns`` for every ``file`` behind rows that were read with ``telltale_schema``.
+
+    A declared schema alone would turn a missing column into nulls, which would then erase stored values. The
+    executors look for stand-ins in all files, and only a file that shows one has its footer read here.
+    """
+    suspect = " OR ".join(f"`{name}` = {_STAND_INS[RAW_GAME_LOGS.types[name]]}" for name in _MANDATORY)
+    for (file,) in rows.filter(suspect).select("file").distinct().toLocalIterator():
+        literal_path = re.sub(r"[][*?{}\\]", r"\\\g<0>", unquote(file))
+        require_columns(rows.sparkSession.read.parquet(literal_path).columns, f"The box scores in {file}")
+
+
+def read_landed(spark: SparkSession, path: str, since: Column | None = None) -> DataFrame:
+    """Landed Parquet files, or those modified ``since`` a time. Raises ``ValueError`` if one lacks a needed column."""
 
+    def read(schema: StructType | str) -> DataFrame:
+        rows = spark.read.schema(schema).parquet(path)
+        return rows if since is None else rows.filter(F.col("_metadata.file_modification_time") >= since)
 
-def read_landed(spark: SparkSession, path: str) -> DataFrame:
-    """Landed Parquet files with the declared schema, which alone would turn a missing column into nulls."""
-    require_columns(spark.read.parquet(path).columns)
-    return spark.read.schema(RAW_GAME_LOGS.ddl).parquet(path)
+    require_whole_files(read(telltale_schema()).selectExpr("*", "_metadata.file_path AS file"))
+    return read(RAW_GAME_LOGS.ddl)
 
 
 def normalize(raw: DataFrame) -> DataFrame:
@@ -53,7 +87,7 @@ def normalize(raw: DataFrame) -> DataFrame:
 def screen(rows: DataFrame, players: DataFrame, teams: DataFrame, row_id: Sequence[str] = ("seq",)) -> DataFrame:
     """Extend the ``reason`` of typed rows to the box-score table's constraints; the first that applies counts."""
     flagged = flag_orphans(rows, players, "player_id", "_unknown_player", row_id)
-    flagged = flag_orphans(flagged, teams, "team_id", "_unknown_team", row_id)
+    flagged = flag_orphans(flagged, teams, "team_id", "_unknown_team", row_id, ids=rows)
     reason = (
         F.when(F.col("reason") != "bad_date", F.col("reason"))
         .when(any_null(GAME_LOGS.key), "null_key")

@@ -6,7 +6,7 @@ from hoopledger.ingest import answers, audits, box_scores, lists
 from hoopledger.operators.lookup import narrowed
 from hoopledger.schemas import API_RESPONSES, GAME_LOGS, PLAYERS, RAW_GAME_LOGS, RAW_PLAYERS, RAW_TEAMS, TEAMS
 from hoopledger.sources.files import read_table, read_tables
-from hoopledger.sources.service import RecordedService
+from hoopledger.sources.service import DEFAULT_POLICY, DEFAULT_SEASON, RecordedService
 
 
 def active_players(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,7 +46,8 @@ def rebuild_loss_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The players whose stored history a full rebuild would drop."""
     logs, raw_players, calls = read_tables(spark, data_dir, GAME_LOGS, RAW_PLAYERS, API_RESPONSES)
     players = lists.accepted_records(raw_players, PLAYERS)
-    fetched = answers.fetch_answers(lists.active_player_ids(players), RecordedService(calls))
+    active = lists.active_player_ids(players)
+    fetched = answers.accepted_answers(active, RecordedService(calls).call(active, DEFAULT_SEASON, DEFAULT_POLICY))
     return audits.rebuild_loss_audit(logs, players, fetched)
 
 

@@ -127,7 +127,14 @@ _CELLS_ARE_VALID = " AND ".join(
     if (kinds := {"string": ["VARCHAR"], "int": ["BIGINT", "UBIGINT"], "bigint": ["BIGINT", "UBIGINT"]}.get(f.type))
 )
 
-PARSED_ANSWERS = f"""
+JUDGED_ANSWERS = f"""
+SELECT player_id, CASE WHEN outcome = 'failed' THEN 'failed'
+                       WHEN NOT list_has_all(result_set ->> '$.headers[*]', {_MANDATORY_HEADERS}) THEN 'missing_columns'
+                  END AS reason
+FROM ({_FETCHED_ANSWERS})
+"""
+
+JUDGED_ENTRIES = f"""
 WITH answers AS (
     SELECT request_id, result_set ->> '$.headers[*]' AS headers, result_set -> '$.rowSet[*]' AS row_set
     FROM ({_FETCHED_ANSWERS})
@@ -136,13 +143,16 @@ WITH answers AS (
     FROM answers
     WHERE list_has_all(headers, {_MANDATORY_HEADERS})
 ), located AS (
-    SELECT request_id, row_no, {_CELLS} FROM entries WHERE len(cells) = len(headers)
+    SELECT request_id, row_no, len(cells) = len(headers) AS well_shaped, {_CELLS} FROM entries
 )
-SELECT request_id, row_no, {", ".join(GAME_LOGS.columns)}
+SELECT request_id, row_no, {", ".join(GAME_LOGS.columns)},
+       CASE WHEN well_shaped IS NOT TRUE THEN 'bad_shape' WHEN game_date IS NULL THEN 'bad_date'
+            WHEN ({_CELLS_ARE_VALID}) IS NOT TRUE THEN 'bad_cell' END AS fault
 FROM (SELECT *, {_CELL_VALUES} FROM located)
-WHERE game_date IS NOT NULL AND {_CELLS_ARE_VALID}
 """
 
+PARSED_ANSWERS = f"SELECT * EXCLUDE (fault) FROM ({JUDGED_ENTRIES}) WHERE fault IS NULL"
+
 KEY_VIOLATIONS = """
 WITH keys AS (
     SELECT 'raw_teams' AS table_name, id, NULL::VARCHAR AS detail, id IS NULL AS has_null FROM raw_teams

@@ -37,17 +37,21 @@ def orphans(child: DataFrame, parent: DataFrame, key: str) -> DataFrame:
     return used.join(parent.select(key).distinct(), key, "left_anti")
 
 
-def flag_orphans(child: DataFrame, parent: DataFrame, key: str, flag: str, spread_by: Sequence[str]) -> DataFrame:
+def flag_orphans(
+    child: DataFrame, parent: DataFrame, key: str, flag: str, spread_by: Sequence[str], ids: DataFrame | None = None
+) -> DataFrame:
     """Add the boolean ``flag``, true where a non-null ``key`` is not in ``parent``, whose keys are unique.
 
     If the parent is too large to broadcast, the distinct ids are checked first. The few unknown ones can
-    usually be broadcast instead, which spares the child's wide rows a shuffle.
+    usually be broadcast instead, which spares the child's wide rows a shuffle. ``ids`` may hold the child's keys
+    in a form that is cheaper to read.
     """
+    ids = child if ids is None else ids
     known = parent.select(key, F.lit(False).alias(flag))
     if fits_broadcast(known):
         verdicts, otherwise = known, F.isnotnull(key)
     else:
-        unknown = orphans(child, parent, key).select(key, F.lit(True).alias(flag))
+        unknown = orphans(ids, parent, key).select(key, F.lit(True).alias(flag))
         verdicts, otherwise = materialize(unknown), F.lit(False)
-    checked = lookup(child, verdicts, key, "left", spread_by=spread_by)
+    checked = lookup(child, verdicts, key, "left", spread_by=spread_by, skewed_like=ids)
     return checked.withColumn(flag, F.coalesce(flag, otherwise))

@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from hoopledger.functions.columns import any_null
 from hoopledger.operators.skew import broadcast_limit, fits_broadcast, pin, sample_slices
 
+MAX_LISTED_VALUES = 1000
+
 _SAMPLES_PER_LANE = 32
 
 
@@ -35,19 +37,30 @@ def lookup(
     return lanes.join(lanes.deal(facts, spread_by), dimension, how)
 
 
-def narrowed(df: DataFrame, keys: DataFrame) -> DataFrame:
-    """At least those rows of ``df`` that match a row of ``keys``, which should be cheap to count.
+def narrowed(df: DataFrame, keys: DataFrame, key_count: int | None = None) -> DataFrame:
+    """At least those rows of ``df`` that match a row of ``keys``, which are counted unless their number is given.
 
     Placed before a join with a small batch, this keeps a large table out of the shuffle. Only an eight-byte hash
     per key is broadcast; if even those exceed the limit, all of ``df`` is returned.
     """
-    if 8 * keys.count() > broadcast_limit(df.sparkSession):
+    if 8 * (keys.count() if key_count is None else key_count) > broadcast_limit(df.sparkSession):
         return df
     # Equal numbers only have equal hashes if their types are the same.
     wanted = keys.select(F.xxhash64(*(F.col(name).cast(df.schema[name].dataType) for name in keys.columns)))
     return df.join(F.broadcast(wanted.toDF("_wanted")), F.xxhash64(*keys.columns) == F.col("_wanted"), "left_semi")
 
 
+def among(rows: DataFrame, column: str) -> Column:
+    """A condition that holds at least for the integers in a column of ``rows``, and by which Parquet can skip pages.
+
+    It is always true if there are too many to list.
+    """
+    values = [value for (value,) in rows.select(column).dropna().distinct().take(MAX_LISTED_VALUES + 1)]
+    if len(values) > MAX_LISTED_VALUES:
+        return F.lit(True)
+    return F.expr(f"{column} IN ({', '.join(f'{value}L' for value in values)})") if values else F.lit(False)
+
+
 @dataclass(frozen=True)
 class Lanes:
     """Salting for a join, applied only to hot keys: their facts are dealt out to as many lanes as they need,

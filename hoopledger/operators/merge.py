@@ -5,39 +5,75 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# The ``first_turn`` of a key that was stored before any batch brought it. No row can be earlier.
+_BEFORE_ALL = -(2**63)
+
 
 def merge_changes(
-    stored: DataFrame, batch: DataFrame, key: Sequence[str], updatable: Sequence[str], order: Sequence[str]
+    stored: DataFrame,
+    batch: DataFrame,
+    key: Sequence[str],
+    updatable: Sequence[str],
+    order: Sequence[str],
+    watched: Sequence[str] = (),
+    turns: DataFrame | None = None,
 ) -> DataFrame:
-    """The row that each key of ``batch`` has after the batch is applied, row by row in ``order``, to ``stored``.
+    """What becomes of each key of ``batch`` when the batch is applied, row by row in ``order``, to ``stored``.
+
+    The ``updatable`` columns come from the key's last row, even where null. The others keep the stored value or, for
+    a new key, that of its first row. Only the key, ``updatable`` and ``watched`` columns of ``stored`` are read, so
+    where the result keeps any other stored value it shows null. Further columns are ``inserted``; ``previous``, a
+    struct of the stored values that were read; and ``changed``, false where the stored row stays as it was.
 
-    The ``updatable`` columns come from the key's last row, even where null. The others keep the stored value
-    or, for a new key, that of its first row. Three columns follow those of ``stored``: ``inserted``; ``previous``,
-    a struct of the replaced values; and ``changed``, false where the stored row stays as it was.
+    ``turns`` makes the outcome independent of how rows are cut into batches, if ``order`` is one bigint. It holds the
+    columns ``first_turn`` and ``last_turn`` that earlier calls returned, by key. A row from before the last turn
+    then corrects nothing, and one from before the first has the key ``restated``: it supplies the other columns.
 
     Repeats of a key collapse in a partial aggregate before the shuffle, however many there are.
     """
-    columns = stored.columns
-    kept = F.struct(*(name for name in columns if name not in key and name not in updatable))
-    updated = F.struct(*updatable)
+    kept = [name for name in stored.columns if name not in key and name not in updatable]
     turn = F.struct(*order) if len(order) > 1 else F.col(order[0])
-    incoming = batch.groupBy(*key).agg(F.min_by(kept, turn).alias("_first"), F.max_by(updated, turn).alias("_last"))
-    current = stored.select(*key, kept.alias("_stored"), updated.alias("previous"))
-    return (
-        incoming.join(current, list(key), "left")
-        .withColumn("_kept", F.coalesce("_stored", "_first"))
-        .selectExpr(
-            *(name if name in key else f"_last.{name}" if name in updatable else f"_kept.{name}" for name in columns),
-            "previous IS NULL AS inserted",
-            "previous",
-            "previous IS DISTINCT FROM _last AS changed",
-        )
+    incoming = batch.groupBy(*key).agg(
+        F.min_by(F.struct(*kept), turn).alias("_first"),
+        F.max_by(F.struct(*updatable), turn).alias("_last"),
+        F.min(turn).alias("first_turn"),
+        F.max(turn).alias("last_turn"),
     )
+    matched = incoming.join(stored.select(*key, F.struct(*updatable, *watched).alias("previous")), list(key), "left")
+    flags, tracked = {"inserted": "previous IS NULL", "restated": "false", "_superseded": "false"}, []
+    if turns is not None:
+        earlier = turns.groupBy(*key).agg(F.min("first_turn").alias("_since"), F.max("last_turn").alias("_until"))
+        matched = matched.join(earlier, list(key), "left")
+        flags["restated"] = "previous IS NOT NULL AND (first_turn < _since) IS TRUE"
+        flags["_superseded"] = "previous IS NOT NULL AND (last_turn <= _until) IS TRUE"
+        tracked = [f"if(inserted OR _since IS NOT NULL, first_turn, {_BEFORE_ALL}L) AS first_turn", "last_turn"]
 
+    def outcome(name: str) -> str:
+        if name in key:
+            return name
+        if name in updatable:
+            return f"if(_superseded, previous.{name}, _last.{name}) AS {name}"
+        return f"if(inserted OR restated, _first.{name}, {f'previous.{name}' if name in watched else 'NULL'}) AS {name}"
 
-def upsert(
-    stored: DataFrame, batch: DataFrame, key: Sequence[str], updatable: Sequence[str], order: Sequence[str]
-) -> DataFrame:
-    """The whole table after ``batch`` is applied by the rules of ``merge_changes``."""
-    merged = merge_changes(stored, batch, key, updatable, order).select(*stored.columns)
-    return merged.unionByName(stored.join(batch.select(*key).distinct(), list(key), "left_anti"))
+    differs = " OR ".join(f"previous.{name} IS DISTINCT FROM _last.{name}" for name in updatable)
+    return matched.selectExpr("*", *(f"{rule} AS {name}" for name, rule in flags.items())).selectExpr(
+        *map(outcome, stored.columns),
+        "inserted",
+        "restated",
+        "previous",
+        f"inserted OR restated OR NOT _superseded AND ({differs}) AS changed",
+        *tracked,
+    )
+
+
+def revised(stored: DataFrame, revisions: DataFrame, key: Sequence[str], how: str) -> DataFrame:
+    """All rows of ``stored`` (``left``) or only the revised ones (``inner``), after ``revisions``.
+
+    Those have one row per key and otherwise structs. Unless a struct is null, its fields overwrite the columns of
+    their names, in the order of the structs.
+    """
+    values = {name: name for name in stored.columns}
+    for part in revisions.drop(*key).schema:
+        for name in part.dataType.names:
+            values[name] = f"if({part.name} IS NULL, {values[name]}, {part.name}.{name})"
+    return stored.join(revisions, list(key), how).selectExpr(*(f"{value} AS {name}" for name, value in values.items()))

@@ -28,13 +28,13 @@ def slice_rows(spark: SparkSession, total_rows: int) -> float:
     return max(smallest, total_rows / (_SLICES_PER_PARTITION * partitions))
 
 
-def sample_slices(df: DataFrame, per_slice: int) -> DataFrame | None:
+def sample_slices(df: DataFrame, per_slice: int, rows: int | None = None) -> DataFrame | None:
     """A sample in which ``per_slice`` rows stand for one slice, or None if no key can be too large.
 
     The sample's size follows the number of shuffle partitions, not the data. It only steers how work is
-    divided and never reaches a result.
+    divided and never reaches a result. ``df`` is counted unless its rough number of ``rows`` is given.
     """
-    total = df.count()
+    total = df.count() if rows is None else rows
     size = slice_rows(df.sparkSession, total)
     return df.sample(min(1.0, per_slice / size), seed=0) if total >= 2 * size else None
 

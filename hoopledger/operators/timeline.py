@@ -31,18 +31,24 @@ class Timeline:
 
     @classmethod
     def of(
-        cls, df: DataFrame, key: Sequence[str], order: Sequence[Column | str], before: int = 0, after: int = 0
+        cls,
+        df: DataFrame,
+        key: Sequence[str],
+        order: Sequence[Column | str],
+        before: int = 0,
+        after: int = 0,
+        rows: int | None = None,
     ) -> Timeline:
         """Prepare ``df`` for windows that reach, in all, up to ``before`` rows back and ``after`` rows ahead.
 
-        The ``order`` columns sort ascending and must not tie within a key. ``df`` is counted and sampled here,
-        so it must give the same rows each time and should be cheap to read.
+        The ``order`` columns sort ascending and must not tie within a key. ``df`` is sampled here, and counted unless
+        its rough number of ``rows`` is given, so it must give the same rows each time and should be cheap to read.
         """
         # Spark sorts again for every window that is ordered by an expression, so expressions become columns first.
         names = [column if isinstance(column, str) else f"_order{i}" for i, column in enumerate(order)]
         df = df.withColumns({name: column for name, column in zip(names, order) if isinstance(column, Column)})
         position = F.struct(*names)
-        cuts = _choose_cuts(df.select(*key, position.alias("position")), key, before, after)
+        cuts = _choose_cuts(df.select(*key, position.alias("position")), key, before, after, rows)
         if cuts is None:
             return cls(df, key, names)
         cut_keys, cut_counts = zip(*cuts.select(key[0], F.size("_cuts")).collect())
@@ -124,14 +130,16 @@ class Timeline:
         return per_slice.select(*self._key, "_slice", F.struct(*carried).alias("_carried")).filter("_slice > 0")
 
 
-def _choose_cuts(positions: DataFrame, key: Sequence[str], before: int, after: int) -> DataFrame | None:
+def _choose_cuts(
+    positions: DataFrame, key: Sequence[str], before: int, after: int, rows: int | None
+) -> DataFrame | None:
     """For each oversized key, the sorted array ``_cuts`` of the places where a new slice starts.
 
     A cut is three sampled positions: the slice's ``start``, the one ``before`` samples earlier and the one
     ``after`` samples later. Sampled rows are real rows, so those two ranges hold at least as many as a frame needs.
     """
     per_slice = max(_MIN_SAMPLES_PER_SLICE, 8 * (before + after))
-    sample = sample_slices(positions, per_slice)
+    sample = sample_slices(positions, per_slice, rows)
     if sample is None:
         return None
     rank = F.row_number().over(Window.partitionBy(*key).orderBy("position")) - 1

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
 
@@ -10,9 +10,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hoopledger.analytics import reports
+from hoopledger.operators.lookup import among
 from hoopledger.plans.steps import Counts
 from hoopledger.schemas import GAME_LOGS, OUTLIERS, PLAYERS, ROLLING_STATS, SEASON_SUMMARY, TEAMS, Table
 from hoopledger.session import concurrently
+from hoopledger.sources.files import report_frame
 from hoopledger.sources.store import Snapshot, Store
 
 Reader = Callable[[Table], DataFrame]
@@ -88,6 +90,24 @@ def player_overview(read: Reader) -> DataFrame:
     return read(SEASON_SUMMARY).join(form, "player_id", "left")
 
 
+def stored_trends(
+    store: Store, ids: DataFrame | Sequence[int | None] = (), names: DataFrame | Sequence[str | None] = ()
+) -> DataFrame:
+    """The trends of the players chosen by id or by name, from the stored rolling means and player list alone.
+
+    Choices are lists or one-column DataFrames. For a few of them, only their part of the rolling table is read.
+    """
+    state = store.snapshot()
+    ids, names = (
+        (given if isinstance(given, DataFrame) else report_frame(store.spark, zip(given), f"c {kind}")).toDF(column)
+        for given, (column, kind) in zip((ids, names), _PLAYER.items())
+    )
+    players = state.read(PLAYERS)
+    possible = ids.union(players.join(names, "full_name", "left_semi").select("player_id"))
+    rolling = state.read(ROLLING_STATS).filter(among(possible, "player_id"))
+    return reports.chosen_trends(rolling, players, ids.unionByName(names, allowMissingColumns=True))
+
+
 def publish_reports(read: Reader, site: Store) -> Counts:
     """Replace all reports in ``site`` at once, each in a folder of its own.
 

@@ -9,10 +9,11 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hoopledger.analytics import metrics
-from hoopledger.ingest import box_scores
+from hoopledger.analytics import metrics, reports
+from hoopledger.ingest import audits, box_scores
 from hoopledger.ingest.answers import FETCHED_ANSWERS
-from hoopledger.plans import dashboard, steps
+from hoopledger.operators.lookup import lookup, narrowed
+from hoopledger.plans import dashboard, quarantine, steps, stepwise
 from hoopledger.plans.refresh import STEPS, Rebuild
 from hoopledger.plans.steps import seeded_store
 from hoopledger.schemas import (
@@ -38,8 +39,7 @@ from hoopledger.sources.store import Store, scratch_store
 
 def daily_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild all six tables from the source's lists and recorded calls; returns the run's row counts."""
-    raw_teams, raw_players, calls = read_tables(spark, data_dir, RAW_TEAMS, RAW_PLAYERS, API_RESPONSES)
-    run = Rebuild.from_service(scratch_store(spark), raw_teams, raw_players, RecordedService(calls)).run()
+    run = _rebuild_from_service(spark, data_dir).run()
     items = [table.name for table in STORED_TABLES]
     items += ["rows_applied", "rows_backfilled", "players_failed", "hot", "cold"]
     return report_frame(spark, ((item, run.counts[item]) for item in items), "item string, row_count bigint")
@@ -60,6 +60,80 @@ def daily_refresh_strict(spark: SparkSession, data_dir: str) -> DataFrame:
     return report_frame(spark, rows, "step_no int, step string, status string, bad_rows bigint")
 
 
+def stepwise_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the daily steps one by one on a filled store; returns each player's fetch, numbers of games and form."""
+    store = seeded_store(spark, data_dir, TEAMS, PLAYERS, GAME_LOGS)
+    stepwise.compute_metrics(store)
+    stepwise.detect_outliers(store)
+    before = store.read(GAME_LOGS).selectExpr("player_id", "1 AS rows_before", "0 AS rows_after")
+
+    stepwise.reload_lists(store, *read_tables(spark, data_dir, RAW_TEAMS, RAW_PLAYERS))
+    stepwise.load_game_logs(store, _recorded(spark, data_dir))
+    stepwise.compute_metrics(store)
+    stepwise.detect_outliers(store)
+
+    state = store.snapshot()
+    sizes = before.union(state.read(GAME_LOGS).selectExpr("player_id", "0", "1")).groupBy("player_id")
+    return (
+        sizes.sum("rows_before", "rows_after")
+        .toDF(*before.columns)
+        .join(state.read(FETCHED_ANSWERS), "player_id", "left")
+        .selectExpr("player_id", "coalesce(outcome, 'not_asked') AS outcome", "rows_before", "rows_after")
+        .join(dashboard.player_overview(state.read).drop("pts_std", "pts_consistency", "min_avg"), "player_id")
+    )
+
+
+def quarantine_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the daily rebuild; returns how many records each stage examined and refused, by reason."""
+    rebuild = _rebuild_from_service(spark, data_dir)
+    rebuild.run()
+    return quarantine.summary(rebuild.store.snapshot())
+
+
+def replay_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load landed rows under the source's lists, add the players and teams that those lack, and replay the quarantine.
+
+    Returns each row first quarantined, with its old and new reason and the game as it is finally stored.
+    """
+    store, key = seeded_store(spark, data_dir, GAME_LOGS), list(GAME_LOGS.key)
+    stepwise.reload_lists(store, *read_tables(spark, data_dir, RAW_TEAMS, RAW_PLAYERS))
+    with store.transaction() as tx:
+        steps.upsert_landed(tx, _landed(spark, data_dir))
+    first = store.read(box_scores.REJECTED_GAME_LOGS).selectExpr("seq", *key, "reason AS old_reason")
+
+    with store.transaction() as tx:
+        for table in (TEAMS, PLAYERS):
+            steps.extend_list(tx, table, read_table(spark, data_dir, table))
+    stepwise.replay_quarantine(store)
+
+    still = store.read(box_scores.REJECTED_GAME_LOGS).selectExpr("seq", "reason AS new_reason")
+    games = box_scores.without_nan_minutes(narrowed(store.read(GAME_LOGS), first.select(key)))
+    rows = lookup(first.join(still, "seq", "left"), games, key, "left", spread_by=["seq"], skewed_like=first)
+    return rows.select(*first.columns, "new_reason", *games.drop(*key).columns)
+
+
+def reconcile_game_logs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where the box scores kept current from landed files disagree with the service's whole-season answers."""
+    kept, fetched = (seeded_store(spark, data_dir, TEAMS, PLAYERS, *start) for start in ([GAME_LOGS], []))
+    concurrently(
+        spark,
+        lambda: stepwise.load_landed(kept, _landed(spark, data_dir)),
+        lambda: stepwise.load_game_logs(fetched, _recorded(spark, data_dir)),
+    )
+    return audits.reconciliation(kept.read(GAME_LOGS), fetched.read(GAME_LOGS))
+
+
+def stored_player_trends(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every listed player's stored trend, chosen by name where the name opens that player and otherwise by id."""
+    store = seeded_store(spark, data_dir, PLAYERS)
+    with store.transaction() as tx:
+        steps.store_rolling_stats(tx, read_table(spark, data_dir, GAME_LOGS))
+    rolling, players = store.read(ROLLING_STATS), store.read(PLAYERS)
+    named = materialize(reports.resolve_players(rolling, players))
+    hidden = materialize(reports.player_list(rolling, players).join(named, "player_id", "left_anti"))
+    return dashboard.stored_trends(store, hidden.select("player_id"), named.select("full_name"))
+
+
 def init_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Create the missing tables beside the three that exist, twice over; returns every stored column."""
     store = seeded_store(spark, data_dir, TEAMS, PLAYERS, GAME_LOGS)
@@ -102,7 +176,7 @@ def reload_reference_data(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fetch_game_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Request every active player's season from the recorded calls; returns each player's outcome."""
-    return _store_with_answers(spark, data_dir).read(FETCHED_ANSWERS).drop("headers", "body")
+    return _store_with_answers(spark, data_dir).read(FETCHED_ANSWERS).drop("headers", "entries", "body")
 
 
 def parse_api_responses(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -116,9 +190,7 @@ def parse_api_responses(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_game_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fetch every active player's season into the stored box scores and fill in team ids; returns the table."""
     store = seeded_store(spark, data_dir, TEAMS, PLAYERS, GAME_LOGS)
-    with store.transaction() as tx:
-        steps.fetch(tx, tx.read(PLAYERS), RecordedService(read_table(spark, data_dir, API_RESPONSES)))
-        steps.load_answers(tx)
+    stepwise.load_game_logs(store, _recorded(spark, data_dir))
     return box_scores.without_nan_minutes(store.read(GAME_LOGS))
 
 
@@ -193,6 +265,15 @@ def _landed(spark: SparkSession, data_dir: str) -> DataFrame:
     return box_scores.read_landed(spark, table_path(data_dir, RAW_GAME_LOGS))
 
 
+def _recorded(spark: SparkSession, data_dir: str) -> RecordedService:
+    return RecordedService(read_table(spark, data_dir, API_RESPONSES))
+
+
+def _rebuild_from_service(spark: SparkSession, data_dir: str) -> Rebuild:
+    raw_lists = read_tables(spark, data_dir, RAW_TEAMS, RAW_PLAYERS)
+    return Rebuild.from_service(scratch_store(spark), *raw_lists, _recorded(spark, data_dir))
+
+
 def _rebuild_from_landed(spark: SparkSession, data_dir: str) -> Rebuild:
     raw_lists = read_tables(spark, data_dir, RAW_TEAMS, RAW_PLAYERS)
     return Rebuild.from_landed(scratch_store(spark), *raw_lists, _landed(spark, data_dir))

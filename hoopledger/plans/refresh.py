@@ -27,6 +27,7 @@ from hoopledger.plans.steps import Counts
 from hoopledger.schemas import GAME_LOGS, OUTLIERS, PLAYERS, ROLLING_STATS, SEASON_SUMMARY, TEAMS, Table
 from hoopledger.session import concurrently
 from hoopledger.sources.files import Folder, report_frame
+from hoopledger.sources.scratch import materialize
 from hoopledger.sources.service import DEFAULT_POLICY, DEFAULT_SEASON, FetchPolicy, Service
 from hoopledger.sources.store import Store, Transaction
 
@@ -90,8 +91,8 @@ class Task:
 
 
 _DERIVING = (
-    Task(COMPUTE_METRICS, ROLLING_STATS, lambda tx: steps.store_rolling_stats(tx, tx.read(GAME_LOGS))),
-    Task(COMPUTE_METRICS, SEASON_SUMMARY, lambda tx: steps.store_season_summary(tx, tx.read(GAME_LOGS))),
+    Task(COMPUTE_METRICS, ROLLING_STATS, steps.store_rolling_stats),
+    Task(COMPUTE_METRICS, SEASON_SUMMARY, steps.store_season_summary),
     Task(DETECT_OUTLIERS, OUTLIERS, steps.detect_outliers),
 )
 
@@ -130,7 +131,7 @@ class Rebuild:
         def load_games(tx: Transaction) -> Counts:
             active = lists.active_player_ids(tx.read(PLAYERS))
             wanted = lookup(raw_logs, active, "player_id", "left_semi", spread_by=["seq"])
-            return steps.load_landed(tx, wanted, source=raw_logs) | _count_games(tx)
+            return steps.load_landed(tx, materialize(wanted)) | _count_games(tx)
 
         return cls(store, raw_teams, raw_players, (Task(LOAD_GAMES, GAME_LOGS, load_games),))
 
@@ -184,7 +185,6 @@ class Rebuild:
                 return
 
     def _load_lists(self, tx: Transaction) -> Counts:
-        steps.create_tables(tx)
         return steps.load_lists(tx, self.raw_teams, self.raw_players)
 
     def _publish(self, run: Run) -> None:
@@ -192,6 +192,7 @@ class Rebuild:
         with self.store.transaction() as tx:
             published = tx.marks.setdefault("published_runs", [])
             if run.run_id not in published:
+                tx.drop(steps.APPLIED_SEQS)
                 tx.adopt(self.store.draft(run.run_id))
                 published.append(run.run_id)
         run.outcome = "succeeded"
@@ -220,7 +221,8 @@ def run_history(store: Store) -> DataFrame:
 
 
 def _count_games(tx: Transaction) -> Counts:
-    return {GAME_LOGS.name: tx.read(GAME_LOGS).count()}
+    """Exact, since a rebuild writes each game once."""
+    return {GAME_LOGS.name: tx.rows_written(GAME_LOGS)}
 
 
 def _run_log(store: Store) -> Folder:

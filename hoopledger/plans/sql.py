@@ -2,6 +2,8 @@
 
 from hoopledger.analytics import sql as analytics
 from hoopledger.ingest import sql as ingest
+from hoopledger.plans.quarantine import REASONS
+from hoopledger.schemas import CORRECTABLE, GAME_LOGS
 
 _NO_GAME_LOGS = f"SELECT * FROM ({ingest.NORMALIZED_GAME_LOGS}) LIMIT 0"
 _NEW_LISTS = f"teams AS ({ingest.ACCEPTED_TEAMS}), players AS ({ingest.ACCEPTED_PLAYERS})"
@@ -126,3 +128,79 @@ SELECT false, 'game_logs', count(*), count(*),
                         OR team_id IS NOT NULL AND team_id NOT IN (SELECT team_id FROM new_teams))
 FROM game_logs
 """
+
+
+def _where(tables: str, query: str) -> str:
+    """``query`` with some tables standing for other rows."""
+    return f"WITH {tables} SELECT * FROM ({query})"
+
+
+STEPWISE_PLAYERS = f"""
+WITH {_NEW_LISTS}, loaded AS ({LOADED_GAME_LOGS})
+SELECT player_id, coalesce(outcome, 'not_asked') AS outcome, coalesce(rows_before, 0) AS rows_before, rows_after,
+       games_played, pts_avg, reb_avg, ast_avg, pts_recent5, pts_zscore, status
+FROM (SELECT player_id, count(*) AS rows_after FROM loaded GROUP BY 1)
+JOIN ({analytics.over("FROM loaded", PLAYER_OVERVIEW)}) USING (player_id)
+LEFT JOIN (SELECT player_id, count(*) AS rows_before FROM game_logs GROUP BY 1) USING (player_id)
+LEFT JOIN ({ingest.FETCH_OUTCOMES}) USING (player_id)
+"""
+
+REFUSALS_BY_STAGE = f"""
+WITH {_NEW_LISTS}, entries AS ({ingest.JUDGED_ENTRIES}), records(stage, reason) AS (
+    SELECT 'teams', CASE WHEN id IS NULL THEN 'null_key' WHEN count(*) OVER (PARTITION BY id) > 1 THEN 'conflict'
+                         WHEN id NOT IN (SELECT team_id FROM teams) THEN 'too_long' END
+    FROM (SELECT DISTINCT id, abbreviation, nickname, city, full_name FROM raw_teams)
+    UNION ALL
+    SELECT 'players', CASE WHEN id IS NULL THEN 'null_key' WHEN count(*) OVER (PARTITION BY id) > 1 THEN 'conflict'
+                           WHEN id NOT IN (SELECT player_id FROM players) THEN 'too_long' END
+    FROM (SELECT DISTINCT id, full_name, is_active FROM raw_players)
+    UNION ALL SELECT 'answers', reason FROM ({ingest.JUDGED_ANSWERS})
+    UNION ALL SELECT 'entries', fault FROM entries
+    UNION ALL SELECT 'game_logs', reason FROM ({ingest.screened("FROM entries WHERE fault IS NULL")})
+), listed(stage, reason) AS (
+    VALUES {", ".join(f"('{stage}', '{reason}')" for stage, reasons in REASONS.items() for reason in reasons)}
+)
+SELECT l.stage, l.reason, count(*) FILTER (r.reason = l.reason) AS refused, count(r.stage) AS examined
+FROM listed l LEFT JOIN records r ON r.stage = l.stage
+GROUP BY l.stage, l.reason
+"""
+
+UPSERTED_AND_BACKFILLED = f"SELECT * EXCLUDE (outcome, backfilled) FROM ({ingest.with_team_ids(UPSERTED_GAME_LOGS)})"
+
+_MENDED_LISTS = "teams AS (FROM mended_teams), players AS (FROM mended_players)"
+
+REPLAYED_QUARANTINE = f"""
+WITH new_teams AS ({ingest.ACCEPTED_TEAMS}), new_players AS ({ingest.ACCEPTED_PLAYERS}),
+     mended_teams AS (FROM new_teams UNION ALL FROM teams ANTI JOIN new_teams USING (team_id)),
+     mended_players AS (FROM new_players UNION ALL FROM players ANTI JOIN new_players USING (player_id))
+SELECT seq, o.game_id, o.player_id, o.reason AS old_reason, n.reason AS new_reason, g.* EXCLUDE (game_id, player_id)
+FROM ({_where(_NEW_LISTS, ingest.REJECTED_GAME_LOGS)}) o
+LEFT JOIN ({_where(_MENDED_LISTS, ingest.REJECTED_GAME_LOGS)}) n USING (seq)
+LEFT JOIN ({_where(_MENDED_LISTS, UPSERTED_AND_BACKFILLED)}) g ON g.game_id = o.game_id AND g.player_id = o.player_id
+"""
+
+_DIFFERING = ", ".join(f"if(o.{name} IS DISTINCT FROM t.{name}, '{name}', NULL)" for name in GAME_LOGS.columns[2:])
+
+GAME_LOG_DISAGREEMENTS = f"""
+WITH ours AS ({UPSERTED_AND_BACKFILLED}),
+     theirs AS ({analytics.over("FROM game_logs LIMIT 0", LOADED_GAME_LOGS)}),
+     compared AS (
+         SELECT game_id, player_id, concat_ws(',', {_DIFFERING}) AS names,
+                CASE WHEN o.game_id IS NULL THEN 'missing' WHEN t.game_id IS NULL THEN 'surplus'
+                     WHEN names != '' THEN 'differs' END AS finding
+         FROM ours o FULL JOIN theirs t USING (game_id, player_id)
+     )
+SELECT game_id, player_id, finding, if(finding = 'differs', names, NULL) AS differing_columns,
+       finding = 'missing' OR finding = 'differs' AND list_has_all({list(CORRECTABLE)}, string_split(names, ','))
+           AS merge_repairs
+FROM compared SEMI JOIN theirs USING (player_id)
+WHERE finding IS NOT NULL
+"""
+
+CHOSEN_PLAYER_TRENDS = f"""
+SELECT player_id, p.full_name, if(r.namesakes IS NULL, 'id', 'name') AS chosen_by,
+       game_id, game_date, points, pts_roll5, pts_roll10
+FROM ({analytics.ROLLING_STATS}) JOIN players p USING (player_id)
+LEFT JOIN ({analytics.RESOLVED_PLAYERS}) r USING (player_id)
+ORDER BY player_id, game_date NULLS LAST, game_id
+"""

@@ -8,10 +8,11 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 from functools import partial
 from itertools import chain
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hoopledger.analytics import metrics
@@ -19,7 +20,7 @@ from hoopledger.ingest import answers, box_scores, lists
 from hoopledger.ingest.answers import FETCHED_ANSWERS, REJECTED_ANSWERS, REJECTED_ENTRIES
 from hoopledger.ingest.box_scores import REJECTED_GAME_LOGS
 from hoopledger.operators.constraints import flag_orphans
-from hoopledger.operators.lookup import narrowed
+from hoopledger.operators.lookup import MAX_LISTED_VALUES, among, narrowed
 from hoopledger.operators.merge import merge_changes
 from hoopledger.schemas import (
     CORRECTABLE,
@@ -34,15 +35,50 @@ from hoopledger.schemas import (
 )
 from hoopledger.session import concurrently
 from hoopledger.sources.files import read_table, report_frame
-from hoopledger.sources.scratch import materialize, observed
+from hoopledger.sources.scratch import materialize, materialize_measured
 from hoopledger.sources.service import DEFAULT_POLICY, DEFAULT_SEASON, FetchPolicy, Service
-from hoopledger.sources.store import Snapshot, Store, Transaction, scratch_store
+from hoopledger.sources.store import Snapshot, Store, Transaction, clustered, scratch_store
 
 log = logging.getLogger(__name__)
 
 Counts = dict[str, int]
 
-_ENTRY_ORDER = ("request_id", "row_no")
+# Which landed rows have shaped each stored game, so that they count in ``seq`` order however late they are loaded.
+APPLIED_SEQS = Table(
+    "applied_seqs",
+    {**GAME_LOGS.pick(*GAME_LOGS.key), "first_turn": "bigint", "last_turn": "bigint"},
+    clustered_by=GAME_LOGS.clustered_by,
+)
+
+_LANDED_ORDER, _ENTRY_ORDER = ("seq",), ("request_id", "row_no")
+
+
+@dataclass(frozen=True)
+class Batch:
+    """Box scores that have been screened and written down, so that nothing after that screens them again.
+
+    ``players`` is a condition that holds at least for their players, by which stored tables can be pruned.
+    """
+
+    rows: DataFrame
+    order: Sequence[str]
+    counts: Counts
+    players: Column
+
+    def nearby(self, table: DataFrame) -> DataFrame:
+        """At least those rows of a table that have one of the batch's games; all of them only for a large batch."""
+        keys = box_scores.accepted(self.rows).select(*GAME_LOGS.key)
+        return narrowed(table.filter(self.players), keys, self.counts["rows_applied"])
+
+
+@dataclass(frozen=True)
+class Merge:
+    """The written-down ``merge_changes`` of a batch, and how many stored rows it revises and team ids it fills."""
+
+    batch: Batch
+    rows: DataFrame
+    revised: int
+    backfilled: int
 
 
 def create_tables(tx: Transaction) -> None:
@@ -65,7 +101,10 @@ def describe_tables(state: Snapshot, tables: Sequence[Table] = STORED_TABLES) ->
 
 def import_tables(tx: Transaction, data_dir: str, tables: Sequence[Table] = (TEAMS, PLAYERS, GAME_LOGS)) -> Counts:
     """Copy tables from a data folder into the store as they are."""
-    return _together(tx, *(partial(_replace, tx, table, read_table(tx.spark, data_dir, table)) for table in tables))
+    if GAME_LOGS in tables:
+        tx.drop(APPLIED_SEQS)
+    copies = ((table, clustered(read_table(tx.spark, data_dir, table), table)) for table in tables)
+    return _together(tx, *(partial(_replace, tx, table, rows) for table, rows in copies))
 
 
 def seeded_store(spark: SparkSession, data_dir: str, *tables: Table) -> Store:
@@ -89,9 +128,15 @@ def load_lists(tx: Transaction, raw_teams: DataFrame, raw_players: DataFrame, ca
     """Replace both lists. With ``cascade``, also empty the box scores that referred to the old ones."""
     if cascade:
         tx.truncate(GAME_LOGS)
+        tx.drop(APPLIED_SEQS)
     return _together(tx, lambda: load_list(tx, TEAMS, raw_teams), lambda: load_list(tx, PLAYERS, raw_players))
 
 
+def extend_list(tx: Transaction, table: Table, rows: DataFrame) -> Counts:
+    """Add those rows of another copy of ``TEAMS`` or ``PLAYERS`` whose ids the stored list lacks."""
+    return {table.name: tx.append(table, rows.join(tx.read(table), list(table.key), "left_anti"))["rows"]}
+
+
 def count_orphaned_logs(state: Snapshot) -> int:
     """How many stored box scores refer to a player or team that the stored lists lack."""
     ids = ["player_id", "team_id"]
@@ -109,13 +154,16 @@ def fetch(
     policy: FetchPolicy = DEFAULT_POLICY,
 ) -> Counts:
     """Call the service for every active player and land the answers, which all later work reads instead."""
-    fetched = answers.fetch_answers(lists.active_player_ids(players), service, season, policy)
+    previous_fetch = tx.version(FETCHED_ANSWERS)[:16] if tx.has(FETCHED_ANSWERS) else "none"
+    journal = tx.store.path(f"calls/{season}-after-{previous_fetch}")
+    wanted = lists.active_player_ids(players)
+    fetched = answers.accepted_answers(wanted, service.call(wanted, season, policy, journal), policy)
     landed = tx.replace(FETCHED_ANSWERS, fetched, failed=F.count_if(F.col("outcome") == "failed"))
     return {"players_failed": landed["failed"]}
 
 
 def parse_answers(tx: Transaction) -> DataFrame:
-    """Parse the landed answers once, quarantining those that lack a header; returns all their other entries."""
+    """Type the landed answers, quarantining those that lack a header; returns all their other entries."""
     landed = tx.read(FETCHED_ANSWERS).filter("outcome != 'failed'")
     entries, _ = concurrently(
         tx.spark,
@@ -125,19 +173,15 @@ def parse_answers(tx: Transaction) -> DataFrame:
     return entries
 
 
-def quarantine_entries(tx: Transaction, entries: DataFrame) -> Counts:
-    """Replace the quarantined entries with those that have a ``reason``; counts both them and the others."""
-    counted, seen = observed(entries)
+def quarantine_entries(tx: Transaction, entries: DataFrame) -> None:
+    """Replace the quarantined entries with those that have a ``reason``."""
     entry = F.coalesce("entry", F.to_json(F.struct(*GAME_LOGS.columns)))
-    refused = tx.replace(REJECTED_ENTRIES, counted.filter("reason IS NOT NULL").withColumn("entry", entry))["rows"]
-    return {"rows_applied": seen.get["rows"] - refused, "rows_rejected": refused}
+    tx.replace(REJECTED_ENTRIES, entries.filter("reason IS NOT NULL").withColumn("entry", entry))
 
 
-def quarantine_landed(tx: Transaction, screened: DataFrame) -> Counts:
+def quarantine_landed(tx: Transaction, screened: DataFrame) -> None:
     """Likewise for landed rows, which are kept by ``seq`` so that loading a row again quarantines it only once."""
-    counted, seen = observed(screened.select("landed", "reason"))
-    refused = tx.upsert(REJECTED_GAME_LOGS, box_scores.rejected(counted))["rows"]
-    return {"rows_applied": seen.get["rows"] - refused, "rows_rejected": refused}
+    tx.upsert(REJECTED_GAME_LOGS, box_scores.rejected(screened).dropDuplicates(["seq"]))
 
 
 def screen_landed(state: Snapshot, raw: DataFrame) -> DataFrame:
@@ -145,67 +189,88 @@ def screen_landed(state: Snapshot, raw: DataFrame) -> DataFrame:
     return box_scores.screen(box_scores.normalize(raw), state.read(PLAYERS), state.read(TEAMS))
 
 
-def merged_box_scores(
-    state: Snapshot, screened: DataFrame, source: DataFrame, order: Sequence[str] = ("seq",)
-) -> DataFrame:
-    """``merge_changes`` of the accepted rows against ``game_logs``.
-
-    ``source`` holds the rows before screening. Being a plain scan, it has a known size and is cheap to sample.
-    """
-    stored = box_scores.without_nan_minutes(narrowed(state.read(GAME_LOGS), source.select(*GAME_LOGS.key)))
-    return merge_changes(stored, box_scores.accepted(screened), GAME_LOGS.key, CORRECTABLE, order)
-
-
-def changed_box_scores(
-    state: Snapshot, screened: DataFrame, source: DataFrame, order: Sequence[str] = ("seq",)
-) -> DataFrame:
-    """Those of ``merged_box_scores`` that alter the table, with team ids filled in.
-
-    Most rows of a season that is sent again change nothing, and go no further than this.
-    """
-    changed = merged_box_scores(state, screened, source, order).filter("changed")
-    return box_scores.fill_team_ids(changed, state.read(TEAMS), sampled=source)
-
-
-def write_changes(tx: Transaction, changes: DataFrame) -> Counts:
-    """Write the result of ``changed_box_scores`` to ``game_logs``."""
-    written = tx.upsert(GAME_LOGS, changes, new="inserted", backfilled=F.count_if("backfilled"))
-    return {"rows_backfilled": written["backfilled"]}
-
+def landed_batch(state: Snapshot, raw: DataFrame) -> Batch:
+    """``screen_landed``, evaluated once. Only rejected rows keep the form in which they landed."""
+    screened = screen_landed(state, raw).withColumn("landed", F.when(F.isnotnull("reason"), F.col("landed")))
+    return _batch(screened, _LANDED_ORDER)
+
+
+def match(state: Snapshot, batch: Batch, fill_team_ids: bool = True) -> Merge:
+    """Work out what a batch does to ``game_logs``, reading only nine of its twenty columns."""
+    stored = box_scores.without_nan_minutes(batch.nearby(state.read_or_empty(GAME_LOGS)))
+    turns = batch.nearby(state.read_or_empty(APPLIED_SEQS)) if batch.order == _LANDED_ORDER else None
+    accepted = box_scores.accepted(batch.rows)
+    rows = merge_changes(stored, accepted, GAME_LOGS.key, CORRECTABLE, batch.order, ("team_id", "game_date"), turns)
+    if fill_team_ids:
+        rows = box_scores.fill_team_ids(rows, state.read(TEAMS), sampled=accepted)
+    else:
+        rows = rows.withColumn("backfilled", F.lit(False))
+    rows, found = materialize_measured(
+        rows, revised=F.expr("count_if(changed AND NOT inserted)"), backfilled=F.count_if("backfilled")
+    )
+    return Merge(batch, rows, found["revised"], found["backfilled"])
 
-def load_landed(tx: Transaction, raw: DataFrame, source: DataFrame | None = None) -> Counts:
-    """Merge landed rows into ``game_logs``, filling in their team ids and quarantining those that cannot be stored.
 
-    If ``raw`` was selected from a larger scan, pass that as ``source``.
-    """
-    screened = screen_landed(tx, raw)
-    return _together(
-        tx,
-        lambda: write_changes(tx, changed_box_scores(tx, screened, raw if source is None else source)),
-        lambda: quarantine_landed(tx, screened),
+def write_merge(tx: Transaction, merge: Merge, backfill_stored: bool = False) -> Counts:
+    """Apply a merge to ``game_logs``. With ``backfill_stored``, the same write fills in older rows' team ids too."""
+    key, changed = list(GAME_LOGS.key), merge.rows.filter("changed")
+    others = (name for name in GAME_LOGS.columns if name not in (*key, *CORRECTABLE))
+    revisions = changed.filter("NOT inserted").select(
+        *key, F.struct(*CORRECTABLE).alias("correction"), F.when(F.col("restated"), F.struct(*others)).alias("origin")
+    )
+    within, older = merge.batch.players, 0
+    if backfill_stored and tx.has(GAME_LOGS) and not tx.is_empty(GAME_LOGS):
+        filled = box_scores.backfilled_rows(tx.read(GAME_LOGS), tx.read(TEAMS))
+        filled, found = materialize_measured(filled.select(*key, F.struct("team_id").alias("backfill")))
+        revisions, within, older = filled.join(revisions, key, "full"), F.lit(True), found["rows"]
+
+    writes = [partial(tx.merge, GAME_LOGS, changed.filter("inserted"), revisions, merge.revised + older, within)]
+    if merge.batch.order == _LANDED_ORDER:
+        writes.append(partial(tx.append, APPLIED_SEQS, merge.rows))
+    concurrently(tx.spark, *writes)
+    return merge.batch.counts | {"rows_backfilled": merge.backfilled + older}
+
+
+def load_landed(tx: Transaction, raw: DataFrame) -> Counts:
+    """Merge landed rows into ``game_logs``, fill in missing team ids, and quarantine rows that cannot be stored."""
+    batch = landed_batch(tx, raw)
+    counts, _ = concurrently(
+        tx.spark,
+        lambda: write_merge(tx, match(tx, batch), backfill_stored=True),
+        lambda: quarantine_landed(tx, batch.rows),
     )
+    return counts
 
 
 def upsert_landed(tx: Transaction, raw: DataFrame) -> DataFrame:
     """Like ``load_landed`` without filling in team ids; returns each key's ``outcome``, inserted or matched."""
-    screened = screen_landed(tx, raw)
-    merged, _ = concurrently(
-        tx.spark, lambda: materialize(merged_box_scores(tx, screened, raw)), lambda: quarantine_landed(tx, screened)
+    batch = landed_batch(tx, raw)
+    merge, _ = concurrently(
+        tx.spark, lambda: match(tx, batch, fill_team_ids=False), lambda: quarantine_landed(tx, batch.rows)
     )
-    tx.upsert(GAME_LOGS, merged.filter("changed"), new="inserted")
-    return merged.selectExpr(*GAME_LOGS.key, "if(inserted, 'inserted', 'matched') AS outcome")
+    write_merge(tx, merge)
+    return merge.rows.selectExpr(*GAME_LOGS.key, "if(inserted, 'inserted', 'matched') AS outcome")
+
+
+def replay_quarantine(tx: Transaction) -> Counts:
+    """Judge the quarantined landed rows by the current lists. Those that pass are merged in their ``seq`` turn."""
+    batch = landed_batch(tx, tx.read_or_empty(REJECTED_GAME_LOGS).drop("reason"))
+    counts, _ = concurrently(
+        tx.spark,
+        lambda: write_merge(tx, match(tx, batch), backfill_stored=True),
+        lambda: tx.replace(REJECTED_GAME_LOGS, box_scores.rejected(batch.rows)),
+    )
+    return counts
 
 
 def load_answers(tx: Transaction) -> Counts:
     """Merge the answers that ``fetch`` landed into ``game_logs``, and fill in all missing team ids."""
-    entries, earlier = concurrently(tx.spark, lambda: parse_answers(tx), lambda: backfill_team_ids(tx))
-    screened = box_scores.screen(entries, tx.read(PLAYERS), tx.read(TEAMS), _ENTRY_ORDER)
-    counts = _together(
-        tx,
-        lambda: write_changes(tx, changed_box_scores(tx, screened, entries, _ENTRY_ORDER)),
-        lambda: quarantine_entries(tx, screened),
+    batch = _batch(box_scores.screen(parse_answers(tx), tx.read(PLAYERS), tx.read(TEAMS), _ENTRY_ORDER), _ENTRY_ORDER)
+    counts, _ = concurrently(
+        tx.spark,
+        lambda: write_merge(tx, match(tx, batch), backfill_stored=True),
+        lambda: quarantine_entries(tx, batch.rows),
     )
-    counts["rows_backfilled"] += earlier["rows_backfilled"]
     log.info("Loaded the fetched answers: %s", counts)
     return counts
 
@@ -216,18 +281,19 @@ def backfill_team_ids(tx: Transaction) -> Counts:
     return {"rows_backfilled": tx.upsert(GAME_LOGS, filled)["rows"]}
 
 
-def store_rolling_stats(tx: Transaction, logs: DataFrame) -> Counts:
-    """Replace the rolling means with those of ``logs``."""
-    return _replace(tx, ROLLING_STATS, metrics.rolling_stats(logs))
+def store_rolling_stats(tx: Transaction, logs: DataFrame | None = None) -> Counts:
+    """Replace the rolling means with those of ``logs``, by default the stored box scores."""
+    logs, rows = (tx.read(GAME_LOGS), tx.rows_written(GAME_LOGS)) if logs is None else (logs, None)
+    return _replace(tx, ROLLING_STATS, metrics.rolling_stats(logs, rows=rows))
 
 
-def store_season_summary(tx: Transaction, logs: DataFrame) -> Counts:
-    """Replace the season summary with that of ``logs``."""
-    return _replace(tx, SEASON_SUMMARY, metrics.season_summary(logs))
+def store_season_summary(tx: Transaction, logs: DataFrame | None = None) -> Counts:
+    """Replace the season summary likewise."""
+    return _replace(tx, SEASON_SUMMARY, metrics.season_summary(tx.read(GAME_LOGS) if logs is None else logs))
 
 
-def compute_metrics(tx: Transaction, logs: DataFrame) -> Counts:
-    """Replace the rolling means and the season summary with those of ``logs``."""
+def compute_metrics(tx: Transaction, logs: DataFrame | None = None) -> Counts:
+    """Replace both the rolling means and the season summary."""
     return _together(tx, lambda: store_rolling_stats(tx, logs), lambda: store_season_summary(tx, logs))
 
 
@@ -242,6 +308,14 @@ def detect_outliers(tx: Transaction) -> Counts:
     return store_outliers(tx, metrics.outliers(tx.read(SEASON_SUMMARY), metrics.last_games(tx.read(ROLLING_STATS), 1)))
 
 
+def _batch(screened: DataFrame, order: Sequence[str]) -> Batch:
+    rows, found = materialize_measured(
+        screened, rejected=F.count("reason"), players=F.approx_count_distinct("player_id", 0.2)
+    )
+    counts = {"rows_applied": found["rows"] - found["rejected"], "rows_rejected": found["rejected"]}
+    return Batch(rows, order, counts, among(rows, "player_id") if found["players"] < MAX_LISTED_VALUES else F.lit(True))
+
+
 def _replace(tx: Transaction, table: Table, df: DataFrame) -> Counts:
     return {table.name: tx.replace(table, df)["rows"]}
 

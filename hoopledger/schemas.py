@@ -8,12 +8,18 @@ from dataclasses import dataclass, field
 
 @dataclass(frozen=True)
 class Table:
-    """A table's name, its columns with their Spark SQL types, its key and its text limits in code points."""
+    """A table's name, its columns with their Spark SQL types, its key and its text limits in code points.
+
+    A store sorts the table's files by ``clustered_by``, so that Parquet can skip most of them for a filter on those
+    columns. A row whose column ``removed_if_null`` is null stands for the removal of its key, and is never read.
+    """
 
     name: str
     types: Mapping[str, str]
     key: tuple[str, ...] = ()
     max_chars: Mapping[str, int] = field(default_factory=dict)
+    clustered_by: tuple[str, ...] = ()
+    removed_if_null: str | None = None
 
     @property
     def columns(self) -> list[str]:
@@ -89,6 +95,7 @@ GAME_LOGS = Table(
     {f.name: f.type for f in BOX_SCORE_FIELDS},
     key=("game_id", "player_id"),
     max_chars={"game_id": 20, "matchup": 20, "win_loss": 1},
+    clustered_by=("player_id", "game_id"),
 )
 
 ROLLING_STATS = Table(
@@ -98,6 +105,7 @@ ROLLING_STATS = Table(
         **dict.fromkeys(["pts_roll5", "reb_roll5", "ast_roll5", "pts_roll10", "reb_roll10", "ast_roll10"], "double"),
     },
     key=("player_id", "game_id"),
+    clustered_by=("player_id",),
 )
 
 SEASON_SUMMARY = Table(
@@ -120,6 +128,7 @@ OUTLIERS = Table(
     },
     key=("player_id",),
     max_chars={"status": 10},
+    removed_if_null="status",
 )
 
 STORED_TABLES = (TEAMS, PLAYERS, GAME_LOGS, ROLLING_STATS, SEASON_SUMMARY, OUTLIERS)

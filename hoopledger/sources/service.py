@@ -17,7 +17,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from hoopledger.operators.ranking import first_per_key
 from hoopledger.session import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -27,7 +26,7 @@ DEFAULT_SEASON = "2024-25"
 _LIVE_CALL = pa.schema(
     {
         "player_id": pa.int64(),
-        "attempt": pa.int32(),
+        "turn": pa.int32(),
         "http_status": pa.int32(),
         "elapsed_ms": pa.int32(),
         "body": pa.string(),
@@ -51,8 +50,27 @@ DEFAULT_POLICY = FetchPolicy()
 class Service(Protocol):
     """Anything that can be asked for players' seasons."""
 
-    def call(self, player_ids: DataFrame, season: str, policy: FetchPolicy) -> DataFrame:
-        """One row per attempt: ``player_id, attempt, request_id, http_status, elapsed_ms, body``."""
+    def call(self, player_ids: DataFrame, season: str, policy: FetchPolicy, journal: str) -> DataFrame:
+        """At least these players' calls: ``player_id, turn, request_id, http_status, elapsed_ms, body``.
+
+        ``turn`` orders a player's attempts. ``journal`` is a folder that stays the same until the fetch is committed.
+        """
+
+
+def first_result_set(body: str | None) -> dict | None:
+    """The rule for a usable answer: its first result set, if that has the lists ``headers`` and ``rowSet``.
+
+    The body must be one complete JSON value, of any size. Of a repeated key the last counts. ``NaN`` is not JSON.
+    """
+
+    def refuse(constant: str) -> None:
+        raise ValueError(constant)
+
+    try:
+        first = json.loads(body, parse_constant=refuse)["resultSets"][0]
+        return first if isinstance(first["headers"], list) and isinstance(first["rowSet"], list) else None
+    except (ValueError, TypeError, LookupError, RecursionError):
+        return None
 
 
 @dataclass(frozen=True)
@@ -61,12 +79,8 @@ class RecordedService:
 
     responses: DataFrame
 
-    def call(self, player_ids: DataFrame, season: str, policy: FetchPolicy) -> DataFrame:
-        in_season = self.responses.filter(F.col("season") == season)
-        attempts = first_per_key(in_season, ["player_id"], ["request_id"], policy.attempts)
-        return attempts.join(player_ids, "player_id").selectExpr(
-            "player_id", "place AS attempt", "request_id", "http_status", "elapsed_ms", "body"
-        )
+    def call(self, player_ids: DataFrame, season: str, policy: FetchPolicy, journal: str | None = None) -> DataFrame:
+        return self.responses.filter(F.col("season") == season).withColumn("turn", F.col("request_id"))
 
 
 @dataclass(frozen=True)
@@ -91,23 +105,31 @@ class LiveService:
     """Calls ``send(player_id, season, timeout) -> (status, body)`` from ``workers`` tasks.
 
     The tasks start one interval apart and take at least ``workers`` intervals per player, so together they keep to
-    the policy's rate while slow answers overlap. Evaluating the result again calls the service again: land it first.
+    the policy's rate while slow answers overlap. Calls land in the journal in chunks of about ``chunk_players``,
+    and players found there are not called again, so a lost task or a stopped run costs at most one chunk.
     """
 
     send: Callable[[int, str, float], tuple[int, str | None]]
     workers: int = 4
+    chunk_players: int = 200
     sleep: Callable[[float], None] = time.sleep
 
-    def call(self, player_ids: DataFrame, season: str, policy: FetchPolicy) -> DataFrame:
+    def call(self, player_ids: DataFrame, season: str, policy: FetchPolicy, journal: str) -> DataFrame:
         def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             self.sleep(TaskContext.get().partitionId() * policy.player_interval)
             for batch in batches:
                 for player_id in batch["player_id"].to_pylist():
                     yield pa.RecordBatch.from_pylist(self.fetch_player(player_id, season, policy), _LIVE_CALL)
 
-        calls = player_ids.repartition(self.workers, "player_id").mapInArrow(fetch, from_arrow_schema(_LIVE_CALL))
+        spark, schema = player_ids.sparkSession, from_arrow_schema(_LIVE_CALL)
+        spark.createDataFrame(_LIVE_CALL.empty_table()).write.mode("ignore").parquet(journal)
+        pending = player_ids.join(spark.read.schema(schema).parquet(journal), "player_id", "left_anti")
+        chunks = -(-pending.count() // self.chunk_players)
+        for number in range(chunks):
+            chunk = pending.filter(F.pmod(F.xxhash64("player_id"), chunks) == number)
+            chunk.repartition(self.workers, "player_id").mapInArrow(fetch, schema).write.mode("append").parquet(journal)
         # At most one call per player is accepted, so the player's id identifies the answer.
-        return calls.withColumn("request_id", F.col("player_id"))
+        return spark.read.schema(schema).parquet(journal).withColumn("request_id", F.col("player_id"))
 
     def fetch_player(self, player_id: int, season: str, policy: FetchPolicy) -> list[dict]:
         """The attempts made for one player, up to the first usable answer."""
@@ -123,15 +145,7 @@ class LiveService:
                 status, body = None, repr(error)
             elapsed_ms = int(1000 * (time.monotonic() - started))
             calls.append(dict(zip(_LIVE_CALL.names, (player_id, attempt, status, elapsed_ms, body))))
-            if status == 200 and elapsed_ms <= 1000 * policy.timeout and _has_result_set(body):
+            if status == 200 and elapsed_ms <= 1000 * policy.timeout and first_result_set(body):
                 break
         self.sleep(max(0.0, turn_ends - time.monotonic()))
         return calls
-
-
-def _has_result_set(body: str | None) -> bool:
-    try:
-        first = json.loads(body)["resultSets"][0]
-        return isinstance(first["headers"], list) and isinstance(first["rowSet"], list)
-    except (ValueError, TypeError, LookupError):
-        return False

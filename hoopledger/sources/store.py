@@ -23,16 +23,22 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hoopledger.operators.lookup import narrowed
+from hoopledger.operators.merge import revised
 from hoopledger.operators.ranking import first_per_key
+from hoopledger.operators.skew import broadcast_limit
 from hoopledger.schemas import Table
 from hoopledger.sources.files import Folder
 from hoopledger.sources.scratch import observed, scratch_folder
 
 log = logging.getLogger(__name__)
 
-# An upsert rewrites its table once that has more folders than this, or more patched rows than base rows.
+# A table is rewritten once it has more folders than this, or more patched keys than a reader could broadcast.
 MAX_FOLDERS = 32
-_NEGLIGIBLE_PATCH_ROWS = 100_000
+_BYTES_PER_PATCHED_KEY = 48
+
+# Parquet skips by page, so clustered tables get small ones.
+_CLUSTERED_PARQUET = {"parquet.page.row.count.limit": "2000"}
 
 
 class Store:
@@ -70,12 +76,11 @@ class Store:
         return Store(self.spark, self.path(f"drafts/{name}"))
 
     def unused_folders(self) -> list[str]:
-        """Table folders and drafts that the current tables do not need. A running job's are among them."""
+        """Table folders, drafts and call journals that the current tables do not need, a running job's among them."""
         tables = self._latest()[1]["tables"].values()
         needed = {"/".join(folder.split("/")[:2]) for t in tables for folder in [*t["base"], *t["patches"]]}
-        present = (
-            f"{area}/{name}" for area in ("drafts", "tables") for name in Folder(self.spark, self.path(area)).names()
-        )
+        areas = ("calls", "drafts", "tables")
+        present = (f"{area}/{name}" for area in areas for name in Folder(self.spark, self.path(area)).names())
         return [self.path(folder) for folder in present if folder not in needed]
 
     def _latest(self) -> tuple[int, dict]:
@@ -109,6 +114,10 @@ class Snapshot:
     def is_empty(self, table: Table) -> bool:
         return not any(self._layout(table)["base"].values())
 
+    def rows_written(self, table: Table) -> int:
+        """At least the table's number of rows, without reading any; a patched row counts more than once."""
+        return sum(rows for folders in self._layout(table).values() for rows in folders.values())
+
     def read(self, table: Table) -> DataFrame:
         """The table's rows; raises ``LookupError`` if it has not been created."""
         layout = self._layout(table)
@@ -116,15 +125,22 @@ class Snapshot:
         if self.is_empty(table):
             # Known to be empty, the table drops out of joins at planning time.
             return base.limit(0)
-        patches = layout["patches"]
-        if not patches:
-            return base
-        newest = patched = self._scan(table, patches)
-        if len(patches) > 1:
-            numbered = (self._scan(table, [folder]).withColumn("_patch", F.lit(i)) for i, folder in enumerate(patches))
-            newest = first_per_key(reduce(DataFrame.union, numbered), table.key, [F.desc("_patch")])
-        untouched = base.join(patched, list(table.key), "left_anti")
-        return newest.drop("_patch", "place").unionByName(untouched)
+        if patches := layout["patches"]:
+            newest = patched = self._scan(table, patches)
+            if len(patches) > 1:
+                numbered = (self._scan(table, [path]).withColumn("_patch", F.lit(i)) for i, path in enumerate(patches))
+                newest = first_per_key(reduce(DataFrame.union, numbered), table.key, [F.desc("_patch")])
+            keys = patched.select(*table.key)
+            untouched = base.join(F.broadcast(keys) if self._patches_fit(table) else keys, list(table.key), "left_anti")
+            base = newest.drop("_patch", "place").unionByName(untouched)
+        return base.filter(F.isnotnull(table.removed_if_null)) if table.removed_if_null else base
+
+    def read_or_empty(self, table: Table) -> DataFrame:
+        return self.read(table) if self.has(table) else _no_rows(self.spark, table).limit(0)
+
+    def _patches_fit(self, table: Table, further_rows: int = 0) -> bool:
+        rows = sum(self._layout(table)["patches"].values()) + further_rows
+        return rows * _BYTES_PER_PATCHED_KEY <= max(0, broadcast_limit(self.spark))
 
     def _layout(self, table: Table) -> dict[str, dict[str, int]]:
         if not self.has(table):
@@ -149,7 +165,11 @@ class Transaction(Snapshot):
 
     def truncate(self, table: Table) -> None:
         """Leave the table without rows, creating it if need be."""
-        self.replace(table, self.spark.range(0).selectExpr(*(f"NULL AS `{name}`" for name in table.columns)))
+        self.replace(table, _no_rows(self.spark, table))
+
+    def drop(self, table: Table) -> None:
+        """Forget the table, if there is one."""
+        self._tables.pop(table.name, None)
 
     def replace(self, table: Table, df: DataFrame, **measures: Column) -> dict:
         """Make ``df`` the table's content. It may itself read the table, and may have further columns."""
@@ -163,13 +183,14 @@ class Transaction(Snapshot):
             return self.replace(table, df, **measures)
         folder, measured = self._write(table, df, measures)
         self._register(table, "base", folder, measured["rows"])
+        self._compact_if_due(table)
         return measured
 
     def upsert(self, table: Table, df: DataFrame, new: str | None = None, **measures: Column) -> dict:
         """Add or replace rows by key, writing only those rows; ``df`` has each key once.
 
-        Replacements become a patch, which costs readers a join until it is folded into the base. ``new`` may
-        name a boolean column that marks rows with keys the table lacks, which are appended instead.
+        Replacements become a patch, which costs readers a broadcast join until it is folded into the base.
+        ``new`` may name a boolean column that marks rows with keys the table lacks, which are appended instead.
         """
         if not self.has(table) or self.is_empty(table):
             return self.append(table, df, **measures)
@@ -180,15 +201,30 @@ class Transaction(Snapshot):
             folder, measured = self._write(table, df, {**measures, "new": F.count_if(new)}, [new])
             self._register(table, "base", f"{folder}/{new}=true", measured["new"])
             self._register(table, "patches", f"{folder}/{new}=false", measured["rows"] - measured["new"])
-        base, patches = (sum(folders.values()) for folders in self._layout(table).values())
-        if len(self.folders(table)) > MAX_FOLDERS or patches > max(base, _NEGLIGIBLE_PATCH_ROWS):
-            self.compact(table)
+        self._compact_if_due(table)
         return measured
 
+    def merge(self, table: Table, inserts: DataFrame, revisions: DataFrame, revised_keys: int, within: Column) -> None:
+        """Add rows with new keys, and overwrite some columns of at most ``revised_keys`` stored rows.
+
+        ``revisions`` are those of ``revised``, and all their rows satisfy ``within``. If they fit a patch, no other
+        stored row is shuffled. Otherwise the table is rewritten, which shuffles it once.
+        """
+        inserts = inserts.select(*table.columns)
+        if not revised_keys:
+            self.append(table, inserts)
+        elif self._patches_fit(table, revised_keys):
+            candidates = narrowed(self.read(table).filter(within), revisions.select(*table.key), revised_keys)
+            patch = revised(candidates, revisions, table.key, "inner").withColumn("inserted", F.lit(False))
+            self.upsert(table, patch.unionByName(inserts.withColumn("inserted", F.lit(True))), new="inserted")
+        else:
+            self.replace(table, revised(self.read(table), revisions, table.key, "left").unionByName(inserts))
+
     def compact(self, table: Table) -> None:
-        """Rewrite the table as one plain Parquet folder."""
+        """Rewrite the table as one plain Parquet folder, in one shuffle."""
         if len(self.folders(table)) > 1:
-            self.replace(table, self.read(table))
+            rows = self.read(table)
+            self.replace(table, clustered(rows, table) if self._patches_fit(table) else rows)
 
     def adopt(self, draft: Store) -> None:
         """Take over every table of one of this store's drafts, without copying rows."""
@@ -199,6 +235,10 @@ class Transaction(Snapshot):
                 for role, folders in layout.items()
             }
 
+    def _compact_if_due(self, table: Table) -> None:
+        if len(self.folders(table)) > MAX_FOLDERS or not self._patches_fit(table):
+            self.compact(table)
+
     def _register(self, table: Table, role: str, folder: str, rows: int) -> None:
         if rows:
             if self.is_empty(table):
@@ -211,12 +251,26 @@ class Transaction(Snapshot):
         folder = f"tables/{table.name}-{uuid.uuid4().hex}"
         rows, observation = observed(df, **measures)
         typed = (f"CAST(`{name}` AS {kind}) AS `{name}`" for name, kind in table.types.items())
-        rows.selectExpr(*typed, *split_by).write.parquet(self.store.path(folder), partitionBy=split_by or None)
+        rows = rows.selectExpr(*typed, *split_by)
+        if table.clustered_by:
+            writer = rows.sortWithinPartitions(*split_by, *table.clustered_by).write.options(**_CLUSTERED_PARQUET)
+        else:
+            writer = rows.write
+        writer.parquet(self.store.path(folder), partitionBy=split_by or None)
         measured = observation.get
         log.info("Wrote %s to %s", measured, table.name)
         return folder, measured
 
 
+def clustered(rows: DataFrame, table: Table) -> DataFrame:
+    """Give each file a range of ``clustered_by`` to itself. Ranging on the key as well splits a crowded value."""
+    return rows.repartitionByRange(*dict.fromkeys(table.clustered_by + table.key)) if table.clustered_by else rows
+
+
 def scratch_store(spark: SparkSession) -> Store:
     """An empty store that lasts as long as the application, for trying a job without touching real tables."""
     return Store(spark, scratch_folder(spark, "store"))
+
+
+def _no_rows(spark: SparkSession, table: Table) -> DataFrame:
+    return spark.range(0).selectExpr(*(f"CAST(NULL AS {kind}) AS `{name}`" for name, kind in table.types.items()))

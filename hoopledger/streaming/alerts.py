@@ -15,14 +15,14 @@ from hoopledger.functions.numbers import round_metric
 from hoopledger.functions.ordering import latest_first
 from hoopledger.functions.statistics import Moments
 from hoopledger.ingest.box_scores import accepted
-from hoopledger.operators.lookup import narrowed
+from hoopledger.operators.lookup import among, narrowed
 from hoopledger.operators.ranking import first_per_key
 from hoopledger.plans import steps
 from hoopledger.schemas import GAME_LOGS, Table
 from hoopledger.session import concurrently
-from hoopledger.sources.scratch import materialize, materialize_measured
+from hoopledger.sources.scratch import materialize
 from hoopledger.sources.store import Store, Transaction
-from hoopledger.streaming.feed import box_score_stream, drain
+from hoopledger.streaming.feed import drain_box_scores
 
 STATUS_ALERTS = Table(
     "status_alerts",
@@ -34,7 +34,7 @@ _GAME = ["player_id", "game_id"]
 
 # A game's date comes from its ``first_seq`` and its points from its ``last_seq``; both are null for starting rows.
 _SCORE = {**GAME_LOGS.pick(*_GAME, "game_date", "points"), "first_seq": "bigint", "last_seq": "bigint"}
-CLOSED_SCORES = Table("alert_closed_scores", _SCORE, key=tuple(_GAME))
+CLOSED_SCORES = Table("alert_closed_scores", _SCORE, key=tuple(_GAME), clustered_by=tuple(_GAME))
 WAITING_SCORES = Table("alert_waiting_scores", {**_SCORE, "day": "int"})
 
 # Days are counted from 1970-01-01; this one stands for all days that were closed before.
@@ -55,56 +55,44 @@ def start_alerts(tx: Transaction, logs: DataFrame) -> None:
 
 
 def follow_status_alerts(
-    store: Store,
-    landing: str,
-    day_complete: bool = True,
-    rule: FormRule = DEFAULT_RULE,
-    max_files: int | None = None,
+    store: Store, landing: str, rule: FormRule = DEFAULT_RULE, max_files: int | None = None
 ) -> None:
-    """Append the alerts of newly landed days to ``STATUS_ALERTS``, and stop.
+    """Append the alerts of newly completed days to ``STATUS_ALERTS``, and stop.
 
-    A day is complete once a later one has begun to land. ``day_complete`` declares the newest day complete
-    too, as it is when the job runs after the morning's load. Rows that still arrive for a day that has been
-    closed count with the next one. The first run starts from the store's ``game_logs``.
+    A day is complete once a later one has begun to land, or when ``close_waiting_day`` says so. Should rows still
+    arrive for a closed day, its alerts stand, and those rows take effect with the next day on which anything is
+    fetched. The first run starts from the store's ``game_logs``.
     """
     with store.transaction() as tx:
         if not tx.has(CLOSED_SCORES):
             start_alerts(tx, tx.read(GAME_LOGS))
 
-    def apply_batch(tx: Transaction, batch: DataFrame) -> None:
-        arrivals = accepted(steps.screen_landed(tx, batch)).selectExpr(
-            *_GAME,
-            "game_date",
-            "points",
-            "seq AS first_seq",
-            "seq AS last_seq",
-            f"greatest(unix_date(date(fetched_at)), {tx.marks[_CLOSED_THROUGH] + 1}) AS day",
-        )
-        rows, days = materialize_measured(
-            tx.read(WAITING_SCORES).unionByName(arrivals), oldest=F.min("day"), newest=F.max("day")
-        )
-        if days["oldest"] == days["newest"]:
-            tx.replace(WAITING_SCORES, rows)
-        else:
-            _close_days(tx, rows, days["newest"] - 1, rule)
+    def hold(tx: Transaction, batch: DataFrame) -> None:
+        arrival = "seq AS first_seq", "seq AS last_seq", "unix_date(date(fetched_at)) AS day"
+        tx.append(WAITING_SCORES, accepted(steps.screen_landed(tx, batch)).selectExpr("*", *arrival))
 
-    drain(box_score_stream(store.spark, landing, max_files), store, "status_alerts", apply_batch)
-    if day_complete:
-        close_waiting_day(store, rule)
+    drain_box_scores(store, landing, "status_alerts", hold, max_files)
+    _close_complete_days(store, rule, with_newest=False)
 
 
 def close_waiting_day(store: Store, rule: FormRule = DEFAULT_RULE) -> None:
     """Declare the newest landed day complete and append its alerts."""
+    _close_complete_days(store, rule, with_newest=True)
+
+
+def _close_complete_days(store: Store, rule: FormRule, with_newest: bool) -> None:
     with store.transaction() as tx:
-        waiting = tx.read(WAITING_SCORES)
-        newest = waiting.agg(F.max("day")).first()[0]
-        if newest is not None:
-            _close_days(tx, waiting, newest, rule)
+        waiting = tx.read(WAITING_SCORES).filter(F.col("day") > tx.marks[_CLOSED_THROUGH])
+        open_days = sorted(day for (day,) in waiting.select("day").distinct().collect())
+        if complete := open_days if with_newest else open_days[:-1]:
+            _close_days(tx, complete[0], complete[-1], rule)
 
 
-def _close_days(tx: Transaction, rows: DataFrame, last_day: int, rule: FormRule) -> None:
-    """Close all days up to ``last_day`` in one pass, and leave later rows waiting."""
-    known, due = tx.read(CLOSED_SCORES), rows.filter(F.col("day") <= last_day)
+def _close_days(tx: Transaction, first_day: int, last_day: int, rule: FormRule) -> None:
+    """Close a range of days in one pass, reading only the history of their players, and leave later rows waiting."""
+    rows = tx.read(WAITING_SCORES)
+    due = rows.filter(F.col("day") <= last_day).withColumn("day", F.greatest("day", F.lit(first_day)))
+    known = narrowed(tx.read(CLOSED_SCORES).filter(among(due, "player_id")), due.select("player_id").distinct())
     revisited = known.join(due.select(*_GAME).distinct(), _GAME, "left_semi").withColumn("day", F.lit(_BEFORE))
     versions = materialize(_versions(revisited.unionByName(due)))
     final = versions.filter("until IS NULL").withColumn("new", F.col("first_day") > _BEFORE)
@@ -182,7 +170,7 @@ def _recent_candidates(known: DataFrame, versions: DataFrame) -> DataFrame:
     lower ``seq`` was fetched on a later day.
     """
     revisited = versions.filter(F.col("day") == _BEFORE)
-    untouched = last_games(narrowed(known, versions.select("player_id")).join(revisited, _GAME, "left_anti"))
+    untouched = last_games(known.join(revisited, _GAME, "left_anti"))
     # The versions of one game tie, so ``dense_rank`` keeps or drops them together. It too is cut before the shuffle.
     place = F.dense_rank().over(Window.partitionBy("player_id", "first_day").orderBy(*latest_first()))
     settled = versions.filter("moves IS NOT TRUE").withColumn("place", place).filter(F.col("place") <= RECENT_GAMES)

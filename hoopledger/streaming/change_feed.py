@@ -2,22 +2,39 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hoopledger.ingest.box_scores import accepted
-from hoopledger.operators.lookup import lookup, narrowed
+from hoopledger.ingest.box_scores import accepted, read_landed
+from hoopledger.operators.lookup import lookup
 from hoopledger.operators.timeline import Timeline
 from hoopledger.plans import steps
 from hoopledger.schemas import CORRECTABLE, GAME_LOGS, Table
-from hoopledger.sources.scratch import materialize
+from hoopledger.session import concurrently
+from hoopledger.sources.scratch import materialize, materialize_measured
 from hoopledger.sources.store import Store, Transaction
-from hoopledger.streaming.feed import box_score_stream, drain, revisited_range
+from hoopledger.streaming.feed import drain_box_scores
+
+log = logging.getLogger(__name__)
 
 CHANGE_FEED = Table(
     "change_feed",
     {"seq": "bigint", **GAME_LOGS.pick(*GAME_LOGS.key), "revision": "int", **GAME_LOGS.pick(*CORRECTABLE)},
     key=("seq",),
+    clustered_by=GAME_LOGS.clustered_by,
+)
+
+# Every accepted row that the feed has dealt with, emitted or not.
+SIGHTINGS = Table(
+    "change_feed_sightings", CHANGE_FEED.pick("seq", *GAME_LOGS.key), key=("seq",), clustered_by=GAME_LOGS.clustered_by
+)
+
+LATE_ROWS = Table(
+    "change_feed_late_rows",
+    {**CHANGE_FEED.pick("seq", *GAME_LOGS.key, *CORRECTABLE), "overtaken_by": "bigint"},
+    key=("seq",),
 )
 
 _JOB = "change_feed"
@@ -27,11 +44,16 @@ def follow_changes(store: Store, landing: str, max_files: int | None = None) ->
     """Append to ``CHANGE_FEED`` each newly landed row that is new or alters a correctable value, and stop.
 
     The feed is its own state: a key's latest revision holds the values to compare with, however old it is.
-    Files are expected in ``seq`` order; a row that lands after a later revision of its key is already superseded.
+    Micro-batches are cut by ``seq``, so the order in which a run's files landed does not matter. The feed is never
+    rewritten, though: a row that lands after a later row of its key has been dealt with goes to ``LATE_ROWS``.
     """
+
+    def apply_batch(tx: Transaction, landed: DataFrame) -> None:
+        _extend_feed(tx, steps.landed_batch(tx, _with_earlier_rows(landed, landing) if max_files else landed))
+
     with store.transaction() as tx:
-        tx.create(CHANGE_FEED)
-    drain(box_score_stream(store.spark, landing, max_files), store, _JOB, _apply_batch)
+        concurrently(tx.spark, lambda: tx.create(CHANGE_FEED), lambda: tx.create(LATE_ROWS))
+    drain_box_scores(store, landing, _JOB, apply_batch, max_files)
 
 
 def new_revisions(rows: DataFrame, emitted: DataFrame) -> DataFrame:
@@ -51,11 +73,28 @@ def new_revisions(rows: DataFrame, emitted: DataFrame) -> DataFrame:
     )
 
 
-def _apply_batch(tx: Transaction, batch: DataFrame) -> None:
-    rows = accepted(steps.screen_landed(tx, batch))
-    emitted = narrowed(tx.read(CHANGE_FEED), batch.select(*GAME_LOGS.key))
-    if revisited_range(tx, _JOB, batch):
-        newest = emitted.groupBy(*GAME_LOGS.key).agg(F.max("seq").alias("newest"))
-        rows = lookup(rows, newest, GAME_LOGS.key, "left", spread_by=["seq"], skewed_like=batch)
-        rows = rows.filter("newest IS NULL OR seq > newest")
-    tx.append(CHANGE_FEED, new_revisions(rows, emitted))
+def _with_earlier_rows(batch: DataFrame, landing: str) -> DataFrame:
+    """All rows up to the batch's highest ``seq``, from its files and from those that still wait their turn."""
+    highest, oldest = batch.agg(F.max("seq"), F.min(F.unix_micros("landed_at"))).first()
+    if highest is None:
+        return batch
+    waiting = read_landed(batch.sparkSession, landing, since=F.timestamp_micros(F.lit(oldest)))
+    return waiting.filter(F.col("seq") <= highest)
+
+
+def _extend_feed(tx: Transaction, batch: steps.Batch) -> None:
+    seen, rows = batch.nearby(tx.read_or_empty(SIGHTINGS)), accepted(batch.rows).select(*LATE_ROWS.columns[:-1])
+    newest = seen.groupBy(*GAME_LOGS.key).agg(F.max("seq").alias("overtaken_by"))
+    unseen = rows.dropDuplicates(["seq"]).join(seen, "seq", "left_anti")
+    is_late = F.expr("(seq < overtaken_by) IS TRUE")
+    unseen, found = materialize_measured(
+        lookup(unseen, newest, GAME_LOGS.key, "left", spread_by=["seq"], skewed_like=rows), late=F.count_if(is_late)
+    )
+    if found["late"]:
+        log.warning("%d rows came too late for the change feed; see %s", found["late"], LATE_ROWS.name)
+        tx.append(LATE_ROWS, unseen.filter(is_late))
+    concurrently(
+        tx.spark,
+        lambda: tx.append(CHANGE_FEED, new_revisions(unseen.filter(~is_late), batch.nearby(tx.read(CHANGE_FEED)))),
+        lambda: tx.append(SIGHTINGS, unseen),
+    )

@@ -6,28 +6,40 @@ from collections.abc import Callable, Iterator
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from hoopledger.ingest.box_scores import require_columns
-from hoopledger.schemas import API_RESPONSES, RAW_GAME_LOGS, Table
+from hoopledger.ingest.box_scores import require_whole_files, telltale_schema
+from hoopledger.schemas import API_RESPONSES
 from hoopledger.session import settings
 from hoopledger.sources.files import Folder
 from hoopledger.sources.store import Store, Transaction
 
 
-def box_score_stream(spark: SparkSession, landing: str, max_files: int | None = None) -> DataFrame:
-    """The landed box-score files of a folder.
+def drain_box_scores(
+    store: Store,
+    landing: str,
+    job: str,
+    apply: Callable[[Transaction, DataFrame], object],
+    max_files: int | None = None,
+) -> None:
+    """``drain`` the landed box-score files of a folder, oldest first and at most ``max_files`` per micro-batch.
 
-    ``max_files`` limits a micro-batch. Spark takes older files first, so use it only if single files, and not just
-    whole deliveries, land in ``seq`` order.
+    Rows come with their ``file`` and the time it ``landed_at``. If any file of a batch lacks a mandatory column,
+    the job fails before it applies that batch.
     """
-    if name := Folder(spark, landing).last_name():
-        require_columns(spark.read.parquet(f"{landing}/{name}").columns)
-    return _file_stream(spark, landing, RAW_GAME_LOGS, max_files)
+
+    def check_and_apply(tx: Transaction, batch: DataFrame) -> None:
+        require_whole_files(batch)
+        apply(tx, batch)
+
+    stream = _file_stream(store.spark, landing, telltale_schema(), max_files)
+    origin = "_metadata.file_path AS file", "_metadata.file_modification_time AS landed_at"
+    drain(stream.selectExpr("*", *origin), store, job, check_and_apply)
 
 
 def call_stream(spark: SparkSession, landing: str, max_files: int | None = None) -> DataFrame:
     """The landed call-log files of a folder."""
-    return _file_stream(spark, landing, API_RESPONSES, max_files)
+    return _file_stream(spark, landing, API_RESPONSES.ddl, max_files)
 
 
 def drain(
@@ -61,19 +73,6 @@ def drain(
     query.awaitTermination()
 
 
-def revisited_range(tx: Transaction, job: str, batch: DataFrame) -> tuple[int, int] | None:
-    """Note the highest ``seq`` that a job has been given; return the part up to it that ``batch`` goes back over.
-
-    That is None unless a file lands late or a second time, or the stream's checkpoint was lost.
-    """
-    lowest, highest = batch.agg(F.min("seq"), F.max("seq")).first()
-    if lowest is None:
-        return None
-    reached = tx.marks.get(f"{job}/seq", lowest - 1)
-    tx.marks[f"{job}/seq"] = max(reached, highest)
-    return (lowest, reached) if lowest <= reached else None
-
-
 def deliver(recorded: DataFrame, landing: str, order: Column, deliveries: int) -> Iterator[None]:
     """Land a recorded feed in about equal deliveries, by the non-null integer ``order``.
 
@@ -88,6 +87,6 @@ def deliver(recorded: DataFrame, landing: str, order: Column, deliveries: int) -
         yield
 
 
-def _file_stream(spark: SparkSession, landing: str, table: Table, max_files: int | None) -> DataFrame:
-    reader = spark.readStream.schema(table.ddl)
+def _file_stream(spark: SparkSession, landing: str, schema: StructType | str, max_files: int | None) -> DataFrame:
+    reader = spark.readStream.schema(schema)
     return (reader.option("maxFilesPerTrigger", max_files) if max_files else reader).parquet(landing)

@@ -1,10 +1,9 @@
 """Keeping the box scores, and tables derived from them, current as files land.
 
 There is no watermark, because a correction of any age must apply. The state is the stored tables themselves,
-and a micro-batch writes only the rows that it changes.
+and a micro-batch reads and writes only the rows of the players that it touches.
 
-Files are expected in ``seq`` order. If one lands late or twice, the rows that follow it are read from the landing
-folder and applied again with it, so that it cannot undo a newer correction.
+Files may land in any order, or twice: rows count by their ``seq``, not by when they arrive.
 """
 
 from __future__ import annotations
@@ -17,20 +16,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hoopledger.analytics import metrics, reports
-from hoopledger.ingest.box_scores import read_landed
-from hoopledger.operators.lookup import lookup
+from hoopledger.operators.lookup import lookup, narrowed
 from hoopledger.plans import steps
 from hoopledger.plans.dashboard import TEAM_COMPARISON
 from hoopledger.schemas import GAME_LOGS, OUTLIERS, ROLLING_STATS, SEASON_SUMMARY, TEAMS, Table
 from hoopledger.session import concurrently
 from hoopledger.sources.scratch import materialize
 from hoopledger.sources.store import Store, Transaction
-from hoopledger.streaming.feed import box_score_stream, drain, revisited_range
+from hoopledger.streaming.feed import drain_box_scores
 
 ROSTER_TOTALS = Table(
     "roster_totals",
-    {"team_id": "bigint", "player_id": "bigint", "scored_games": "bigint", "points": "bigint"},
+    dict.fromkeys(["team_id", "player_id", "lines", "scored_games", "points"], "bigint"),
     key=("team_id", "player_id"),
+    removed_if_null="lines",
 )
 
 _JOB = "box_scores"
@@ -45,7 +44,7 @@ class View:
     """
 
     name: str
-    build: Callable[[Transaction, DataFrame], object]
+    build: Callable[[Transaction], object]
     update: Callable[[Transaction, DataFrame], object]
     needs_seasons: bool
 
@@ -61,14 +60,7 @@ def follow_box_scores(store: Store, landing: str, views: Sequence[View] = (), ma
     """
     with store.transaction() as tx:
         _catch_up(tx, views)
-
-    def apply_batch(tx: Transaction, batch: DataFrame) -> None:
-        if revisited := revisited_range(tx, _JOB, batch):
-            overtaking = read_landed(tx.spark, landing).filter(F.col("seq").between(*revisited))
-            batch = materialize(batch.union(overtaking).dropDuplicates(["seq"]))
-        _merge_and_update(tx, batch, views)
-
-    drain(box_score_stream(store.spark, landing, max_files), store, _JOB, apply_batch)
+    drain_box_scores(store, landing, _JOB, partial(_merge_and_update, views=views), max_files)
 
 
 def incremental_refresh(store: Store, landing: str, max_files: int | None = None) -> None:
@@ -82,22 +74,21 @@ def _catch_up(tx: Transaction, views: Sequence[View]) -> None:
     if tx.marks.get(_BACKFILL_MARK) != _version(tx):
         steps.backfill_team_ids(tx)
     stale = [view for view in views if tx.marks.get(view.mark) != _version(tx)]
-    concurrently(tx.spark, *(partial(view.build, tx, tx.read(GAME_LOGS)) for view in stale))
+    concurrently(tx.spark, *(partial(view.build, tx) for view in stale))
     _mark_current(tx, views)
 
 
-def _merge_and_update(tx: Transaction, batch: DataFrame, views: Sequence[View]) -> None:
-    screened, before = steps.screen_landed(tx, batch), tx.read(GAME_LOGS)
-    changes = steps.changed_box_scores(tx, screened, batch)
-    if views:
-        changes = materialize(changes)
+def _merge_and_update(tx: Transaction, landed: DataFrame, views: Sequence[View]) -> None:
+    batch = steps.landed_batch(tx, landed)
+    merge = steps.match(tx, batch)
+    before, changes = tx.read(GAME_LOGS).filter(batch.players), merge.rows.filter("changed")
 
     def update_views() -> None:
         seasons = _seasons_touched(before, changes) if any(view.needs_seasons for view in views) else None
         concurrently(tx.spark, *(partial(v.update, tx, seasons if v.needs_seasons else changes) for v in views))
 
     concurrently(
-        tx.spark, lambda: steps.write_changes(tx, changes), lambda: steps.quarantine_landed(tx, screened), update_views
+        tx.spark, lambda: steps.write_merge(tx, merge), lambda: steps.quarantine_landed(tx, batch.rows), update_views
     )
     _mark_current(tx, views)
 
@@ -111,11 +102,15 @@ def _mark_current(tx: Transaction, views: Sequence[View]) -> None:
 
 
 def _seasons_touched(before: DataFrame, changes: DataFrame) -> DataFrame:
-    """All games, after ``changes``, of the players in them, with the flags ``changed`` and ``inserted``."""
+    """All games, after ``changes``, of the players in them, with the flags ``changed`` and ``inserted``.
+
+    A restated game may have moved to another date, so all games of its player count as changed.
+    """
     columns = (*GAME_LOGS.key, "game_date", *metrics.HEADLINE_STATS, "minutes")
-    theirs = lookup(before, changes.select("player_id").distinct(), "player_id", "left_semi", spread_by=["game_id"])
+    players = changes.groupBy("player_id").agg(F.bool_or("restated").alias("changed"))
+    theirs = lookup(before, players, "player_id", "inner", spread_by=["game_id"])
     unchanged = theirs.join(changes.filter("NOT inserted"), list(GAME_LOGS.key), "left_anti")
-    flagged = unchanged.selectExpr(*columns, "false AS changed", "false AS inserted")
+    flagged = unchanged.selectExpr(*columns, "changed", "false AS inserted")
     return materialize(flagged.union(changes.select(*flagged.columns)))
 
 
@@ -127,38 +122,41 @@ def _update_rolling(tx: Transaction, seasons: DataFrame) -> None:
     tx.upsert(ROLLING_STATS, metrics.with_rolling_means(line).rows().filter("revised"), new="inserted")
 
 
-def _build_form(tx: Transaction, logs: DataFrame) -> None:
-    steps.store_season_summary(tx, logs)
-    steps.store_outliers(tx, metrics.outliers(tx.read(SEASON_SUMMARY), metrics.recent_form(logs)))
+def _build_form(tx: Transaction) -> None:
+    steps.store_season_summary(tx)
+    steps.store_outliers(tx, metrics.outliers(tx.read(SEASON_SUMMARY), metrics.recent_form(tx.read(GAME_LOGS))))
 
 
 def _update_form(tx: Transaction, seasons: DataFrame) -> None:
-    """A touched player who falls under the minimum number of games loses the status row."""
+    """A touched player with too few games gets no status, which removes any earlier row."""
     summary = materialize(metrics.season_summary(seasons))
-    others = tx.read(OUTLIERS).join(summary, "player_id", "left_anti")
-    assessed = others.unionByName(metrics.outliers(summary, metrics.recent_form(seasons)))
-    concurrently(tx.spark, partial(tx.upsert, SEASON_SUMMARY, summary), partial(tx.replace, OUTLIERS, assessed))
+    assessed = metrics.outliers(summary, metrics.recent_form(seasons))
+    unassessed = summary.filter(~metrics.DEFAULT_RULE.established).select("player_id")
+    statuses = assessed.unionByName(unassessed, allowMissingColumns=True)
+    concurrently(tx.spark, partial(tx.upsert, SEASON_SUMMARY, summary), partial(tx.upsert, OUTLIERS, statuses))
 
 
-def _build_teams(tx: Transaction, logs: DataFrame) -> None:
-    tx.replace(ROSTER_TOTALS, reports.roster_totals(logs))
-    _store_comparison(tx)
+def _build_teams(tx: Transaction) -> None:
+    tx.replace(ROSTER_TOTALS, reports.roster_totals(tx.read(GAME_LOGS)))
+    tx.replace(TEAM_COMPARISON, reports.compare_rosters(tx.read(ROSTER_TOTALS), tx.read(TEAMS)))
 
 
 def _update_teams(tx: Transaction, changes: DataFrame) -> None:
-    """Add the new points to the stored totals and take the replaced ones out, without reading any other game."""
-    differences = changes.filter("team_id IS NOT NULL").selectExpr(
-        *ROSTER_TOTALS.key,
-        "int(points IS NOT NULL) - int(previous.points IS NOT NULL)",
-        "coalesce(points, 0L) - coalesce(previous.points, 0L)",
-    )
-    totals = tx.read(ROSTER_TOTALS).union(differences).groupBy(*ROSTER_TOTALS.key).sum("scored_games", "points")
-    tx.replace(ROSTER_TOTALS, totals.toDF(*ROSTER_TOTALS.columns))
-    _store_comparison(tx)
-
-
-def _store_comparison(tx: Transaction) -> None:
-    tx.replace(TEAM_COMPARISON, reports.compare_rosters(tx.read(ROSTER_TOTALS), tx.read(TEAMS)))
+    """Add the new lines to their totals and take the replaced ones out; then compare only the team names touched."""
+    key, (_, _, *totals) = list(ROSTER_TOTALS.key), ROSTER_TOTALS.columns
+    signed = "stack(2, team_id, points, 1L, previous.team_id, previous.points, -1L) AS (team_id, points, sign)"
+    differences = changes.selectExpr("player_id", signed).filter("team_id IS NOT NULL")
+    differences = differences.selectExpr(*key, "sign", "sign * int(points IS NOT NULL)", "sign * coalesce(points, 0)")
+    before = narrowed(tx.read(ROSTER_TOTALS), differences.select(key)).join(differences, key, "left_semi")
+    after = before.union(differences).groupBy(key).sum(*totals).toDF(*ROSTER_TOTALS.columns)
+    tx.upsert(ROSTER_TOTALS, after.withColumn("lines", F.nullif("lines", F.lit(0))))
+
+    teams = tx.read(TEAMS)
+    touched = teams.join(differences.select("team_id").distinct(), "team_id", "left_semi")
+    names = materialize(touched.select(F.col("full_name").alias("name")).distinct())
+    namesakes = teams.join(names, F.expr("full_name <=> name"), "left_semi")
+    others = tx.read(TEAM_COMPARISON).join(names, F.expr("team <=> name"), "left_anti")
+    tx.replace(TEAM_COMPARISON, others.unionByName(reports.compare_rosters(tx.read(ROSTER_TOTALS), namesakes)))
 
 
 ROLLING_VIEW = View("rolling_stats", steps.store_rolling_stats, _update_rolling, needs_seasons=True)

@@ -10,7 +10,7 @@ from hoopledger.plans import steps
 from hoopledger.schemas import Table
 from hoopledger.sources.scratch import materialize
 from hoopledger.sources.store import Store, Transaction
-from hoopledger.streaming.feed import box_score_stream, call_stream, drain
+from hoopledger.streaming.feed import call_stream, drain, drain_box_scores
 
 FEED_ACTIVITY = Table(
     "feed_activity",
@@ -68,7 +68,7 @@ def follow_feed_hours(store: Store, landing: str, max_files: int | None = None)
 
     with store.transaction() as tx:
         tx.create(FEED_HOURS)
-    drain(box_score_stream(store.spark, landing, max_files), store, FEED_HOURS.name, apply_batch)
+    drain_box_scores(store, landing, FEED_HOURS.name, apply_batch, max_files)
 
 
 def feed_activity(screened: DataFrame) -> DataFrame:

@@ -66,7 +66,7 @@ def stream_status_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
         alerts.start_alerts(tx, read_table(spark, data_dir, GAME_LOGS))
     landing, run_date = scratch_folder(spark, "landing"), F.expr("unix_date(date(fetched_at))")
     for _ in deliver(read_table(spark, data_dir, RAW_GAME_LOGS), landing, run_date, DELIVERIES):
-        alerts.follow_status_alerts(store, landing, day_complete=False)
+        alerts.follow_status_alerts(store, landing)
     alerts.close_waiting_day(store)
     return store.read(alerts.STATUS_ALERTS)
 

@@ -2,9 +2,9 @@
 
 from hoopledger.analytics import sql as analytics
 from hoopledger.ingest import sql as ingest
-from hoopledger.plans.sql import PLAYER_OVERVIEW, UPSERTED_GAME_LOGS
+from hoopledger.plans.sql import PLAYER_OVERVIEW, UPSERTED_AND_BACKFILLED
 
-FOLLOWED_GAME_LOGS = f"SELECT * EXCLUDE (outcome, backfilled) FROM ({ingest.with_team_ids(UPSERTED_GAME_LOGS)})"
+FOLLOWED_GAME_LOGS = UPSERTED_AND_BACKFILLED
 
 FOLLOWED_PLAYER_OVERVIEW = analytics.over(FOLLOWED_GAME_LOGS, PLAYER_OVERVIEW)
 

@@ -4,13 +4,15 @@ from __future__ import annotations
 
 import datetime
 import math
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 
 import duckdb
 from pyspark.sql import DataFrame, SparkSession
 
 from hoopledger.operators.skew import MIN_SLICE_ROWS_SETTING
 from hoopledger.schemas import API_RESPONSES, GAME_LOGS, PLAYERS, RAW_GAME_LOGS, RAW_PLAYERS, RAW_TEAMS, TEAMS, Table
+from hoopledger.session import settings
 from hoopledger.sources.files import report_frame, table_path
 
 INPUT_TABLES = (TEAMS, PLAYERS, GAME_LOGS, RAW_TEAMS, RAW_PLAYERS, RAW_GAME_LOGS, API_RESPONSES)
@@ -54,6 +56,29 @@ def physical_plan(df: DataFrame) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+@contextmanager
+def executed_plans(spark: SparkSession) -> Iterator[list[str]]:
+    """A list that receives, when the block ends, the physical plan of every query run in it."""
+    plans, started = [], spark._jvm.System.currentTimeMillis()
+    with settings(spark, {"spark.sql.maxMetadataStringLength": 2000}):
+        yield plans
+    spark._jsc.sc().listenerBus().waitUntilEmpty()
+    runs = spark._jsparkSession.sharedState().statusStore().executionsList().reverseIterator()
+    while runs.hasNext() and (run := runs.next()).submissionTime() >= started:
+        plans.append(run.physicalPlanDescription())
+
+
+@contextmanager
+def rows_read(spark: SparkSession) -> Iterator[list[int]]:
+    """A list that receives, when the block ends, how many rows each stage run in it read from files."""
+    context = spark._jsc.sc()
+    counts, first = [], context.dagScheduler().nextStageId()
+    yield counts
+    context.listenerBus().waitUntilEmpty()
+    stages = range(first, context.dagScheduler().nextStageId())
+    counts.extend(context.statusStore().lastStageAttempt(stage).inputRecords() for stage in stages)
+
+
 def run_sql(sql: str, data_dir: str) -> duckdb.DuckDBPyRelation:
     connection = duckdb.connect()
     for table in INPUT_TABLES:

@@ -1,12 +1,13 @@
 import json
 
+from hoopledger.analytics import metrics, reports
 from hoopledger.cli import main
 from hoopledger.plans import dashboard
-from hoopledger.schemas import OUTLIERS, RAW_GAME_LOGS
+from hoopledger.schemas import GAME_LOGS, OUTLIERS, PLAYERS, RAW_GAME_LOGS
 from hoopledger.sources.files import read_table
 from hoopledger.sources.store import Store
 from hoopledger.streaming import sql
-from tests.helpers import assert_matches_sql
+from tests.helpers import assert_matches_sql, rows_of
 
 
 def test_from_existing_tables_to_published_reports_and_a_database(spark, tiny_dir, tmp_path, capsys):
@@ -25,6 +26,27 @@ def test_from_existing_tables_to_published_reports_and_a_database(spark, tiny_di
     assert_matches_sql(Store(spark, site).read(dashboard.TEAM_COMPARISON), sql.FOLLOWED_TEAM_COMPARISON, tiny_dir)
 
 
+def test_single_steps_keep_the_history_of_failed_players_and_serve_trends(spark, seeded, tiny_dir, capsys):
+    def run(command, *arguments):
+        assert main([command, seeded.root, *arguments]) == 0
+        return list(map(json.loads, capsys.readouterr().out.splitlines()))
+
+    before = seeded.read(GAME_LOGS)
+    run("load-lists", tiny_dir)
+    (loaded,) = run("load-games", tiny_dir)
+    logs = seeded.read(GAME_LOGS)
+    assert loaded["players_failed"] > 0 and before.join(logs, list(GAME_LOGS.key), "left_anti").isEmpty()
+    assert run("compute-metrics")[0]["player_rolling_stats"] == logs.count() > before.count()
+    run("detect-outliers")
+    assert rows_of(seeded.read(OUTLIERS)) == rows_of(metrics.outliers_from_games(logs))
+    assert [row["refused"] for row in run("refusals") if row["reason"] == "failed"] == [loaded["players_failed"]]
+
+    player = reports.resolve_players(logs, seeded.read(PLAYERS)).first()
+    expected = [(row.game_id, row.pts_roll5) for row in reports.trend_from_games(logs, player.player_id).collect()]
+    for choice in (["--id", str(player.player_id)] * 2, ["--name", player.full_name, "--name", "nobody"]):
+        assert [(row["game_id"], row["pts_roll5"]) for row in run("trend", *choice)] == expected
+
+
 def test_a_refused_strict_refresh_exits_with_an_error(spark, tiny_dir, tmp_path, capsys):
     assert main(["refresh", str(tmp_path), tiny_dir, "--strict"]) == 1
     assert json.loads(capsys.readouterr().out)["outcome"] == "failed"

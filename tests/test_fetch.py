@@ -48,6 +48,45 @@ def test_live_calls_are_retried_and_landed_once(spark, store, tmp_path):
     assert made == {f"{player} 2030-31 30.0": "x" * attempts for player, attempts, _, _ in landed}
 
 
+def test_a_fetch_that_stopped_midway_does_not_call_finished_players_again(spark, store, tmp_path):
+    good, call_log = body([entry()]), tmp_path / "calls"
+
+    def send(player_id, season, timeout):
+        with open(call_log, "a") as calls:
+            calls.write(str(player_id))
+        return 200, good
+
+    def die_after_the_last_call(_):
+        if call_log.exists() and len(call_log.read_text()) == 8:
+            raise ConnectionError("made-up crash")
+
+    players = table_of(spark, PLAYERS, ({"player_id": n, "is_active": True} for n in range(8)))
+    with pytest.raises(Exception, match="made-up crash"), store.transaction() as tx:
+        steps.fetch(tx, players, LiveService(send, workers=1, chunk_players=2, sleep=die_after_the_last_call))
+    for most_calls in (8 + 3, 8 + 3 + 8):
+        with store.transaction() as tx:
+            steps.fetch(tx, players, LiveService(send, sleep=lambda _: None))
+        assert most_calls - 3 < len(call_log.read_text()) <= most_calls
+        assert rows_of(store.read(answers.FETCHED_ANSWERS), "attempts", "outcome") == [(1, "fetched")] * 8
+
+
+def test_live_and_recorded_calls_accept_exactly_the_complete_json_bodies(spark, store):
+    good = body([entry(PTS=12, MIN=18.25)])
+    usable = [good, '{"x":1,"x":2,' + good[1:], '{"x":"' + "y" * 21_000_000 + '",' + good[1:]]
+    broken = ['{"x":NaN,' + good[1:], good + ',"end"', good + ',"end"]', good + good, good[:-1], ""]
+    bodies = usable + broken
+    live = LiveService(lambda player_id, *_: (200, bodies[player_id]), sleep=lambda _: None)
+    attempts = [len(live.fetch_player(n, "2024-25", DEFAULT_POLICY)) for n in range(len(bodies))]
+    assert attempts == [1] * len(usable) + [3] * len(broken)
+
+    answered = {"season": "2024-25", "http_status": 200, "is_active": True}
+    calls = [{"request_id": n, "player_id": n, "body": text, **answered} for n, text in enumerate(bodies)]
+    with store.transaction() as tx:
+        steps.fetch(tx, table_of(spark, PLAYERS, calls), RecordedService(table_of(spark, API_RESPONSES, calls)))
+        assert rows_of(tx.read(answers.FETCHED_ANSWERS), "player_id", "attempts") == list(enumerate(attempts))
+        assert rows_of(steps.parse_answers(tx), "points", "minutes", "reason") == [(12, 18.25, None)] * len(usable)
+
+
 def test_live_calls_wait_between_attempts_and_share_the_rate_limit():
     waits = []
     service = LiveService(lambda *_: (500, None), workers=5, sleep=waits.append)

@@ -3,8 +3,17 @@
 import pytest
 
 from hoopledger.ingest import box_scores, lists
-from hoopledger.plans import steps
-from hoopledger.schemas import GAME_LOGS, PLAYERS, RAW_GAME_LOGS, RAW_PLAYERS, RAW_TEAMS, SEASON_SUMMARY, STORED_TABLES
+from hoopledger.plans import steps, stepwise
+from hoopledger.schemas import (
+    GAME_LOGS,
+    PLAYERS,
+    RAW_GAME_LOGS,
+    RAW_PLAYERS,
+    RAW_TEAMS,
+    SEASON_SUMMARY,
+    STORED_TABLES,
+    TEAMS,
+)
 from hoopledger.sources.files import read_table, read_tables
 from tests.helpers import landed_row, rows_of, table_of
 
@@ -58,6 +67,22 @@ def test_loading_the_same_rows_again_changes_nothing(spark, seeded, tiny_dir):
     assert not quarantined.isEmpty() and quarantined.exceptAll(raw).isEmpty()
 
 
+def test_a_released_row_takes_its_turn_and_a_second_replay_changes_nothing(spark, store):
+    with store.transaction() as tx:
+        tx.replace(PLAYERS, table_of(spark, PLAYERS, [{"player_id": 1}]))
+        steps.create_tables(tx)
+    game = [landed_row(1, team_id=7, pts=1, stl=1), landed_row(2, pts=2, stl=2)]
+    stepwise.load_landed(store, table_of(spark, RAW_GAME_LOGS, [*game, landed_row(3, player_id=9, team_id=8)]))
+    with store.transaction() as tx:
+        steps.extend_list(tx, TEAMS, table_of(spark, TEAMS, [{"team_id": 7}]))
+        steps.extend_list(tx, PLAYERS, table_of(spark, PLAYERS, [{"player_id": 1}, {"player_id": 9}]))
+
+    for released in (1, 0):
+        assert stepwise.replay_quarantine(store)["rows_applied"] == released
+        assert rows_of(store.read(GAME_LOGS), "team_id", "steals", "points") == [(7, 1, 2)]
+        assert rows_of(store.read(box_scores.REJECTED_GAME_LOGS), "seq", "reason") == [(3, "unknown_team")]
+
+
 def test_creating_tables_leaves_existing_ones_alone(seeded):
     before = seeded.snapshot().folders(GAME_LOGS)
     layouts = []

@@ -10,10 +10,12 @@ from pyspark.sql import functions as F
 from hoopledger.operators.components import connected_components, split_by_component_size
 from hoopledger.operators.linear_system import solve, sparse_matrix
 from hoopledger.operators.lookup import lookup, narrowed
-from hoopledger.operators.merge import upsert
+from hoopledger.operators.merge import merge_changes
 from hoopledger.operators.neighbours import nearest_neighbours
+from hoopledger.schemas import Table
 from hoopledger.session import settings
 from hoopledger.sources.files import report_frame
+from hoopledger.sources.store import scratch_store
 from tests.helpers import assert_same_rows, rows_of
 
 MANY_TASKS = {"spark.sql.adaptive.coalescePartitions.enabled": False}
@@ -53,20 +55,26 @@ cells = st.none() | st.integers(0, 3)
 @given(
     stored=st.dictionaries(st.integers(0, 5), st.tuples(cells, cells)),
     batch=st.lists(st.tuples(st.integers(0, 7), cells, cells), max_size=15),
+    limit=st.sampled_from([-1, 10_000]),
 )
-def test_upsert_equals_applying_rows_one_by_one_and_is_idempotent(spark, stored, batch):
+def test_upsert_equals_applying_rows_one_by_one_and_is_idempotent(spark, stored, batch, limit):
     expected = dict(stored)
     for key, points, steals in batch:
         expected[key] = (points, expected.get(key, (None, steals))[1])
 
-    table = report_frame(spark, ((key, *row) for key, row in stored.items()), "game int, points int, steals int")
-    rows = report_frame(spark, ((*row, n) for n, row in enumerate(batch)), "game int, points int, steals int, seq int")
-    for _ in range(2):
-        table = upsert(table, rows, ["game"], ["points"], ["seq"])
-        assert rows_of(table) == sorted((key, *row) for key, row in expected.items())
+    games = Table("games", dict.fromkeys(["game", "points", "steals"], "int"), key=("game",))
+    rows = report_frame(spark, ((*row, n) for n, row in enumerate(batch)), f"{games.ddl}, seq int")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": limit}), scratch_store(spark).transaction() as tx:
+        tx.replace(games, report_frame(spark, ((key, *row) for key, row in stored.items()), games.ddl))
+        changes = merge_changes(tx.read(games), rows, games.key, ["points"], ["seq"]).filter("changed")
+        revisions = changes.filter("NOT inserted").select("game", F.struct("points").alias("correction"))
+        tx.merge(games, changes.filter("inserted"), revisions, len(batch), F.lit(True))
+        assert rows_of(tx.read(games)) == sorted((key, *row) for key, row in expected.items())
+        assert merge_changes(tx.read(games), rows, games.key, ["points"], ["seq"]).filter("changed").isEmpty()
 
 
-def test_components_of_chains_hubs_and_loners_across_many_tasks(spark):
+def test_components_of_chains_hubs_and_loners_across_many_tasks(spark, monkeypatch):
+    monkeypatch.setattr("hoopledger.operators.components.MIN_EDGES_PER_TASK", 1)
     shuffled = random.Random(2).sample(range(10_000, 90_000), 1500)
     groups = {
         "ordered chain": [(n, n + 1) for n in range(-500, 500)],

@@ -8,10 +8,10 @@ from hoopledger.analytics import queries as analytics
 from hoopledger.cli import available_queries
 from hoopledger.ingest import queries as ingest
 from hoopledger.plans import steps
-from hoopledger.schemas import RAW_GAME_LOGS
+from hoopledger.schemas import GAME_LOGS, RAW_GAME_LOGS
 from hoopledger.session import settings
 from hoopledger.sources.files import read_table
-from tests.helpers import physical_plan
+from tests.helpers import executed_plans, physical_plan
 
 REPORTS = [query for query in available_queries().values() if query.__module__ in (analytics.__name__, ingest.__name__)]
 
@@ -53,6 +53,18 @@ def test_one_players_trend_is_filtered_at_the_scan(spark, tiny_dir):
 def test_a_table_above_the_limit_is_never_broadcast(spark, seeded, tiny_dir):
     state, raw = seeded.snapshot(), read_table(spark, tiny_dir, RAW_GAME_LOGS)
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": 1}):
-        merge = steps.changed_box_scores(state, steps.screen_landed(state, raw), raw)
-        for df in (merge, analytics.team_comparison(spark, tiny_dir), analytics.team_leaders(spark, tiny_dir)):
+        load = steps.screen_landed(state, raw), steps.landed_batch(state, raw).nearby(state.read(GAME_LOGS))
+        for df in (*load, analytics.team_comparison(spark, tiny_dir), analytics.team_leaders(spark, tiny_dir)):
             assert "Broadcast" not in physical_plan(df)
+
+
+def test_without_broadcasts_a_load_screens_once_and_moves_wide_rows_once(spark, seeded, tiny_dir, large_scale_plans):
+    with executed_plans(spark) as plans, seeded.transaction() as tx:
+        steps.load_landed(tx, read_table(spark, tiny_dir, RAW_GAME_LOGS))
+
+    def wide_scans(location, column):
+        scan = rf"Location: .*{location}.*\n(?:Pushed.*\n)?ReadSchema: .*\b{column}:"
+        return sum(bool(re.search(scan, plan)) for plan in plans)
+
+    assert wide_scans("raw_game_logs", "stl") == wide_scans("tables/game_logs", "steals") == 1
+    assert shuffles(seeded.read(GAME_LOGS)) == 0

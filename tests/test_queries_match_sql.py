@@ -22,6 +22,11 @@ CASES = [
     (plans.daily_refresh, plans_sql.REFRESH_COUNTS),
     (plans.daily_refresh_restart, plans_sql.REBUILT_PLAYER_OVERVIEW),
     (plans.daily_refresh_strict, plans_sql.STRICT_REFRESH_STEPS),
+    (plans.stepwise_refresh, plans_sql.STEPWISE_PLAYERS),
+    (plans.quarantine_summary, plans_sql.REFUSALS_BY_STAGE),
+    (plans.replay_quarantine, plans_sql.REPLAYED_QUARANTINE),
+    (plans.reconcile_game_logs, plans_sql.GAME_LOG_DISAGREEMENTS),
+    (plans.stored_player_trends, plans_sql.CHOSEN_PLAYER_TRENDS),
     (plans.init_tables, plans_sql.STORED_COLUMNS),
     (plans.load_teams, ingest_sql.ACCEPTED_TEAMS),
     (plans.load_players, ingest_sql.ACCEPTED_PLAYERS),
@@ -91,6 +96,7 @@ CASES = [
 ]
 
 ORDERED = {
+    plans.stored_player_trends,
     analytics.hot_cold_players,
     analytics.top_scorers,
     analytics.top_rebounders,
@@ -106,6 +112,7 @@ ROWS_WITHOUT_INPUT = {
     plans.daily_refresh: 11,
     plans.daily_refresh_strict: 4,
     plans.init_tables: 54,
+    plans.quarantine_summary: 15,
     plans.publish_dashboard_reports: 9,
     plans.reload_reference_data: 6,
     analytics.status_counts: 1,

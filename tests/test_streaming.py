@@ -5,22 +5,33 @@ import shutil
 from functools import partial
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from hoopledger.analytics import metrics
+from hoopledger.analytics import metrics, reports
 from hoopledger.analytics import sql as analytics_sql
+from hoopledger.cli import main
 from hoopledger.ingest import sql as ingest_sql
-from hoopledger.ingest.box_scores import REJECTED_GAME_LOGS
+from hoopledger.ingest.box_scores import REJECTED_GAME_LOGS, read_landed
 from hoopledger.plans import steps
 from hoopledger.plans.dashboard import TEAM_COMPARISON
-from hoopledger.schemas import API_RESPONSES, GAME_LOGS, OUTLIERS, PLAYERS, RAW_GAME_LOGS, ROLLING_STATS, SEASON_SUMMARY
+from hoopledger.schemas import (
+    API_RESPONSES,
+    GAME_LOGS,
+    OUTLIERS,
+    PLAYERS,
+    RAW_GAME_LOGS,
+    ROLLING_STATS,
+    SEASON_SUMMARY,
+    TEAMS,
+)
 from hoopledger.sources.files import Folder, read_table
 from hoopledger.sources.store import Store
 from hoopledger.streaming import alerts, change_feed, incremental, monitors, sql
 from hoopledger.streaming.feed import deliver
-from tests.helpers import assert_matches_sql, landed_row, rows_of, season, table_of
+from tests.helpers import assert_matches_sql, landed_row, rows_of, rows_read, season, table_of
 
 JOBS = {
     "box_scores": (
@@ -103,6 +114,7 @@ def test_alerts_survive_a_crash_and_a_batch_that_ends_within_a_day(spark, seeded
     next(deliveries)
     for _ in range(2):
         follow()
+    alerts.close_waiting_day(seeded)
     assert_matches_sql(seeded.read(alerts.STATUS_ALERTS), sql.STATUS_ALERTS, tiny_dir)
 
 
@@ -111,13 +123,14 @@ def two_players(spark, store):
     """Player 1 has exactly the ten games needed to be assessed, and player 2 has thirty."""
     with store.transaction() as tx:
         tx.replace(PLAYERS, table_of(spark, PLAYERS, [{"player_id": 1}, {"player_id": 2}]))
+        tx.replace(TEAMS, table_of(spark, TEAMS, ({"team_id": n, "full_name": f"Team {n}"} for n in (1, 2))))
         tx.replace(GAME_LOGS, table_of(spark, GAME_LOGS, season(1, range(10)) + season(2, [9, 11] * 15)))
         steps.create_tables(tx)
     return store
 
 
 def land(spark, landing, *rows):
-    table_of(spark, RAW_GAME_LOGS, rows).write.mode("append").parquet(landing)
+    table_of(spark, RAW_GAME_LOGS, rows).coalesce(1).write.mode("append").parquet(landing)
 
 
 def newest_rows(store, table):
@@ -142,6 +155,64 @@ def test_a_file_that_lands_late_or_twice_undoes_no_newer_correction(spark, two_p
         change_feed.follow_changes(two_players, landing)
     assert rows_of(two_players.read(GAME_LOGS).filter("game_id > '9'"), "points") == [(3,), (5,)]
     assert rows_of(two_players.read(change_feed.CHANGE_FEED), "seq", "revision") == [(1, 1), (3, 1), (5, 2)]
+    assert rows_of(two_players.read(change_feed.LATE_ROWS), "seq", "points", "overtaken_by") == [(2, 2, 5)]
+
+
+@pytest.mark.parametrize("max_files", [None, 1])
+def test_rows_count_by_seq_however_files_land_and_batches_are_cut(spark, two_players, landing, max_files):
+    first = {"game_date": "OCT 24, 2024", "team_id": 1, "stl": 1}
+    later = {"game_date": "MAR 05, 2025", "team_id": 2, "stl": 2}
+    rows = [landed_row(seq, pts=pts, **(later if seq > 1 else first)) for seq, pts in enumerate([10, 10, 20, 10], 1)]
+    for file in (rows[1::2], rows[::2]):
+        land(spark, landing, *file)
+    incremental.follow_box_scores(two_players, landing, incremental.ALL_VIEWS, max_files)
+    change_feed.follow_changes(two_players, landing, max_files)
+
+    logs = two_players.read(GAME_LOGS)
+    stored = rows_of(logs.filter("game_id = '01'"), "game_date", "team_id", "steals", "points")
+    assert stored == [(datetime.date(2024, 10, 24), 1, 1, 10)]
+    assert rows_of(two_players.read(ROLLING_STATS)) == rows_of(metrics.rolling_stats(logs))
+    assert rows_of(two_players.read(OUTLIERS)) == rows_of(metrics.outliers_from_games(logs))
+    assert rows_of(two_players.read(TEAM_COMPARISON)) == [("Team 1", 1, 10.0, 10)]
+    feed = rows_of(two_players.read(change_feed.CHANGE_FEED), "seq", "revision", "points")
+    assert feed == [(1, 1, 10), (3, 2, 20), (4, 3, 10)] and two_players.read(change_feed.LATE_ROWS).isEmpty()
+
+
+@pytest.mark.parametrize("faulty", ["a", "b [1]", "c"])
+def test_one_file_without_a_column_stops_the_load_wherever_it_lies(spark, two_players, landing, faulty):
+    Path(landing).mkdir()
+    for seq, name in enumerate(["a", "b [1]", "c"]):
+        rows = table_of(spark, RAW_GAME_LOGS, [landed_row(seq, game_id="0007", pts=30, reb=-(2**31) + 1)]).toArrow()
+        pq.write_table(rows.drop_columns("pts" if name == faulty else "team_id"), f"{landing}/{name}.parquet")
+    before = two_players.snapshot().folders(GAME_LOGS)
+
+    with pytest.raises(ValueError, match="lack the columns: pts"):
+        read_landed(spark, landing)
+    with pytest.raises(StreamingQueryException, match="lack the columns: pts"):
+        incremental.follow_box_scores(two_players, landing)
+    assert two_players.snapshot().folders(GAME_LOGS) == before
+    assert rows_of(read_landed(spark, f"{landing}/[!{faulty[0]}]*"), "pts", "team_id") == [(30, None)] * 2
+
+
+def test_one_players_correction_reads_and_writes_little_of_a_large_store(spark, store, landing):
+    games = spark.range(400_000, numPartitions=20).selectExpr(
+        "id % 2000 AS player_id", "string(id div 2000) AS game_id", "id % 2000 % 50 AS team_id", "id % 7 AS points"
+    )
+    with store.transaction() as tx:
+        steps.create_tables(tx)
+        for table, rows in ((GAME_LOGS, games), (PLAYERS, games.select("player_id")), (TEAMS, games.select("team_id"))):
+            tx.replace(table, tx.read(table).unionByName(rows.distinct(), allowMissingColumns=True))
+    land(spark, landing)
+    incremental.follow_box_scores(store, landing, incremental.ALL_VIEWS)
+
+    land(spark, landing, landed_row(1, player_id=777, game_id="99", pts=50))
+    with rows_read(spark) as read:
+        incremental.follow_box_scores(store, landing, incremental.ALL_VIEWS)
+    assert sum(read) < 400_000 / 5
+    for table in (GAME_LOGS, ROLLING_STATS, SEASON_SUMMARY, OUTLIERS, incremental.ROSTER_TOTALS):
+        assert rows_of(newest_rows(store, table), "player_id") == [(777,)]
+    expected = reports.team_comparison(store.read(GAME_LOGS), store.read(TEAMS))
+    assert rows_of(store.read(TEAM_COMPARISON)) == rows_of(expected)
 
 
 def test_one_run_can_take_its_files_in_several_batches(spark, two_players, landing):
@@ -161,18 +232,21 @@ def test_views_are_rebuilt_after_another_job_changed_the_box_scores(spark, two_p
     assert rows_of(two_players.read(SEASON_SUMMARY)) == rows_of(metrics.season_summary(two_players.read(GAME_LOGS)))
 
 
-def test_a_change_undone_within_a_day_raises_no_alert_but_a_late_one_counts_next_day(spark, two_players, landing):
-    def land_last_five(first_seq, points):
-        rows = (landed_row(first_seq + n, player_id=2, game_id=f"{25 + n:04d}", pts=points) for n in range(5))
-        land(spark, landing, *rows)
+def test_alerts_wait_for_the_end_of_a_day_and_carry_a_date_of_fetching(spark, two_players, landing):
+    def follow_last_five(first_seq, points, day=10):
+        values = {"player_id": 2, "pts": points, "fetched_at": datetime.datetime(2025, 3, day, 9)}
+        land(spark, landing, *(landed_row(first_seq + n, game_id=f"{25 + n:04d}", **values) for n in range(5)))
+        assert main(["follow", two_players.root, landing, "--job", "alerts"]) == 0
+
+    def close_day():
+        assert main(["close-day", two_players.root]) == 0
+        return rows_of(two_players.read(alerts.STATUS_ALERTS), "run_date", "old_status", "new_status")
 
-    land_last_five(10, points=40)
-    alerts.follow_status_alerts(two_players, landing, day_complete=False)
-    land_last_five(20, points=10)
-    alerts.follow_status_alerts(two_players, landing)
-    assert two_players.read(alerts.STATUS_ALERTS).isEmpty()
+    follow_last_five(10, points=40)
+    follow_last_five(20, points=10)
+    assert close_day() == []
 
-    land_last_five(30, points=40)
-    alerts.follow_status_alerts(two_players, landing)
-    raised = rows_of(two_players.read(alerts.STATUS_ALERTS), "run_date", "old_status", "new_status")
-    assert raised == [(datetime.date(2025, 3, 11), "normal", "hot")]
+    follow_last_five(30, points=40)
+    assert close_day() == []
+    follow_last_five(40, points=40, day=14)
+    assert close_day() == [(datetime.date(2025, 3, 14), "normal", "hot")]
