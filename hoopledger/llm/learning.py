@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hoopledger.llm.arrays import bounds_of, owners_of, pack, places_of, run_sums, unpack
+from hoopledger.llm.arrays import bounds_of, pack, places_of, run_sums, unpack
 
 SPARSE_ROW = "struct<columns binary, values binary>"
 

@@ -96,6 +96,7 @@ class QualityClassifier:
 
     machine: FactorisationMachine
     metadata: tuple[str, ...]
+    training_rows: int
 
     @classmethod
     def fit(
@@ -112,15 +113,18 @@ class QualityClassifier:
         inputs = docs.select("doc_id", "text", _metadata_buckets(docs, metadata).alias("buckets"))
         features = F.arrow_udf(_packed_features, SPARSE_ROW)("text", "buckets")
         rows, targets = gather(labelled_sample(inputs, labels, "quality", max_training_rows), features)
-        return cls(FactorisationMachine.fit(rows, targets, _WIDTH), tuple(metadata))
+        return cls(FactorisationMachine.fit(rows, targets, _WIDTH), tuple(metadata), len(targets))
 
     def score(self, docs: DataFrame) -> DataFrame:
         """Add, or replace, ``score``: the probability that the document is good."""
         return docs.withColumn("score", self._probability(docs))
 
     def keep_good(self, docs: DataFrame, threshold: float = KEEP_FROM) -> DataFrame:
-        """The rows that score ``threshold`` or more, with their columns unchanged."""
-        return docs.filter(self._probability(docs) >= threshold)
+        """The rows that score ``threshold`` or more, with their columns unchanged.
+
+        A classifier that had nothing to learn from rejects nothing.
+        """
+        return docs.filter(self._probability(docs) >= threshold) if self.training_rows else docs
 
     def _probability(self, docs: DataFrame) -> Column:
         machine = self.machine

@@ -42,7 +42,7 @@ def minimax_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     return assign_shards(read(spark, data_dir, "documents").select("doc_id", "text"), SHARDS).select(
         "doc_id",
         "size",
-        F.crc32(F.col("text").cast("binary")).alias("text_crc32"),
+        F.crc32(F.coalesce("text", F.lit("")).cast("binary")).alias("text_crc32"),
         F.lit("bytes").alias("law"),
         "shard",
         "slot",

@@ -34,7 +34,7 @@ def assign_shards(docs: DataFrame, shards: int, group: str = "text") -> DataFram
     balanced among themselves. Shards stay empty only if there are fewer groups than shards.
 
     Repeated rows and rows without a ``doc_id`` each get a slot of their own. No rows give no rows. Input columns
-    named like the added ones are replaced.
+    named like the added ones are replaced. ``docs`` is read twice, and must give the same rows both times.
     """
     if shards < 1:
         raise ValueError("There must be at least one shard.")

@@ -31,7 +31,8 @@ def estimates(search, first, second):
 def test_the_estimate_is_unbiased_and_its_bound_is_five_deviations():
     first, second = np.zeros((2, 1, 64))
     first[0, 0], second[0, :2] = 1, (0.98, math.sqrt(1 - 0.98**2))
-    cosines, bounds = np.array([estimates(CodeSearch(seed=seed), first, second) for seed in range(300)]).reshape(-1, 2).T
+    trials = [estimates(CodeSearch(seed=seed), first, second) for seed in range(300)]
+    cosines, bounds = np.reshape(trials, (-1, 2)).T
     assert cosines.mean() == pytest.approx(0.98, abs=3 * cosines.std() / math.sqrt(300))
     assert bounds.mean() == pytest.approx(5 * cosines.std(), rel=0.15) and (cosines + bounds >= 0.98).all()
 

@@ -92,4 +92,5 @@ def test_no_rows_give_no_classes(spark):
 
 
 def test_the_sample_corpus_matches_the_sql(spark, sample_dir):
-    assert rows_of(queries.jaccard_classes(spark, sample_dir)) == sorted(run_sql(sql.NEAR_DUPLICATE_CLASSES, sample_dir))
+    expected = sorted(run_sql(sql.NEAR_DUPLICATE_CLASSES, sample_dir))
+    assert rows_of(queries.jaccard_classes(spark, sample_dir)) == expected

@@ -55,10 +55,10 @@ def test_odd_rows_get_scores_from_their_whole_text(spark, sample_dir):
     assert scored.columns.count("score") == 1 and model.score(docs.limit(0)).collect() == []
 
 
-def test_without_labels_nothing_is_known(spark):
+def test_without_labels_nothing_is_known_or_rejected(spark):
     docs = numbered(spark, ["some text", None]).withColumn("n_chars", F.length("text"))
     model = QualityClassifier.fit(docs, documents(spark, [], LABELS), ["n_chars"])
-    assert rows_of(model.score(docs), "score") == [(0.5,), (0.5,)]
+    assert rows_of(model.score(docs), "score") == [(0.5,), (0.5,)] and model.keep_good(docs).count() == 2
 
 
 def test_held_out_documents_of_the_sample_are_classified_well(spark, sample_dir):

@@ -58,8 +58,8 @@ def test_decoding_and_gradients_equal_enumerating_all_taggings():
 
 
 def test_patterns_keep_only_matches_that_are_long_enough():
-    text = f"é😀 API_KEY\" = 'abc.de' token:token:abcdefg toKen=abcdef AKIA{'A' * 16} AKIA{'A' * 15} {'f' * 24} {'f' * 23}"
-    text = text.replace("toKen", "to\N{KELVIN SIGN}en")
+    assignments = "é😀 API_KEY\" = 'abc.de' token:token:abcdefg to\N{KELVIN SIGN}en=abcdef"
+    text = f"{assignments} AKIA{'A' * 16} AKIA{'A' * 15} {'f' * 24} {'f' * 23}"
     assert pattern_secrets(text) == [("assign", 15, 21), ("access", 56, 76), ("hex", 97, 121)]
 
 
@@ -111,4 +111,5 @@ def test_the_sample_corpus_keeps_every_pattern_match_and_little_else(spark, samp
         assert row[1:4] == tuple(sum(span[0] == kind for span in found) for kind in patterns)
         assert row.base_sha256 == hashlib.sha256(",".join(listed).encode()).hexdigest()
         assert [span for span in row.spans.split(",") if span and not span.startswith(TAGGED)] == listed
-    assert len(rows) == len(texts) and sum(TAGGED in row.spans for row in rows) == sum(row.n_hex > 0 for row in rows) > 0
+    assert len(rows) == len(texts)
+    assert sum(TAGGED in row.spans for row in rows) == sum(row.n_hex > 0 for row in rows) > 0

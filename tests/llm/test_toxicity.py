@@ -47,8 +47,11 @@ def test_viterbi_finds_the_cheapest_of_all_paths(model):
     def paths(written, at=0):
         if at == len(written):
             return [("", 0.0)]
-        edges = readings(written, at)
-        return [(first + rest, cost + more) for width, first, cost in edges for rest, more in paths(written, at + width)]
+        return [
+            (first + rest, cost + more)
+            for width, first, cost in readings(written, at)
+            for rest, more in paths(written, at + width)
+        ]
 
     def surprise(word):
         symbols = [0, 0, 0, *map(deobfuscation._symbol, word), 0]

@@ -44,7 +44,8 @@ def test_unseen_urls_are_classified_well(spark, model):
 
 
 def test_padding_does_not_hide_a_word(spark, model):
-    assert rows_of(model.judge(pages(spark, ["http://a.test/" + "0" * 1_000_000 + "/poker"])), "verdict") == [("block",)]
+    padded = pages(spark, ["http://a.test/" + "0" * 1_000_000 + "/poker"])
+    assert rows_of(model.judge(padded), "verdict") == [("block",)]
 
 
 def test_a_filter_that_learnt_nothing_allows(spark):
