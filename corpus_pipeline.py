@@ -26,7 +26,7 @@ from hoopledger.sources.scratch import Steps, materialize
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep what a model of the folder's labelled documents rates 0.7 or more. Without any labels, that is nothing."""
+    """Keep what a model of the folder's labelled documents rates 0.7 or more; without labels, everything."""
     model = QualityClassifier.fit(read(spark, sf_dir, "documents"), read(spark, sf_dir, "labels"), QUALITY_METADATA)
     return model.keep_good(docs)
 
