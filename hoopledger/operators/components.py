@@ -25,6 +25,8 @@ ship_with_tasks(__name__)
 
 # Bounds a task's memory: about two million edges at Spark's default Arrow batch size.
 _BATCHES_AT_ONCE = 200
+# A task with only a handful of edges can join up hardly any, so the shrinking graph gets ever fewer tasks.
+MIN_EDGES_PER_TASK = 4_000
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -63,10 +65,11 @@ def split_by_component_size(
 
 def _label_nodes(edges: DataFrame) -> DataFrame:
     """``node`` and ``label``, which is the same arbitrary member for all nodes of a component."""
-    remaining = materialize(edges.toDF("a", "b").selectExpr("greatest(a, b) AS a", "least(a, b) AS b").distinct())
+    undirected = edges.toDF("a", "b").selectExpr("greatest(a, b) AS a", "least(a, b) AS b")
+    remaining, found = materialize_measured(undirected.distinct())
     passes = []
     for seed in count():
-        spread = remaining.repartitionByRange("a", "b")
+        spread = remaining.repartitionByRange("a", "b").coalesce(found["rows"] // MIN_EDGES_PER_TASK + 1)
         roots = materialize(spread.mapInPandas(partial(_local_roots, seed), "node bigint, root bigint"))
         passes.append(roots.groupBy("node").agg(F.min("root").alias("label")))
         disagreements = roots.join(passes[-1], "node").filter("root != label")
