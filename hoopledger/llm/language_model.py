@@ -4,7 +4,8 @@
                         backoff(history) * P(word | shorter history)      otherwise
 
 Discounts are Good-Turing's. A backoff weight hands exactly the mass that discounting freed to the words never seen
-after its history, so every conditional distribution sums to one over the vocabulary and one class of unknown words.
+after its history, so every conditional distribution sums to one. The recursion ends with the words never seen at all.
+Their mass is shared among as many as make each as likely as a word seen once, so that gibberish scores badly.
 No n-gram is pruned. N-grams are identified by 64-bit hashes.
 
 A model is a folder with two Parquet tables, both partitioned by order: ``counts``, in shards of the key space, and
@@ -61,7 +62,8 @@ class Summary:
     documents: int
     tokens: int
     vocabulary: int
-    unknown_share: float
+    unseen_words: int
+    unseen_share: float
     discounts: list[list[float]]
 
     @property
@@ -90,8 +92,8 @@ class KatzModel:
     ) -> KatzModel:
         """Learn from every ``text`` and store the model in a new ``folder``, by default a scratch one.
 
-        A null text is an empty one, and repeated rows count repeatedly. A model of no rows knows no word, and gives
-        the unknown class probability 1. ``block_bytes`` and ``shard_keys`` size the tasks and change no result.
+        A null text is an empty one, and repeated rows count repeatedly. A model of no rows cannot tell words apart,
+        and scores every text 0. ``block_bytes`` and ``shard_keys`` size the tasks and change no result.
         """
         if order < 1 or not 1 < max_discounted < SPECTRUM_LENGTH:
             raise ValueError(f"The order must be positive, and 2 to {SPECTRUM_LENGTH - 1} counts be discounted.")
@@ -178,7 +180,8 @@ def _summarise(counts: DataFrame, corpus: Corpus, shards: int, order: int, max_d
 
     tokens, low_counts = corpus.words + corpus.documents, np.arange(1, SPECTRUM_LENGTH + 1)
     freed = _given_up(low_counts, discounts[0]) @ spectra[0] + RESERVE * (entries[0] - sum(spectra[0]))
-    return Summary(shards, corpus.documents, tokens, entries[0], float(freed / tokens) if tokens else 1.0, discounts)
+    unseen_words, unseen_share = max(1, round(freed / discounts[0][0])), float(freed / tokens) if tokens else 1.0
+    return Summary(shards, corpus.documents, tokens, entries[0], unseen_words, unseen_share, discounts)
 
 
 def _given_up(counts: np.ndarray, discounts: list[float]) -> np.ndarray:
@@ -240,13 +243,13 @@ def _history_shares(summary: Summary, block: Block, replies: list[np.ndarray]) -
 
 
 def _evaluate(summary: Summary, block: Block, replies: list[np.ndarray]) -> pa.Table:
-    """Run the recursion for all tokens at once, from the unknown class upwards.
+    """Run the recursion for all tokens at once, from the unseen words upwards.
 
     A token keeps the probability of its longest seen n-gram. For each longer history that was seen it owes a backoff
     weight; those are listed in ``backed_off``, to be read from their table.
     """
     tokens = block.lengths + 1
-    matched = np.full(tokens.sum(), summary.unknown_share)
+    matched = np.full(tokens.sum(), summary.unseen_share / summary.unseen_words)
     owed = np.zeros((len(matched), len(replies)), bool)
     histories = np.zeros(owed.shape, np.int64)
     for level in _levels(summary, block, replies):

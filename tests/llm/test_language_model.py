@@ -29,6 +29,7 @@ class PlainKatz:
             self.discounts.append(good_turing_discounts([seen[count] for count in range(1, 8)], 5))
         self.totals = {history: words.total() for history, words in self.after.items()}
         self.backoff = cache(self.backoff)
+        self.unseen_words = round(self.backoff(()) * self.totals[()] / self.discounts[0][0])
 
     def events(self, text):
         tokens = [START] * (self.order - 1) + blank_separated(text) + [END]
@@ -40,7 +41,7 @@ class PlainKatz:
         count, discounts = self.after[history][word], self.discounts[len(history)]
         if count:
             return (count * discounts[count - 1] if count <= len(discounts) else count - RESERVE) / self.totals[history]
-        return self.backoff(history) * (self.probability(history[1:], word) if history else 1)
+        return self.backoff(history) * (self.probability(history[1:], word) if history else 1 / self.unseen_words)
 
     def backoff(self, history):
         freed = 1 - math.fsum(self.probability(history, word) for word in self.after[history])
@@ -84,8 +85,8 @@ def test_every_history_has_a_distribution_that_sums_to_one():
     rng = random.Random(0)
     plain = PlainKatz([rambling(rng, 30) for _ in range(60)] + ["always followed"] * 20, 3)
     for history in [(), ("always",), (START, START), ("not", "seen"), *rng.sample(sorted(plain.after), 30)]:
-        total = math.fsum(plain.probability(history, word) for word in [*plain.after[()], "unknown"])
-        assert total == pytest.approx(1, abs=1e-12)
+        words = [*plain.after[()], *range(plain.unseen_words)]
+        assert math.fsum(plain.probability(history, word) for word in words) == pytest.approx(1, abs=1e-12)
 
 
 def test_held_out_text_is_likelier_than_its_words_in_another_order(spark):
