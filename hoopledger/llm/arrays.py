@@ -108,7 +108,7 @@ def python_strings(texts: pa.Array) -> list[str]:
 
 
 def well_formed(texts: pa.Array) -> pa.Array:
-    """The same as an array. Spark lets any bytes into a string column, while Arrow's Unicode functions do not."""
+    """Like ``python_strings``, as an array. Spark lets any bytes into a string column, but Arrow's functions do not."""
     try:
         texts.validate(full=True)
     except pa.ArrowInvalid:

@@ -75,11 +75,12 @@ class SecretScanner:
     @classmethod
     def fit(cls, docs: DataFrame, max_training_rows: int = MAX_TRAINING_ROWS) -> SecretScanner:
         """Learn from made-up credentials, planted into one passage each of at most ``max_training_rows`` texts."""
-        draw = F.xxhash64("text")
+        draw = F.xxhash64("doc_id", "text")
         passage = F.substring("text", (F.pmod(draw, F.length("text")) + 1).cast("int"), _PASSAGE_CHARACTERS)
-        sample = docs.filter(F.length("text") > 0).select(draw.alias("draw"), passage.alias("passage")).distinct()
+        drawn = docs.filter("text != ''").select(draw.alias("draw"), passage.alias("passage")).orderBy("draw")
+        sample = drawn.limit(max_training_rows).toArrow()["passage"].combine_chunks()
         # A passage may start or end within a word, or within a real secret.
-        passages = [" ".join(row.passage.split(" ")[1:-1]) for row in sample.orderBy("draw").take(max_training_rows)]
+        passages = [" ".join(text.split(" ")[1:-1]) for text in python_strings(sample)]
         return cls.fit_examples(
             (text, [(start, end) for _, start, end in pattern_secrets(text)] + spans)
             for text, spans in planted(passages, max_training_rows)
