@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hoopledger.functions.columns import any_null
-from hoopledger.operators.skew import broadcast_limit, fits_broadcast, pin, sample_slices
+from hoopledger.operators.skew import fits_broadcast, keys_fit_broadcast, pin, sample_slices
 
 MAX_LISTED_VALUES = 1000
 
@@ -40,10 +40,10 @@ def lookup(
 def narrowed(df: DataFrame, keys: DataFrame, key_count: int | None = None) -> DataFrame:
     """At least those rows of ``df`` that match a row of ``keys``, which are counted unless their number is given.
 
-    Placed before a join with a small batch, this keeps a large table out of the shuffle. Only an eight-byte hash
-    per key is broadcast; if even those exceed the limit, all of ``df`` is returned.
+    Placed before a join with a small batch, this keeps a large table out of the shuffle. Only a hash of
+    each key is broadcast; if even those exceed the limit, all of ``df`` is returned.
     """
-    if 8 * (keys.count() if key_count is None else key_count) > broadcast_limit(df.sparkSession):
+    if not keys_fit_broadcast(df.sparkSession, keys.count() if key_count is None else key_count):
         return df
     # Equal numbers only have equal hashes if their types are the same.
     wanted = keys.select(F.xxhash64(*(F.col(name).cast(df.schema[name].dataType) for name in keys.columns)))

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from hoopledger.operators.lookup import narrowed
 from hoopledger.operators.merge import revised
 from hoopledger.operators.ranking import first_per_key
-from hoopledger.operators.skew import broadcast_limit
+from hoopledger.operators.skew import keys_fit_broadcast
 from hoopledger.schemas import Table
 from hoopledger.sources.files import Folder
 from hoopledger.sources.scratch import observed, scratch_folder
@@ -35,7 +35,6 @@ log = logging.getLogger(__name__)
 
 # A table is rewritten once it has more folders than this, or more patched keys than a reader could broadcast.
 MAX_FOLDERS = 32
-_BYTES_PER_PATCHED_KEY = 48
 
 # Parquet skips by page, so clustered tables get small ones.
 _CLUSTERED_PARQUET = {"parquet.page.row.count.limit": "2000"}
@@ -139,8 +138,7 @@ class Snapshot:
         return self.read(table) if self.has(table) else _no_rows(self.spark, table).limit(0)
 
     def _patches_fit(self, table: Table, further_rows: int = 0) -> bool:
-        rows = sum(self._layout(table)["patches"].values()) + further_rows
-        return rows * _BYTES_PER_PATCHED_KEY <= max(0, broadcast_limit(self.spark))
+        return keys_fit_broadcast(self.spark, sum(self._layout(table)["patches"].values()) + further_rows)
 
     def _layout(self, table: Table) -> dict[str, dict[str, int]]:
         if not self.has(table):

@@ -43,7 +43,7 @@ def test_lookup_spreads_hot_and_null_keys_over_tasks(spark, skewed_facts, large_
 
 def test_narrowing_filters_only_while_the_keys_fit_a_broadcast(spark):
     table, keys = spark.range(100), spark.range(10).selectExpr("int(id) AS id")
-    for limit, rows in ((80, 10), (79, 100)):
+    for limit, rows in ((480, 10), (479, 100)):
         with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": limit}):
             assert rows_of(narrowed(table, keys)) == [(n,) for n in range(rows)]
 
