@@ -22,6 +22,7 @@ from hoopledger.ingest.box_scores import REJECTED_GAME_LOGS
 from hoopledger.operators.constraints import flag_orphans
 from hoopledger.operators.lookup import MAX_LISTED_VALUES, among, narrowed
 from hoopledger.operators.merge import merge_changes
+from hoopledger.operators.skew import fits_broadcast
 from hoopledger.schemas import (
     CORRECTABLE,
     GAME_LOGS,
@@ -164,15 +165,15 @@ def fetch(
 
 def parse_answers(tx: Transaction) -> DataFrame:
     """Type the landed answers, quarantining those that lack a header; returns all their other entries."""
-    landed = tx.read(FETCHED_ANSWERS).filter("outcome != 'failed'")
-    entries, _ = concurrently(
-        tx.spark,
-        lambda: materialize(answers.parse_entries(landed)),
-        lambda: tx.replace(REJECTED_ANSWERS, answers.incomplete_answers(landed)),
-    )
+    entries, _ = concurrently(tx.spark, lambda: materialize(_entries(tx)), lambda: quarantine_answers(tx))
     return entries
 
 
+def quarantine_answers(tx: Transaction) -> None:
+    """Replace the quarantined answers with the landed ones that lack a header."""
+    tx.replace(REJECTED_ANSWERS, answers.incomplete_answers(tx.read(FETCHED_ANSWERS)))
+
+
 def quarantine_entries(tx: Transaction, entries: DataFrame) -> None:
     """Replace the quarantined entries with those that have a ``reason``."""
     entry = F.coalesce("entry", F.to_json(F.struct(*GAME_LOGS.columns)))
@@ -197,14 +198,7 @@ def landed_batch(state: Snapshot, raw: DataFrame) -> Batch:
 
 def match(state: Snapshot, batch: Batch, fill_team_ids: bool = True) -> Merge:
     """Work out what a batch does to ``game_logs``, reading only nine of its twenty columns."""
-    stored = box_scores.without_nan_minutes(batch.nearby(state.read_or_empty(GAME_LOGS)))
-    turns = batch.nearby(state.read_or_empty(APPLIED_SEQS)) if batch.order == _LANDED_ORDER else None
-    accepted = box_scores.accepted(batch.rows)
-    rows = merge_changes(stored, accepted, GAME_LOGS.key, CORRECTABLE, batch.order, ("team_id", "game_date"), turns)
-    if fill_team_ids:
-        rows = box_scores.fill_team_ids(rows, state.read(TEAMS), sampled=accepted)
-    else:
-        rows = rows.withColumn("backfilled", F.lit(False))
+    rows = _changes(state, batch, fill_team_ids)
     rows, found = materialize_measured(
         rows, revised=F.expr("count_if(changed AND NOT inserted)"), backfilled=F.count_if("backfilled")
     )
@@ -219,7 +213,7 @@ def write_merge(tx: Transaction, merge: Merge, backfill_stored: bool = False) ->
         *key, F.struct(*CORRECTABLE).alias("correction"), F.when(F.col("restated"), F.struct(*others)).alias("origin")
     )
     within, older = merge.batch.players, 0
-    if backfill_stored and tx.has(GAME_LOGS) and not tx.is_empty(GAME_LOGS):
+    if backfill_stored and not tx.is_empty(GAME_LOGS):
         filled = box_scores.backfilled_rows(tx.read(GAME_LOGS), tx.read(TEAMS))
         filled, found = materialize_measured(filled.select(*key, F.struct("team_id").alias("backfill")))
         revisions, within, older = filled.join(revisions, key, "full"), F.lit(True), found["rows"]
@@ -265,11 +259,20 @@ def replay_quarantine(tx: Transaction) -> Counts:
 
 def load_answers(tx: Transaction) -> Counts:
     """Merge the answers that ``fetch`` landed into ``game_logs``, and fill in all missing team ids."""
-    batch = _batch(box_scores.screen(parse_answers(tx), tx.read(PLAYERS), tx.read(TEAMS), _ENTRY_ORDER), _ENTRY_ORDER)
-    counts, _ = concurrently(
-        tx.spark,
-        lambda: write_merge(tx, match(tx, batch), backfill_stored=True),
-        lambda: quarantine_entries(tx, batch.rows),
+    entries, known = _entries(tx), (tx.read(PLAYERS), tx.read(TEAMS))
+    if not all(map(fits_broadcast, known)):
+        # Screening then reads the ids beforehand, which must not type every entry again.
+        entries = materialize(entries)
+    batch = _batch(box_scores.screen(entries, *known, _ENTRY_ORDER), _ENTRY_ORDER)
+
+    def load() -> Counts:
+        if not tx.is_empty(GAME_LOGS):
+            return write_merge(tx, match(tx, batch), backfill_stored=True)
+        written = tx.replace(GAME_LOGS, _changes(tx, batch, fill_team_ids=True), backfilled=F.count_if("backfilled"))
+        return batch.counts | {"rows_backfilled": written["backfilled"]}
+
+    counts, *_ = concurrently(
+        tx.spark, load, lambda: quarantine_answers(tx), lambda: quarantine_entries(tx, batch.rows)
     )
     log.info("Loaded the fetched answers: %s", counts)
     return counts
@@ -308,6 +311,20 @@ def detect_outliers(tx: Transaction) -> Counts:
     return store_outliers(tx, metrics.outliers(tx.read(SEASON_SUMMARY), metrics.last_games(tx.read(ROLLING_STATS), 1)))
 
 
+def _entries(state: Snapshot) -> DataFrame:
+    return answers.parse_entries(state.read(FETCHED_ANSWERS).filter("outcome = 'fetched'"))
+
+
+def _changes(state: Snapshot, batch: Batch, fill_team_ids: bool) -> DataFrame:
+    stored = box_scores.without_nan_minutes(batch.nearby(state.read_or_empty(GAME_LOGS)))
+    turns = batch.nearby(state.read_or_empty(APPLIED_SEQS)) if batch.order == _LANDED_ORDER else None
+    accepted = box_scores.accepted(batch.rows)
+    rows = merge_changes(stored, accepted, GAME_LOGS.key, CORRECTABLE, batch.order, ("team_id", "game_date"), turns)
+    if fill_team_ids:
+        return box_scores.fill_team_ids(rows, state.read(TEAMS), sampled=accepted)
+    return rows.withColumn("backfilled", F.lit(False))
+
+
 def _batch(screened: DataFrame, order: Sequence[str]) -> Batch:
     rows, found = materialize_measured(
         screened, rejected=F.count("reason"), players=F.approx_count_distinct("player_id", 0.2)

@@ -111,7 +111,8 @@ class Snapshot:
         return hashlib.sha256(" ".join(self.folders(table)).encode()).hexdigest()
 
     def is_empty(self, table: Table) -> bool:
-        return not any(self._layout(table)["base"].values())
+        """Whether the table has no rows, or does not exist."""
+        return not self.has(table) or not any(self._layout(table)["base"].values())
 
     def rows_written(self, table: Table) -> int:
         """At least the table's number of rows, without reading any; a patched row counts more than once."""
@@ -190,7 +191,7 @@ class Transaction(Snapshot):
         Replacements become a patch, which costs readers a broadcast join until it is folded into the base.
         ``new`` may name a boolean column that marks rows with keys the table lacks, which are appended instead.
         """
-        if not self.has(table) or self.is_empty(table):
+        if self.is_empty(table):
             return self.append(table, df, **measures)
         if new is None:
             folder, measured = self._write(table, df, measures)
