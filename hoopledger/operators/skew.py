@@ -7,8 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 MIN_SLICE_ROWS_SETTING = "spark.hoopledger.minSliceRows"
 _DEFAULT_MIN_SLICE_ROWS = 20_000
 _SLICES_PER_PARTITION = 4
-# What a short key takes in the hash table of a broadcast join.
-_BYTES_PER_KEY = 48
 
 
 def broadcast_limit(spark: SparkSession) -> int:
@@ -22,10 +20,6 @@ def fits_broadcast(df: DataFrame) -> bool:
     return size <= broadcast_limit(df.sparkSession)
 
 
-def keys_fit_broadcast(spark: SparkSession, keys: int) -> bool:
-    return keys * _BYTES_PER_KEY <= max(0, broadcast_limit(spark))
-
-
 def slice_rows(spark: SparkSession, total_rows: int) -> float:
     """How many rows of one key belong in one task: a fraction of an even shuffle partition."""
     partitions = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
