@@ -66,6 +66,10 @@ class Batch:
     counts: Counts
     players: Column
 
+    @property
+    def has_seq(self) -> bool:
+        return self.order == _LANDED_ORDER
+
     def nearby(self, table: DataFrame) -> DataFrame:
         """At least those rows of a table that have one of the batch's games; all of them only for a large batch."""
         keys = box_scores.accepted(self.rows).select(*GAME_LOGS.key)
@@ -219,7 +223,7 @@ def write_merge(tx: Transaction, merge: Merge, backfill_stored: bool = False) ->
         revisions, within, older = filled.join(revisions, key, "full"), F.lit(True), found["rows"]
 
     writes = [partial(tx.merge, GAME_LOGS, changed.filter("inserted"), revisions, merge.revised + older, within)]
-    if merge.batch.order == _LANDED_ORDER:
+    if merge.batch.has_seq:
         writes.append(partial(tx.append, APPLIED_SEQS, merge.rows))
     concurrently(tx.spark, *writes)
     return merge.batch.counts | {"rows_backfilled": merge.backfilled + older}
@@ -228,12 +232,7 @@ def write_merge(tx: Transaction, merge: Merge, backfill_stored: bool = False) ->
 def load_landed(tx: Transaction, raw: DataFrame) -> Counts:
     """Merge landed rows into ``game_logs``, fill in missing team ids, and quarantine rows that cannot be stored."""
     batch = landed_batch(tx, raw)
-    counts, _ = concurrently(
-        tx.spark,
-        lambda: write_merge(tx, match(tx, batch), backfill_stored=True),
-        lambda: quarantine_landed(tx, batch.rows),
-    )
-    return counts
+    return _load(tx, batch, lambda: quarantine_landed(tx, batch.rows))
 
 
 def upsert_landed(tx: Transaction, raw: DataFrame) -> DataFrame:
@@ -249,12 +248,7 @@ def upsert_landed(tx: Transaction, raw: DataFrame) -> DataFrame:
 def replay_quarantine(tx: Transaction) -> Counts:
     """Judge the quarantined landed rows by the current lists. Those that pass are merged in their ``seq`` turn."""
     batch = landed_batch(tx, tx.read_or_empty(REJECTED_GAME_LOGS).drop("reason"))
-    counts, _ = concurrently(
-        tx.spark,
-        lambda: write_merge(tx, match(tx, batch), backfill_stored=True),
-        lambda: tx.replace(REJECTED_GAME_LOGS, box_scores.rejected(batch.rows)),
-    )
-    return counts
+    return _load(tx, batch, lambda: tx.replace(REJECTED_GAME_LOGS, box_scores.rejected(batch.rows)))
 
 
 def load_answers(tx: Transaction) -> Counts:
@@ -264,16 +258,7 @@ def load_answers(tx: Transaction) -> Counts:
         # Screening then reads the ids beforehand, which must not type every entry again.
         entries = materialize(entries)
     batch = _batch(box_scores.screen(entries, *known, _ENTRY_ORDER), _ENTRY_ORDER)
-
-    def load() -> Counts:
-        if not tx.is_empty(GAME_LOGS):
-            return write_merge(tx, match(tx, batch), backfill_stored=True)
-        written = tx.replace(GAME_LOGS, _changes(tx, batch, fill_team_ids=True), backfilled=F.count_if("backfilled"))
-        return batch.counts | {"rows_backfilled": written["backfilled"]}
-
-    counts, *_ = concurrently(
-        tx.spark, load, lambda: quarantine_answers(tx), lambda: quarantine_entries(tx, batch.rows)
-    )
+    counts = _load(tx, batch, lambda: quarantine_answers(tx), lambda: quarantine_entries(tx, batch.rows))
     log.info("Loaded the fetched answers: %s", counts)
     return counts
 
@@ -317,7 +302,7 @@ def _entries(state: Snapshot) -> DataFrame:
 
 def _changes(state: Snapshot, batch: Batch, fill_team_ids: bool) -> DataFrame:
     stored = box_scores.without_nan_minutes(batch.nearby(state.read_or_empty(GAME_LOGS)))
-    turns = batch.nearby(state.read_or_empty(APPLIED_SEQS)) if batch.order == _LANDED_ORDER else None
+    turns = batch.nearby(state.read_or_empty(APPLIED_SEQS)) if batch.has_seq else None
     accepted = box_scores.accepted(batch.rows)
     rows = merge_changes(stored, accepted, GAME_LOGS.key, CORRECTABLE, batch.order, ("team_id", "game_date"), turns)
     if fill_team_ids:
@@ -325,6 +310,19 @@ def _changes(state: Snapshot, batch: Batch, fill_team_ids: bool) -> DataFrame:
     return rows.withColumn("backfilled", F.lit(False))
 
 
+def _load(tx: Transaction, batch: Batch, *alongside: Callable[[], object]) -> Counts:
+    """Merge a batch and fill in all missing team ids, while other tables are written."""
+
+    def write() -> Counts:
+        if batch.has_seq or not tx.is_empty(GAME_LOGS):
+            return write_merge(tx, match(tx, batch), backfill_stored=True)
+        # Every row is new and only one table needs it, so nothing is written down in between.
+        written = tx.replace(GAME_LOGS, _changes(tx, batch, fill_team_ids=True), backfilled=F.count_if("backfilled"))
+        return batch.counts | {"rows_backfilled": written["backfilled"]}
+
+    return concurrently(tx.spark, write, *alongside)[0]
+
+
 def _batch(screened: DataFrame, order: Sequence[str]) -> Batch:
     rows, found = materialize_measured(
         screened, rejected=F.count("reason"), players=F.approx_count_distinct("player_id", 0.2)

@@ -11,11 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hoopledger.analytics.reports import team_order
-from hoopledger.ingest.box_scores import without_nan_minutes
+from hoopledger.ingest.box_scores import read_landed, without_nan_minutes
 from hoopledger.plans.dashboard import TEAM_COMPARISON, player_overview
 from hoopledger.plans.steps import seeded_store
 from hoopledger.schemas import API_RESPONSES, GAME_LOGS, PLAYERS, RAW_GAME_LOGS, ROLLING_STATS, TEAMS, Table
-from hoopledger.sources.files import read_table
+from hoopledger.sources.files import read_table, table_path
 from hoopledger.sources.scratch import scratch_folder
 from hoopledger.sources.store import Store
 from hoopledger.streaming import alerts, change_feed, incremental, monitors
@@ -65,7 +65,7 @@ def stream_status_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     with store.transaction() as tx:
         alerts.start_alerts(tx, read_table(spark, data_dir, GAME_LOGS))
     landing, run_date = scratch_folder(spark, "landing"), F.expr("unix_date(date(fetched_at))")
-    for _ in deliver(read_table(spark, data_dir, RAW_GAME_LOGS), landing, run_date, DELIVERIES):
+    for _ in deliver(_recorded(spark, data_dir, RAW_GAME_LOGS), landing, run_date, DELIVERIES):
         alerts.follow_status_alerts(store, landing)
     alerts.close_waiting_day(store)
     return store.read(alerts.STATUS_ALERTS)
@@ -85,7 +85,13 @@ def stream_fetch_health(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.read(monitors.FETCH_HEALTH)
 
 
+def _recorded(spark: SparkSession, data_dir: str, feed: Table) -> DataFrame:
+    if feed is RAW_GAME_LOGS:
+        return read_landed(spark, table_path(data_dir, feed))
+    return read_table(spark, data_dir, feed)
+
+
 def _replay(data_dir: str, feed: Table, store: Store, job: Callable[[Store, str], None]) -> None:
     landing = scratch_folder(store.spark, "landing")
-    for _ in deliver(read_table(store.spark, data_dir, feed), landing, F.col(feed.key[0]), DELIVERIES):
+    for _ in deliver(_recorded(store.spark, data_dir, feed), landing, F.col(feed.key[0]), DELIVERIES):
         job(store, landing)
