@@ -16,14 +16,14 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import cached_property, lru_cache, partial
-from itertools import batched, pairwise
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hoopledger.llm.arrays import as_lists, pack, run_bounds, unpack
+from hoopledger.llm.arrays import as_lists, bounds_of, owners_of, pack, run_bounds, unpack
 from hoopledger.operators.components import connected_components
 from hoopledger.operators.lookup import lookup
 from hoopledger.sources.scratch import Steps, materialize
@@ -31,7 +31,7 @@ from hoopledger.sources.scratch import Steps, materialize
 _BUCKET = ["scope", "dimensions", "band", "bits"]
 _TILE = [*_BUCKET, "first_lane", "second_lane"]
 _ENCODED = "struct<code binary, first_factor double, second_factor double, bands array<long>>"
-_TILES_PER_BATCH = 64
+_PARCEL_ROWS = 128
 
 
 @dataclass(frozen=True)
@@ -180,61 +180,72 @@ def _per_tile(
     search: CodeSearch,
     schema: str | None = None,
 ) -> DataFrame:
-    """Like a grouped map, but most tiles are so small that they are streamed through one call per task."""
+    """Like a grouped map, but most tiles are so small that ``work`` is given a parcel of whole tiles at a time."""
     ordered = rows.repartition(*_TILE).sortWithinPartitions(*_TILE, "lane", "code", "node")
     return ordered.mapInArrow(partial(_work_through, work, search), schema or rows.schema)
 
 
 def _work_through(work: Callable, search: CodeSearch, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     quantiser = lru_cache(maxsize=4)(partial(Quantiser, search))
-    results = (work(quantiser(tile["dimensions"][0].as_py()), tile) for tile in _tiles_with_pairs(batches))
-    return map(pa.concat_batches, batched(filter(len, results), _TILES_PER_BATCH))
+    return filter(len, (work(quantiser(parcel["dimensions"][0].as_py()), parcel) for parcel in _parcels(batches)))
 
 
-def _tiles_with_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _tile_bounds(rows: pa.RecordBatch) -> np.ndarray:
+    return run_bounds(*(rows[name].to_numpy() for name in _TILE))
+
+
+def _parcels(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Runs of whole tiles whose vectors have one length. A row that is alone in its tile is passed over."""
+
+    def cut(rows: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        sizes = np.diff(_tile_bounds(rows))
+        rows, sizes = rows.filter(np.repeat(sizes > 1, sizes)), sizes[sizes > 1]
+        bounds = run_bounds(np.repeat(bounds_of(sizes)[:-1] // _PARCEL_ROWS, sizes), rows["dimensions"].to_numpy())
+        return (rows[start:end] for start, end in pairwise(bounds))
+
     unfinished = []
     for batch in batches:
         rows = pa.concat_batches([*unfinished, batch])
-        starts = run_bounds(*(rows[name].to_numpy() for name in _TILE))[:-1].tolist()
-        yield from (rows[start:end] for start, end in pairwise(starts) if end - start > 1)
-        unfinished = [rows[starts[-1] :]]
-    yield from unfinished
+        last_tile = _tile_bounds(rows)[-2]
+        yield from cut(rows[:last_tile])
+        unfinished = [rows[last_tile:]]
+    for rows in unfinished:
+        yield from cut(rows)
 
 
-def _undecided_pairs(quantiser: Quantiser, tile: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+def _undecided_pairs(quantiser: Quantiser, parcel: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
     """The rows of the pairs whose upper bound reaches the threshold. A pair belongs to the first band it shares."""
-    lane = tile["lane"].to_numpy()
-    left, right = (np.flatnonzero(lane == tile[side][0].as_py()) for side in ("first_lane", "second_lane"))
-    if not len(left) or not len(right):
-        return left[:0], right[:0]
-    bits = np.unpackbits(unpack(tile["code"], np.uint8)[0]).reshape(len(tile), -1)
+    tile, lane, band = owners_of(np.diff(_tile_bounds(parcel))), parcel["lane"].to_numpy(), parcel["band"].to_numpy()
+    left, right = (np.flatnonzero(lane == parcel[side].to_numpy()) for side in ("first_lane", "second_lane"))
+    bits = np.unpackbits(unpack(parcel["code"], np.uint8)[0]).reshape(len(parcel), -1)
     cosines, bounds = quantiser.estimate(
-        quantiser.reconstruct(bits[left], tile["first_factor"].to_numpy()[left], 0),
-        quantiser.reconstruct(bits[right], tile["second_factor"].to_numpy()[right], 1),
+        quantiser.reconstruct(bits, parcel["first_factor"].to_numpy(), 0)[left],
+        quantiser.reconstruct(bits, parcel["second_factor"].to_numpy(), 1)[right],
     )
-    undecided = (cosines + bounds >= quantiser.search.threshold) & np.less.outer(left, right)
-    if undecided.any():
-        for earlier in quantiser.band_values(bits).T[: tile["band"][0].as_py()]:
-            undecided &= np.not_equal.outer(earlier[left], earlier[right])
-    in_left, in_right = np.nonzero(undecided)
-    return left[in_left], right[in_right]
+    meet = np.equal.outer(tile[left], tile[right]) & np.less.outer(left, right)
+    in_left, in_right = np.nonzero(meet & (cosines + bounds >= quantiser.search.threshold))
+    a, b = left[in_left], right[in_right]
+    for number, values in enumerate(quantiser.band_values(bits).T):
+        own = (band[a] <= number) | (values[a] != values[b])
+        a, b = a[own], b[own]
+    return a, b
 
 
-def _undecided_rows(quantiser: Quantiser, tile: pa.RecordBatch) -> pa.RecordBatch:
-    return tile.take(np.union1d(*_undecided_pairs(quantiser, tile)))
+def _undecided_rows(quantiser: Quantiser, parcel: pa.RecordBatch) -> pa.RecordBatch:
+    return parcel.take(np.union1d(*_undecided_pairs(quantiser, parcel)))
 
 
-def _linked_rows(quantiser: Quantiser, tile: pa.RecordBatch) -> pa.RecordBatch:
-    """For each linked row, how many vectors it links with here, and the first row that it can reach here."""
-    a, b = _undecided_pairs(quantiser, tile)
-    units = _units(tile["embedding"])
+def _linked_rows(quantiser: Quantiser, parcel: pa.RecordBatch) -> pa.RecordBatch:
+    """For each linked row, how many vectors it links with in its tile, and the first row that it can reach there."""
+    a, b = _undecided_pairs(quantiser, parcel)
+    units = _units(parcel["embedding"])
     linked = (units @ units.T)[a, b] >= quantiser.search.threshold
     one_end, other_end = np.concatenate([a[linked], b[linked]]), np.concatenate([b[linked], a[linked]])
-    links = np.bincount(one_end, tile["copies"].to_numpy()[other_end], len(tile)).astype(np.int64)
+    links = np.bincount(one_end, parcel["copies"].to_numpy()[other_end], len(parcel)).astype(np.int64)
 
-    roots = np.arange(len(tile))
+    roots = np.arange(len(parcel))
     while (roots[one_end] != roots[other_end]).any():
         np.minimum.at(roots, one_end, roots[other_end])
         roots = roots[roots]
-    nodes = tile["node"].to_numpy()
+    nodes = parcel["node"].to_numpy()
     return pa.record_batch({"node": nodes, "root": nodes[roots], "links": links}).filter(links > 0)
