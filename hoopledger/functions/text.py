@@ -1,5 +1,7 @@
 """Reading dates, minutes and matchups from the source's text."""
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -13,7 +15,8 @@ def parse_game_date(text: Column) -> Column:
 
     The date is assembled from its parts, so the result does not depend on the session's time parser policy.
     """
-    month = F.find_in_set(F.upper(F.substring(text, 1, 3)), F.lit(_MONTHS))
+    # ``upper`` would make every executor build Unicode case tables, which takes seconds.
+    month = F.find_in_set(F.translate(F.substring(text, 1, 3), ascii_lowercase, ascii_uppercase), F.lit(_MONTHS))
     day = F.substring_index(F.substring(text, 5, 2), ",", 1)
     year = F.substring(text, -4, 4)
     return F.when(text.rlike(_DATE), F.concat_ws("-", year, month, day).try_cast("date"))
