@@ -159,7 +159,7 @@ def reload_reference_data(spark: SparkSession, data_dir: str) -> DataFrame:
     def reload(cascade: bool) -> list[tuple]:
         store = scratch_store(spark)
         with store.transaction() as tx:
-            before = steps.import_tables(tx, data_dir)
+            before = steps.import_tables(tx, data_dir, cluster=False)
         with store.transaction() as tx:
             steps.load_lists(tx, *read_tables(spark, data_dir, RAW_TEAMS, RAW_PLAYERS), cascade)
         after = store.snapshot()

@@ -104,19 +104,28 @@ def describe_tables(state: Snapshot, tables: Sequence[Table] = STORED_TABLES) ->
     return report_frame(state.spark, chain.from_iterable(described), columns)
 
 
-def import_tables(tx: Transaction, data_dir: str, tables: Sequence[Table] = (TEAMS, PLAYERS, GAME_LOGS)) -> Counts:
-    """Copy tables from a data folder into the store as they are."""
+def import_tables(
+    tx: Transaction, data_dir: str, tables: Sequence[Table] = (TEAMS, PLAYERS, GAME_LOGS), cluster: bool = True
+) -> Counts:
+    """Copy tables from a data folder into the store as they are.
+
+    Every file is sorted by player. ``cluster`` also gives each its own range of players, at the cost of one shuffle.
+    """
+
+    def copy(table: Table) -> Counts:
+        rows = read_table(tx.spark, data_dir, table)
+        return _replace(tx, table, clustered(rows, table) if cluster else rows)
+
     if GAME_LOGS in tables:
         tx.drop(APPLIED_SEQS)
-    copies = ((table, clustered(read_table(tx.spark, data_dir, table), table)) for table in tables)
-    return _together(tx, *(partial(_replace, tx, table, rows) for table, rows in copies))
+    return _together(tx, *(partial(copy, table) for table in tables))
 
 
 def seeded_store(spark: SparkSession, data_dir: str, *tables: Table) -> Store:
-    """A scratch store that holds copies of some of a data folder's tables."""
+    """A scratch store with copies of some of a data folder's tables. It sees too few loads to repay clustering."""
     store = scratch_store(spark)
     with store.transaction() as tx:
-        import_tables(tx, data_dir, tables)
+        import_tables(tx, data_dir, tables, cluster=False)
     return store
 
 

@@ -61,6 +61,12 @@ def test_a_table_above_the_limit_is_never_broadcast(spark, seeded, tiny_dir):
             assert "Broadcast" not in physical_plan(df)
 
 
+def test_a_scratch_store_is_filled_without_a_shuffle(spark, tiny_dir):
+    with executed_plans(spark) as plans:
+        steps.seeded_store(spark, tiny_dir, GAME_LOGS)
+    assert plans and not any("Exchange" in plan for plan in plans)
+
+
 def test_without_broadcasts_a_load_screens_once_and_moves_wide_rows_once(spark, seeded, tiny_dir, large_scale_plans):
     with executed_plans(spark) as plans, seeded.transaction() as tx:
         steps.load_landed(tx, read_table(spark, tiny_dir, RAW_GAME_LOGS))
