@@ -14,7 +14,7 @@ report counts and spanning links instead of pairs.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property, lru_cache, partial
 from itertools import pairwise
 
@@ -32,13 +32,15 @@ _BUCKET = ["scope", "dimensions", "band", "bits"]
 _TILE = [*_BUCKET, "first_lane", "second_lane"]
 _ENCODED = "struct<code binary, first_factor double, second_factor double, bands array<long>>"
 _PARCEL_ROWS = 128
+# How many unrelated vectors may share a bucket, on average, before bands get another bit.
+_BUCKET_ROWS = 64
 
 
 @dataclass(frozen=True)
 class CodeSearch:
     """A pair at the threshold shares no band with probability ``miss_rate``, 3 in 100,000 by default, and closer
-    pairs far less often. Unrelated vectors share one with probability ``bands / 2 ** band_bits``; raise both for
-    labels with hundreds of millions of vectors. The bound fails with probability below ``exp(-deviations ** 2 / 2)``.
+    pairs far less often. Unrelated vectors share one with probability ``bands / 2 ** band_bits``, so ``sized_for``
+    raises both for large labels. The bound fails with probability below ``exp(-deviations ** 2 / 2)``.
     """
 
     threshold: float = 0.98
@@ -52,6 +54,16 @@ class CodeSearch:
     def miss_rate(self) -> float:
         return float(1 - (1 - np.arccos(self.threshold) / np.pi) ** self.band_bits) ** self.bands
 
+    def sized_for(self, vectors: int) -> CodeSearch:
+        """Bands long enough to keep the buckets of that many vectors small, and enough of them to miss no more pairs.
+
+        With a fixed length, chance meetings would grow with the square of a label's size.
+        """
+        sized = replace(self, band_bits=max(self.band_bits, (vectors // _BUCKET_ROWS).bit_length()))
+        while sized.miss_rate > self.miss_rate:
+            sized = replace(sized, bands=sized.bands + 1)
+        return sized
+
 
 def near_duplicate_vectors(embeddings: DataFrame, search: CodeSearch = CodeSearch()) -> DataFrame:
     """``vec_id``, ``n_links``, ``component_id`` and ``kept`` for every row with ``vec_id``, ``embedding``, ``label``.
@@ -67,6 +79,8 @@ def near_duplicate_vectors(embeddings: DataFrame, search: CodeSearch = CodeSearc
     )
     digest = F.struct(F.xxhash64("label", "embedding").alias("high"), F.xxhash64("embedding", "label").alias("low"))
     rows = embeddings.select("vec_id", "embedding", "label", F.when(usable, digest).alias("digest"))
+    largest_label = rows.filter("label IS NOT NULL").groupBy("label").count().agg(F.max("count")).first()[0]
+    search = search.sized_for(largest_label or 0)
 
     with Steps(embeddings.sparkSession) as steps:
         vectors = steps.write(_encoded(rows, search))

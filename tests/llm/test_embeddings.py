@@ -43,7 +43,23 @@ def test_codes_alone_rule_out_clearly_different_vectors():
     assert (first @ second.T).mean() > 0.45 and (cosines + bounds >= 0.98).mean() < 0.001
 
 
-def test_links_equal_comparing_all_pairs_across_tiles_and_batches(spark, large_scale_plans):
+@pytest.mark.parametrize("vectors", [10**7, 10**9, 10**11])
+def test_bands_grow_with_a_label_and_miss_no_more_pairs(vectors):
+    search, sized = CodeSearch(), CodeSearch().sized_for(vectors)
+    assert search.sized_for(0) == search.sized_for(10**6) == search
+    assert 32 <= vectors / 2**sized.band_bits <= 64 and sized.miss_rate <= search.miss_rate
+
+    first, aside = units(np.random.default_rng(2).normal(size=(1000, 64))).reshape(2, 500, 64)
+    aside = units(aside - first * (first * aside).sum(axis=1, keepdims=True))
+    at_the_threshold, quantiser = 0.98 * first + math.sqrt(1 - 0.98**2) * aside, Quantiser(sized, 64)
+    own, near, far = (quantiser.band_values(quantiser.encode(side)[0]) for side in (first, at_the_threshold, aside))
+    assert (own == near).any(axis=1).all() and not (own == far).any()
+
+
+@pytest.mark.parametrize(
+    "search", [CodeSearch(tile_rows=20), CodeSearch(bands=6, band_bits=1, tile_rows=20)], ids=["as_given", "lengthened"]
+)
+def test_links_equal_comparing_all_pairs_across_tiles_and_batches(spark, large_scale_plans, search):
     rng = np.random.default_rng(1)
     families = np.concatenate([np.zeros(200, int), rng.integers(1, 80, 400)])
     vectors = rng.normal(size=(80, 32))[families] + rng.normal(size=(600, 32)) * rng.uniform(0, 0.22, (600, 1))
@@ -51,7 +67,7 @@ def test_links_equal_comparing_all_pairs_across_tiles_and_batches(spark, large_s
     labels = rng.choice(2, len(vectors), p=[0.8, 0.2])
     rows = documents(spark, zip(range(len(vectors)), vectors.tolist(), labels.tolist()), COLUMNS)
     with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 50}):
-        found = rows_of(near_duplicate_vectors(rows, CodeSearch(tile_rows=20)))
+        found = rows_of(near_duplicate_vectors(rows, search))
     assert found == by_all_pairs(vectors, labels)
 
 
