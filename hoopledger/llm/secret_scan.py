@@ -57,10 +57,13 @@ _WORD_OFFSETS, _SHAPE_OFFSETS = (-4, -3, -2, -1, 0, 1), (-2, -1, 0, 1, 2)
 _FEATURE_VALUES = [_KNOWN_WORDS + 2] * len(_WORD_OFFSETS) + [4 * _SHAPES] * (len(_SHAPE_OFFSETS) + 3)
 
 
-def pattern_secrets(text: str) -> list[tuple[str, int, int]]:
-    """Kind, start and end of the leftmost non-overlapping matches of each pattern, where they are long enough."""
+def pattern_secrets(text: str, whole_matches: bool = False) -> list[tuple[str, int, int]]:
+    """Kind, start and end of the leftmost non-overlapping matches of each pattern, where they are long enough.
+
+    An assignment spans only its value or, with ``whole_matches``, everything from its name to the end of the value.
+    """
     return [
-        (kind, *match.span(group))
+        (kind, *match.span(0 if whole_matches else group))
         for kind, (pattern, group, shortest) in PATTERNS.items()
         for match in re.finditer(pattern, text)
         if len(match[group]) >= shortest
@@ -98,17 +101,19 @@ class SecretScanner:
         tagged = [(tokens.chains(known), tokens.tags(spans)) for tokens, spans in batches if len(tokens.words)]
         return cls(known, ChainModel.fit(tagged, _FEATURE_VALUES, _PENALTY, _TRAINING_STEPS if tagged else 0))
 
-    def scan(self, docs: DataFrame) -> DataFrame:
+    def scan(self, docs: DataFrame, whole_matches: bool = False) -> DataFrame:
         """Add, or replace, ``secrets``: the ``kind``, ``start`` and ``end`` of each find in the whole ``text``.
 
         Positions count code points from 0, end excluded. Finds are ordered by start and then as in ``KINDS``; those
         of different kinds may overlap. A null text has none, and each row depends only on its own text.
+        With ``whole_matches`` an assignment starts at its name; otherwise redacting it leaves the name readable.
         """
         known_words, model = self.known_words, self.model
 
         def secrets(texts: pa.Array) -> pa.Array:
             parts = (python_strings(texts[part]) for part in text_slices(texts, _SLICE_BYTES))
-            return pa.concat_arrays([pa.array(_secrets(part, known_words, model), _SECRETS) for part in parts])
+            found = (_secrets(part, known_words, model, whole_matches) for part in parts)
+            return pa.concat_arrays([pa.array(of_part, _SECRETS) for of_part in found])
 
         find = F.arrow_udf(secrets, "array<struct<kind string, start long, end long>>")
         return docs.withColumn("secrets", find("text"))
@@ -132,8 +137,10 @@ def redacted(text: Column, secrets: Column, mask: str = "[SECRET]") -> Column:
     return F.aggregate(secrets, state(F.lit(""), F.lit(0)), skip, finish)
 
 
-def _secrets(texts: list[str], known_words: np.ndarray, model: ChainModel) -> list[list[tuple[str, int, int]]]:
-    found = [pattern_secrets(text) for text in texts]
+def _secrets(
+    texts: list[str], known_words: np.ndarray, model: ChainModel, whole_matches: bool
+) -> list[list[tuple[str, int, int]]]:
+    found = [pattern_secrets(text, whole_matches) for text in texts]
     tokens = _Tokens.of(texts)
     for text, start, end in tokens.spans(model.decode(tokens.chains(known_words))):
         found[text].append((TAGGED, start, end))

@@ -102,7 +102,7 @@ def test_an_empty_corpus_still_gives_a_scanner(spark):
 
 
 def test_the_sample_corpus_keeps_every_pattern_match_and_little_else(spark, sample_dir):
-    patterns = {"assign": r'token = "([0-9a-f]+)', "access": "(AKIA[A-Z0-9]{16,})", "hex": "([0-9a-f]{24,})"}
+    patterns = {"assign": r'(token = "[0-9a-f]+)', "access": "(AKIA[A-Z0-9]{16,})", "hex": "([0-9a-f]{24,})"}
     texts = dict(rows_of(queries.read(spark, sample_dir, "documents"), "doc_id", "text"))
     rows = queries.secret_spans(spark, sample_dir).collect()
     for row in rows:
@@ -113,3 +113,20 @@ def test_the_sample_corpus_keeps_every_pattern_match_and_little_else(spark, samp
         assert [span for span in row.spans.split(",") if span and not span.startswith(TAGGED)] == listed
     assert len(rows) == len(texts)
     assert sum(TAGGED in row.spans for row in rows) == sum(row.n_hex > 0 for row in rows) > 0
+
+
+def test_reported_spans_cover_whole_matches_in_code_points(spark, tmp_path):
+    cases = [
+        (None, ""),
+        ("", ""),
+        ("é😀 API_KEY\" = 'abc.de'", "assign:3:21"),
+        ("password=short token:token:abcdefg to\N{KELVIN SIGN}en=abcdef secret\t=abcdef", ""),
+        (f"\ufeff\x00\r\nmy_Passwd:{'f' * 24}\n{'f' * 23}", "assign:7:38,hex:14:38"),
+        (f"AKIA{'A' * 15} apikey=AKIA{'1' * 24}", "assign:20:55,access:27:55,hex:31:55"),
+        (f"AKIA{'B' * 16}TOKEN=abcdef", "access:0:25,assign:20:32"),
+    ]
+    documents(spark, [(n, text) for n, (text, _) in enumerate(cases)]).write.parquet(f"{tmp_path}/documents.parquet")
+    for row, (_, listed) in zip(sorted(queries.secret_spans(spark, str(tmp_path)).collect()), cases, strict=True):
+        assert row[1:4] == tuple(map(listed.count, ("assign", "access", "hex")))
+        assert ",".join(span for span in row.spans.split(",") if not span.startswith(TAGGED)) == listed
+        assert row.base_sha256 == hashlib.sha256(listed.encode()).hexdigest()
