@@ -20,8 +20,9 @@ from hoopledger.ingest import answers, box_scores, lists
 from hoopledger.ingest.answers import FETCHED_ANSWERS, REJECTED_ANSWERS, REJECTED_ENTRIES
 from hoopledger.ingest.box_scores import REJECTED_GAME_LOGS
 from hoopledger.operators.constraints import flag_orphans
-from hoopledger.operators.lookup import MAX_LISTED_VALUES, among, narrowed
+from hoopledger.operators.lookup import MAX_LISTED_VALUES, among
 from hoopledger.operators.merge import merge_changes
+from hoopledger.operators.sieve import sifted
 from hoopledger.operators.skew import fits_broadcast
 from hoopledger.schemas import (
     CORRECTABLE,
@@ -71,9 +72,9 @@ class Batch:
         return self.order == _LANDED_ORDER
 
     def nearby(self, table: DataFrame) -> DataFrame:
-        """At least those rows of a table that have one of the batch's games; all of them only for a large batch."""
+        """At least those rows of a table that have one of the batch's games, found without shuffling it."""
         keys = box_scores.accepted(self.rows).select(*GAME_LOGS.key)
-        return narrowed(table.filter(self.players), keys, self.counts["rows_applied"])
+        return sifted(table.filter(self.players), keys, self.counts["rows_applied"])
 
 
 @dataclass(frozen=True)

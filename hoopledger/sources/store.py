@@ -23,19 +23,19 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hoopledger.operators.lookup import narrowed
 from hoopledger.operators.merge import revised
 from hoopledger.operators.ranking import first_per_key
-from hoopledger.operators.skew import broadcast_limit
+from hoopledger.operators.sieve import keys_fit, sieve_fits, sifted, sparse_join
 from hoopledger.schemas import Table
 from hoopledger.sources.files import Folder
 from hoopledger.sources.scratch import observed, scratch_folder
 
 log = logging.getLogger(__name__)
 
-# A table is rewritten once it has more folders than this, or more patched keys than a reader could broadcast.
+# A table is rewritten once it has more folders than this, or once its patched keys are too many to broadcast
+# and also make up more than this share of it.
 MAX_FOLDERS = 32
-_BYTES_PER_PATCHED_KEY = 48
+_MAX_PATCHED_SHARE = 0.25
 
 # Parquet skips by page, so clustered tables get small ones.
 _CLUSTERED_PARQUET = {"parquet.page.row.count.limit": "2000"}
@@ -132,16 +132,20 @@ class Snapshot:
                 numbered = (self._scan(table, [path]).withColumn("_patch", F.lit(i)) for i, path in enumerate(patches))
                 newest = first_per_key(reduce(DataFrame.union, numbered), table.key, [F.desc("_patch")])
             keys = patched.select(*table.key)
-            untouched = base.join(F.broadcast(keys) if self._patches_fit(table) else keys, list(table.key), "left_anti")
+            untouched = sparse_join(base, keys, table.key, "left_anti", self._rows_in(table, "patches"))
             base = newest.drop("_patch", "place").unionByName(untouched)
         return base.filter(F.isnotnull(table.removed_if_null)) if table.removed_if_null else base
 
     def read_or_empty(self, table: Table) -> DataFrame:
         return self.read(table) if self.has(table) else _no_rows(self.spark, table).limit(0)
 
+    def _rows_in(self, table: Table, role: str) -> int:
+        return sum(self._layout(table)[role].values())
+
     def _patches_fit(self, table: Table, further_rows: int = 0) -> bool:
-        rows = sum(self._layout(table)["patches"].values()) + further_rows
-        return rows * _BYTES_PER_PATCHED_KEY <= max(0, broadcast_limit(self.spark))
+        rows = self._rows_in(table, "patches") + further_rows
+        sparse = rows <= _MAX_PATCHED_SHARE * self._rows_in(table, "base")
+        return keys_fit(self.spark, rows) or (sparse and sieve_fits(self.spark, rows))
 
     def _layout(self, table: Table) -> dict[str, dict[str, int]]:
         if not self.has(table):
@@ -190,7 +194,7 @@ class Transaction(Snapshot):
     def upsert(self, table: Table, df: DataFrame, new: str | None = None, **measures: Column) -> dict:
         """Add or replace rows by key, writing only those rows; ``df`` has each key once.
 
-        Replacements become a patch, which costs readers a broadcast join until it is folded into the base.
+        Replacements become a patch, which costs readers a join until it is folded into the base.
         ``new`` may name a boolean column that marks rows with keys the table lacks, which are appended instead.
         """
         if self.is_empty(table):
@@ -215,17 +219,17 @@ class Transaction(Snapshot):
         if not revised_keys:
             self.append(table, inserts)
         elif self._patches_fit(table, revised_keys):
-            candidates = narrowed(self.read(table).filter(within), revisions.select(*table.key), revised_keys)
+            candidates = sifted(self.read(table).filter(within), revisions.select(*table.key), revised_keys)
             patch = revised(candidates, revisions, table.key, "inner").withColumn("inserted", F.lit(False))
             self.upsert(table, patch.unionByName(inserts.withColumn("inserted", F.lit(True))), new="inserted")
         else:
             self.replace(table, revised(self.read(table), revisions, table.key, "left").unionByName(inserts))
 
     def compact(self, table: Table) -> None:
-        """Rewrite the table as one plain Parquet folder, in one shuffle."""
+        """Rewrite the table as one plain Parquet folder, in at most one shuffle."""
         if len(self.folders(table)) > 1:
-            rows = self.read(table)
-            self.replace(table, clustered(rows, table) if self._patches_fit(table) else rows)
+            rows, unshuffled = self.read(table), keys_fit(self.spark, self._rows_in(table, "patches"))
+            self.replace(table, clustered(rows, table) if unshuffled else rows)
 
     def adopt(self, draft: Store) -> None:
         """Take over every table of one of this store's drafts, without copying rows."""

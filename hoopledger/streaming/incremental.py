@@ -16,14 +16,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hoopledger.analytics import metrics, reports
-from hoopledger.operators.lookup import lookup, narrowed
+from hoopledger.operators.lookup import MAX_LISTED_VALUES, lookup, narrowed
+from hoopledger.operators.sieve import sifted, sparse_join
 from hoopledger.plans import steps
 from hoopledger.plans.dashboard import TEAM_COMPARISON
 from hoopledger.schemas import GAME_LOGS, OUTLIERS, ROLLING_STATS, SEASON_SUMMARY, TEAMS, Table
 from hoopledger.session import concurrently
-from hoopledger.sources.scratch import materialize
+from hoopledger.sources.scratch import materialize, materialize_measured
 from hoopledger.sources.store import Store, Transaction
 from hoopledger.streaming.feed import drain_box_scores
+from hoopledger.streaming.seasons import REACH, Seasons
 
 ROSTER_TOTALS = Table(
     "roster_totals",
@@ -40,12 +42,12 @@ _BACKFILL_MARK = "current/team_ids"
 class View:
     """Tables derived from ``game_logs``: how to ``build`` them from all of it, and how to ``update`` them.
 
-    ``update`` receives the batch's changed rows or, if it ``needs_seasons``, every game of the players in them.
+    ``update`` receives the batch's changed rows or, if it ``needs_seasons``, the ``Seasons`` of the players in them.
     """
 
     name: str
     build: Callable[[Transaction], object]
-    update: Callable[[Transaction, DataFrame], object]
+    update: Callable[[Transaction, DataFrame | Seasons], object]
     needs_seasons: bool
 
     @property
@@ -84,7 +86,7 @@ def _merge_and_update(tx: Transaction, landed: DataFrame, views: Sequence[View])
     before, changes = tx.read(GAME_LOGS).filter(batch.players), merge.rows.filter("changed")
 
     def update_views() -> None:
-        seasons = _seasons_touched(before, changes) if any(view.needs_seasons for view in views) else None
+        seasons = _seasons_touched(before, merge) if any(view.needs_seasons for view in views) else None
         concurrently(tx.spark, *(partial(v.update, tx, seasons if v.needs_seasons else changes) for v in views))
 
     concurrently(
@@ -101,36 +103,47 @@ def _mark_current(tx: Transaction, views: Sequence[View]) -> None:
     tx.marks.update(dict.fromkeys([_BACKFILL_MARK, *(view.mark for view in views)], _version(tx)))
 
 
-def _seasons_touched(before: DataFrame, changes: DataFrame) -> DataFrame:
-    """All games, after ``changes``, of the players in them, with the flags ``changed`` and ``inserted``.
+def _seasons_touched(before: DataFrame, merge: steps.Merge) -> Seasons:
+    """All games, after a merge, of at least the players that it changes, with the flags ``changed`` and ``inserted``.
 
-    A restated game may have moved to another date, so all games of its player count as changed.
+    A restated game may have moved to another date, so all games of its player count as changed. A few players'
+    games are written down. Those of many are read in place, since a copy would be nearly as large as the table.
     """
-    columns = (*GAME_LOGS.key, "game_date", *metrics.HEADLINE_STATS, "minutes")
-    players = changes.groupBy("player_id").agg(F.bool_or("restated").alias("changed"))
-    theirs = lookup(before, players, "player_id", "inner", spread_by=["game_id"])
-    unchanged = theirs.join(changes.filter("NOT inserted"), list(GAME_LOGS.key), "left_anti")
-    flagged = unchanged.selectExpr(*columns, "changed", "false AS inserted")
-    return materialize(flagged.union(changes.select(*flagged.columns)))
-
-
-def _update_rolling(tx: Transaction, seasons: DataFrame) -> None:
+    key, changes = GAME_LOGS.key, merge.rows.filter("changed")
+    columns = (*key, "game_date", *metrics.HEADLINE_STATS, "minutes")
+    players, found = materialize_measured(
+        changes.groupBy("player_id").agg(F.bool_or("restated").alias("restated")), restated=F.count_if("restated")
+    )
+    theirs = sifted(before.select(*columns), players.select("player_id"), found["rows"])
+    unchanged = sparse_join(theirs, changes.filter("NOT inserted").select(*key), key, "left_anti", merge.revised)
+    if found["restated"]:
+        restated = materialize(players.filter("restated"))
+        unchanged = lookup(unchanged, restated, "player_id", "left", spread_by=["game_id"], skewed_like=before)
+    else:
+        unchanged = unchanged.withColumn("restated", F.lit(False))
+    flagged = unchanged.selectExpr(*columns, "restated IS TRUE AS changed", "false AS inserted")
+    games = flagged.union(changes.select(*flagged.columns))
+    return Seasons.of(materialize(games) if found["rows"] <= MAX_LISTED_VALUES else games)
+
+
+def _update_rolling(tx: Transaction, seasons: Seasons) -> None:
     """A changed game only revises the means whose window it lies in."""
-    longest = max(metrics.ROLLING_WINDOWS)
-    line = metrics.player_timeline(seasons, *metrics.HEADLINE_STATS, "changed", "inserted", before=longest - 1)
-    line = line.with_columns({"revised": F.max("changed").over(line.trailing(longest))})
+    columns = (*metrics.HEADLINE_STATS, "changed", "inserted")
+    line = metrics.player_timeline(seasons.near_changes(), *columns, before=REACH, rows=seasons.counts["near_games"])
+    line = line.with_columns({"revised": F.max("changed").over(line.trailing(REACH + 1))})
     tx.upsert(ROLLING_STATS, metrics.with_rolling_means(line).rows().filter("revised"), new="inserted")
 
 
 def _build_form(tx: Transaction) -> None:
     steps.store_season_summary(tx)
-    steps.store_outliers(tx, metrics.outliers(tx.read(SEASON_SUMMARY), metrics.recent_form(tx.read(GAME_LOGS))))
+    latest = Seasons.of(tx.read(GAME_LOGS).withColumn("changed", F.lit(False))).latest()
+    steps.store_outliers(tx, metrics.outliers(tx.read(SEASON_SUMMARY), metrics.recent_form(latest)))
 
 
-def _update_form(tx: Transaction, seasons: DataFrame) -> None:
+def _update_form(tx: Transaction, seasons: Seasons) -> None:
     """A touched player with too few games gets no status, which removes any earlier row."""
-    summary = materialize(metrics.season_summary(seasons))
-    assessed = metrics.outliers(summary, metrics.recent_form(seasons))
+    summary = materialize(seasons.of_changed_players(metrics.season_summary(seasons.games)))
+    assessed = metrics.outliers(summary, metrics.recent_form(seasons.latest()))
     unassessed = summary.filter(~metrics.DEFAULT_RULE.established).select("player_id")
     statuses = assessed.unionByName(unassessed, allowMissingColumns=True)
     concurrently(tx.spark, partial(tx.upsert, SEASON_SUMMARY, summary), partial(tx.upsert, OUTLIERS, statuses))

@@ -6,6 +6,7 @@ import datetime
 import math
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from functools import partial
 
 import duckdb
 from pyspark.sql import DataFrame, SparkSession
@@ -69,14 +70,18 @@ def executed_plans(spark: SparkSession) -> Iterator[list[str]]:
 
 
 @contextmanager
-def rows_read(spark: SparkSession) -> Iterator[list[int]]:
-    """A list that receives, when the block ends, how many rows each stage run in it read from files."""
+def stage_figures(spark: SparkSession, figure: str) -> Iterator[list[int]]:
+    """A list that receives, when the block ends, one of Spark's figures for each stage run in it."""
     context = spark._jsc.sc()
     counts, first = [], context.dagScheduler().nextStageId()
     yield counts
     context.listenerBus().waitUntilEmpty()
     stages = range(first, context.dagScheduler().nextStageId())
-    counts.extend(context.statusStore().lastStageAttempt(stage).inputRecords() for stage in stages)
+    counts.extend(getattr(context.statusStore().lastStageAttempt(stage), figure)() for stage in stages)
+
+
+rows_read = partial(stage_figures, figure="inputRecords")
+rows_shuffled = partial(stage_figures, figure="shuffleWriteRecords")
 
 
 def run_sql(sql: str, data_dir: str) -> duckdb.DuckDBPyRelation:
