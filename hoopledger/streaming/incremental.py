@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hoopledger.analytics import metrics, reports
-from hoopledger.operators.lookup import MAX_LISTED_VALUES, lookup, narrowed
+from hoopledger.operators.lookup import MAX_LISTED_VALUES, lookup
 from hoopledger.operators.sieve import sifted, sparse_join
 from hoopledger.plans import steps
 from hoopledger.plans.dashboard import TEAM_COMPARISON
@@ -160,8 +160,13 @@ def _update_teams(tx: Transaction, changes: DataFrame) -> None:
     signed = "stack(2, team_id, points, 1L, previous.team_id, previous.points, -1L) AS (team_id, points, sign)"
     differences = changes.selectExpr("player_id", signed).filter("team_id IS NOT NULL")
     differences = differences.selectExpr(*key, "sign", "sign * int(points IS NOT NULL)", "sign * coalesce(points, 0)")
-    before = narrowed(tx.read(ROSTER_TOTALS), differences.select(key)).join(differences, key, "left_semi")
-    after = before.union(differences).groupBy(key).sum(*totals).toDF(*ROSTER_TOTALS.columns)
+
+    def summed(rows: DataFrame) -> DataFrame:
+        return rows.toDF(*ROSTER_TOTALS.columns).groupBy(key).sum(*totals).toDF(*ROSTER_TOTALS.columns)
+
+    differences, found = materialize_measured(summed(differences))
+    before = sifted(tx.read(ROSTER_TOTALS), differences.select(key), found["rows"]).join(differences, key, "left_semi")
+    after = summed(before.union(differences))
     tx.upsert(ROSTER_TOTALS, after.withColumn("lines", F.nullif("lines", F.lit(0))))
 
     teams = tx.read(TEAMS)

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from hoopledger.analytics import sql as analytics_sql
 from hoopledger.operators.sieve import sift, sparse_join
 from hoopledger.plans import steps
+from hoopledger.plans.dashboard import TEAM_COMPARISON
 from hoopledger.schemas import GAME_LOGS, OUTLIERS, PLAYERS, RAW_GAME_LOGS, ROLLING_STATS, TEAMS
 from hoopledger.session import settings
 from hoopledger.sources.files import read_table
@@ -86,3 +87,8 @@ def test_a_batch_for_all_players_shuffles_only_the_games_near_its_changes(stored
     assert max(shuffled) < GAMES / 2
     for table, sql in ((ROLLING_STATS, analytics_sql.ROLLING_STATS), (OUTLIERS, analytics_sql.PLAYER_OUTLIERS)):
         assert_matches_sql(stored.read(table), analytics_sql.over(streaming_sql.FOLLOWED_GAME_LOGS, sql), league)
+
+
+def test_updating_the_team_comparison_shuffles_less_than_the_stored_games(stored, league, tmp_path):
+    assert sum(follow_one_batch(stored, league, tmp_path, [incremental.TEAM_VIEW])) < GAMES / 2
+    assert_matches_sql(stored.read(TEAM_COMPARISON), streaming_sql.FOLLOWED_TEAM_COMPARISON, league)
