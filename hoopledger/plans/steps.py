@@ -22,7 +22,7 @@ from hoopledger.ingest.box_scores import REJECTED_GAME_LOGS
 from hoopledger.operators.constraints import flag_orphans
 from hoopledger.operators.lookup import MAX_LISTED_VALUES, among
 from hoopledger.operators.merge import merge_changes
-from hoopledger.operators.sieve import sifted
+from hoopledger.operators.sieve import keys_fit, sifted
 from hoopledger.operators.skew import fits_broadcast
 from hoopledger.schemas import (
     CORRECTABLE,
@@ -274,9 +274,19 @@ def load_answers(tx: Transaction) -> Counts:
 
 
 def backfill_team_ids(tx: Transaction) -> Counts:
-    """Fill in the stored box scores' missing team ids, writing only the rows that gain one."""
-    filled = box_scores.backfilled_rows(tx.read(GAME_LOGS), tx.read(TEAMS))
-    return {"rows_backfilled": tx.upsert(GAME_LOGS, filled)["rows"]}
+    """Fill in the stored box scores' missing team ids. Rows that have one are never shuffled.
+
+    A few filled rows become a patch. Many would slow every later read, so the table is then rewritten instead.
+    """
+    logs, teams = tx.read(GAME_LOGS), tx.read(TEAMS)
+    tried, found = materialize_measured(
+        box_scores.fill_team_ids(logs.filter("team_id IS NULL"), teams), filled=F.count_if("backfilled")
+    )
+    if keys_fit(tx.spark, found["filled"]):
+        tx.upsert(GAME_LOGS, tried.filter("backfilled"))
+    else:
+        tx.replace(GAME_LOGS, logs.filter("team_id IS NOT NULL").unionByName(tried.drop("backfilled")))
+    return {"rows_backfilled": found["filled"]}
 
 
 def store_rolling_stats(tx: Transaction, logs: DataFrame | None = None) -> Counts:

@@ -261,7 +261,7 @@ class Transaction(Snapshot):
             writer = rows.sortWithinPartitions(*split_by, *table.clustered_by).write.options(**_CLUSTERED_PARQUET)
         else:
             writer = rows.write
-        writer.parquet(self.store.path(folder), partitionBy=split_by or None)
+        writer.parquet(self.store.path(folder), partitionBy=split_by or None, compression="zstd")
         measured = observation.get
         log.info("Wrote %s to %s", measured, table.name)
         return folder, measured

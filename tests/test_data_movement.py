@@ -92,3 +92,11 @@ def test_a_batch_for_all_players_shuffles_only_the_games_near_its_changes(stored
 def test_updating_the_team_comparison_shuffles_less_than_the_stored_games(stored, league, tmp_path):
     assert sum(follow_one_batch(stored, league, tmp_path, [incremental.TEAM_VIEW])) < GAMES / 2
     assert_matches_sql(stored.read(TEAM_COMPARISON), streaming_sql.FOLLOWED_TEAM_COMPARISON, league)
+
+
+def test_many_team_ids_are_filled_without_a_patch_or_a_shuffle_of_the_table(spark, stored):
+    expected = rows_of(stored.read(GAME_LOGS).withColumn("team_id", F.col("player_id") % 5))
+    with rows_shuffled(spark) as shuffled, stored.transaction() as tx:
+        steps.backfill_team_ids(tx)
+    assert sum(shuffled) < GAMES / 2 and len(stored.snapshot().folders(GAME_LOGS)) == 1
+    assert rows_of(stored.read(GAME_LOGS)) == expected
