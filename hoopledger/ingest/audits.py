@@ -5,11 +5,14 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hoopledger.functions.packing import packed, unpacked
 from hoopledger.functions.text import own_code
 from hoopledger.ingest.box_scores import without_nan_minutes
 from hoopledger.operators import constraints
 from hoopledger.operators.lookup import lookup
+from hoopledger.operators.sieve import sifted
 from hoopledger.schemas import CORRECTABLE, COUNT_COLUMNS, GAME_LOGS, RAW_GAME_LOGS, RAW_PLAYERS, RAW_TEAMS
+from hoopledger.sources.scratch import materialize_measured
 
 # Each rule's condition is true for a box score that cannot be right. NaN is never below zero in Spark.
 BOX_SCORE_RULES = {
@@ -135,19 +138,29 @@ def reconciliation(stored: DataFrame, source: DataFrame) -> DataFrame:
 
     ``finding`` is ``missing`` or ``surplus`` as seen from ``stored``, or ``differs`` in the ``differing_columns``.
     ``merge_repairs`` tells whether loading the source's row would settle it. NaN counts as null, and nulls are equal.
+    Each table is shuffled once, with its counts packed.
     """
     key = list(GAME_LOGS.key)
     compared = [name for name in GAME_LOGS.columns if name not in key]
-    checkable = lookup(stored, source.select("player_id").distinct(), "player_id", "left_semi", spread_by=["game_id"])
+    plain = [name for name in compared if name not in COUNT_COLUMNS]
+    players, found = materialize_measured(source.select("player_id").distinct())
+    candidates = sifted(stored, players, found["rows"])
     ours, theirs = (
-        without_nan_minutes(side).select(*key, F.struct(*compared).alias(name))
-        for side, name in ((checkable, "ours"), (source, "theirs"))
+        without_nan_minutes(side).select(*key, F.struct(*plain, *packed(COUNT_COLUMNS)).alias(name))
+        for side, name in ((candidates, "ours"), (source, "theirs"))
     )
     differing = ", ".join(f"if(ours.{name} <=> theirs.{name}, NULL, '{name}')" for name in compared)
     rest_agrees = " AND ".join(f"ours.{name} <=> theirs.{name}" for name in compared if name not in CORRECTABLE)
     finding = "CASE WHEN ours IS NULL THEN 'missing' WHEN theirs IS NULL THEN 'surplus' ELSE 'differs' END"
     disagreements = ours.join(theirs, key, "full").filter("ours IS DISTINCT FROM theirs")
-    return disagreements.withColumn("finding", F.expr(finding)).selectExpr(
+    listed, both = players.withColumn("listed", F.lit(True)), candidates.select(*key).union(source.select(*key))
+    checkable = lookup(disagreements, listed, "player_id", "left", spread_by=["game_id"], skewed_like=both)
+    checkable = checkable.filter("listed OR theirs IS NOT NULL")
+    values = {
+        side: F.struct(*(f"{side}.{name}" for name in plain), *unpacked(side, COUNT_COLUMNS))
+        for side in ("ours", "theirs")
+    }
+    return checkable.withColumns({"finding": F.expr(finding), **values}).selectExpr(
         *key,
         "finding",
         f"if(finding = 'differs', concat_ws(',', {differing}), NULL) AS differing_columns",

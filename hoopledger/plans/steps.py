@@ -22,7 +22,7 @@ from hoopledger.ingest.box_scores import REJECTED_GAME_LOGS
 from hoopledger.operators.constraints import flag_orphans
 from hoopledger.operators.lookup import MAX_LISTED_VALUES, among
 from hoopledger.operators.merge import merge_changes
-from hoopledger.operators.sieve import keys_fit, sifted
+from hoopledger.operators.sieve import keys_fit, sift, sifted
 from hoopledger.operators.skew import fits_broadcast
 from hoopledger.schemas import (
     CORRECTABLE,
@@ -330,6 +330,16 @@ def _changes(state: Snapshot, batch: Batch, fill_team_ids: bool) -> DataFrame:
     return rows.withColumn("backfilled", F.lit(False))
 
 
+def _first_games(state: Snapshot, batch: Batch) -> DataFrame:
+    """What a batch makes of an empty ``game_logs``. Only rows whose key may repeat are shuffled whole."""
+    key, accepted = GAME_LOGS.key, box_scores.accepted(batch.rows)
+    repeated, found = materialize_measured(accepted.groupBy(*key).count().filter("count > 1").select(*key))
+    contested, single = sift(accepted, repeated, found["rows"])
+    merged = merge_changes(state.read_or_empty(GAME_LOGS), contested, key, CORRECTABLE, batch.order)
+    games = merged.select(*GAME_LOGS.columns).union(single.select(*GAME_LOGS.columns))
+    return box_scores.fill_team_ids(games, state.read(TEAMS), sampled=accepted)
+
+
 def _load(tx: Transaction, batch: Batch, *alongside: Callable[[], object]) -> Counts:
     """Merge a batch and fill in all missing team ids, while other tables are written."""
 
@@ -337,7 +347,7 @@ def _load(tx: Transaction, batch: Batch, *alongside: Callable[[], object]) -> Co
         if batch.has_seq or not tx.is_empty(GAME_LOGS):
             return write_merge(tx, match(tx, batch), backfill_stored=True)
         # Every row is new and only one table needs it, so nothing is written down in between.
-        written = tx.replace(GAME_LOGS, _changes(tx, batch, fill_team_ids=True), backfilled=F.count_if("backfilled"))
+        written = tx.replace(GAME_LOGS, _first_games(tx, batch), backfilled=F.count_if("backfilled"))
         return batch.counts | {"rows_backfilled": written["backfilled"]}
 
     return concurrently(tx.spark, write, *alongside)[0]

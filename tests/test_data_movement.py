@@ -5,11 +5,13 @@ The league and the service's answers here are made up for the tests.
 
 import datetime
 import random
+from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
 
 from hoopledger.analytics import sql as analytics_sql
+from hoopledger.ingest import audits
 from hoopledger.operators.sieve import sift, sparse_join
 from hoopledger.plans import steps
 from hoopledger.plans.dashboard import TEAM_COMPARISON
@@ -18,7 +20,7 @@ from hoopledger.session import settings
 from hoopledger.sources.files import read_table
 from hoopledger.streaming import incremental
 from hoopledger.streaming import sql as streaming_sql
-from tests.helpers import assert_matches_sql, day, landed_row, rows_of, rows_shuffled, season
+from tests.helpers import assert_matches_sql, day, landed_row, rows_of, rows_shuffled, season, table_of
 from tests.hostile_season import write_tables
 
 PLAYER_IDS, DAYS = range(100), 150
@@ -100,3 +102,23 @@ def test_many_team_ids_are_filled_without_a_patch_or_a_shuffle_of_the_table(spar
         steps.backfill_team_ids(tx)
     assert sum(shuffled) < GAMES / 2 and len(stored.snapshot().folders(GAME_LOGS)) == 1
     assert rows_of(stored.read(GAME_LOGS)) == expected
+
+
+def test_reconciling_shuffles_each_side_once(spark, league):
+    logs = read_table(spark, league, GAME_LOGS)
+    source = logs.filter("player_id > 0 AND (player_id != 5 OR game_id != '0007')")
+    with rows_shuffled(spark) as shuffled:
+        found = rows_of(audits.reconciliation(logs, source))
+    assert found == [("0007", 5, "surplus", None, False)]
+    assert sum(shuffled) < 2.2 * GAMES
+
+
+def test_reconciling_tells_apart_counts_of_any_size(spark):
+    values = [None, 0, 1, -127, -128, 127, 128, 256, -(2**31), 2**31 - 1]
+    cases = list(product(["points", "field_goals_made", "field_goals_att", "plus_minus"], values, values))
+    ours, theirs = (
+        table_of(spark, GAME_LOGS, ({"game_id": "01", "player_id": n, c[0]: c[side]} for n, c in enumerate(cases)))
+        for side in (1, 2)
+    )
+    expected = [(n, name) for n, (name, one, other) in enumerate(cases) if one != other]
+    assert rows_of(audits.reconciliation(ours, theirs), "player_id", "differing_columns") == expected
