@@ -13,6 +13,7 @@ from hoopledger.analytics import metrics, reports
 from hoopledger.ingest import audits, box_scores
 from hoopledger.ingest.answers import FETCHED_ANSWERS
 from hoopledger.operators.lookup import lookup, narrowed
+from hoopledger.operators.sieve import sparse_join
 from hoopledger.plans import dashboard, quarantine, steps, stepwise
 from hoopledger.plans.refresh import STEPS, Rebuild
 from hoopledger.plans.steps import seeded_store
@@ -217,7 +218,7 @@ def upsert_game_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     with store.transaction() as tx:
         outcomes = steps.upsert_landed(tx, raw)
     merged = box_scores.without_nan_minutes(store.read(GAME_LOGS))
-    return merged.join(outcomes, list(GAME_LOGS.key), "left").fillna({"outcome": "untouched"})
+    return sparse_join(merged, outcomes, GAME_LOGS.key, "left", outcomes.count()).fillna({"outcome": "untouched"})
 
 
 def backfill_team_ids(spark: SparkSession, data_dir: str) -> DataFrame:

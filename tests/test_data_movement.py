@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from hoopledger.analytics import sql as analytics_sql
 from hoopledger.ingest import audits
 from hoopledger.operators.sieve import sift, sparse_join
-from hoopledger.plans import steps
+from hoopledger.plans import queries, steps
+from hoopledger.plans import sql as plans_sql
 from hoopledger.plans.dashboard import TEAM_COMPARISON
 from hoopledger.schemas import GAME_LOGS, OUTLIERS, PLAYERS, RAW_GAME_LOGS, ROLLING_STATS, TEAMS
 from hoopledger.session import settings
@@ -122,3 +123,9 @@ def test_reconciling_tells_apart_counts_of_any_size(spark):
     )
     expected = [(n, name) for n, (name, one, other) in enumerate(cases) if one != other]
     assert rows_of(audits.reconciliation(ours, theirs), "player_id", "differing_columns") == expected
+
+
+def test_an_upsert_shows_outcomes_without_shuffling_untouched_games(spark, league):
+    with rows_shuffled(spark) as shuffled:
+        assert_matches_sql(queries.upsert_game_logs(spark, league), plans_sql.UPSERTED_GAME_LOGS, league)
+    assert sum(shuffled) < GAMES / 2
