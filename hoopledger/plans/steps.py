@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hoopledger.analytics import metrics
+from hoopledger.functions.columns import aliased
 from hoopledger.ingest import answers, box_scores, lists
 from hoopledger.ingest.answers import FETCHED_ANSWERS, REJECTED_ANSWERS, REJECTED_ENTRIES
 from hoopledger.ingest.box_scores import REJECTED_GAME_LOGS
@@ -23,7 +24,7 @@ from hoopledger.operators.constraints import flag_orphans
 from hoopledger.operators.lookup import MAX_LISTED_VALUES, among
 from hoopledger.operators.merge import merge_changes
 from hoopledger.operators.sieve import keys_fit, sift, sifted
-from hoopledger.operators.skew import fits_broadcast
+from hoopledger.operators.skew import broadcast_limit, fits_broadcast
 from hoopledger.schemas import (
     CORRECTABLE,
     GAME_LOGS,
@@ -57,7 +58,7 @@ _LANDED_ORDER, _ENTRY_ORDER = ("seq",), ("request_id", "row_no")
 
 @dataclass(frozen=True)
 class Batch:
-    """Box scores that have been screened and written down, so that nothing after that screens them again.
+    """Box scores that have been screened and are cheap to read again, since nothing types them twice.
 
     ``players`` is a condition that holds at least for their players, by which stored tables can be pruned.
     """
@@ -263,11 +264,7 @@ def replay_quarantine(tx: Transaction) -> Counts:
 
 def load_answers(tx: Transaction) -> Counts:
     """Merge the answers that ``fetch`` landed into ``game_logs``, and fill in all missing team ids."""
-    entries, known = _entries(tx), (tx.read(PLAYERS), tx.read(TEAMS))
-    if not all(map(fits_broadcast, known)):
-        # Screening then reads the ids beforehand, which must not type every entry again.
-        entries = materialize(entries)
-    batch = _batch(box_scores.screen(entries, *known, _ENTRY_ORDER), _ENTRY_ORDER)
+    batch = _entry_batch(tx)
     counts = _load(tx, batch, lambda: quarantine_answers(tx), lambda: quarantine_entries(tx, batch.rows))
     log.info("Loaded the fetched answers: %s", counts)
     return counts
@@ -320,6 +317,16 @@ def _entries(state: Snapshot) -> DataFrame:
     return answers.parse_entries(state.read(FETCHED_ANSWERS).filter("outcome = 'fetched'"))
 
 
+def _entry_batch(state: Snapshot) -> Batch:
+    known = state.read(PLAYERS), state.read(TEAMS)
+    if all(map(fits_broadcast, known)):
+        return _batch(box_scores.screen(_entries(state), *known, _ENTRY_ORDER), _ENTRY_ORDER)
+    # Screening then reads the ids beforehand, which must not type every entry again. After that it only looks up the
+    # unknown ids, which is not worth a second copy of the entries unless broadcasts are off.
+    screened = box_scores.screen(materialize(_entries(state)), *known, _ENTRY_ORDER)
+    return _batch(screened, _ENTRY_ORDER, write_down=broadcast_limit(state.spark) <= 0)
+
+
 def _changes(state: Snapshot, batch: Batch, fill_team_ids: bool) -> DataFrame:
     stored = box_scores.without_nan_minutes(batch.nearby(state.read_or_empty(GAME_LOGS)))
     turns = batch.nearby(state.read_or_empty(APPLIED_SEQS)) if batch.has_seq else None
@@ -353,10 +360,12 @@ def _load(tx: Transaction, batch: Batch, *alongside: Callable[[], object]) -> Co
     return concurrently(tx.spark, write, *alongside)[0]
 
 
-def _batch(screened: DataFrame, order: Sequence[str]) -> Batch:
-    rows, found = materialize_measured(
-        screened, rejected=F.count("reason"), players=F.approx_count_distinct("player_id", 0.2)
-    )
+def _batch(screened: DataFrame, order: Sequence[str], write_down: bool = True) -> Batch:
+    measures = {"rejected": F.count("reason"), "players": F.approx_count_distinct("player_id", 0.2)}
+    if write_down:
+        rows, found = materialize_measured(screened, **measures)
+    else:
+        rows, found = screened, screened.agg(F.count("*").alias("rows"), *aliased(measures)).first()
     counts = {"rows_applied": found["rows"] - found["rejected"], "rows_rejected": found["rejected"]}
     return Batch(rows, order, counts, among(rows, "player_id") if found["players"] < MAX_LISTED_VALUES else F.lit(True))
 

@@ -4,6 +4,7 @@ The league and the service's answers here are made up for the tests.
 """
 
 import datetime
+import json
 import random
 from itertools import product
 
@@ -16,18 +17,39 @@ from hoopledger.operators.sieve import sift, sparse_join
 from hoopledger.plans import queries, steps
 from hoopledger.plans import sql as plans_sql
 from hoopledger.plans.dashboard import TEAM_COMPARISON
-from hoopledger.schemas import GAME_LOGS, OUTLIERS, PLAYERS, RAW_GAME_LOGS, ROLLING_STATS, TEAMS
+from hoopledger.schemas import (
+    API_RESPONSES,
+    BOX_SCORE_FIELDS,
+    GAME_LOGS,
+    OUTLIERS,
+    PLAYERS,
+    RAW_GAME_LOGS,
+    ROLLING_STATS,
+    TEAMS,
+)
 from hoopledger.session import settings
 from hoopledger.sources.files import read_table
+from hoopledger.sources.service import RecordedService
 from hoopledger.streaming import incremental
 from hoopledger.streaming import sql as streaming_sql
-from tests.helpers import assert_matches_sql, day, landed_row, rows_of, rows_shuffled, season, table_of
+from tests.helpers import assert_matches_sql, day, landed_row, rows_of, rows_shuffled, season, stage_figures, table_of
 from tests.hostile_season import write_tables
 
 PLAYER_IDS, DAYS = range(100), 150
 GAMES = len(PLAYER_IDS) * DAYS
 
 
+def answer(player: int, games: list[dict]) -> dict:
+    """A call that returns a player's season, then a correction of its first game, and then one new game."""
+    rows = [
+        game | {"game_date": game["game_date"] and f"{game['game_date']:%b %d, %Y}"}
+        for game in (*games, games[0] | {"points": 99}, games[1] | {"game_id": "new"})
+    ]
+    entries = [[row.get(f.name) for f in BOX_SCORE_FIELDS] for row in rows]
+    body = json.dumps({"resultSets": [{"headers": [f.header for f in BOX_SCORE_FIELDS], "rowSet": entries}]})
+    return {"request_id": player, "player_id": player, "season": "2024-25", "http_status": 200, "body": body}
+
+
 def league_tables() -> dict[str, list[dict]]:
     """Every player gets two new games; every third also a correction of any age, and every tenth a late game."""
     rng, games, landed = random.Random(0), [], []
@@ -47,6 +69,7 @@ def league_tables() -> dict[str, list[dict]]:
         "players": [{"player_id": n, "is_active": True} for n in PLAYER_IDS],
         "game_logs": games,
         "raw_game_logs": landed,
+        "api_responses": [answer(n, games[n * DAYS : (n + 1) * DAYS]) for n in PLAYER_IDS],
     }
 
 
@@ -129,3 +152,11 @@ def test_an_upsert_shows_outcomes_without_shuffling_untouched_games(spark, leagu
     with rows_shuffled(spark) as shuffled:
         assert_matches_sql(queries.upsert_game_logs(spark, league), plans_sql.UPSERTED_GAME_LOGS, league)
     assert sum(shuffled) < GAMES / 2
+
+
+def test_typed_entries_are_written_once_when_the_lists_are_too_large_to_broadcast(spark, stored, league):
+    with stage_figures(spark, "outputRecords") as written, stored.transaction() as tx:
+        steps.fetch(tx, tx.read(PLAYERS), RecordedService(read_table(spark, league, API_RESPONSES)))
+        counts = steps.load_answers(tx)
+    entries = counts["rows_applied"] + counts["rows_rejected"]
+    assert entries == GAMES + 2 * len(PLAYER_IDS) and written.count(entries) == 1
