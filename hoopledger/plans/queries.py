@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from hoopledger.analytics import metrics, reports
 from hoopledger.ingest import audits, box_scores
 from hoopledger.ingest.answers import FETCHED_ANSWERS
-from hoopledger.operators.lookup import lookup, narrowed
-from hoopledger.operators.sieve import sparse_join
+from hoopledger.operators.lookup import lookup
+from hoopledger.operators.sieve import sifted, sparse_join
 from hoopledger.plans import dashboard, quarantine, steps, stepwise
 from hoopledger.plans.refresh import STEPS, Rebuild
 from hoopledger.plans.steps import seeded_store
@@ -108,7 +108,7 @@ def replay_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     stepwise.replay_quarantine(store)
 
     still = store.read(box_scores.REJECTED_GAME_LOGS).selectExpr("seq", "reason AS new_reason")
-    games = box_scores.without_nan_minutes(narrowed(store.read(GAME_LOGS), first.select(key)))
+    games = box_scores.without_nan_minutes(sifted(store.read(GAME_LOGS), first.select(key), first.count()))
     rows = lookup(first.join(still, "seq", "left"), games, key, "left", spread_by=["seq"], skewed_like=first)
     return rows.select(*first.columns, "new_reason", *games.drop(*key).columns)
 

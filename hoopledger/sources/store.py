@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from hoopledger.operators.merge import revised
 from hoopledger.operators.ranking import first_per_key
-from hoopledger.operators.sieve import keys_fit, sieve_fits, sifted, sparse_join
+from hoopledger.operators.sieve import keys_fit, sieve_fits, sift, sifted, sparse_join
 from hoopledger.schemas import Table
 from hoopledger.sources.files import Folder
 from hoopledger.sources.scratch import observed, scratch_folder
@@ -212,8 +212,8 @@ class Transaction(Snapshot):
     def merge(self, table: Table, inserts: DataFrame, revisions: DataFrame, revised_keys: int, within: Column) -> None:
         """Add rows with new keys, and overwrite some columns of at most ``revised_keys`` stored rows.
 
-        ``revisions`` are those of ``revised``, and all their rows satisfy ``within``. If they fit a patch, no other
-        stored row is shuffled. Otherwise the table is rewritten, which shuffles it once.
+        ``revisions`` are those of ``revised``, and all their rows satisfy ``within``. Unless they fit a patch, the
+        table is rewritten. Either way, stored rows that ``sift`` rules out are not shuffled.
         """
         inserts = inserts.select(*table.columns)
         if not revised_keys:
@@ -223,7 +223,9 @@ class Transaction(Snapshot):
             patch = revised(candidates, revisions, table.key, "inner").withColumn("inserted", F.lit(False))
             self.upsert(table, patch.unionByName(inserts.withColumn("inserted", F.lit(True))), new="inserted")
         else:
-            self.replace(table, revised(self.read(table), revisions, table.key, "left").unionByName(inserts))
+            candidates, untouched = sift(self.read(table), revisions.select(*table.key), revised_keys)
+            rows = revised(candidates, revisions, table.key, "left").unionByName(untouched)
+            self.replace(table, rows.unionByName(inserts))
 
     def compact(self, table: Table) -> None:
         """Rewrite the table as one plain Parquet folder, in at most one shuffle."""

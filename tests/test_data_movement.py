@@ -160,3 +160,14 @@ def test_typed_entries_are_written_once_when_the_lists_are_too_large_to_broadcas
         counts = steps.load_answers(tx)
     entries = counts["rows_applied"] + counts["rows_rejected"]
     assert entries == GAMES + 2 * len(PLAYER_IDS) and written.count(entries) == 1
+
+
+def test_a_replay_that_rewrites_the_table_shuffles_only_the_games_it_revises(spark, tmp_path):
+    tables = league_tables()
+    for game in tables["game_logs"][::4]:
+        game["team_id"] = None
+    tables["raw_players"] = [{"id": n, "is_active": True} for n in PLAYER_IDS[::4]]
+    data_dir = write_tables(tmp_path, tables)
+    with rows_shuffled(spark) as shuffled:
+        assert_matches_sql(queries.replay_quarantine(spark, data_dir), plans_sql.REPLAYED_QUARANTINE, data_dir)
+    assert max(shuffled) < GAMES / 2
