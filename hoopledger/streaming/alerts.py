@@ -17,11 +17,12 @@ from hoopledger.functions.statistics import Moments
 from hoopledger.ingest.box_scores import accepted
 from hoopledger.operators.lookup import among, narrowed
 from hoopledger.operators.ranking import first_per_key
+from hoopledger.operators.sieve import sifted, sparse_join
 from hoopledger.plans import steps
 from hoopledger.schemas import GAME_LOGS, Table
 from hoopledger.session import concurrently
-from hoopledger.sources.scratch import materialize
-from hoopledger.sources.store import Store, Transaction
+from hoopledger.sources.scratch import materialize_measured
+from hoopledger.sources.store import Store, Transaction, clustered
 from hoopledger.streaming.feed import drain_box_scores
 
 STATUS_ALERTS = Table(
@@ -43,11 +44,14 @@ _CLOSED_THROUGH = "alerts/closed_through"
 
 
 def start_alerts(tx: Transaction, logs: DataFrame) -> None:
-    """Set up the alert tables, with ``logs`` as the state that the first day is compared with."""
+    """Set up the alert tables, with ``logs`` as the state that the first day is compared with.
+
+    Each player's games are stored together, so that closing a day reduces them before any shuffle.
+    """
     start = logs.selectExpr(*_GAME, "game_date", "points", "NULL AS first_seq", "NULL AS last_seq")
     concurrently(
         tx.spark,
-        lambda: tx.replace(CLOSED_SCORES, start),
+        lambda: tx.replace(CLOSED_SCORES, clustered(start, CLOSED_SCORES)),
         lambda: tx.truncate(WAITING_SCORES),
         lambda: tx.truncate(STATUS_ALERTS),
     )
@@ -93,12 +97,15 @@ def _close_days(tx: Transaction, first_day: int, last_day: int, rule: FormRule)
     rows = tx.read(WAITING_SCORES)
     due = rows.filter(F.col("day") <= last_day).withColumn("day", F.greatest("day", F.lit(first_day)))
     known = narrowed(tx.read(CLOSED_SCORES).filter(among(due, "player_id")), due.select("player_id").distinct())
-    revisited = known.join(due.select(*_GAME).distinct(), _GAME, "left_semi").withColumn("day", F.lit(_BEFORE))
-    versions = materialize(_versions(revisited.unionByName(due)))
+    nearby = sifted(known, due.select(*_GAME), tx.rows_written(WAITING_SCORES))
+    revisited = nearby.join(due.select(*_GAME).distinct(), _GAME, "left_semi").withColumn("day", F.lit(_BEFORE))
+    was_known = F.col("day") == _BEFORE
+    versions, found = materialize_measured(_versions(revisited.unionByName(due)), revisited=F.count_if(was_known))
+    untouched = sparse_join(known, versions.filter(was_known).select(*_GAME), _GAME, "left_anti", found["revisited"])
     final = versions.filter("until IS NULL").withColumn("new", F.col("first_day") > _BEFORE)
     concurrently(
         tx.spark,
-        lambda: tx.append(STATUS_ALERTS, _status_changes(known, versions, rule)),
+        lambda: tx.append(STATUS_ALERTS, _status_changes(known, untouched, versions, rule)),
         lambda: tx.upsert(CLOSED_SCORES, final, new="new"),
         lambda: tx.replace(WAITING_SCORES, rows.filter(F.col("day") > last_day)),
     )
@@ -128,10 +135,10 @@ def _versions(scores: DataFrame) -> DataFrame:
     )
 
 
-def _status_changes(known: DataFrame, versions: DataFrame, rule: FormRule) -> DataFrame:
+def _status_changes(known: DataFrame, untouched: DataFrame, versions: DataFrame, rule: FormRule) -> DataFrame:
     """The alerts. A player's rows in the join and windows here follow the number of days closed, not of games."""
     baselines = _daily_baselines(known, versions)
-    in_force = baselines.join(_recent_candidates(known, versions), "player_id").filter(
+    in_force = baselines.join(_recent_candidates(untouched, versions), "player_id").filter(
         "since <= day AND (until IS NULL OR day < until)"
     )
     return (
@@ -162,18 +169,16 @@ def _daily_baselines(known: DataFrame, versions: DataFrame) -> DataFrame:
     )
 
 
-def _recent_candidates(known: DataFrame, versions: DataFrame) -> DataFrame:
+def _recent_candidates(untouched: DataFrame, versions: DataFrame) -> DataFrame:
     """The versions of the games that can be among a player's last five on some day.
 
     Games are never removed, so such a game is also among the last five of any group it belongs to: the untouched
     games, or those with the same first day. The exception is a game whose date moves, because a row with a
     lower ``seq`` was fetched on a later day.
     """
-    revisited = versions.filter(F.col("day") == _BEFORE)
-    untouched = last_games(known.join(revisited, _GAME, "left_anti"))
     # The versions of one game tie, so ``dense_rank`` keeps or drops them together. It too is cut before the shuffle.
     place = F.dense_rank().over(Window.partitionBy("player_id", "first_day").orderBy(*latest_first()))
     settled = versions.filter("moves IS NOT TRUE").withColumn("place", place).filter(F.col("place") <= RECENT_GAMES)
     game = (*_GAME, "game_date", "points")
     touched = settled.drop("place").union(versions.filter("moves")).selectExpr(*game, "day AS since", "until")
-    return touched.union(untouched.select(*game, F.lit(_BEFORE), F.lit(None)))
+    return touched.union(last_games(untouched).select(*game, F.lit(_BEFORE), F.lit(None)))

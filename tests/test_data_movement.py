@@ -30,7 +30,7 @@ from hoopledger.schemas import (
 from hoopledger.session import settings
 from hoopledger.sources.files import read_table
 from hoopledger.sources.service import RecordedService
-from hoopledger.streaming import incremental
+from hoopledger.streaming import alerts, incremental
 from hoopledger.streaming import sql as streaming_sql
 from tests.helpers import assert_matches_sql, day, landed_row, rows_of, rows_shuffled, season, stage_figures, table_of
 from tests.hostile_season import write_tables
@@ -171,3 +171,14 @@ def test_a_replay_that_rewrites_the_table_shuffles_only_the_games_it_revises(spa
     with rows_shuffled(spark) as shuffled:
         assert_matches_sql(queries.replay_quarantine(spark, data_dir), plans_sql.REPLAYED_QUARANTINE, data_dir)
     assert max(shuffled) < GAMES / 2
+
+
+def test_closing_days_does_not_shuffle_the_players_histories(spark, stored, league, tmp_path):
+    with stored.transaction() as tx:
+        alerts.start_alerts(tx, tx.read(GAME_LOGS))
+    read_table(spark, league, RAW_GAME_LOGS).write.mode("append").parquet(str(tmp_path))
+    with rows_shuffled(spark) as shuffled:
+        alerts.follow_status_alerts(stored, str(tmp_path))
+        alerts.close_waiting_day(stored)
+    assert max(shuffled) < GAMES / 2
+    assert_matches_sql(stored.read(alerts.STATUS_ALERTS), streaming_sql.STATUS_ALERTS, league)
