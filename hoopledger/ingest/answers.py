@@ -12,8 +12,10 @@ from pyspark.sql import functions as F
 
 from hoopledger.functions.text import parse_game_date, parse_number
 from hoopledger.operators.ranking import first_per_key
+from hoopledger.operators.sieve import sift
 from hoopledger.schemas import BOX_SCORE_FIELDS, GAME_LOGS, OPTIONAL_FIELDS, Table
 from hoopledger.session import ship_with_tasks
+from hoopledger.sources.scratch import materialize_measured
 from hoopledger.sources.service import DEFAULT_POLICY, FetchPolicy, first_result_set
 
 ship_with_tasks(__name__)
@@ -56,27 +58,29 @@ def accepted_answers(player_ids: DataFrame, calls: DataFrame, policy: FetchPolic
     is reported rather than raised, so that one outage does not cost everybody's games. The ``body`` itself is kept
     only if it lacks a header, for the quarantine.
     """
-    answered = (F.col("http_status") == 200) & (F.coalesce("elapsed_ms", F.lit(0)) <= 1000 * policy.timeout)
-    bodies = calls.select("player_id", "turn", "request_id", F.when(answered, F.col("body")).alias("body"))
-    parsed = _with_result_set(bodies).withColumns(
-        {"row_count": F.array_size("entries"), "body": F.when(F.array_size(_missing_headers()) > 0, F.col("body"))}
-    )
-    attempts = first_per_key(parsed, ["player_id"], ["turn"], policy.attempts)
+    attempts = first_per_key(_parsed(calls, policy), ["player_id"], ["turn"], policy.attempts)
     success = F.when(F.isnotnull("row_count"), F.col("place"))
     first_success = attempts.groupBy("player_id").agg(
         F.min(success).alias("attempts"),
         *(F.min_by(name, success).alias(name) for name in ("request_id", "row_count", "headers", "entries", "body")),
     )
-    return player_ids.join(first_success, "player_id", "left").selectExpr(
-        "player_id",
-        f"coalesce(attempts, {policy.attempts}) AS attempts",
-        "CASE WHEN row_count > 0 THEN 'fetched' WHEN row_count = 0 THEN 'empty' ELSE 'failed' END AS outcome",
-        "request_id",
-        "coalesce(row_count, 0) AS row_count",
-        "headers",
-        "entries",
-        "body",
+    return _with_outcome(player_ids.join(first_success, "player_id", "left"), policy)
+
+
+def accepted_in_place(player_ids: DataFrame, calls: DataFrame, policy: FetchPolicy = DEFAULT_POLICY) -> DataFrame:
+    """The rows of ``accepted_answers``. Calls are counted first, so that a player's only answer is not shuffled."""
+    player_ids, calls = (df.withColumn("player_id", F.col("player_id").cast("bigint")) for df in (player_ids, calls))
+    asked = player_ids.selectExpr("player_id", "1 AS asked", "0 AS made")
+    tallies = asked.union(calls.selectExpr("player_id", "0", "1"))
+    totals = tallies.groupBy("player_id").sum("asked", "made").toDF(*tallies.columns)
+    irregular = totals.filter(f"player_id IS NULL OR asked != 1 OR made != 1 OR made > {policy.attempts}")
+    irregular, found = materialize_measured(irregular.select("player_id"))
+    (their_ids, _), (their_calls, only_calls) = (sift(df, irregular, found["rows"]) for df in (player_ids, calls))
+    usable = F.isnotnull("row_count")
+    only_answers = _parsed(only_calls, policy).withColumns(
+        {"attempts": F.when(usable, 1), "request_id": F.when(usable, F.col("request_id"))}
     )
+    return _with_outcome(only_answers, policy).union(accepted_answers(their_ids, their_calls, policy))
 
 
 def incomplete_answers(answers: DataFrame) -> DataFrame:
@@ -131,6 +135,27 @@ def parse_entries(answers: DataFrame) -> DataFrame:
     )
 
 
+def _parsed(calls: DataFrame, policy: FetchPolicy) -> DataFrame:
+    answered = (F.col("http_status") == 200) & (F.coalesce("elapsed_ms", F.lit(0)) <= 1000 * policy.timeout)
+    bodies = calls.select("player_id", "turn", "request_id", F.when(answered, F.col("body")).alias("body"))
+    return _with_result_set(bodies).withColumns(
+        {"row_count": F.array_size("entries"), "body": F.when(F.array_size(_missing_headers()) > 0, F.col("body"))}
+    )
+
+
+def _with_outcome(successes: DataFrame, policy: FetchPolicy) -> DataFrame:
+    return successes.selectExpr(
+        "player_id",
+        f"coalesce(attempts, {policy.attempts}) AS attempts",
+        "CASE WHEN row_count > 0 THEN 'fetched' WHEN row_count = 0 THEN 'empty' ELSE 'failed' END AS outcome",
+        "request_id",
+        "coalesce(row_count, 0) AS row_count",
+        "headers",
+        "entries",
+        "body",
+    )
+
+
 def _with_result_set(calls: DataFrame) -> DataFrame:
     """Add the lists ``headers`` and ``entries`` of each body's ``first_result_set``; both are null without one.
 

@@ -66,6 +66,14 @@ def merge_changes(
     )
 
 
+def unsettled_keys(stored: DataFrame, batch: DataFrame, key: Sequence[str], updatable: Sequence[str]) -> DataFrame:
+    """The key of each row of ``batch`` that is new or differs in an ``updatable`` column. No other key can change."""
+    before, after = (
+        side.select(*key, F.struct(*updatable).alias(name)) for side, name in ((stored, "_before"), (batch, "_after"))
+    )
+    return after.join(before, list(key), "left").filter("_before IS DISTINCT FROM _after").select(*key)
+
+
 def revised(stored: DataFrame, revisions: DataFrame, key: Sequence[str], how: str) -> DataFrame:
     """All rows of ``stored`` (``left``) or only the revised ones (``inner``), after ``revisions``.
 

@@ -22,8 +22,8 @@ from hoopledger.ingest.answers import FETCHED_ANSWERS, REJECTED_ANSWERS, REJECTE
 from hoopledger.ingest.box_scores import REJECTED_GAME_LOGS
 from hoopledger.operators.constraints import flag_orphans
 from hoopledger.operators.lookup import MAX_LISTED_VALUES, among
-from hoopledger.operators.merge import merge_changes
-from hoopledger.operators.sieve import keys_fit, sift, sifted
+from hoopledger.operators.merge import merge_changes, unsettled_keys
+from hoopledger.operators.sieve import keys_fit, sieve_fits, sift, sifted
 from hoopledger.operators.skew import broadcast_limit, fits_broadcast
 from hoopledger.schemas import (
     CORRECTABLE,
@@ -173,7 +173,7 @@ def fetch(
     previous_fetch = tx.version(FETCHED_ANSWERS)[:16] if tx.has(FETCHED_ANSWERS) else "none"
     journal = tx.store.path(f"calls/{season}-after-{previous_fetch}")
     wanted = lists.active_player_ids(players)
-    fetched = answers.accepted_answers(wanted, service.call(wanted, season, policy, journal), policy)
+    fetched = answers.accepted_in_place(wanted, service.call(wanted, season, policy, journal), policy)
     landed = tx.replace(FETCHED_ANSWERS, fetched, failed=F.count_if(F.col("outcome") == "failed"))
     return {"players_failed": landed["failed"]}
 
@@ -337,6 +337,23 @@ def _changes(state: Snapshot, batch: Batch, fill_team_ids: bool) -> DataFrame:
     return rows.withColumn("backfilled", F.lit(False))
 
 
+def _news(state: Snapshot, batch: Batch) -> Batch:
+    """Drop the games that a fetch of whole seasons merely repeats, by seven columns, before all twenty are shuffled.
+
+    Landed rows all stay, because even a repeat records its ``seq``.
+    """
+    if batch.has_seq or not sieve_fits(state.spark, 0):
+        return batch
+    fetched, held = batch.counts["rows_applied"], state.rows_written(GAME_LOGS)
+    if keys_fit(state.spark, fetched) or fetched > 2 * held:
+        return batch
+    stored = box_scores.without_nan_minutes(state.read(GAME_LOGS))
+    stored = batch.nearby(stored) if 2 * fetched < held else stored
+    keys = unsettled_keys(stored, box_scores.accepted(batch.rows), GAME_LOGS.clustered_by, CORRECTABLE)
+    keys, found = materialize_measured(keys)
+    return _batch(sifted(batch.rows, keys, found["rows"]), batch.order)
+
+
 def _first_games(state: Snapshot, batch: Batch) -> DataFrame:
     """What a batch makes of an empty ``game_logs``. Only rows whose key may repeat are shuffled whole."""
     key, accepted = GAME_LOGS.key, box_scores.accepted(batch.rows)
@@ -352,7 +369,7 @@ def _load(tx: Transaction, batch: Batch, *alongside: Callable[[], object]) -> Co
 
     def write() -> Counts:
         if batch.has_seq or not tx.is_empty(GAME_LOGS):
-            return write_merge(tx, match(tx, batch), backfill_stored=True)
+            return write_merge(tx, match(tx, _news(tx, batch)), backfill_stored=True) | batch.counts
         # Every row is new and only one table needs it, so nothing is written down in between.
         written = tx.replace(GAME_LOGS, _first_games(tx, batch), backfilled=F.count_if("backfilled"))
         return batch.counts | {"rows_backfilled": written["backfilled"]}

@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from hoopledger.analytics import sql as analytics_sql
-from hoopledger.ingest import audits
+from hoopledger.ingest import answers, audits
 from hoopledger.operators.sieve import sift, sparse_join
 from hoopledger.plans import queries, steps
 from hoopledger.plans import sql as plans_sql
@@ -182,3 +182,25 @@ def test_closing_days_does_not_shuffle_the_players_histories(spark, stored, leag
         alerts.close_waiting_day(stored)
     assert max(shuffled) < GAMES / 2
     assert_matches_sql(stored.read(alerts.STATUS_ALERTS), streaming_sql.STATUS_ALERTS, league)
+
+
+def test_a_fetch_of_whole_seasons_merges_only_new_and_corrected_games(spark, stored, league):
+    with stage_figures(spark, "outputRecords") as written, stored.transaction() as tx:
+        steps.fetch(tx, tx.read(PLAYERS), RecordedService(read_table(spark, league, API_RESPONSES)))
+        steps.load_answers(tx)
+    assert sum(written) < 1.5 * GAMES
+    assert_matches_sql(stored.read(GAME_LOGS), plans_sql.LOADED_GAME_LOGS, league)
+
+
+def test_answers_left_in_place_are_judged_like_ranked_ones(spark):
+    histories = [[], [200], [500], [500, 200], [200, 200], [500, 500, 500, 200]]
+    made = [(n, status) for n in [*range(60), None] for status in histories[1 if n is None else n % len(histories)]]
+    usable = answer(0, season(0, [1, 2]))
+    rows = (usable | {"request_id": i, "player_id": n, "http_status": status} for i, (n, status) in enumerate(made))
+    calls = table_of(spark, API_RESPONSES, rows).selectExpr("*", "request_id AS turn")
+    asked = table_of(spark, PLAYERS, ({"player_id": n} for n in [*range(40), 1, None])).select("player_id")
+    in_place, ranked = (
+        rows_of(accept(asked, calls).withColumn("entries", F.to_json("entries")))
+        for accept in (answers.accepted_in_place, answers.accepted_answers)
+    )
+    assert in_place == ranked
