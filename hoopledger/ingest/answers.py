@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from hoopledger.functions.text import parse_game_date, parse_number
 from hoopledger.operators.ranking import first_per_key
 from hoopledger.operators.sieve import sift
-from hoopledger.schemas import BOX_SCORE_FIELDS, GAME_LOGS, OPTIONAL_FIELDS, Table
+from hoopledger.schemas import BOX_SCORE_FIELDS, COUNT_COLUMNS, GAME_LOGS, OPTIONAL_FIELDS, Table
 from hoopledger.session import ship_with_tasks
 from hoopledger.sources.scratch import materialize_measured
 from hoopledger.sources.service import DEFAULT_POLICY, FetchPolicy, first_result_set
@@ -93,7 +93,8 @@ def parse_entries(answers: DataFrame) -> DataFrame:
     """One row per entry of the other answers: ``request_id``, ``row_no`` and the twenty typed columns.
 
     Cells are found by header name, so their order may differ between answers. ``reason`` is ``bad_shape``,
-    ``bad_date`` or ``bad_cell`` for an unreadable entry, whose JSON text is then in ``entry``.
+    ``bad_date`` or ``bad_cell`` for an unreadable entry, whose JSON text is then in ``entry``. One unreadable count
+    may leave all counts of its entry null.
     """
     complete = answers.filter(F.array_size(_missing_headers()) == 0)
     # A missing optional header is at position 0, which makes the index -1 and the cell null.
@@ -115,15 +116,22 @@ def parse_entries(answers: DataFrame) -> DataFrame:
         )
     )
     read_as = {f.name: f.type if f.type in _CELL_KINDS else "string" for f in BOX_SCORE_FIELDS}
+    singly = {name: kind for name, kind in read_as.items() if name not in COUNT_COLUMNS}
     strict = [f for f in BOX_SCORE_FIELDS if f.type in _CELL_KINDS]
-    typed = cells.selectExpr(
+    # Spark sets up a new cast for every variant that it reads, so the counts are read together, as one list.
+    read = cells.selectExpr(
         "request_id",
         "row_no",
         "entry",
         "well_shaped",
         *(f"schema_of_variant({f.name}) AS {f.name}_kind" for f in strict),
-        *(f"try_variant_get({name}, '$', '{kind}') AS {name}" for name, kind in read_as.items()),
-    ).withColumns({"game_date": parse_game_date(F.col("game_date")), "minutes": parse_number(F.col("minutes"))})
+        *(f"try_variant_get({name}, '$', '{kind}') AS {name}" for name, kind in singly.items()),
+        f"from_json(to_json(array({', '.join(COUNT_COLUMNS)})), 'array<int>') AS counts",
+    )
+    typed = read.withColumns(
+        {"game_date": parse_game_date(F.col("game_date")), "minutes": parse_number(F.col("minutes"))}
+        | {name: F.get("counts", place) for place, name in enumerate(COUNT_COLUMNS)}
+    )
     bad_cell = " OR ".join(f"{f.name}_kind != if({f.name} IS NULL, 'VOID', '{_CELL_KINDS[f.type]}')" for f in strict)
     reason = (
         F.when(~F.col("well_shaped"), "bad_shape")

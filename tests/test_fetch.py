@@ -10,6 +10,7 @@ import pytest
 from hoopledger.ingest import answers
 from hoopledger.plans import steps
 from hoopledger.schemas import API_RESPONSES, BOX_SCORE_FIELDS, GAME_LOGS, PLAYERS, TEAMS
+from hoopledger.session import settings
 from hoopledger.sources.service import DEFAULT_POLICY, HttpTransport, LiveService, RecordedService
 from tests.helpers import rows_of, table_of
 
@@ -140,3 +141,19 @@ def test_unusable_answers_and_entries_are_quarantined_with_reasons(spark, store)
     with store.transaction() as tx:
         assert steps.load_answers(tx) == counts | {"rows_backfilled": 0}
     assert store.snapshot().folders(GAME_LOGS) == folders
+
+
+def test_counts_are_read_as_one_list_and_each_is_still_judged_strictly(spark, capsys):
+    good = [None, 0, -7, 2**31 - 1, -(2**31)]
+    bad = [2**31, -(2**31) - 1, 2**70, 12.0, 1.5, 1e30, "12", "", "1,2", "null", True, [], [1], {"n": 1}]
+    entries = [entry(PTS=3, AST=value, PLUS_MINUS=-4) for value in (*good, *bad)] + [entry(GAME_DATE="TBD", PTS="x")]
+    answer = spark.createDataFrame([(1, HEADERS, json.dumps(entries))], ["request_id", "headers", "text"])
+    parsed = answers.parse_entries(answer.selectExpr("*", "CAST(parse_json(text) AS array<variant>) AS entries"))
+
+    reasons = [None] * len(good) + ["bad_cell"] * len(bad) + ["bad_date"]
+    rows = parsed.orderBy("row_no").collect()
+    assert [(row.game_id, row.player_id, row.reason) for row in rows] == [("01", 1, reason) for reason in reasons]
+    assert [(row.points, row.assists, row.plus_minus) for row in rows[: len(good)]] == [(3, n, -4) for n in good]
+    with settings(spark, {"spark.sql.debug.maxToStringFields": 1000}):
+        parsed.explain()
+    assert 0 < capsys.readouterr().out.count("variant_get(") < len(BOX_SCORE_FIELDS) / 2
